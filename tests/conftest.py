@@ -3,7 +3,9 @@ from pathlib import Path
 
 import pytest
 
+from tests.odd_tables import fill_with_odd_tables
 from tests.support import DataFolder
+from trimestra.schemas import INPUT_TABLES
 from trimestra.session import build_session
 
 
@@ -36,3 +38,18 @@ def data(tmp_path):
 @pytest.fixture
 def out_dir(tmp_path):
     return str(tmp_path / "out")
+
+
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory):
+    """A data folder of small tables that consist mostly of odd rows."""
+    return fill_with_odd_tables(DataFolder(tmp_path_factory.mktemp("odd"))).path
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    """A data folder in which every table is there, but has no rows."""
+    folder = DataFolder(tmp_path_factory.mktemp("empty"))
+    for table in INPUT_TABLES:
+        folder.add(table, [])
+    return folder.path

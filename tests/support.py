@@ -3,12 +3,14 @@
 import csv
 import gzip
 import io
+import itertools
 import math
 import re
 import zipfile
 from contextlib import contextmanager
 from decimal import Decimal
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -143,3 +145,30 @@ AS_IF_LARGE = {
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.shuffle.partitions": "3",
 }
+
+
+class Stop(Exception):
+    """Stands for a job being killed."""
+
+
+@contextmanager
+def stopping(owner, name, calls_before=0, after_it_ran=False):
+    """Make a function or method raise ``Stop`` once it has been called ``calls_before`` times."""
+    original, calls = getattr(owner, name), itertools.count()
+
+    def stop(*arguments, **options):
+        if next(calls) < calls_before:
+            return original(*arguments, **options)
+        if after_it_ran:
+            original(*arguments, **options)
+        raise Stop("stopped by the test")
+
+    with mock.patch.object(owner, name, stop):
+        yield
+
+
+def file_times(folder):
+    """When each data file under a folder was written; there must be some."""
+    times = {path: path.stat().st_mtime_ns for path in Path(folder).rglob("part-*")}
+    assert times, f"{folder} holds no data"
+    return times

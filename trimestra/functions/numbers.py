@@ -1,5 +1,7 @@
 """Numbers read from text. Nothing here raises on bad input, whatever the ANSI setting."""
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -7,6 +9,7 @@ from trimestra.schemas import MONEY
 
 # Text is matched before it is cast: a failing cast costs an exception per value, and casts also
 # accept digits of other scripts and exponents that take minutes to expand.
+_COMMA_AND_CENTS = r"^-?[0-9]{1,16},[0-9][0-9]\z"
 _PLAIN_NUMBER = r"^ *+[+-]?+[0-9]++\.?+[0-9]*+ *+\z"
 _NUMBER = r"^ *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+0*[0-9]{1,4})?+ *+\z"
 
@@ -48,6 +51,13 @@ def from_decimal_comma(text: Column) -> Column:
     return F.replace(text, F.lit(","), F.lit("."))
 
 
+def parse_decimal_comma(text: Column) -> Column:
+    """``parse_amount`` for text with a decimal comma. The usual form is read as whole cents."""
+    cents = F.replace(text, F.lit(",")).try_cast("bigint")
+    usual = F.when(text.rlike(_COMMA_AND_CENTS), (cents * Decimal("0.01")).try_cast(MONEY))
+    return usual.otherwise(parse_amount(from_decimal_comma(text)))
+
+
 def from_brazilian(text: Column) -> Column:
     """``1.234,56`` as ``1234.56``. Every point is a thousands mark, so ``12.50`` is 1250."""
     return from_decimal_comma(F.replace(text, F.lit(".")))

@@ -8,6 +8,10 @@ from trimestra.functions.urls import base_name
 
 QUARTERS = ["1T", "2T", "3T", "4T"]
 
+# How an archive's name gives its quarter and year.
+_QUARTER = "[0-9]T"
+_YEAR = "20[0-9]{2}"
+
 
 def parse_date(text: Column) -> Column:
     """The date if the text is exactly a valid ``yyyy-MM-dd``, else null."""
@@ -22,7 +26,12 @@ def _first_match(text: Column, pattern: str) -> Column:
 def period_from_filename(url: Column) -> dict[str, Column]:
     """``trimestre`` and ``ano`` from a file name like ``1T2025.zip``; each is N/A if absent."""
     name = base_name(url)
-    return {"trimestre": _first_match(name, "[0-9]T"), "ano": _first_match(name, "20[0-9]{2}")}
+    # Testing for the usual form is much cheaper than extracting matches.
+    is_usual = name.rlike(f"^{_QUARTER}{_YEAR}")
+    return {
+        "trimestre": F.when(is_usual, name.substr(1, 2)).otherwise(_first_match(name, _QUARTER)),
+        "ano": F.when(is_usual, name.substr(3, 4)).otherwise(_first_match(name, _YEAR)),
+    }
 
 
 def is_declared_quarter(text: Column) -> Column:

@@ -1,7 +1,7 @@
 """The CNPJ, Brazil's 14-digit company tax id."""
 
 from functools import reduce
-from operator import add
+from operator import add, and_, mul
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -26,10 +26,15 @@ def clean_cnpj(text: Column) -> Column:
 
 def cnpj_status(cnpj: Column) -> Column:
     """Label a cleaned tax id by its length and check digits. Fourteen zeros pass the check."""
-    digits = [F.substring(cnpj, place, 1).cast("int") for place in range(1, CNPJ_LENGTH + 1)]
-    passes = F.octet_length(cnpj) == CNPJ_LENGTH
-    for weights in CHECK_DIGIT_WEIGHTS:
-        weighted = reduce(add, (digit * weight for digit, weight in zip(digits, weights)))
+    number = cnpj.try_cast("bigint")
+    powers = reversed(range(CNPJ_LENGTH))
+    digits = [F.call_function("div", number, F.lit(10**power)) % 10 for power in powers]
+
+    def is_checked_by(weights: tuple[int, ...]) -> Column:
+        weighted = reduce(add, map(mul, digits, weights))
         # The check digit tops the sum up to a multiple of 11, with 0 standing in for 10.
-        passes &= F.pmod(-weighted, 11) % 10 == digits[len(weights)]
-    return F.when(cnpj.isNotNull(), F.when(passes, VALID).otherwise(INCONSISTENT))
+        return F.pmod(-weighted, 11) % 10 == digits[len(weights)]
+
+    has_length = F.octet_length(cnpj) == CNPJ_LENGTH
+    passes = reduce(and_, map(is_checked_by, CHECK_DIGIT_WEIGHTS), has_length)
+    return F.when(passes, VALID).when(cnpj.isNotNull(), INCONSISTENT)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trimestra import storage
 from trimestra.jobs.ingest import ARCHIVE_FAILURES, scan_latest_archives
-from trimestra.jobs.warehouse import MART, export_mart, run_load
+from trimestra.jobs.warehouse import export_mart, read_mart, run_load
 from trimestra.operators.enrichment import registry_statistics
 from trimestra.operators.ledger import SCANNED_LINES, consolidate_lines
 from trimestra.operators.loading import check_consolidated
@@ -70,11 +70,8 @@ def run_refresh(
         expenses = check_consolidated(stored("consolidated"))
         run_load(stored("registry"), expenses, stored("statistics"), out_dir)
 
-    def mart() -> DataFrame:
-        return spark.read.parquet(f"{out_dir}/{MART}.parquet")
-
     def export() -> None:
-        export_mart(mart(), out_dir)
+        export_mart(read_mart(spark, out_dir), out_dir)
 
     _run_stages(spark, stages, ingest, enrich, load, export)
-    return mart()
+    return read_mart(spark, out_dir)

@@ -5,22 +5,28 @@ Tables are named like those of a data folder, so the output folder can be querie
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from trimestra.jobs.enrich import CLEAN_REGISTRY, STATISTICS
+from trimestra.jobs.ingest import CONSOLIDATED
 from trimestra.operators.companies import with_placeholders
 from trimestra.operators.integrity import broken_keys, orphans, require_none
 from trimestra.operators.loading import (
     accepted,
     check_companies,
+    check_expenses,
     check_statistics,
     rejected,
     typed_expenses,
 )
 from trimestra.operators.mart import assemble_mart
-from trimestra.schemas import EXPENSE_KEY, LISTING_ORDER
+from trimestra.schemas import COMPANIES, COMPANY_STATISTICS, EXPENSE_KEY, HAND_OFF, LISTING_ORDER
 from trimestra.session import run_together
+from trimestra.sinks.delivery import dataset_path
 from trimestra.sinks.tables import PartitionedTable, by_hash, by_period, replace_table
 from trimestra.sinks.text_files import write_csv
+from trimestra.sources.csv_tables import import_csv
 from trimestra.storage import materialize
 
 MART = "resultado_despesas"
@@ -71,6 +77,11 @@ def store_mart(mart: DataFrame, out_dir: str) -> DataFrame:
     return replace_table(mart.sortWithinPartitions(LISTING_ORDER), f"{out_dir}/{MART}.parquet")
 
 
+def read_mart(spark: SparkSession, folder: str) -> DataFrame:
+    """The reporting table that ``store_mart`` left in a folder."""
+    return spark.read.parquet(f"{folder}/{MART}.parquet")
+
+
 def export_mart(mart: DataFrame, out_dir: str) -> None:
     """Overwrite the reporting table's CSV export, ordered by id, year and quarter."""
     write_csv(mart.orderBy(LISTING_ORDER), f"{out_dir}/{MART}")
@@ -119,3 +130,14 @@ def run_load(
         partial(quarantine, checked_statistics, out_dir, "statistics"),
     )
     return mart
+
+
+def run_csv_load(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
+    """``run_load`` on the enrichment job's three datasets, imported from CSV by column name."""
+    schemas = {CLEAN_REGISTRY: COMPANIES, CONSOLIDATED: HAND_OFF, STATISTICS: COMPANY_STATISTICS}
+    registry, hand_off, statistics = (
+        import_csv(spark, [dataset_path(spark, folder, name)], schema)
+        for name, schema in schemas.items()
+    )
+    numbered = materialize(hand_off.withColumn("row_id", F.monotonically_increasing_id()))
+    return run_load(registry, check_expenses(numbered), statistics, out_dir)

@@ -4,47 +4,57 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trimestra.functions.measures import mean_floor
-from trimestra.functions.numbers import zero_if_null
 from trimestra.operators.columns import union_batches
 from trimestra.operators.companies import with_company
 from trimestra.operators.moments import amount_moments, is_beyond_deviations
 from trimestra.operators.skew import lookup_join
+from trimestra.schemas import MONEY
 from trimestra.storage import hold, materialize
 
 _CATEGORY = ["modalidade"]
 
 
-def _last_amount_within(deviations: int, direction: int) -> Column:
-    """The farthest whole cent, above or below the mean, that clipping would keep."""
-    nearest = f"CAST(mean + {direction * deviations} * deviation AS decimal(20,2))"
-    overshoot = F.when(is_beyond_deviations(nearest, deviations), F.expr(f"{direction} * 0.01"))
-    return F.expr(nearest) - zero_if_null(overshoot)
+def _next_limits(amounts: DataFrame, deviations: int) -> DataFrame:
+    """Per category: count and sum, the range that one more pass keeps, and if that is all of it."""
+    extremes = F.min("valor_despesas").alias("lowest"), F.max("valor_despesas").alias("highest")
+    reach = f"CAST({deviations} * deviation AS decimal(26,6))"
+    moments = amount_moments(amounts, _CATEGORY, *extremes).selectExpr(
+        "*",
+        f"CAST(greatest(lowest, amount_sum / amount_count - {reach}) AS {MONEY}) AS low",
+        f"CAST(least(highest, amount_sum / amount_count + {reach}) AS {MONEY}) AS high",
+    )
+
+    def exact(limit: str, inwards: str) -> Column:
+        """Rounding to cents may have carried a limit just past the true one."""
+        overshoots = is_beyond_deviations(limit, deviations)
+        return F.when(overshoots, F.expr(f"{limit} {inwards} 0.01")).otherwise(F.col(limit))
+
+    return moments.withColumns({"low": exact("low", "+"), "high": exact("high", "-")}).selectExpr(
+        *_CATEGORY,
+        "amount_count",
+        "amount_sum",
+        f"CAST(low AS {MONEY}) AS low",
+        f"CAST(high AS {MONEY}) AS high",
+        "low = lowest AND high = highest AS is_settled",
+    )
 
 
 def _clip(amounts: DataFrame, deviations: int, max_passes: int) -> DataFrame:
-    """Count, sum and mean of what clipping leaves of each category, and the passes it took.
+    """Count and sum of what clipping leaves of each category, and the passes that it took.
 
     What is left is always a range of amounts, so a pass needs only two limits per category: it
     scans and aggregates the amounts, but never rewrites or shuffles them.
     """
-    amount, money = F.col("valor_despesas"), amounts.schema["valor_despesas"].dataType
-    extremes = F.min(amount).alias("lowest"), F.max(amount).alias("highest")
-    limits = {
-        "low_limit": F.greatest("lowest", _last_amount_within(deviations, -1)).cast(money),
-        "high_limit": F.least("highest", _last_amount_within(deviations, 1)).cast(money),
-    }
-    is_settled = F.expr("low_limit = lowest AND high_limit = highest")
-    is_kept = F.expr("valor_despesas BETWEEN low_limit AND high_limit")
     remaining, settled = amounts, []
     for passes in range(max_passes + 1):
-        state = hold(amount_moments(remaining, _CATEGORY, *extremes).withColumns(limits))
-        state = state.withColumn("round_count", F.lit(passes))
-        unsettled = state.where(~is_settled).select(*_CATEGORY, *limits)
+        limits = hold(_next_limits(remaining, deviations)).withColumn("round_count", F.lit(passes))
+        unsettled = limits.where("NOT is_settled").select(*_CATEGORY, "low", "high")
         if passes == max_passes or unsettled.isEmpty():
             break
-        settled.append(state.where(is_settled))
-        remaining = lookup_join(amounts, unsettled, _CATEGORY, "inner").where(is_kept)
-    return union_batches([*settled, state])
+        settled.append(limits.where("is_settled"))
+        bounded = lookup_join(amounts, unsettled, _CATEGORY, "inner")
+        remaining = bounded.where("valor_despesas BETWEEN low AND high")
+    return union_batches([*settled, limits])
 
 
 def clipped_category_means(
@@ -60,7 +70,7 @@ def clipped_category_means(
     still there. Clipping ends when a pass removes nothing, or after ``max_passes``.
     """
     categories = companies.select("registro_ans", *_CATEGORY)
-    filed = expenses.select("registro_ans", "valor_despesas").dropna(subset="valor_despesas")
+    filed = expenses.select("registro_ans", "valor_despesas").where(F.isnotnull("valor_despesas"))
     amounts = materialize(with_company(filed, categories))
     clipped = _clip(amounts, deviations, max_passes)
     bar = mean_floor(F.col("amount_sum"), F.col("amount_count")).alias("bar")
@@ -79,6 +89,6 @@ def clipped_category_means(
         "round_count",
         "row_count",
         "amount_count AS kept_count",
-        "mean AS clipped_mean",
+        "double(amount_sum) / amount_count AS clipped_mean",
         "companies_above",
     )

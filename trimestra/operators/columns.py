@@ -45,6 +45,17 @@ def union_batches(batches: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), batches)
 
 
+def with_costly_columns(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """Like ``withColumns``, for columns that are filtered on later and are costly to compute.
+
+    Spark pushes a filter below a projection by computing the column a second time. It cannot push
+    one below a generator, so the columns come from a generator of exactly one row.
+    """
+    renamed = {f"_new_{name}": name for name in columns}
+    computed = rows.select("*", F.inline(F.array(F.struct(*columns.values()))).alias(*renamed))
+    return computed.drop(*columns).withColumnsRenamed(renamed)
+
+
 def drop_all_zero(rows: DataFrame, measures: Sequence[str]) -> DataFrame:
     """Drop the rows in which every one of ``measures`` is 0."""
     return rows.where(~reduce(and_, (F.col(measure).eqNullSafe(0) for measure in measures)))

@@ -20,14 +20,20 @@ def _with_growth(endpoints: DataFrame) -> DataFrame:
 
 def own_endpoints(expenses: DataFrame) -> DataFrame:
     """Each company's own first and last period, its amounts there and the growth between them."""
-    periods = expenses.withColumn("period", period_key(F.col("ano"), F.col("trimestre")))
+    period = period_key(F.col("ano"), F.col("trimestre")).alias("period")
+    ends = (
+        expenses.withColumn("row", F.struct(period, "valor_despesas"))
+        .groupBy("registro_ans")
+        .agg(F.min("row").alias("first"), F.max("row").alias("last"), F.count("*").alias("rows"))
+    )
     return _with_growth(
-        periods.groupBy("registro_ans").agg(
-            F.min("period").alias("first_period"),
-            F.max("period").alias("last_period"),
-            F.count("*").alias("period_count"),
-            F.min_by("valor_despesas", "period").alias("valor_inicial"),
-            F.max_by("valor_despesas", "period").alias("valor_final"),
+        ends.selectExpr(
+            "registro_ans",
+            "first.period AS first_period",
+            "last.period AS last_period",
+            "rows AS period_count",
+            "first.valor_despesas AS valor_inicial",
+            "last.valor_despesas AS valor_final",
         )
     )
 
@@ -47,7 +53,7 @@ def fastest_growing_per_state(expenses: DataFrame, companies: DataFrame, k: int
     Spark applies the limit in every task before the shuffle, so a large state is not a hot key.
     """
     in_state = Window.partitionBy("uf").orderBy(largest_first(GROWTH, "registro_ans"))
-    growing = own_endpoints(expenses).dropna(subset=GROWTH)
+    growing = own_endpoints(expenses).where(F.isnotnull(GROWTH))
     return (
         with_company(growing, companies.select("registro_ans", "uf"))
         .select("uf", F.row_number().over(in_state).alias("state_rank"), *_GROWTH_COLUMNS)
@@ -68,5 +74,5 @@ def common_endpoint_ranking(expenses: DataFrame, companies: DataFrame) -> DataFr
             F.expr("max(valor_despesas) FILTER (WHERE quarter_no = span.last) AS valor_final"),
         )
     )
-    ranked = rank_rows(_with_growth(endpoints).dropna(subset=GROWTH), [GROWTH], "registro_ans")
+    ranked = rank_rows(_with_growth(endpoints).where(F.isnotnull(GROWTH)), [GROWTH], "registro_ans")
     return with_name(ranked, companies)

@@ -109,7 +109,7 @@ def linear_trends(expenses: DataFrame, min_quarters: int = 3) -> DataFrame:
 
     The sums are exact decimals, so a flat history has a slope of exactly 0.
     """
-    points = calendar_rows(expenses.dropna(subset="valor_despesas")).selectExpr(
+    points = calendar_rows(expenses.where(F.isnotnull("valor_despesas"))).selectExpr(
         "registro_ans", "CAST(quarter_no AS decimal(10,0)) AS t", "valor_despesas AS y"
     )
     slope = """double(count(*) * sum(t * y) - sum(t) * sum(y))

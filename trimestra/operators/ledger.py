@@ -9,21 +9,18 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trimestra.functions.numbers import (
-    clamp_negative,
-    coerce_integer,
-    from_decimal_comma,
-    parse_amount,
-)
+from trimestra.functions.numbers import clamp_negative, coerce_integer, parse_decimal_comma
 from trimestra.functions.periods import check_quarter, check_year, period_from_filename
 from trimestra.functions.tax_ids import clean_cnpj, cnpj_status
 from trimestra.functions.text import fill_blank_name
-from trimestra.operators.columns import drop_all_zero
-from trimestra.operators.names import replacement_name
+from trimestra.operators.columns import drop_all_zero, with_costly_columns
+from trimestra.operators.names import name_uses, replacement_name
 from trimestra.operators.skew import salt_by_position, salt_by_value, with_group_values
-from trimestra.schemas import EXPENSE_KEY
+from trimestra.schemas import EXPENSE_KEY, MONEY_SUM
+from trimestra.storage import materialize
 
 BALANCES = ["valor_despesas", "vl_saldo_inicial"]
+_HAS_TAX_ID_AND_NAME = "(cnpj IS NOT NULL AND razao_social IS NOT NULL)"
 
 
 @dataclass(frozen=True)
@@ -35,6 +32,11 @@ class LineOrigin:
     position: str
     precedence: str
 
+    @property
+    def file(self) -> list[str]:
+        """The columns that identify a line's CSV file."""
+        return [self.archive, self.member]
+
 
 # Lines of the stored ledger come in order of arrival; scanned lines, newest archive first.
 STORED_LINES = LineOrigin("archive_url", "member_name", "line_id", "~line_id")
@@ -47,19 +49,17 @@ def company_id() -> Column:
 
 
 def parse_balance(column: str) -> Column:
-    """A balance written with a decimal comma; null if it is unreadable."""
-    return parse_amount(from_decimal_comma(F.col(column)))
+    """A balance, which is written with a decimal comma; null if it is unreadable."""
+    return parse_decimal_comma(F.col(column))
 
 
 def with_balances(lines: DataFrame) -> DataFrame:
     """Type the id and both balances. Unreadable and negative balances become 0."""
-    return lines.withColumns(
-        {
-            "registro_ans": company_id(),
-            "vl_saldo_inicial": clamp_negative(parse_balance("vl_saldo_inicial")),
-            "valor_despesas": clamp_negative(parse_balance("vl_saldo_final")),
-        }
-    )
+    balances = {
+        "vl_saldo_inicial": clamp_negative(parse_balance("vl_saldo_inicial")),
+        "valor_despesas": clamp_negative(parse_balance("vl_saldo_final")),
+    }
+    return with_costly_columns(lines, balances).withColumn("registro_ans", company_id())
 
 
 def clean_balances(lines: DataFrame) -> DataFrame:
@@ -72,66 +72,80 @@ def with_filed_period(lines: DataFrame, archive: str = STORED_LINES.archive) ->
     return lines.withColumns(period_from_filename(F.col(archive)))
 
 
-def _kept_lines(lines: DataFrame) -> DataFrame:
-    return clean_balances(lines).withColumn("cnpj", clean_cnpj(F.col("cnpj")))
+def _balance_sums() -> list[Column]:
+    return [F.sum(balance).cast(MONEY_SUM).alias(balance) for balance in BALANCES]
 
 
-def _with_clean_names(
-    rows: DataFrame, kept_lines: DataFrame, origin: LineOrigin, salt: Column
+def _with_latest_names(
+    rows: DataFrame, uses: DataFrame, origin: LineOrigin, salt: Column
 ) -> DataFrame:
-    """Give named ``rows`` the latest name of their tax id in their file, and label blank names."""
-    name = F.col("razao_social")
+    """Give ``rows`` the latest name that ``uses`` has for their tax id in their file."""
     repaired = with_group_values(
         rows,
-        ["cnpj", origin.archive, origin.member],
+        ["cnpj", *origin.file],
         salt,
-        {"replacement": replacement_name(origin.position, is_candidate=F.lit(True))},
-        source=kept_lines.where(F.col("cnpj").isNotNull() & name.isNotNull()),
+        {"replacement": replacement_name(is_candidate=F.lit(True))},
+        source=uses.where(_HAS_TAX_ID_AND_NAME),
     )
-    clean_name = F.when(name.isNotNull(), fill_blank_name(F.coalesce("replacement", name)))
-    return repaired.withColumn("razao_social", clean_name).drop("replacement")
+    name = F.coalesce("replacement", "razao_social")
+    return repaired.withColumn("razao_social", name).drop("replacement")
 
 
 def clean_lines(lines: DataFrame, origin: LineOrigin = STORED_LINES) -> DataFrame:
-    """Apply all cleaning rules: ids, balances, tax ids, conflicting names, declared periods."""
-    kept = _kept_lines(lines)
-    named = _with_clean_names(kept, kept, origin, salt_by_position(origin.position))
-    declared = {"trimestre": check_quarter, "ano": check_year}
-    return named.withColumns(
-        {"cnpj_status": cnpj_status(F.col("cnpj"))}
-        | {name: check(F.col(name)) for name, check in declared.items() if name in lines.columns}
+    """Apply all cleaning rules: ids, balances, tax ids, conflicting names, declared periods.
+
+    Only lines with both a tax id and a name can be in conflict; the others are not shuffled.
+    """
+    kept, cnpj = clean_balances(lines), clean_cnpj(F.col("cnpj"))
+    named, others = kept.where(_HAS_TAX_ID_AND_NAME), kept.where(f"NOT {_HAS_TAX_ID_AND_NAME}")
+    repaired = _with_latest_names(
+        named.withColumn("cnpj", cnpj),
+        name_uses(named, origin.file, origin.position),
+        origin,
+        salt_by_position(origin.position),
+    )
+    rules = {"razao_social": fill_blank_name, "trimestre": check_quarter, "ano": check_year}
+    return repaired.unionByName(others.withColumn("cnpj", cnpj)).withColumns(
+        {name: rule(F.col(name)) for name, rule in rules.items() if name in lines.columns}
+        | {"cnpj_status": cnpj_status(F.col("cnpj"))}
     )
 
 
 def quarter_totals(lines: DataFrame, *aggregates: Column) -> DataFrame:
     """Both cleaned balances summed per company and filed quarter, beside other ``aggregates``."""
-    sums = (F.sum(balance).alias(balance) for balance in BALANCES)
-    return with_filed_period(clean_balances(lines)).groupBy(EXPENSE_KEY).agg(*sums, *aggregates)
+    key = {"registro_ans": company_id(), **period_from_filename(F.col(STORED_LINES.archive))}
+    groups = with_costly_columns(clean_balances(lines), key).groupBy(EXPENSE_KEY)
+    return groups.agg(*_balance_sums(), *aggregates)
 
 
 def consolidate_lines(lines: DataFrame, origin: LineOrigin = STORED_LINES) -> DataFrame:
     """Sum raw lines per company and filed quarter, keeping the first clean tax id and name.
 
-    This equals summing ``clean_lines``, but names are repaired after the sum, for the one line of
-    each group whose name is kept. The lines themselves are therefore never shuffled.
+    This equals summing ``clean_lines``, but the lines are read once and never shuffled: they are
+    first summed per file and name, and only the name that a group keeps is repaired.
     """
-    kept = _kept_lines(lines)
+    scope = [*origin.file, "registro_ans"]
+    uses = materialize(name_uses(clean_balances(lines), scope, origin.position, *_balance_sums()))
 
     def from_first_line_with(column: str, value: Column | str) -> Column:
-        return F.max_by(value, F.when(F.col(column).isNotNull(), F.expr(origin.precedence)))
+        return F.max_by(value, F.when(F.isnotnull(column), F.expr(origin.precedence)))
 
-    name_in_context = F.struct("razao_social", "cnpj", origin.archive, origin.member)
+    name_in_context = F.struct("razao_social", "cnpj", *origin.file)
     groups = (
-        with_filed_period(kept, origin.archive)
+        with_filed_period(uses, origin.archive)
         .groupBy(EXPENSE_KEY)
         .agg(
             from_first_line_with("cnpj", "cnpj").alias("first_cnpj"),
             from_first_line_with("razao_social", name_in_context).alias("first_named"),
-            *(F.sum(balance).alias(balance) for balance in BALANCES),
+            *_balance_sums(),
         )
         .select(*EXPENSE_KEY, *BALANCES, "first_cnpj", "first_named.*")
     )
-    named = _with_clean_names(groups, kept, origin, salt_by_value("registro_ans"))
-    return named.selectExpr(
-        "first_cnpj AS cnpj", "registro_ans", "razao_social", "trimestre", "ano", *BALANCES
+    return _with_latest_names(groups, uses, origin, salt_by_value("registro_ans")).select(
+        F.col("first_cnpj").alias("cnpj"),
+        "registro_ans",
+        fill_blank_name(F.col("razao_social")).alias("razao_social"),
+        "trimestre",
+        "ano",
+        *BALANCES,
     )

@@ -57,13 +57,15 @@ def ambiguous_amounts(lines: DataFrame) -> DataFrame:
 def archive_quality(lines: DataFrame) -> DataFrame:
     """Per archive, the lines with bad ids, bad or negative amounts, no balance or a twin.
 
-    Lines are compared by a SHA-256 digest of all their fields, so long labels are not shuffled.
+    Lines are compared by a 128-bit hash of all their fields, so long labels are not shuffled.
     """
     fields = [name for name in lines.columns if name not in ("line_id", "archive_url")]
-    as_text = F.to_json(F.array(*(F.col(name).cast("string") for name in fields)))
+    # The hash skips nulls, so it is also told which fields they are in.
+    content = [*fields, *map(F.isnull, fields)]
     distinct_lines = lines.groupBy(
         "archive_url",
-        F.unhex(F.sha2(as_text, 256)),
+        F.xxhash64(*content),
+        F.xxhash64(*reversed(content)),
         (company_id() == 0).alias("has_bad_id"),
         (clamp_negative(parse_balance("vl_saldo_inicial")) > 0).alias("has_opening"),
         parse_balance("vl_saldo_final").alias("closing"),

@@ -34,7 +34,7 @@ def lineage_groups(registrations: DataFrame, expenses: DataFrame) -> DataFrame:
     members = materialize(
         facts.groupBy("registro_ans")
         .agg(F.min("group_id").alias("group_id"), F.sum("valor_despesas").alias("total"))
-        .dropna(subset="group_id")
+        .where(F.isnotnull("group_id"))
     )
     shared = F.when(F.count("*") > 1, F.expr("struct(count(*) AS size, sum(total) AS total)"))
     grouped = with_group_values(

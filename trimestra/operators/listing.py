@@ -56,7 +56,7 @@ def search_rows(served: ServedMart, q: str | None) -> DataFrame:
     tested = served.companies.withColumn("matched_on", F.coalesce(matched, F.lit("")))
     return (
         with_company(served.expenses, tested)
-        .dropna(subset="razao_social")
+        .where(F.isnotnull("razao_social"))
         .withColumn("matched_on", F.coalesce("matched_on", matched))
         .where(F.col("matched_on") != "")
         .select("registro_ans", *SERVED_DETAILS, "ano", "trimestre", "valor_despesas", "matched_on")

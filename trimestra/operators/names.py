@@ -10,21 +10,37 @@ from trimestra.functions.tax_ids import BLANK_CNPJ, clean_cnpj
 from trimestra.operators.skew import salt_by_position, with_group_values
 
 
-def replacement_name(position: str, is_candidate: Column) -> Column:
-    """Aggregate: the name on the latest dated candidate line, the first by ``position`` on a tie.
+def name_uses(
+    lines: DataFrame, scope: Sequence[str], position: str, *aggregates: Column
+) -> DataFrame:
+    """Collapse the nearby lines that share ``scope``, tax id and name into one row.
 
-    Null if there is no such line, or if all the lines already agree.
+    The row has the cleaned tax id, the first ``position``, any ``aggregates``, and ``recency``:
+    a number that grows with the latest valid date and then falls with its position, or null if
+    there is no such date. With only numbers to aggregate, Spark hashes the lines instead of
+    sorting them, and the rules that compare text see far fewer rows.
     """
-    name, date = F.col("razao_social"), parse_date(F.col("dt_registro"))
-    recency = F.when(is_candidate & date.isNotNull(), F.struct(date, F.bitwise_not(position)))
+    day = F.unix_date(parse_date(F.col("dt_registro")))
+    recency = day * F.expr(f"{2**64}BD") - F.col(position)
+    return (
+        lines.groupBy(*scope, "cnpj", "razao_social", salt_by_position(position).alias("run"))
+        .agg(F.min(position).alias(position), F.max(recency).alias("recency"), *aggregates)
+        .withColumn("cnpj", clean_cnpj(F.col("cnpj")))
+        .drop("run")
+    )
+
+
+def replacement_name(is_candidate: Column) -> Column:
+    """Aggregate over ``name_uses``: the most recent candidate name, unless all names agree."""
+    name = F.col("razao_social")
     names_differ = (F.min(name) != F.max(name)) | F.bool_or(name.isNull())
-    return F.when(names_differ, F.max_by(name, recency))
+    return F.when(names_differ, F.max_by(name, F.when(is_candidate, F.col("recency"))))
 
 
 def conflicting_names(lines: DataFrame, scope: Sequence[str]) -> DataFrame:
     """The cleaned tax ids with more than one name in a ``scope``. Null counts as a name."""
     return (
-        lines.dropna(subset="cnpj")
+        lines.where(F.isnotnull("cnpj"))
         .groupBy(*scope, clean_cnpj(F.col("cnpj")).alias("cnpj"), "razao_social")
         .count()
         .groupBy(*scope, "cnpj")
@@ -35,14 +51,13 @@ def conflicting_names(lines: DataFrame, scope: Sequence[str]) -> DataFrame:
 
 def repair_names(lines: DataFrame) -> DataFrame:
     """Give all lines of a tax id, in any file, its latest non-blank name, and flag the changes."""
-    name = F.col("razao_social")
-    cleaned = lines.withColumn("cnpj", clean_cnpj(F.col("cnpj")))
+    name, cnpj = F.col("razao_social"), F.col("cnpj")
     with_replacement = with_group_values(
-        cleaned,
+        lines.withColumn("cnpj", clean_cnpj(cnpj)),
         ["cnpj"],
         salt_by_position("line_id"),
-        {"replacement": replacement_name("line_id", is_candidate=name != "")},
-        source=cleaned.where(F.col("cnpj") != BLANK_CNPJ),
+        {"replacement": replacement_name(is_candidate=(name != "") & (cnpj != BLANK_CNPJ))},
+        source=name_uses(lines.where(cnpj.isNotNull()), [], "line_id"),
     )
     repaired = F.coalesce("replacement", name)
     return with_replacement.withColumns(

@@ -83,7 +83,7 @@ def answer_searches(
     searches = searches.fillna({"q": "", "page": 1, "page_size": DEFAULT_PAGE_SIZE}).withColumn(
         "term", F.expr("CASE WHEN page >= 1 AND page_size >= 1 THEN lower(q) END")
     )
-    requests = searches.dropna(subset="term").selectExpr(
+    requests = searches.where(F.isnotnull("term")).selectExpr(
         "search_id", "term", "page_size", "(page - 1L) * page_size AS skipped"
     )
     searchable = served.profiles().withColumns(searched_texts())

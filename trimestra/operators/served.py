@@ -54,9 +54,14 @@ class ServedMart:
         firsts = first_per_key(rows.select(*LISTING_ORDER, *description), ["registro_ans"], earliest)
         return cls(_served_amounts(rows), firsts.drop("ano", "trimestre"))
 
+    def only(self, company: int) -> "ServedMart":
+        """The part that concerns one company; both scans skip the rest."""
+        is_asked = F.col("registro_ans") == company
+        return ServedMart(self.expenses.where(is_asked), self.companies.where(is_asked))
+
     def named(self, rows: DataFrame) -> DataFrame:
         """Those ``rows`` whose company is shown, with its name after the id."""
-        return with_name(rows, self.companies).dropna(subset="razao_social")
+        return with_name(rows, self.companies).where(F.isnotnull("razao_social"))
 
     def profiles(self) -> DataFrame:
         """One row per shown company: details, statistics, ``amount_count`` and ``amount_sum``."""
@@ -68,7 +73,7 @@ class ServedMart:
         companies = self.companies.withColumn("has_state", F.isnotnull("uf"))
         return (
             with_company(amount_moments(self.expenses, ["registro_ans"]), companies)
-            .dropna(subset="razao_social")
+            .where(F.isnotnull("razao_social"))
             .withColumns(dict(zip(STATISTIC_COLUMNS, map(zero_if_null, figures))))
         )
 
@@ -116,7 +121,7 @@ def served_state_leaders(served: ServedMart, k: int = 5) -> DataFrame:
     total, rows = F.sum(F.col("total_despesas") * F.col("amount_count")), F.sum("amount_count")
     states = (
         served.profiles()
-        .dropna(subset="uf")
+        .where(F.isnotnull("uf"))
         .groupBy("uf")
         .agg(
             total.alias("total_despesas_uf"),

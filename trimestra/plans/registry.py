@@ -3,18 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from trimestra.operators.lineage import lineage_groups
-from trimestra.operators.registry import (
-    current_companies,
-    registrations_of,
-    replaced_ids,
-    with_tax_id_status,
-)
-from trimestra.sources.tables import read_table
-
-
-def read_registrations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All registrations in the raw registry, with their dates parsed."""
-    return registrations_of(read_table(spark, data_dir, "registry_raw"))
+from trimestra.operators.registry import current_companies, replaced_ids, with_tax_id_status
+from trimestra.sources.tables import read_expenses, read_registrations
 
 
 def clean_registry(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,5 +25,4 @@ def superseded_registrations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def entity_lineage_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of ids linked by shared tax ids over any number of steps, with their expenses."""
-    expenses = read_table(spark, data_dir, "quarterly_expenses")
-    return lineage_groups(read_registrations(spark, data_dir), expenses)
+    return lineage_groups(read_registrations(spark, data_dir), read_expenses(spark, data_dir))

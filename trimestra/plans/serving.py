@@ -1,22 +1,36 @@
-"""What the serving layer shows: listings, lookups, statistics and the dashboard."""
+"""What the serving layer shows: listings, lookups, statistics and the dashboard.
+
+A data folder is served from its reporting table if a load has stored one, else from its expense
+and company tables, else from its export files.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trimestra.functions.numbers import zero_if_null
 from trimestra.functions.text import currency_text, period_text, plain_text, tooltip_text
+from trimestra.jobs.warehouse import MART, read_mart
 from trimestra.operators import listing, served
 from trimestra.operators.dashboard import DASHBOARD_PAGE_SIZE, dashboard_panels
 from trimestra.operators.listing import DEFAULT_PAGE_SIZE
 from trimestra.operators.saved_searches import answer_searches
+from trimestra.plans.ingestion import load_mart_export
 from trimestra.schemas import EXPENSE_KEY
 from trimestra.sinks.text_files import write_json_lines
-from trimestra.sources.tables import read_expenses, read_table, read_warehouse
-from trimestra.storage import output_folder
+from trimestra.sources.tables import has_table, read_expenses, read_table, read_warehouse
+from trimestra.storage import materialize, output_folder
+
+
+def _exported_mart(spark: SparkSession, data_dir: str) -> served.ServedMart:
+    return served.ServedMart.from_mart(materialize(load_mart_export(spark, data_dir)))
 
 
 def _mart(spark: SparkSession, data_dir: str) -> served.ServedMart:
-    return served.ServedMart.from_warehouse(*read_warehouse(spark, data_dir))
+    if has_table(spark, data_dir, MART):
+        return served.ServedMart.from_mart(read_mart(spark, data_dir))
+    if has_table(spark, data_dir, "quarterly_expenses"):
+        return served.ServedMart.from_warehouse(*read_warehouse(spark, data_dir))
+    return _exported_mart(spark, data_dir)
 
 
 def search_mart(spark: SparkSession, data_dir: str, q: str = "^(Bor|Vel)|S[./]A|77$") -> DataFrame:
@@ -81,14 +95,13 @@ def entity_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def company_summary(spark: SparkSession, data_dir: str, company: int) -> DataFrame:
     """One company's name, state and total; no row if it is unknown."""
-    summaries = served.company_summaries(_mart(spark, data_dir))
-    return summaries.where(F.col("registro_ans") == company)
+    return served.company_summaries(_mart(spark, data_dir).only(company))
 
 
 def company_history(spark: SparkSession, data_dir: str, company: int) -> DataFrame:
     """One company's quarters in order, with its mean and deviation; no rows if it is unknown."""
-    histories = served.company_histories(_mart(spark, data_dir))
-    return histories.where(F.col("registro_ans") == company).orderBy("ano", "trimestre")
+    histories = served.company_histories(_mart(spark, data_dir).only(company))
+    return histories.orderBy("ano", "trimestre")
 
 
 def top_growth_keep_zero(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
@@ -111,6 +124,13 @@ def dashboard_feed(spark: SparkSession, data_dir: str, q: str = "", page: int =
     return dashboard_panels(_mart(spark, data_dir), q, page)
 
 
+def dashboard_from_exports(
+    spark: SparkSession, data_dir: str, q: str = "", page: int = 1
+) -> DataFrame:
+    """The dashboard over the installations' exports, with the statistics as they exported them."""
+    return dashboard_panels(_exported_mart(spark, data_dir), q, page)
+
+
 def export_json_records(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export every listing record as JSON lines, and return them as stored."""
     folder = f"{output_folder(spark, out_dir, 'json')}/listing_records"

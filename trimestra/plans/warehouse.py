@@ -15,9 +15,9 @@ from trimestra.operators.enrichment import (
 from trimestra.operators.integrity import broken_keys, orphans
 from trimestra.operators.loading import check_companies, check_expenses, typed_expenses
 from trimestra.operators.mart import mart_from_history, registered_expenses
-from trimestra.plans.registry import clean_registry, read_registrations
+from trimestra.plans.registry import clean_registry
 from trimestra.schemas import EXPENSE_KEY, STATISTIC_COLUMNS
-from trimestra.sources.tables import read_table, read_warehouse
+from trimestra.sources.tables import read_registrations, read_table, read_warehouse
 from trimestra.storage import materialize, output_folder
 
 
@@ -73,6 +73,14 @@ def load_warehouse(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return warehouse.run_load(registry, check_expenses(staged), statistics, out_dir)
 
 
+def load_csv_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load the warehouse from CSV, and return the reporting table.
+
+    ``data_dir`` is a delivery of the enrichment job, or any folder with its three datasets.
+    """
+    return warehouse.run_csv_load(spark, data_dir, output_folder(spark, out_dir, "load"))
+
+
 def build_mart(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Rebuild the reporting table from the whole stored history, and export it as CSV."""
     expenses, companies = read_warehouse(spark, data_dir)

@@ -15,6 +15,9 @@ EXPENSE_KEY = ["registro_ans", "trimestre", "ano"]
 LISTING_ORDER = ["registro_ans", "ano", "trimestre"]
 STATISTIC_COLUMNS = ["total_despesas", "media_trimestral", "desvio_padrao"]
 
+# The column by which stored tables are partitioned.
+PARTITION = "part"
+
 COMPANIES = "registro_ans bigint, cnpj string, razao_social string, modalidade string, uf string"
 
 # Year and amounts stay text in the hand-off file: it may have been edited or appended to.
@@ -23,16 +26,11 @@ HAND_OFF = (
     "valor_despesas string, vl_saldo_inicial string"
 )
 
-STATISTICS = (
+COMPANY_STATISTICS = (
     f"registro_ans bigint, razao_social string, uf string, total_despesas {MONEY_SUM}, "
     f"media_trimestral {MONEY}, desvio_padrao {MONEY}"
 )
 
-MART = (
-    f"{COMPANIES}, trimestre string, ano int, valor_despesas {MONEY}, "
-    f"total_despesas {MONEY_SUM}, media_trimestral {MONEY}, desvio_padrao {MONEY}"
-)
-
 INPUT_TABLES = {
     "ledger_lines": (
         "line_id bigint, archive_url string, member_name string, filed_at timestamp_ntz, "

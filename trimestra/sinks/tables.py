@@ -11,8 +11,7 @@ from trimestra import storage
 from trimestra.functions.periods import QUARTERS
 from trimestra.operators.columns import empty_table
 from trimestra.operators.skew import lookup_join
-
-PARTITION = "part"
+from trimestra.schemas import PARTITION
 
 
 def replace_table(rows: DataFrame, folder: str) -> DataFrame:
@@ -77,7 +76,7 @@ class PartitionedTable:
         """Make ``rows`` the whole content of their partitions, and empty any others in ``clear``."""
         self._write(rows, "dynamic")
         for name in set(clear).difference(self.partitions_of(rows)) if clear else ():
-            replace_table(empty_table(self.spark, self.schema), f"{self.folder}/{PARTITION}={name}")
+            replace_table(empty_table(self.spark, self.schema), self._folder_of(name))
 
     def upsert(self, changes: DataFrame, keys: Sequence[str]) -> list[str]:
         """Store ``changes`` in place of the rows with the same keys; returns their partitions.
@@ -87,8 +86,7 @@ class PartitionedTable:
         """
         self.recover()
         touched = self.partitions_of(changes)
-        stored = storage.entries(self.spark, self.folder)
-        if any(f"{PARTITION}={name}" in stored for name in touched):
+        if any(storage.exists(self.spark, self._folder_of(name)) for name in touched):
             kept = lookup_join(self.read(touched), changes.select(*keys), keys, "left_anti")
             replace_table(kept.unionByName(changes), f"{self._journal}/rows")
             storage.set_flag(self.spark, f"{self._journal}/pending", True)
@@ -108,6 +106,9 @@ class PartitionedTable:
     def _journal(self) -> str:
         return f"{self.folder}/_journal"
 
+    def _folder_of(self, partition: str) -> str:
+        return f"{self.folder}/{PARTITION}={partition}"
+
     def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
         placed = rows.select(*self.schema.names, self.partition.alias(PARTITION))
         # Rebalancing gathers a small partition in one file and splits a large one among tasks.

@@ -50,6 +50,14 @@ class StorageError(Exception):
 
 
 class _StoredFile(io.BufferedReader):
+    """An Arrow file that fails in the ways which the ZIP reader expects, and no others."""
+
+    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
+        try:
+            return super().seek(offset, whence)
+        except pa.ArrowInvalid as before_start:
+            raise OSError(str(before_start)) from before_start
+
     def read(self, size: int | None = -1) -> bytes:
         try:
             return super().read(size)

@@ -62,4 +62,4 @@ def exported_mart(files: DataFrame, number_format: str = "brazilian") -> DataFra
     values = {column: blank_to_null(F.col(column)) for column in EXPORT_HEADERS}
     values |= {name: F.when(F.col(name).isNotNull(), value) for name, value in numbers.items()}
     records = _export_records(files).drop("delimiter")
-    return records.withColumns(values).dropna(subset="razao_social")
+    return records.withColumns(values).where(F.isnotnull("razao_social"))

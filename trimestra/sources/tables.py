@@ -1,9 +1,11 @@
 """The input tables of a data folder, each a Parquet file or folder called ``<table>.parquet``."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from trimestra import storage
-from trimestra.schemas import INPUT_TABLES
+from trimestra.operators.registry import registrations_of
+from trimestra.schemas import INPUT_TABLES, PARTITION
 from trimestra.sources.files import list_files
 
 # For file sets given as a folder: the column that names a file, and what precedes its path there.
@@ -17,7 +19,16 @@ _FOLDER_NAMING = {
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """An input table with its declared schema. A missing table is an error."""
-    return spark.read.schema(INPUT_TABLES[table]).parquet(f"{data_dir}/{table}.parquet")
+    path, schema = f"{data_dir}/{table}.parquet", INPUT_TABLES[table]
+    if storage.any_match(spark, f"{path}/{PARTITION}=*"):
+        # A table that the jobs maintain has a partition column, and may store wider sums.
+        return spark.read.parquet(path).to(StructType.fromDDL(schema))
+    return spark.read.schema(schema).parquet(path)
+
+
+def has_table(spark: SparkSession, data_dir: str, table: str) -> bool:
+    """Whether the data folder holds a table."""
+    return storage.exists(spark, f"{data_dir}/{table}.parquet")
 
 
 def read_files(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -28,6 +39,11 @@ def read_files(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return read_table(spark, data_dir, table)
 
 
+def read_registrations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All registrations in the raw registry, with their dates parsed."""
+    return registrations_of(read_table(spark, data_dir, "registry_raw"))
+
+
 def read_expenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored expenses, without the tax id that they rarely carry."""
     return read_table(spark, data_dir, "quarterly_expenses").drop("cnpj")

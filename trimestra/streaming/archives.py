@@ -10,19 +10,24 @@ from trimestra.operators.skew import lookup_join
 from trimestra.schemas import EXPENSE_KEY, MONEY_SUM
 from trimestra.session import run_together
 from trimestra.sinks.tables import PartitionedTable, by_period, replace_table
-from trimestra.sources.archives import failures_of, scan_archives
+from trimestra.sources.archives import FAILURE_COLUMNS, failures_of, scan_archives
 from trimestra.streaming.runner import run_stream
 
 
-def _archive_totals(scan: DataFrame) -> DataFrame:
-    """What each archive with lines adds per company, even if cleaning leaves nothing of them."""
+def _sum_members(scan: DataFrame) -> DataFrame:
+    """A scan summed per member and company. A failure keeps its row."""
     is_kept = F.col("valor_despesas") + F.col("vl_saldo_inicial") > 0
-    totals = (
-        with_balances(scan.dropna(subset="line_no"))
-        .groupBy("url", "published_at", "registro_ans")
+    return (
+        with_balances(scan.where("line_no IS NOT NULL OR error_kind IS NOT NULL"))
+        .groupBy(*FAILURE_COLUMNS, "published_at", "registro_ans")
         .agg(F.sum("valor_despesas").alias("valor_despesas"), F.count_if(is_kept).alias("line_count"))
     )
-    return with_filed_period(totals, "url")
+
+
+def _contributions(sums: DataFrame) -> DataFrame:
+    """What each member with lines adds per company, even if cleaning leaves nothing of them."""
+    loaded = sums.where(F.isnull("error_kind")).drop("member_name", "error_kind", "detail")
+    return with_filed_period(loaded, "url")
 
 
 def _current_totals(contributions: DataFrame) -> DataFrame:
@@ -47,18 +52,18 @@ def maintain_archive_totals(archives: DataFrame, out_dir: str, every: str | None
     are summed again from there, which withdraws the archives that it replaces.
     """
     scan = scan_archives(archives)
-    layout = _archive_totals(scan)
+    layout = _contributions(_sum_members(scan))
     contributions = PartitionedTable.like(layout, f"{out_dir}/contributions", by_period())
     totals = PartitionedTable.like(_current_totals(layout), f"{out_dir}/archive_totals", by_period())
 
-    def store(scanned: DataFrame, batch_no: int) -> None:
-        failures = failures_of(scanned)
+    def store(sums: DataFrame, batch_no: int) -> None:
+        failures = failures_of(sums)
         touched, _ = run_together(
-            scanned.sparkSession,
-            lambda: contributions.upsert(_archive_totals(scanned), ["url", "registro_ans"]),
+            sums.sparkSession,
+            lambda: contributions.upsert(_contributions(sums), ["url", "member_no", "registro_ans"]),
             lambda: replace_table(failures, f"{out_dir}/{ARCHIVE_FAILURES}/batch={batch_no}"),
         )
         totals.replace_partitions(_current_totals(contributions.read(touched)), clear=touched)
 
-    run_stream(scan, store, out_dir, every)
+    run_stream(scan, store, out_dir, every, condense=_sum_members)
     return totals.read()

@@ -35,7 +35,7 @@ def maintain_arrivals(lines: DataFrame, out_dir: str, every: str | None = None)
     A stream cannot count distinct values exactly, so it counts lines per company and day. The
     daily figures of the quarters that a batch touches are then derived from those counts.
     """
-    dated = lines.dropna(subset="filed_at").withColumns(
+    dated = lines.where(F.isnotnull("filed_at")).withColumns(
         {"filing_day": F.col("filed_at").cast("date"), "registro_ans": company_id()}
     )
     filer_key = [*_DAY_KEY, "registro_ans"]

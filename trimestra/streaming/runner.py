@@ -19,8 +19,9 @@ def run_stream(
     store: Callable[[DataFrame, int], None],
     out_dir: str,
     every: str | None = None,
+    condense: Callable[[DataFrame], DataFrame] = lambda batch: batch,
 ) -> None:
-    """Hand each batch of ``changes`` to ``store`` until the stream has caught up.
+    """Hand each batch of ``changes``, after ``condense``, to ``store`` until the stream has caught up.
 
     With ``every``, such as ``"5 minutes"``, it keeps running at that interval instead. Progress is
     saved under ``out_dir``, and a later call resumes from there. A batch that was interrupted is
@@ -30,7 +31,7 @@ def run_stream(
 
     def on_batch(batch: DataFrame, batch_no: int) -> None:
         # The batch is computed once, and stored through the batch session, which is adaptive.
-        with materialized(spark, batch) as rows:
+        with materialized(spark, condense(batch)) as rows:
             store(rows, batch_no)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}

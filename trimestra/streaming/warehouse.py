@@ -31,7 +31,7 @@ def maintain_state_totals(
     marker row, and the markers are counted.
     """
     amounts = expenses.selectExpr("registro_ans", "valor_despesas", "false AS is_marker")
-    filers = expenses.dropna(subset="valor_despesas").select("registro_ans").dropDuplicates()
+    filers = expenses.where(F.isnotnull("valor_despesas")).select("registro_ans").dropDuplicates()
     events = union_batches([amounts, filers.withColumn("is_marker", F.lit(True))])
     total, company_count = F.sum("valor_despesas"), F.count_if("is_marker")
     states = (
