@@ -13,6 +13,7 @@ from datetime import date, datetime
 from decimal import ROUND_HALF_UP, Decimal
 from fnmatch import fnmatchcase
 from html.parser import HTMLParser
+from operator import itemgetter
 from urllib.parse import urljoin
 
 from tests.support import table_rows
@@ -96,6 +97,10 @@ def _is_year(href):
     return bool(re.match(r"20\d\d", href))
 
 
+def _is_filing_link(href):
+    return _is_archive(href) or _is_year(href)
+
+
 def extract_listing_links(data_dir):
     return [
         {
@@ -106,7 +111,7 @@ def extract_listing_links(data_dir):
             "target_url": urljoin(page["url"], href),
         }
         for page in table_rows(data_dir, "listing_pages")
-        for link_no, href in enumerate((h for h in _hrefs(page) if _is_archive(h) or _is_year(h)), 1)
+        for link_no, href in enumerate(filter(_is_filing_link, _hrefs(page)), start=1)
     ]
 
 
@@ -145,7 +150,8 @@ def _members(data_dir):
                 yield place, "bad_member", ""
                 continue
             header = set(_parse_csv(text)[1])
-            complete = {"REG_ANS", "VL_SALDO_INICIAL"} <= header and header & {"VL_SALDO_FINAL", "VALOR"}
+            has_closing = "VL_SALDO_FINAL" in header or "VALOR" in header
+            complete = has_closing and {"REG_ANS", "VL_SALDO_INICIAL"} <= header
             yield place, None if complete else "missing_column", text
 
 
@@ -175,7 +181,7 @@ def archive_layout_report(data_dir):
     members = [(place["url"], *_parse_csv(text)) for place, _, text in _members(data_dir) if text]
     report = []
     for (delimiter, names), group in _grouped(members, lambda m: (m[1], "|".join(m[2]))).items():
-        excess = [len(record) - len(header) for _, _, header, records in group for record in records]
+        excess = [len(row) - len(header) for *_, header, records in group for row in records]
         report.append(
             {
                 "delimiter": delimiter,
@@ -206,7 +212,7 @@ def ingest_latest_quarters(data_dir):
     picked = {pick["archive_url"] for pick in select_latest_archives(data_dir)}
     lines = list(_kept(line for line in scan_archive_lines(data_dir) if line["url"] in picked))
     named = [line for line in lines if line["razao_social"] is not None]
-    for (*_, cnpj), group in _grouped(named, lambda n: (n["url"], n["member_no"], n["cnpj"])).items():
+    for (*_, cnpj), group in _grouped(named, itemgetter("url", "member_no", "cnpj")).items():
         dated = [dict(line) for line in group if cnpj and _date(line["dt_registro"])]
         for line in group:
             latest = max(dated, key=lambda other: other["dt_registro"], default=line)
@@ -229,10 +235,11 @@ def ingest_latest_quarters(data_dir):
 def backfill_archives(data_dir):
     lines = _grouped(scan_archive_lines(data_dir), lambda line: line["url"])
     errors = Counter(error["url"] for error in archive_scan_errors(data_dir))
+    statuses = [["empty", "failed"], ["loaded", "partial"]]
     return [
         {
             "url": url,
-            "load_status": [["empty", "failed"], ["loaded", "partial"]][bool(lines[url])][url in errors],
+            "load_status": statuses[bool(lines[url])][url in errors],
             "line_count": len(lines[url]),
             "error_count": errors[url],
             "kept_lines": len(list(_kept(lines[url]))),
@@ -293,8 +300,8 @@ def refresh_mart_from_archives(data_dir):
     for row in sorted(ingest_registry_files(data_dir), key=lambda row: _nulls_last(row["cnpj"])):
         if len(row["cnpj"] or "") <= 20 and len(row["uf"] or "") <= 2:
             companies.setdefault(row["registro_ans"], row)
-    mart = []
-    for filer, rows in _grouped(ingest_latest_quarters(data_dir), lambda r: r["registro_ans"]).items():
+    mart, expenses = [], ingest_latest_quarters(data_dir)
+    for filer, rows in _grouped(expenses, itemgetter("registro_ans")).items():
         placeholder = [filer, "0" * 14, f"Operadora {filer}", "Desconhecida", "XX"]
         company = companies.get(filer, dict(zip(COMPANY_FIELDS, placeholder)))
         amounts, figures = [row["valor_despesas"] for row in rows], [None] * 3

@@ -14,7 +14,10 @@ from tests.support import money, zip_of
 
 COMPANY_IDS = [0, 1, 2, 3, 5, 10, 77, 477, 1477, -4, 2**40, *range(100, 125)]
 NAMES = [None, "", " ", "Saúde", "SAUDE S/A", "Velha\n", 'a "b", c;\\', "Bor\r\nx", "z🩺", "z￮"]
-TAX_IDS = [None, "", "isento", "191", "11.222.333/0001-81", "11222333000181", "477", "77\n", "9" * 21]
+TAX_IDS = [
+    *[None, "", "isento", "191", "11.222.333/0001-81", "11222333000181"],
+    *["477", "77\n", "9" * 21],
+]
 DATES = [None, "", "2020-01-01", "2024-02-29", "2023-02-29", "2024-2-3", "2025-01-01 00:00:00"]
 STATES = [None, "", "SP", "SP", "sp", "MG", "XX", "SP/BR", "🩺🩺", "RJ", "AC"]
 CATEGORIES = [None, "", "Desconhecida", "Dental", "Dental"]
@@ -24,7 +27,11 @@ BALANCES = [
     *["10,00", "10,00", ",5", "R$ 5,00", "NaN", "1\n", "١٢", "9" * 17, "9999999999999999,99"],
 ]
 AMOUNT_TEXTS = [None, "", "5.10", "5.100", "0", "-0.005", "0.02", "12,50", "inf", "1e+21", " 3e2 "]
-FILE_NAMES = ["4T2024.zip", "1T2025.zip", "2025-1T_b.ZIP", "2T2025.zip", "1t2025.zip", "9T2025.zip", "2T.zip"]
+FILE_NAMES = [
+    *["4T2024.zip", "1T2025.zip", "2025-1T_b.ZIP", "2T2025.zip"],
+    *["1t2025.zip", "9T2025.zip", "2T.zip"],
+]
+SITES = [f"https://{name}.test/dados/" for name in "abcd"]
 TIMES = [None, datetime(2025, 1, 1), datetime(2025, 1, 1, 23, 59, 59), datetime(2024, 3, 10, 2, 30)]
 
 
@@ -52,7 +59,8 @@ def _csv_text(rng, pools, delimiter):
     header = [name for name in rng.sample(list(pools), len(pools)) if rng.random() < 0.9]
     text = io.StringIO()
     quoting = rng.choice([csv.QUOTE_ALL, csv.QUOTE_MINIMAL])
-    writer = csv.writer(text, delimiter=delimiter, quoting=quoting, lineterminator=rng.choice(["\n", "\r\n"]))
+    line_end = rng.choice(["\n", "\r\n"])
+    writer = csv.writer(text, delimiter=delimiter, quoting=quoting, lineterminator=line_end)
     writer.writerow(header)
     for _ in range(rng.choice([0, 3, 20, 20])):
         record = [rng.choice(pools[name]) or "" for name in header]
@@ -69,37 +77,57 @@ def _archive(rng):
     pools |= dict.fromkeys(["VL_SALDO_INICIAL", "VL_SALDO_FINAL", "VALOR"], BALANCES)
     pools |= dict.fromkeys(["CNPJ", "CNPJ_OPERADORA"], TAX_IDS[:6])
     pools |= dict.fromkeys(["RAZAO_SOCIAL", "NM_RAZAO_SOCIAL"], NAMES)
-    names = rng.sample(["a.csv", "dir/", "dir/B.CSV", "c.csv", "notes.txt"], rng.choice([0, 2, 4, 5]))
+    member_count = rng.choice([0, 2, 4, 5])
+    names = rng.sample(["a.csv", "dir/", "dir/B.CSV", "c.csv", "notes.txt"], member_count)
     members = {name: _latin(_csv_text(rng, pools, rng.choice(";,\t|"))) for name in names}
     members |= rng.choice([{}, {}, {"empty.csv": ""}, {"damaged.csv": "intact"}])
     content = zip_of(members, zipfile.ZIP_STORED).replace(b"intact", b"broken")
     return rng.choice([content] * 12 + [None, b"", b"<html>", content[:-9]])
 
 
-def _published_files(data, rng):
-    sites = [f"https://{name}.test/dados/" for name in "abcd"]
-    for site in sites:
+def _add_sites(data, rng):
+    for site in SITES:
         pages = [(site, site, "<a href=2024/></a><A HREF='2025/'></a><a href='2023/'></a>")]
         for year in ("2024/", "2025/"):
             names = rng.sample(FILE_NAMES, 2 if year == "2025/" else 5)
             links = "".join(f'<a href="{rng.choice(["", "./", "../" + year])}{n}">' for n in names)
             pages.append((site + year, site, links * 2))
             stored = [name for name in names if rng.random() < 0.9]
-            data.add("filing_archives", [(site + year + n, rng.choice(TIMES), _archive(rng)) for n in stored])
+            archives = [(site + year + name, rng.choice(TIMES), _archive(rng)) for name in stored]
+            data.add("filing_archives", archives)
         data.add("listing_pages", [*pages, (site + "2023/", site, None)])
-    registry = {"Registro_Operadora": ID_TEXTS + ["2", "5", "10"] * 3, " cnpj": TAX_IDS, "UF": STATES}
-    registry |= {"Razão_Social": NAMES, "modalidade": CATEGORIES, "DATA_REGISTRO_ANS": DATES}
-    data.add(
-        "registry_files",
-        [(f"{site}r.csv", _csv_text(rng, registry, ";").encode("latin-1", "replace")) for site in sites],
-    )
-    export = {"RegistroANS": ID_TEXTS, "CNPJ": TAX_IDS, " razaosocial ": NAMES, "UF": STATES}
-    export |= {"Trimestre": ["1T", "N/A"], "ANO": ["2.018", "", "9" * 10], "ValorDespesas": BALANCES}
+
+
+def _registry_files(rng):
+    pools = {
+        "Registro_Operadora": ID_TEXTS + ["2", "5", "10"] * 3,
+        " cnpj": TAX_IDS,
+        "UF": STATES,
+        "Razão_Social": NAMES,
+        "modalidade": CATEGORIES,
+        "DATA_REGISTRO_ANS": DATES,
+    }
+    texts = {f"{site}r.csv": _csv_text(rng, pools, ";") for site in SITES}
+    return [(url, text.encode("latin-1", "replace")) for url, text in texts.items()]
+
+
+def _export_files(rng):
+    pools = {
+        "RegistroANS": ID_TEXTS,
+        "CNPJ": TAX_IDS,
+        " razaosocial ": NAMES,
+        "UF": STATES,
+        "Trimestre": ["1T", "N/A"],
+        "ANO": ["2.018", "", "9" * 10],
+        "ValorDespesas": BALANCES,
+    }
     names = ["resultado_despesas.csv", "resultado_despesas_1.csv", "_x.csv", "a b%#?.csv.gz"]
-    paths = [folder + name for folder in ["", "x/", "x/y/", "../z/"] for name in rng.sample(names, 3)]
+    folders = ["", "x/", "x/y/", "../z/"]
+    paths = [folder + name for folder in folders for name in rng.sample(names, 3)]
+    texts = {path: _csv_text(rng, pools, rng.choice(";,\t|")) for path in paths}
     encodings = itertools.cycle(["utf-8", "utf-8-sig"])
-    files = [(p, _csv_text(rng, export, rng.choice(";,\t|")).encode(next(encodings))) for p in paths]
-    data.add("export_files", [*files, ("empty/resultado_despesas.csv", b"")])
+    files = [(path, text.encode(next(encodings))) for path, text in texts.items()]
+    return [*files, ("empty/resultado_despesas.csv", b"")]
 
 
 def fill_with_odd_tables(data, seed=0):
@@ -117,9 +145,12 @@ def fill_with_odd_tables(data, seed=0):
     data.add("ledger_lines", _ledger_lines(pick))
     data.add("registry_raw", [tuple(map(pick, [any_id, *details, DATES])) for _ in range(70)] * 2)
     data.add("staged_expenses", [(number, *map(pick, staged)) for number in range(500)])
-    data.add("entities", [(i, pick(TAX_IDS), *map(pick, details[1:])) for i in rng.sample(any_id[1:], 30)])
+    listed = rng.sample(any_id[1:], 30)
+    data.add("entities", [(company, pick(TAX_IDS), *map(pick, details[1:])) for company in listed])
     data.add("quarterly_expenses", _quarterly_expenses(rng))
     data.add("lookup_requests", requests + requests[:30])
     data.add("saved_searches", [(number, *map(pick, [terms, *paging])) for number in range(60)])
-    _published_files(data, rng)
+    _add_sites(data, rng)
+    data.add("registry_files", _registry_files(rng))
+    data.add("export_files", _export_files(rng))
     return data

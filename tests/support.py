@@ -35,7 +35,7 @@ class DataFolder:
         self.path = str(path)
 
     def add(self, table, rows):
-        """Append rows, given as tuples of all columns or as dicts of some."""
+        """Append rows, given as tuples of the leading columns or as dicts; the rest is null."""
         fields = (field.split() for field in INPUT_TABLES[table].split(", "))
         schema = pa.schema({name: _ARROW_TYPES[kind] for name, kind in fields})
         rows = [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows]
@@ -107,7 +107,7 @@ def values(frame, *columns):
 
 def _sort_key(row):
     exact = (value for value in row.values() if not isinstance(value, (float, list)))
-    return [str(value.normalize() if isinstance(value, Decimal) else repr(value)) for value in exact]
+    return [repr(value.normalize() if isinstance(value, Decimal) else value) for value in exact]
 
 
 def _agree(left, right):

@@ -11,7 +11,9 @@ import pytest
 from tests.support import DataFolder, csv_rows, money, values, zip_of
 from trimestra import cli
 from trimestra.jobs.warehouse import read_mart
+from trimestra.operators.growth import GROWTH
 from trimestra.plans import analytics, serving
+from trimestra.schemas import STATISTIC_COLUMNS
 
 SITE = "https://portal.test/"
 HEADER = "REG_ANS;VL_SALDO_INICIAL;VL_SALDO_FINAL\n"
@@ -28,7 +30,7 @@ FILES = {
         {"B.CSV": HEADER + "101;0;150,00\n103;0;900,00\n104;0;400,00\n"}
     ),
     "filing_archives/portal.test/2025/3T2025.zip": zip_of(
-        {"c.csv": 'REG_ANS,VL_SALDO_INICIAL,VALOR\n101,0,"200,00"\n102,0,300\n103,0,200\n477,0,75\n'}
+        {"c.csv": 'REG_ANS,VL_SALDO_INICIAL,VALOR\n101,0,"200,0"\n102,0,300\n103,0,200\n477,0,75\n'}
     ),
     "registry_files/portal.test/registry.csv": (
         "Registro_Operadora;CNPJ; Razao_Social ;Modalidade;UF;Data_Registro_ANS\n"
@@ -78,7 +80,7 @@ def loaded(request, spark, published, tmp_path_factory):
 def test_reporting_table(spark, loaded):
     mart = read_mart(spark, loaded)
     assert sum(row.valor_despesas for row in mart.collect()) == 3375
-    assert set(values(mart, "razao_social", "total_despesas", "media_trimestral", "desvio_padrao")) == {
+    assert set(values(mart, "razao_social", *STATISTIC_COLUMNS)) == {
         ("ALFA SAÚDE", 450, 150, 50),
         ("BETA", 300, 150, money("212.13")),
         ("GAMA", 2100, 700, money("435.89")),
@@ -88,7 +90,7 @@ def test_reporting_table(spark, loaded):
 
 
 def test_analytical_answers(spark, loaded):
-    growth = values(analytics.top_growth(spark, loaded), "registro_ans", "crescimento_percentual")
+    growth = values(analytics.top_growth(spark, loaded), "registro_ans", GROWTH)
     assert growth == [(101, 100), (477, 50), (104, 0), (103, -80)]
     states = values(analytics.top_states(spark, loaded))
     assert states == [("RJ", 2100, 2100), ("SP", 750, 375), ("MG", 400, 400), ("XX", 125, 125)]
@@ -96,24 +98,30 @@ def test_analytical_answers(spark, loaded):
 
 
 def test_served_answers(spark, loaded):
-    growth = values(serving.top_growth_keep_zero(spark, loaded), "registro_ans", "crescimento_percentual")
+    growth = values(serving.top_growth_keep_zero(spark, loaded), "registro_ans", GROWTH)
     assert growth == [(101, 100), (477, 50), (102, 0), (104, 0), (103, -80)]
     states = values(serving.top_states_row_weighted(spark, loaded))
     assert states == [("RJ", 6300, 2100), ("SP", 1950, 390), ("MG", 400, 400), ("XX", 0, 0)]
     assert values(serving.above_mean_score(spark, loaded)) == [(103, "GAMA", 2, 2100, 4100)]
-    assert values(serving.list_page(spark, loaded, "ALFA", 2, 2), "trimestre", "total") == [("3T", 3)]
-    assert values(serving.company_summary(spark, loaded, 477)) == [(477, "Operadora 477", "XX", 125)]
+    second_page = serving.list_page(spark, loaded, "ALFA", page=2, page_size=2)
+    assert values(second_page, "trimestre", "total") == [("3T", 3)]
+    placeholder = serving.company_summary(spark, loaded, 477)
+    assert values(placeholder) == [(477, "Operadora 477", "XX", 125)]
     assert serving.company_summary(spark, loaded, 105).isEmpty()
 
 
-def test_results_are_shown_and_saved(loaded, out_dir, capsys):
-    history = "company_history", "--data-dir", loaded, "--company", "477", "--save", out_dir
-    run(cli.main, *history, "--format", "csv")
+def test_results_are_shown_and_saved_to_a_new_folder(loaded, tmp_path, capsys):
+    def save_history(file_format):
+        history = "company_history", "--data-dir", loaded, "--company", "477"
+        run(cli.main, *history, "--format", file_format, "--save", str(tmp_path / file_format))
+        return tmp_path / file_format
+
+    assert [row["valor_despesas"] for row in csv_rows(save_history("csv"))] == ["50.00", "75.00"]
     assert "75.00" in capsys.readouterr().out
-    assert [row["valor_despesas"] for row in csv_rows(out_dir)] == ["50.00", "75.00"]
-    run(cli.main, *history, "--format", "json")
-    lines = "".join(part.read_text() for part in sorted(Path(out_dir).glob("part-*"))).splitlines()
-    assert [json.loads(line)["trimestre"] for line in lines] == ["1T", "3T"]
+    text = "".join(part.read_text() for part in sorted(save_history("json").glob("part-*")))
+    assert [json.loads(line)["trimestre"] for line in text.splitlines()] == ["1T", "3T"]
+    with pytest.raises(SystemExit):
+        save_history("csv")
 
 
 def test_help_lists_every_query(capsys):

@@ -80,7 +80,8 @@ def test_forecasts_halve_the_error_of_repeating_the_last_amount(spark, sample_di
     rows = rows_of(learning.forecast_quarter_expenses(spark, sample_dir).where("actual_amount > 0"))
 
     def median_error(column):
-        return statistics.median(abs(float(r[column]) / float(r["actual_amount"]) - 1) for r in rows)
+        ratios = (float(row[column]) / float(row["actual_amount"]) for row in rows)
+        return statistics.median(abs(ratio - 1) for ratio in ratios)
 
     assert len(rows) > 200
     assert median_error("predicted_amount") < median_error("previous_amount") / 2
@@ -122,14 +123,15 @@ def test_categories_ignore_the_held_out_labels_and_the_partitioning(spark, data_
     columns = "registro_ans", "predicted_modalidade"
     suggestions = dict(values(suggest_categories(expenses, companies), *columns))
     with settings(spark, AS_IF_LARGE):
-        assert dict(values(suggest_categories(expenses.repartition(5), hidden), *columns)) == suggestions
+        again = suggest_categories(expenses.repartition(5), hidden)
+        assert dict(values(again, *columns)) == suggestions
     assert {(company,) for company in suggestions} == set(values(expenses, "registro_ans"))
     assert None not in suggestions.values()
 
 
 @pytest.mark.parametrize("labels", [[], ["A"], ["A", "B"]], ids=["none", "one", "two"])
 def test_categories_without_any_usable_amount(spark, data, labels):
-    data.add("entities", [{"registro_ans": n, "modalidade": label} for n, label in enumerate(labels, 1)])
+    data.add("entities", [(n, None, None, label, None) for n, label in enumerate(labels, 1)])
     data.add_history({1: [None], 2: [0], 3: [None]})
     suggested = values(learning.predict_missing_category(spark, data.path), "predicted_modalidade")
     assert len(suggested) == 3
@@ -153,7 +155,8 @@ def test_peer_groups_are_compact_and_repeatable(spark, data_dir):
     groups = learning.cluster_spending_profiles(spark, data_dir).collect()
     assert_good_groups(groups, 5)
     with settings(spark, AS_IF_LARGE):
-        assert set(peer_groups(read_expenses(spark, data_dir).repartition(5)).collect()) == set(groups)
+        again = peer_groups(read_expenses(spark, data_dir).repartition(5))
+        assert set(again.collect()) == set(groups)
 
 
 def test_there_are_fewer_groups_only_for_fewer_distinct_points(spark, data):

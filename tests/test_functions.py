@@ -3,6 +3,7 @@
 from datetime import date
 from decimal import ROUND_HALF_UP, Decimal
 from fractions import Fraction
+from functools import partial
 
 import pyarrow as pa
 import pytest
@@ -32,7 +33,8 @@ def any_mode(spark, request):
 
 
 def test_decimal_comma_amounts(any_mode):
-    readable = {"1234,56": "1234.56", "12.50": "12.5", " -1,005 ": "-1.01", "1,20E+03": 1200, ",5": 0.5}
+    readable = {"1234,56": "1234.56", "12.50": "12.5", " -1,005 ": "-1.01", ",5": "0.5"}
+    readable |= {"1,20E+03": 1200}
     junk = [None, "", "1.234,56", "NaN", "R$ 5,00", "1\n", "١٢", "1e-999999999", "9" * 17 + ",00"]
     expected = {key: money(value) for key, value in readable.items()} | dict.fromkeys(junk)
     assert apply(any_mode, numbers.parse_decimal_comma, expected) == expected
@@ -40,7 +42,7 @@ def test_decimal_comma_amounts(any_mode):
 
 def test_brazilian_amounts_lose_every_point(spark):
     expected = {"1.234,56": money("1234.56"), "12.50": 1250, "x": 0, None: 0}
-    found = apply(spark, lambda value: numbers.coerce_amount(numbers.from_brazilian(value)), expected)
+    found = apply(spark, lambda raw: numbers.coerce_amount(numbers.from_brazilian(raw)), expected)
     assert found == expected
 
 
@@ -108,8 +110,8 @@ def test_report_styles(any_mode):
         LARGEST: ["R$\xa09.999.999.999.999.999,99", "9999999999999999,99 R$", str(LARGEST)],
     }
 
-    def styles(amount):
-        return F.array(text.currency_text(amount), text.tooltip_text(amount), text.plain_text(amount))
+    def styles(value):
+        return F.array(text.currency_text(value), text.tooltip_text(value), text.plain_text(value))
 
     assert apply(any_mode, styles, expected, pa.decimal128(18, 2)) == expected
 
@@ -152,5 +154,5 @@ def test_growth_is_exact_over_the_whole_range_of_money(spark, pairs):
 
 def test_mean_floor_rounds_down_on_both_sides_of_zero(spark):
     expected = {money("0.05"): money("0.01"), money("-0.04"): money("-0.02"), money(3): 1}
-    found = apply(spark, lambda total: measures.mean_floor(total, F.lit(3)), expected, pa.decimal128(28, 2))
-    assert found == expected
+    mean_of_three = partial(measures.mean_floor, count=F.lit(3))
+    assert apply(spark, mean_of_three, expected, pa.decimal128(28, 2)) == expected

@@ -37,7 +37,7 @@ SITE = "https://a.test/"
 def add_site(data, archives):
     links = "".join(f"<a href={name}>" for name in [*archives, "0-gone.zip"])
     data.add("listing_pages", [(SITE, SITE, "<a href=2025/>"), (f"{SITE}2025/", SITE, links)])
-    data.add("filing_archives", [(f"{SITE}2025/{n}", None, content) for n, content in archives.items()])
+    data.add("filing_archives", [(f"{SITE}2025/{name}", None, archives[name]) for name in archives])
 
 
 def test_ingest_reports_failures_and_writes_no_csv_if_nothing_loads(spark, data, out_dir):
@@ -76,7 +76,8 @@ def test_an_import_accepts_or_quarantines_every_row_as_it_was(spark, odd_dir, ou
     stored = read_table(spark, out_dir, "quarterly_expenses")
     assert_same_rows(stored, rows_of(checked.where("reject_reason IS NULL").select(stored.columns)))
     reasons = dict(values(checked, "row_id", "reject_reason"))
-    staged = (row | {"reject_reason": reasons[row["row_id"]]} for row in table_rows(odd_dir, "staged_expenses"))
+    originals = table_rows(odd_dir, "staged_expenses")
+    staged = (row | {"reject_reason": reasons[row["row_id"]]} for row in originals)
     quarantined = spark.read.parquet(f"{out_dir}/quarantine/expenses")
     assert_same_rows(quarantined, [row for row in staged if row["reject_reason"]])
 

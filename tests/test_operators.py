@@ -16,7 +16,11 @@ from trimestra.operators.names import repair_names
 from trimestra.plans import analytics, warehouse
 from trimestra.sources.tables import read_table
 
-CENT = Decimal("0.01")
+ZERO, CENT = Decimal("0.00"), Decimal("0.01")
+
+
+def deviation(amounts):
+    return statistics.stdev(amounts) if len(amounts) > 1 else ZERO
 
 
 def test_statistics_on_half_a_cent_round_away_from_zero(spark, data):
@@ -27,10 +31,10 @@ def test_statistics_on_half_a_cent_round_away_from_zero(spark, data):
         for company, digits in enumerate(list(range(13)) * 20)
         for base in [CENT * rng.randrange(-(10**digits), 10**digits)]
     }
-    histories |= {-1: [CENT] * 5 + [0 * CENT] * 9, -2: [-CENT, 0 * CENT], -3: [CENT, -CENT], -4: [CENT]}
+    histories |= {-1: [CENT] * 5 + [ZERO] * 9, -2: [-CENT, ZERO], -3: [CENT, -CENT], -4: [CENT]}
     data.add("entities", [(company, None, "A", None, "SP") for company in histories])
     found = warehouse.stats_with_registry(spark, data.add_history(histories).path)
-    figures = statistics.mean, lambda amounts: statistics.stdev(amounts) if amounts[1:] else money(0)
+    figures = statistics.mean, deviation
     assert set(values(found, "registro_ans", "media_trimestral", "desvio_padrao")) == {
         (company, *(figure(amounts).quantize(CENT, ROUND_HALF_UP) for figure in figures))
         for company, amounts in histories.items()
@@ -49,7 +53,8 @@ def test_amounts_whose_squares_overflow_still_get_statistics(spark, data):
 
 def test_an_amount_exactly_three_deviations_away_stays(spark, data):
     centre, distance = money("1234567.89"), money("0.30")
-    data.add("entities", []).add_history({1: [centre] * 17 + [centre - distance, centre + distance]})
+    data.add("entities", [])
+    data.add_history({1: [centre] * 17 + [centre - distance, centre + distance]})
     assert analytics.expense_outliers(spark, data.path).isEmpty()
     assert values(analytics.clipped_mean_threshold(spark, data.path), "round_count") == [(0,)]
 
@@ -74,7 +79,7 @@ def test_repairing_names_again_changes_nothing(spark, odd_dir):
 
 
 def test_a_tie_that_spans_slices_shares_one_rank(spark):
-    rows = spark.range(30_000).selectExpr("id", "CASE WHEN id < 20000 THEN 5000 ELSE id - 20000 END AS n")
+    rows = spark.range(30_000).selectExpr("id", "if(id < 20000, 5000, id - 20000) AS n")
     with settings(spark, AS_IF_LARGE | {"spark.sql.shuffle.partitions": "16"}):
         ranks = set(values(ordering.rank_rows(rows, ["n"], "id"), "n", "ranking"))
     assert ranks == {(n, 10_000 - n + 20_000 * (n < 5000)) for n in range(10_000)}

@@ -42,7 +42,7 @@ def largest_task_share(frame):
 
 @pytest.mark.parametrize("operator", [clean_lines, repair_names])
 def test_one_tax_id_on_all_lines_is_spread_over_tasks(spark, operator):
-    constant = ["archive_url", "member_name", "reg_ans", "vl_saldo_inicial", "vl_saldo_final", "cnpj"]
+    constant = "archive_url member_name reg_ans vl_saldo_inicial vl_saldo_final cnpj".split()
     lines = spark.range(ROWS).selectExpr(
         "id AS line_id",
         "string(id % 2) AS razao_social",
@@ -54,14 +54,18 @@ def test_one_tax_id_on_all_lines_is_spread_over_tasks(spark, operator):
 
 
 def test_requests_for_one_company_are_spread_over_tasks(spark):
-    requests = spark.range(ROWS).selectExpr("id AS request_id", "'r' AS route", "least(id, 9) AS registro_ans")
+    requests = spark.range(ROWS).selectExpr(
+        "id AS request_id", "'r' AS route", "least(id, 9) AS registro_ans"
+    )
     answers = spark.range(100).groupBy(F.col("id").alias("registro_ans")).count()
     with settings(spark, MANY_PARTITIONS):
         assert largest_task_share(answer_requests(requests, "r", answers)) < 0.2
 
 
 def test_a_hot_key_joined_to_an_aggregate_is_split(spark):
-    rows = spark.range(ROWS, numPartitions=8).selectExpr("least(id, 9) AS key", "md5(string(id)) AS text")
+    rows = spark.range(ROWS, numPartitions=8).selectExpr(
+        "least(id, 9) AS key", "md5(string(id)) AS text"
+    )
     counts = spark.range(100).groupBy(F.col("id").alias("key")).count()
     with settings(spark, SENSITIVE_TO_SKEW):
         joined = lookup_join(rows, counts, ["key"], "left").where("text != string(count)")
@@ -74,9 +78,12 @@ def test_a_company_with_all_staged_rows_is_split(spark):
         "least(id, 9) AS registro_ans",
         *(f"md5(string(id)) AS {name}" for name in ("trimestre", "ano", "valor_despesas")),
     )
-    companies = spark.range(100).selectExpr("id AS registro_ans", "'A' AS razao_social", "string(id) AS uf")
+    companies = spark.range(100).selectExpr(
+        "id AS registro_ans", "'A' AS razao_social", "string(id) AS uf"
+    )
     with settings(spark, SENSITIVE_TO_SKEW):
-        assert largest_task_share(companies_with_expenses(companies, staged).where("ano != uf")) < 0.2
+        joined = companies_with_expenses(companies, staged).where("ano != uf")
+        assert largest_task_share(joined) < 0.2
 
 
 @pytest.mark.parametrize(

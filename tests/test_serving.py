@@ -26,16 +26,17 @@ LISTED = "registro_ans", "ano", "trimestre"
 )
 def test_search_patterns(spark, data, q, expected):
     names = {1: "Vida", 2: "Vida\n", 3: "R$ a\rb", 44: None}
-    data.add("entities", [(n, "4" if n == 2 else None, name, None, None) for n, name in names.items()])
+    data.add("entities", [(n, "4" if n == 2 else None, name) for n, name in names.items()])
     data.add_history({company: [1] for company in [*names, 4]})
-    assert set(values(serving.search_mart(spark, data.path, q), "registro_ans", "matched_on")) == expected
+    matches = serving.search_mart(spark, data.path, q)
+    assert set(values(matches, "registro_ans", "matched_on")) == expected
 
 
 def test_pages_are_disjoint_and_complete(spark, odd_dir):
     matches = sorted(values(serving.search_mart(spark, odd_dir, "sa|7"), *LISTED))
     size = len(matches) // 3 + 1
-    pages = [values(serving.list_page(spark, odd_dir, "sa|7", n, size), *LISTED) for n in (1, 2, 3, 4)]
-    assert [row for page in pages for row in page] == matches
+    pages = [serving.list_page(spark, odd_dir, "sa|7", page, size) for page in (1, 2, 3, 4)]
+    assert [row for page in pages for row in values(page, *LISTED)] == matches
     past_the_end = serving.list_page_envelope(spark, odd_dir, "sa|7", 4, size)
     assert values(past_the_end) == [(4, size, len(matches), 3, [])]
 
@@ -48,12 +49,15 @@ def test_a_page_or_size_below_one_is_refused(spark, odd_dir, page, page_size):
 
 def test_many_saved_searches_are_matched_by_a_join_with_the_same_result(spark, odd_dir):
     mart = ServedMart.from_warehouse(*read_warehouse(spark, odd_dir))
+    searches = read_table(spark, odd_dir, "saved_searches")
     with settings(spark, AS_IF_LARGE):
-        answers = answer_searches(read_table(spark, odd_dir, "saved_searches"), mart, max_direct_terms=2)
+        answers = answer_searches(searches, mart, max_direct_terms=2)
         assert_same_rows(answers, sql_rows(odd_dir, serving_sql.SAVED_SEARCH_PAGES))
 
 
-@pytest.mark.parametrize("query", [serving.dashboard_feed, serving.list_page, serving.above_mean_score])
+@pytest.mark.parametrize(
+    "query", [serving.dashboard_feed, serving.list_page, serving.above_mean_score]
+)
 def test_a_stored_reporting_table_serves_the_same_rows(spark, odd_dir, out_dir, query):
     warehouse.build_mart(spark, odd_dir, out_dir)
     assert_same_rows(query(spark, out_dir), rows_of(query(spark, odd_dir)))

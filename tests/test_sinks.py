@@ -16,7 +16,7 @@ from trimestra.sinks.text_files import write_csv
 
 AWKWARD_TEXTS = [
     *[None, "", " ", " a ", "007", "N/A", "NaN", "null", "\\N", "#x", "a,b", '"', '""', 'a\\"b'],
-    *["x\\", "\n", "a\rb", "a\r\nb", "\x00", "﻿x", "\x85 ", "🩺", "razao_social"],
+    *["x\\", "\n", "a\rb", "a\r\nb", "\x00", "\ufeffx", "\x85\u2028", "🩺", "razao_social"],
 ]
 
 
@@ -28,7 +28,7 @@ def test_csv_keeps_every_text(spark, out_dir):
 
 
 def test_writing_the_hand_off_twice_leaves_one_copy(spark, data, out_dir):
-    data.add("staged_expenses", [{"row_id": n, "razao_social": t} for n, t in enumerate(AWKWARD_TEXTS)])
+    data.add("staged_expenses", [(n, None, None, text) for n, text in enumerate(AWKWARD_TEXTS)])
     enrichment.staged_csv_round_trip(spark, data.path, out_dir)
     again = enrichment.staged_csv_round_trip(spark, data.path, out_dir).orderBy("row_id")
     assert values(again, "razao_social") == [(text or None,) for text in AWKWARD_TEXTS]
@@ -41,7 +41,7 @@ def test_json_lines_parse_back_to_the_served_values(spark, data, out_dir):
     assert {row["razao_social"] for row in rows} == set(AWKWARD_TEXTS) - {None}
     for row in rows:
         record = json.loads(row["json_record"], parse_float=Decimal)
-        assert list(record.items()) == [(key, row[column]) for key, column in LISTING_RECORD.items()]
+        assert list(record.items()) == [(key, row[name]) for key, name in LISTING_RECORD.items()]
     parts = Path(out_dir, "listing_records").glob("part-*")
     lines = [line for part in parts for line in part.read_text("utf-8").splitlines()]
     assert sorted(lines) == sorted(row["json_record"] for row in rows)
@@ -49,14 +49,15 @@ def test_json_lines_parse_back_to_the_served_values(spark, data, out_dir):
 
 def test_a_half_written_delivery_is_unpublished_until_it_is_replaced(spark, out_dir):
     rows = spark.range(3).selectExpr("id AS registro_ans", "'ab' AS razao_social")
-    first = values(delivery.publish_delivery(spark, {"a": rows, "b": rows.limit(0)}, out_dir))
+    datasets = {"a": rows, "b": rows.limit(0)}
+    first = values(delivery.publish_delivery(spark, datasets, out_dir))
     assert sorted(first) == [("a", 3, 3, 6), ("b", 0, 0, 0)]
     failing = rows.withColumn("razao_social", F.raise_error("stopped").cast("string"))
     with pytest.raises(Exception, match="stopped"):
         delivery.publish_delivery(spark, {"a": rows, "b": failing}, out_dir)
     with pytest.raises(FileNotFoundError):
         delivery.dataset_path(spark, out_dir, "a")
-    assert values(delivery.publish_delivery(spark, {"a": rows, "b": rows.limit(0)}, out_dir)) == first
+    assert values(delivery.publish_delivery(spark, datasets, out_dir)) == first
     folder = delivery.dataset_path(spark, out_dir, "a")
     assert len(csv_rows(folder)) == 3
     assert {part.suffix for part in Path(folder).glob("part-*")} == {".gz"}

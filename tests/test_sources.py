@@ -33,7 +33,8 @@ def test_only_real_anchors_give_links(spark, data):
         <a href="x.zip\n"> <!-- never closed <a href="late.zip">
     """
     data.add("listing_pages", [("https://a.test/", "https://a.test/", html)])
-    assert values(ingestion.extract_listing_links(spark, data.path), "link_no", "href", "link_kind") == [
+    links = ingestion.extract_listing_links(spark, data.path)
+    assert values(links, "link_no", "href", "link_kind") == [
         (1, "one.zip", "archive"),
         (2, "two.ZIP", "archive"),
         (3, "it's.zip", "archive"),
@@ -62,7 +63,8 @@ def test_a_large_member_is_numbered_across_blocks_and_dropped_whole_if_damaged(s
 
 def test_decoding_holds_only_a_block_of_a_member_at_a_time():
     archive = zip_of({"a.csv": HEADER + f"1;2;{'3' * 100}\n" * 100_000})
-    batches = decoding.decode_archives([pa.record_batch({"source": ["u"], "content": [archive]})], False)
+    file = pa.record_batch({"source": ["u"], "content": [archive]})
+    batches = decoding.decode_archives([file], headers_only=False)
     assert max(batch.nbytes for batch in batches) < 3 * decoding.BLOCK_BYTES
 
 
@@ -90,8 +92,8 @@ def test_tasks_share_the_members_of_a_large_archive(spark, data, monkeypatch):
     put(data.path, "filing_archives/a.test/large.zip", zip_of(members))
     put(data.path, "filing_archives/a.test/broken.zip", b"x" * 5000)
     monkeypatch.setattr(files, "TASK_BYTES", 1500)
-    lines = ingestion.scan_archive_lines(spark, data.path).selectExpr("reg_ans", "spark_partition_id()")
-    ids, tasks = zip(*values(lines))
+    lines = ingestion.scan_archive_lines(spark, data.path)
+    ids, tasks = zip(*values(lines.selectExpr("reg_ans", "spark_partition_id()")))
     assert sorted(map(int, ids)) == list(range(40))
     assert len(set(tasks)) > 1
     assert ingestion.archive_scan_errors(spark, data.path).count() == 1
@@ -99,7 +101,7 @@ def test_tasks_share_the_members_of_a_large_archive(spark, data, monkeypatch):
 
 def test_landed_files_hold_the_same_bytes_and_stay_inside_their_folder(spark, odd_dir, out_dir):
     landed = files.land_files(read_table(spark, odd_dir, "export_files"), out_dir)
-    paths = {name: Path(path.removeprefix("file:")) for name, path in values(landed, "file_path", "path")}
+    paths = {row.file_path: Path(row.path.removeprefix("file:")) for row in landed.collect()}
     assert all(path.resolve().is_relative_to(out_dir) for path in paths.values())
     contents = {row["file_path"]: row["content"] for row in table_rows(odd_dir, "export_files")}
     assert {name: path.read_bytes() for name, path in paths.items()} == contents
@@ -110,7 +112,8 @@ def test_exports_are_found_in_folders_and_read_in_the_given_number_format(spark,
     put(data.path, "export_files/a/resultado_despesas_2.csv", b"\xff never opened")
     for number_format, amount in {"brazilian": 1250, "decimal_point": money("12.5")}.items():
         mart = ingestion.load_mart_export(spark, data.path, number_format)
-        assert values(mart, "file_path", "valor_despesas", "ano") == [("a/resultado_despesas.csv", amount, None)]
+        found = values(mart, "file_path", "valor_despesas", "ano")
+        assert found == [("a/resultado_despesas.csv", amount, None)]
     with pytest.raises(ValueError, match="number_format"):
         ingestion.load_mart_export(spark, data.path, "roman")
 

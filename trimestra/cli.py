@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
+from trimestra import storage
 from trimestra.plans import (
     analytics,
     enrichment,
@@ -55,7 +56,7 @@ def _add_options(command: argparse.ArgumentParser, query: Callable[..., DataFram
             help=None if required or parameter.default is None else "default: %(default)r",
         )
     command.add_argument("--show", type=int, default=20, help="rows to print (default: 20)")
-    command.add_argument("--save", metavar="FOLDER", help="overwrite FOLDER with the whole result")
+    command.add_argument("--save", metavar="FOLDER", help="a new folder for the whole result")
     command.add_argument("--format", choices=_WRITERS, default="parquet", help="format of --save")
 
 
@@ -72,9 +73,13 @@ def _parser() -> argparse.ArgumentParser:
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one query, print the start of its result, and save all of it if asked to."""
-    options = vars(_parser().parse_args(arguments))
+    parser = _parser()
+    options = vars(parser.parse_args(arguments))
     query, shown, folder, file_format = map(options.pop, ["query", "show", "save", "format"])
-    result = query(build_session(f"trimestra {query.__name__}"), **options)
+    spark = build_session(f"trimestra {query.__name__}")
+    if folder and storage.exists(spark, folder):
+        parser.error(f"{folder} already exists")
+    result = query(spark, **options)
     if folder:
         result = _WRITERS[file_format](result, folder).select(result.columns)
     result.show(shown, truncate=40)

@@ -28,7 +28,8 @@ MANIFEST = (
 
 
 def _finished_loads(spark: SparkSession, out_dir: str) -> int:
-    return next(n for n in count() if not storage.is_committed(spark, f"{out_dir}/manifest/load={n}"))
+    manifest = f"{out_dir}/manifest"
+    return next(n for n in count() if not storage.is_committed(spark, f"{manifest}/load={n}"))
 
 
 def _finished_folders(spark: SparkSession, out_dir: str, table: str) -> list[str]:
@@ -38,7 +39,9 @@ def _finished_folders(spark: SparkSession, out_dir: str, table: str) -> list[str
 def read_manifest(spark: SparkSession, out_dir: str) -> DataFrame:
     """One row per finished archive, with its status and control totals."""
     folders = _finished_folders(spark, out_dir, "manifest")
-    return spark.read.schema(MANIFEST).parquet(*folders) if folders else empty_table(spark, MANIFEST)
+    if not folders:
+        return empty_table(spark, MANIFEST)
+    return spark.read.schema(MANIFEST).parquet(*folders)
 
 
 def read_lines(spark: SparkSession, out_dir: str) -> DataFrame:

@@ -17,21 +17,24 @@ CONSOLIDATED = "consolidado_despesas"
 ARCHIVE_FAILURES = "archive_failures"
 
 
-def scan_latest_archives(pages: DataFrame, archives: DataFrame, count: int = 3) -> DataFrame:
-    """Fetch each site's ``count`` newest archives into a folder and scan them there.
+def scan_latest_archives(
+    pages: DataFrame, archives: DataFrame, count: int = 3, fetch: bool = False
+) -> DataFrame:
+    """Scan each site's ``count`` newest archives; with ``fetch``, from copies in a folder.
 
     No other archive is opened. One that is listed but not stored is reported as ``not_stored``.
     """
     picks = hold(latest_archives(pages, count).selectExpr("archive_url AS url").distinct())
-    fetched = land_files(archives.join(picks, "url", "left_semi"))
-    absent = picks.join(fetched, "url", "left_anti").withColumns(
+    picked = archives.join(picks, "url", "left_semi")
+    picked = land_files(picked) if fetch else picked
+    absent = picks.join(picked.select("url"), "url", "left_anti").withColumns(
         {
             "member_no": F.lit(0),
             "error_kind": F.lit("not_stored"),
             "detail": F.lit("a directory page lists the archive, but it is not stored"),
         }
     )
-    return union_batches([scan_archives(fetched), absent])
+    return union_batches([scan_archives(picked), absent])
 
 
 def run_ingest(pages: DataFrame, archives: DataFrame, out_dir: str, count: int = 3) -> DataFrame:
@@ -39,7 +42,7 @@ def run_ingest(pages: DataFrame, archives: DataFrame, out_dir: str, count: int =
 
     If no member can be read, an earlier CSV is left alone and the result is empty.
     """
-    scan = materialize(scan_latest_archives(pages, archives, count))
+    scan = materialize(scan_latest_archives(pages, archives, count, fetch=True))
     consolidated = consolidate_lines(lines_of(scan), SCANNED_LINES)
 
     def publish() -> DataFrame:

@@ -50,7 +50,7 @@ def _merge(
 
 
 def merge_expenses(expenses: DataFrame, staged: DataFrame, out_dir: str) -> DataFrame:
-    """Merge the last valid staged row of each key into the expense table; quarantine the invalid."""
+    """Merge each key's last valid staged row into the expense table; quarantine invalid rows."""
     table, checked = expense_table(expenses, out_dir), check_expense_values(staged)
     valid = typed_expenses(accepted(checked), "row_id")
     incoming, *_ = run_together(
@@ -63,7 +63,7 @@ def merge_expenses(expenses: DataFrame, staged: DataFrame, out_dir: str) -> Data
 
 
 def merge_companies(companies: DataFrame, registry: DataFrame, out_dir: str) -> DataFrame:
-    """Merge a clean registry into the company table, deleting nobody; quarantine what is rejected."""
+    """Merge a clean registry into the company table, deleting nobody; quarantine its rejects."""
     table = company_table(companies, out_dir)
     checked, _ = run_together(
         registry.sparkSession,

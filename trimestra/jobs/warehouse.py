@@ -93,7 +93,7 @@ def _require_keys(companies: DataFrame, expenses: DataFrame, statistics: DataFra
             "company key": broken_keys(companies, ["registro_ans"]),
             "expense key": broken_keys(expenses, EXPENSE_KEY),
             "statistics key": broken_keys(statistics, ["registro_ans"]),
-            "company of expense": orphans(expenses.select("registro_ans"), companies),
+            "company of expense": orphans(expenses.select("registro_ans").distinct(), companies),
             "company of statistics": orphans(statistics.select("registro_ans"), companies),
         }
     )
@@ -104,22 +104,25 @@ def run_load(
 ) -> DataFrame:
     """Replace the company, expense, statistics and reporting tables, and return the last.
 
-    Rows that do not fit are quarantined, and filers that the registry lacks get placeholders.
-    No table is touched unless all primary and foreign keys hold.
+    The registry goes first, since the others refer to it. Rows that do not fit are quarantined, and
+    filers that the registry lacks get placeholders. No table is touched unless all keys hold.
     """
     spark = registry.sparkSession
-    checked_companies, checked_expenses = run_together(
-        spark, *(partial(materialize, t) for t in (check_companies(registry), checked_expenses))
-    )
-    registered, expenses = accepted(checked_companies), typed_expenses(accepted(checked_expenses))
-    companies, checked_statistics, *_ = run_together(
+    checked_companies = materialize(check_companies(registry))
+    registered = accepted(checked_companies)
+    checked_expenses, checked_statistics, _ = run_together(
         spark,
-        partial(materialize, with_placeholders(registered, expenses).drop("is_placeholder")),
+        partial(materialize, checked_expenses),
         partial(materialize, check_statistics(statistics, registered)),
         partial(quarantine, checked_companies, out_dir, "companies"),
+    )
+    expenses, statistics = typed_expenses(accepted(checked_expenses)), accepted(checked_statistics)
+    companies, *_ = run_together(
+        spark,
+        partial(materialize, with_placeholders(registered, expenses).drop("is_placeholder")),
         partial(quarantine, checked_expenses, out_dir, "expenses"),
+        partial(quarantine, checked_statistics, out_dir, "statistics"),
     )
-    statistics = accepted(checked_statistics)
     _require_keys(companies, expenses, statistics)
     mart, *_ = run_together(
         spark,
@@ -127,7 +130,6 @@ def run_load(
         partial(company_table(companies, out_dir).replace, companies),
         partial(expense_table(expenses, out_dir).replace, expenses),
         partial(replace_table, statistics, f"{out_dir}/{STATISTICS_TABLE}"),
-        partial(quarantine, checked_statistics, out_dir, "statistics"),
     )
     return mart
 

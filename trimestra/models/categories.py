@@ -57,9 +57,9 @@ def suggest_categories(expenses: DataFrame, companies: DataFrame) -> DataFrame:
     categories = F.lit([row.modalidade for row in commonest]).cast("array<string>")
     if len(commonest) > 1:
         assembled = VectorAssembler(inputCols=_FEATURES, outputCol="features").transform(filers)
-        labelled = assembled.withColumn("label", F.array_position(categories, F.col("modalidade")) - 1)
-        model = NaiveBayes(modelType="gaussian").fit(labelled.where(is_training).where("label >= 0"))
-        predicted = model.transform(assembled)
+        label = F.array_position(categories, F.col("modalidade")) - 1
+        training = assembled.where(is_training).withColumn("label", label).where("label >= 0")
+        predicted = NaiveBayes(modelType="gaussian").fit(training).transform(assembled)
     else:
         predicted = filers.withColumn("prediction", F.lit(0))
     suggestion = F.get(categories, F.col("prediction").cast("int")).alias("predicted_modalidade")

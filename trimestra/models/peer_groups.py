@@ -1,8 +1,8 @@
-"""Peer groups of companies by the size and spread of their expenses.
+"""Peer groups of companies by the size and spread of their expenses, found by k-means.
 
-Spark counts the companies in each cell of a fine grid, and k-means runs on that bounded summary.
-This takes a fixed number of passes over the companies, rather than one per iteration, and gives
-the same groups however the rows are partitioned.
+Spark first counts the companies in each cell of a grid, and the starting centres are fitted to that
+bounded summary. They are so close to the end result that the passes over all companies usually stop
+after two. Nothing is random, so the groups do not depend on how the rows are partitioned.
 """
 
 import numpy as np
@@ -11,9 +11,12 @@ from pyspark.sql import functions as F
 
 from trimestra.storage import materialize
 
-GRID_SIDE = 256
+GRID_SIDE = 128
 MAX_ITERATIONS = 300
-_FEATURES = ["log_size", "log_spread"]
+# The groups are final once at most this share of companies is nearer to another group's mean.
+TOLERATED_MOVES = 0.01
+
+_AXES = {"x": "log_size", "y": "log_spread"}
 
 
 def _profiles(expenses: DataFrame) -> DataFrame:
@@ -31,64 +34,90 @@ def _profiles(expenses: DataFrame) -> DataFrame:
     )
 
 
-def _occupied_cells(points: DataFrame, spans: list[float], k: int) -> np.ndarray:
-    """One row per occupied grid cell: a point in it, then its number of companies.
+def _standardised(profiles: DataFrame) -> tuple[DataFrame, list[float]]:
+    """The profiles with ``x`` and ``y``, in deviations from the smallest, and their ranges."""
+    summaries = (F.array(F.min(name), F.max(name), F.stddev_pop(name)) for name in _AXES.values())
+    axes, spans = {}, []
+    for (axis, name), summary in zip(_AXES.items(), profiles.select(*summaries).first()):
+        low, high, deviation = (value or 0.0 for value in summary)
+        # Nine digits leave out the noise that the order of floating-point sums adds.
+        scale = float(f"{deviation:.9g}") if high > low else 1.0
+        axes[axis] = (F.col(name) - low) / scale
+        spans.append((high - low) / scale)
+    return profiles.withColumns(axes), spans
+
 
-    If the points crowd into fewer than ``k`` cells, the grid is refined. A summary therefore never
-    has more than ``k`` grids' worth of cells.
+def _occupied_cells(points: DataFrame, spans: list[float], k: int) -> tuple[np.ndarray, np.ndarray]:
+    """The middle of the points in each occupied grid cell, and how many they are.
+
+    The grid is refined only while the points crowd into fewer than ``k`` cells, so there are never
+    more than ``k`` grids' worth of cells.
     """
-    x, y = map(F.col, points.columns)
-    for side in (GRID_SIDE**level for level in range(1, 8)):
-        cell = (F.floor(axis * (side / (span or 1))) for axis, span in zip((x, y), spans))
-        cells = points.groupBy(*cell).agg(F.min(x), F.min(y), F.max(x), F.max(y), F.count("*"))
-        summary = np.column_stack([column.to_numpy() for column in cells.toArrow().columns[2:]])
-        low, high, weight = np.hsplit(np.unique(summary, axis=0), [2, 4])
+    extent = [F.min("x"), F.min("y"), F.max("x"), F.max("y")]
+    for side in (GRID_SIDE**level for level in range(1, 9)):
+        cell = (F.floor(F.col(axis) * (side / (span or 1))) for axis, span in zip(_AXES, spans))
+        cells = points.groupBy(*cell).agg(*extent, F.count("*")).toArrow()
+        summary = np.unique(np.column_stack(cells.columns[2:]), axis=0)
+        low, high, counts = summary[:, :2], summary[:, 2:4], summary[:, 4]
         if len(summary) >= k or (low == high).all():
             break
-    return np.hstack([(low + high) / 2, weight])
+    return (low + high) / 2, counts
+
 
+def _group_means(groups: np.ndarray, sums: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    totals = np.column_stack([np.bincount(groups, axis) for axis in sums.T])
+    return totals / np.bincount(groups, counts)[:, None]
 
-def _centres(cells: np.ndarray, k: int) -> np.ndarray:
-    """Weighted k-means. A missing centre starts at the cell that adds most to the error."""
-    points, weights = cells[:, :2], cells[:, 2]
-    members = np.zeros(len(points), dtype=int)
+
+def _starting_centres(cells: np.ndarray, counts: np.ndarray, k: int) -> np.ndarray:
+    """Weighted k-means of the cells. A missing centre starts where the error is largest."""
+    groups = np.zeros(len(cells), dtype=int)
     for _ in range(MAX_ITERATIONS):
-        sums = [np.bincount(members, weights * axis) for axis in points.T]
-        centres = np.column_stack(sums) / np.bincount(members, weights)[:, None]
-        distances = ((points[:, None] - centres) ** 2).sum(axis=2)
+        centres = _group_means(groups, cells * counts[:, None], counts)
+        distances = ((cells[:, None] - centres) ** 2).sum(axis=2)
         nearest = distances.argmin(axis=1)
-        if len(np.unique(nearest)) < min(k, len(points)):
-            nearest[(distances.min(axis=1) * weights).argmax()] = len(centres)
+        if len(np.unique(nearest)) < min(k, len(cells)):
+            nearest[(distances.min(axis=1) * counts).argmax()] = len(centres)
         nearest = np.unique(nearest, return_inverse=True)[1]
-        if (nearest == members).all():
+        if (nearest == groups).all():
             break
-        members = nearest
+        groups = nearest
     return centres
 
 
-def _nearest(axes: list[Column], centres: np.ndarray) -> Column:
-    """The number, from 1, of the centre nearest to a point."""
-    distances = F.array(*(F.hypot(axes[0] - x, axes[1] - y) for x, y in centres.tolist()))
-    return F.array_position(distances, F.array_min(distances))
+def _nearest(centres: np.ndarray) -> Column:
+    """The index of the centre that is nearest to a point."""
+    distances = F.array(*(F.expr(f"hypot(x - {x}D, y - {y}D)") for x, y in centres.tolist()))
+    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
+
+
+def _regroup(points: DataFrame, old: np.ndarray, new: np.ndarray) -> tuple[float, np.ndarray]:
+    """The share of points that moving from old to new centres regroups, and the new groups' means.
+
+    A move that would leave a group empty counts as none.
+    """
+    sums = (F.sum(F.col(axis).cast("decimal(38,20)")) for axis in _AXES)
+    moves = points.groupBy(_nearest(old).alias("old"), _nearest(new).alias("new"))
+    table = np.array(sorted(moves.agg(F.count("*"), *sums).collect()), dtype=float)
+    before, after, counts = table[:, 0], table[:, 1].astype(int), table[:, 2]
+    if len(set(after)) < len(new):
+        return 0.0, new
+    return counts[before != after].sum() / counts.sum(), _group_means(after, table[:, 3:], counts)
 
 
 def peer_groups(expenses: DataFrame, k: int = 5) -> DataFrame:
     """Each company with two positive amounts and its ``cluster_no``, from small to large firms."""
-    profiles = materialize(_profiles(expenses))
-    ranges = profiles.select(
-        *(F.array(F.min(name), F.max(name), F.stddev_pop(name)) for name in _FEATURES)
-    ).first()
-    if ranges[0][0] is None:
-        return profiles.withColumn("cluster_no", F.lit(1))
-    axes, spans = [], []
-    for name, (low, high, deviation) in zip(_FEATURES, ranges):
-        # Nine digits leave out the noise that the order of floating-point sums adds.
-        scale = float(f"{deviation:.9g}") if high > low else 1.0
-        axes.append(((F.col(name) - low) / scale).alias(name))
-        spans.append((high - low) / scale)
-    centres = _centres(_occupied_cells(profiles.select(axes), spans, k), k)
-    grouped = profiles.withColumn("centre", _nearest(axes, centres))
-    sizes = grouped.groupBy("centre").agg(F.avg("log_size")).collect()
-    by_size = [centre for centre, _ in sorted(sizes, key=lambda row: (round(row[1], 12), row[0]))]
-    cluster_no = F.array_position(F.lit(by_size), F.col("centre")).cast("int")
-    return grouped.withColumn("cluster_no", cluster_no).drop("centre")
+    points, spans = _standardised(materialize(_profiles(expenses)))
+    cells, counts = _occupied_cells(points, spans, k)
+    if len(cells) < 2:
+        return points.withColumn("cluster_no", F.lit(1)).drop(*_AXES)
+    centres = _starting_centres(cells, counts, k)
+    _, means = _regroup(points, centres, centres)
+    for _ in range(MAX_ITERATIONS):
+        moved, next_means = _regroup(points, centres, means)
+        if moved <= TOLERATED_MOVES:
+            break
+        centres, means = means, next_means
+    numbers = np.lexsort(means.T[::-1]).argsort() + 1
+    cluster_no = F.get(F.lit(numbers.tolist()), _nearest(centres))
+    return points.withColumn("cluster_no", cluster_no).drop(*_AXES)

@@ -8,10 +8,16 @@ from trimestra.functions.numbers import zero_if_null
 from trimestra.functions.text import UNKNOWN_COMPANY, fill_blank_name, plain_text, tooltip_text
 from trimestra.operators.columns import union_batches
 from trimestra.operators.growth import GROWTH
-from trimestra.operators.listing import listing_page, totals_by_name
+from trimestra.operators.listing import matched_field, page_of_records, totals_by_name
 from trimestra.operators.ordering import largest_first, number_items
-from trimestra.operators.served import ServedMart, served_growth_leaders, served_state_leaders
+from trimestra.operators.served import (
+    SERVED_DETAILS,
+    ServedMart,
+    served_growth_leaders,
+    served_state_leaders,
+)
 from trimestra.schemas import LISTING_ORDER
+from trimestra.storage import materialize
 
 DASHBOARD_PAGE_SIZE = 15
 
@@ -26,21 +32,22 @@ def _panel(name: str, items: DataFrame, label: Column, figure: str, caption: Col
     )
 
 
-def _pie_panel(served: ServedMart, q: str | None, page: int) -> DataFrame:
+def _pie_panel(expenses: DataFrame, profiles: DataFrame, page: int) -> DataFrame:
+    records = page_of_records(expenses, profiles, page, DASHBOARD_PAGE_SIZE)
     first_row = F.min(F.struct(*LISTING_ORDER)).alias("first_row")
-    names = totals_by_name(listing_page(served, q, page, DASHBOARD_PAGE_SIZE), first_row)
+    names = totals_by_name(records.withColumn("page", F.lit(page)), first_row)
     label = F.col("razao_social")
     caption = F.concat(label, F.lit(": "), tooltip_text(F.col("valor_despesas")))
     return _panel("pie", number_items(names, ["first_row"]), label, "valor_despesas", caption)
 
 
-def _states_panel(served: ServedMart) -> DataFrame:
-    items = number_items(served_state_leaders(served), largest_first("total_despesas_uf", "uf"))
+def _states_panel(profiles: DataFrame) -> DataFrame:
+    items = number_items(served_state_leaders(profiles), largest_first("total_despesas_uf", "uf"))
     return _panel("states", items, F.col("uf"), "total_despesas_uf", F.lit(None))
 
 
-def _growth_panel(served: ServedMart) -> DataFrame:
-    items = number_items(served_growth_leaders(served), largest_first(GROWTH, "registro_ans"))
+def _growth_panel(profiles: DataFrame) -> DataFrame:
+    items = number_items(served_growth_leaders(profiles), largest_first(GROWTH, "registro_ans"))
     label = fill_blank_name(F.col("razao_social"), UNKNOWN_COMPANY)
     rounded = growth_percent(F.col("valordespesas_inicial"), F.col("valordespesas_final"))
     caption = F.format_string("%s. %s - %s", "item_no", label, plain_text(zero_if_null(rounded)))
@@ -49,4 +56,7 @@ def _growth_panel(served: ServedMart) -> DataFrame:
 
 def dashboard_panels(served: ServedMart, q: str | None = None, page: int = 1) -> DataFrame:
     """The items of the pie chart of one listing page, the state bars and the growth list."""
-    return union_batches([_pie_panel(served, q, page), _states_panel(served), _growth_panel(served)])
+    figures = ["total_despesas", "amount_count", "first_row", "last_row"]
+    profiles = materialize(served.profiles().select("registro_ans", *SERVED_DETAILS, *figures))
+    pie = _pie_panel(served.expenses, profiles.where(matched_field(q).isNotNull()), page)
+    return union_batches([pie, _states_panel(profiles), _growth_panel(profiles)])

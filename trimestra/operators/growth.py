@@ -1,6 +1,6 @@
 """Whose expenses grew most?"""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trimestra.functions.measures import growth_percent
@@ -18,22 +18,23 @@ def _with_growth(endpoints: DataFrame) -> DataFrame:
     return endpoints.withColumn(GROWTH, growth)
 
 
+def first_and_last_rows() -> list[Column]:
+    """Aggregates: ``first_row`` and ``last_row``, each with ``period`` and ``valor_despesas``."""
+    row = F.struct(period_key(F.col("ano"), F.col("trimestre")).alias("period"), "valor_despesas")
+    return [F.min(row).alias("first_row"), F.max(row).alias("last_row")]
+
+
 def own_endpoints(expenses: DataFrame) -> DataFrame:
     """Each company's own first and last period, its amounts there and the growth between them."""
-    period = period_key(F.col("ano"), F.col("trimestre")).alias("period")
-    ends = (
-        expenses.withColumn("row", F.struct(period, "valor_despesas"))
-        .groupBy("registro_ans")
-        .agg(F.min("row").alias("first"), F.max("row").alias("last"), F.count("*").alias("rows"))
-    )
+    companies = expenses.groupBy("registro_ans")
     return _with_growth(
-        ends.selectExpr(
+        companies.agg(F.count("*").alias("period_count"), *first_and_last_rows()).selectExpr(
             "registro_ans",
-            "first.period AS first_period",
-            "last.period AS last_period",
-            "rows AS period_count",
-            "first.valor_despesas AS valor_inicial",
-            "last.valor_despesas AS valor_final",
+            "first_row.period AS first_period",
+            "last_row.period AS last_period",
+            "period_count",
+            "first_row.valor_despesas AS valor_inicial",
+            "last_row.valor_despesas AS valor_final",
         )
     )
 

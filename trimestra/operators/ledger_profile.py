@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trimestra.functions.numbers import zero_if_null
 from trimestra.operators.ledger import clean_balances, company_id, with_filed_period
 from trimestra.schemas import MONEY
 
@@ -32,15 +33,13 @@ def distinct_filers(lines: DataFrame) -> DataFrame:
             *(F.hll_sketch_agg(v, DISTINCT_SKETCH_BITS).alias(name) for name, v in counted.items()),
         )
     )
-    own_and_overall = "stack(2, trimestre, ano, 'ALL', 'ALL') AS (trimestre, ano)"
-    return (
-        quarters.selectExpr(own_and_overall, "line_count", *counted)
-        .groupBy("trimestre", "ano")
-        .agg(
-            F.sum("line_count").alias("line_count"),
-            *(F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in counted),
-        )
+    overall = quarters.agg(
+        *(F.lit("ALL").alias(name) for name in ("trimestre", "ano")),
+        zero_if_null(F.sum("line_count")).alias("line_count"),
+        *(F.hll_union_agg(name).alias(name) for name in counted),
     )
+    estimates = {name: F.hll_sketch_estimate(name) for name in counted}
+    return quarters.unionByName(overall).withColumns(estimates)
 
 
 def expense_quantiles(lines: DataFrame) -> DataFrame:

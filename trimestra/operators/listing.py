@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from trimestra.functions.numbers import zero_if_null
 from trimestra.operators.companies import with_company
-from trimestra.operators.ordering import SHALLOW_PAGE_ROWS, page_of, with_pages
+from trimestra.operators.ordering import SHALLOW_PAGE_ROWS, check_page, page_of, with_pages
 from trimestra.operators.served import SERVED_DETAILS, ServedMart
 from trimestra.schemas import LISTING_ORDER
+from trimestra.storage import materialize
 
 DEFAULT_PAGE_SIZE = 50
 
@@ -63,21 +64,30 @@ def search_rows(served: ServedMart, q: str | None) -> DataFrame:
     )
 
 
-def listing_records(served: ServedMart, profiles: DataFrame | None = None) -> DataFrame:
-    """The ``LISTING_RECORD`` columns of all served rows, or of those of some ``profiles``."""
-    profiles = served.profiles() if profiles is None else profiles
-    return served.expenses.join(profiles, "registro_ans").select(*LISTING_RECORD.values())
+def listing_records(expenses: DataFrame, profiles: DataFrame) -> DataFrame:
+    """The ``LISTING_RECORD`` columns of the rows of these companies."""
+    return expenses.join(profiles, "registro_ans").select(*LISTING_RECORD.values())
 
 
-def _search(served: ServedMart, q: str | None, page: int, size: int) -> tuple[DataFrame, Column]:
-    """One page of the matching listing records, and the number of all matches."""
-    matches = served.profiles().where(matched_field(q).isNotNull())
-    total = matches.agg(zero_if_null(F.sum("amount_count"))).scalar()
+def page_of_records(expenses: DataFrame, profiles: DataFrame, page: int, size: int) -> DataFrame:
+    """One page of ``listing_records``."""
     if 0 < page * size <= SHALLOW_PAGE_ROWS:
         # Every company has a row, so later companies cannot reach this page.
-        matches = matches.orderBy("registro_ans").limit(page * size)
+        profiles = profiles.orderBy("registro_ans").limit(page * size)
     order = [*LISTING_ORDER, "valor_despesas"]
-    return page_of(listing_records(served, matches), order, page, size), total
+    return page_of(listing_records(expenses, profiles), order, page, size)
+
+
+def _search(served: ServedMart, q: str | None, page: int, size: int) -> tuple[DataFrame, Column]:
+    """One page of the matching listing records, and the number of all matches."""
+    check_page(page, size)
+    matches = materialize(
+        served.profiles()
+        .where(matched_field(q).isNotNull())
+        .select("registro_ans", *SERVED_DETAILS, "total_despesas", "amount_count")
+    )
+    total = matches.agg(zero_if_null(F.sum("amount_count"))).scalar()
+    return page_of_records(served.expenses, matches, page, size), total
 
 
 def listing_page(
@@ -112,6 +122,5 @@ def paged_rows(served: ServedMart, page_size: int = DEFAULT_PAGE_SIZE) -> DataFr
 
 def totals_by_name(paged: DataFrame, *aggregates: Column) -> DataFrame:
     """Expenses and rows per page and legal name, beside any other ``aggregates``."""
-    return paged.groupBy("page", "razao_social").agg(
-        F.sum("valor_despesas").alias("valor_despesas"), F.count("*").alias("row_count"), *aggregates
-    )
+    total, count = F.sum("valor_despesas").alias("valor_despesas"), F.count("*").alias("row_count")
+    return paged.groupBy("page", "razao_social").agg(total, count, *aggregates)

@@ -70,10 +70,15 @@ def number_items(items: DataFrame, order: Order) -> DataFrame:
     return items.withColumn("item_no", F.row_number().over(Window.orderBy(*order)))
 
 
-def page_of(rows: DataFrame, order: Order, page: int, page_size: int) -> DataFrame:
-    """One page of the rows, in order. Deep pages are cut from a distributed numbering."""
+def check_page(page: int, page_size: int) -> None:
+    """Refuse a page or page size below 1."""
     if page < 1 or page_size < 1:
         raise ValueError(f"page and page size must be at least 1, not {page} and {page_size}")
+
+
+def page_of(rows: DataFrame, order: Order, page: int, page_size: int) -> DataFrame:
+    """One page of the rows, in order. Deep pages are cut from a distributed numbering."""
+    check_page(page, page_size)
     skipped, last = (page - 1) * page_size, page * page_size
     if last <= SHALLOW_PAGE_ROWS:
         return rows.orderBy(*order).offset(skipped).limit(page_size)
@@ -84,8 +89,7 @@ def page_of(rows: DataFrame, order: Order, page: int, page_size: int) -> DataFra
 
 def with_pages(rows: DataFrame, order: Order, page_size: int) -> DataFrame:
     """Put ``row_no``, ``page`` and ``total_pages`` before the columns of every row."""
-    if page_size < 1:
-        raise ValueError(f"page size must be at least 1, not {page_size}")
+    check_page(1, page_size)
     numbered, total = number_rows(rows, order)
     return numbered.select(
         "row_no",

@@ -45,9 +45,9 @@ def replaced_ids(registrations: DataFrame) -> DataFrame:
     current = current_companies(registrations)
     # Wrapped in a struct, the null tax id is a join key like any other.
     tax_id = "struct(cnpj) AS tax_id"
-    holders = registrations.where(F.isnotnull("registro_ans")).select("cnpj", "registro_ans").distinct()
+    holders = registrations.where(F.isnotnull("registro_ans")).select("cnpj", "registro_ans")
     replaced = salted_join(
-        holders.selectExpr(tax_id, "registro_ans AS old_id"),
+        holders.distinct().selectExpr(tax_id, "registro_ans AS old_id"),
         current.selectExpr(tax_id, "registro_ans AS kept_id", "razao_social AS kept_name"),
         key="tax_id",
         scatter_by="old_id",

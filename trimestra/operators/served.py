@@ -15,7 +15,7 @@ from trimestra.functions.numbers import zero_if_null
 from trimestra.operators.above_mean import COMPANY_TOTAL, QUARTERS_ABOVE, frequent_high_spenders
 from trimestra.operators.columns import first_per_key, nulls_last
 from trimestra.operators.companies import with_company, with_name
-from trimestra.operators.growth import GROWTH, own_endpoints
+from trimestra.operators.growth import GROWTH, first_and_last_rows
 from trimestra.operators.moments import amount_moments, deviation_in_cents, mean_in_cents
 from trimestra.operators.ordering import top_k
 from trimestra.operators.skew import salted_join
@@ -48,10 +48,10 @@ class ServedMart:
     @classmethod
     def from_mart(cls, mart: DataFrame) -> "ServedMart":
         """Serve a stored or exported reporting table. A company's earliest row describes it."""
-        rows = mart.dropna(subset=["registro_ans", "razao_social"])
         description = [*SERVED_DETAILS, *STATISTIC_COLUMNS]
+        rows = mart.dropna(subset=["registro_ans", "razao_social"])
         earliest = nulls_last(*map(F.col, ["ano", "trimestre", *description]))
-        firsts = first_per_key(rows.select(*LISTING_ORDER, *description), ["registro_ans"], earliest)
+        firsts = first_per_key(rows.select(LISTING_ORDER + description), ["registro_ans"], earliest)
         return cls(_served_amounts(rows), firsts.drop("ano", "trimestre"))
 
     def only(self, company: int) -> "ServedMart":
@@ -64,15 +64,20 @@ class ServedMart:
         return with_name(rows, self.companies).where(F.isnotnull("razao_social"))
 
     def profiles(self) -> DataFrame:
-        """One row per shown company: details, statistics, ``amount_count`` and ``amount_sum``."""
+        """One row per shown company, with its details and statistics.
+
+        It also has the columns of ``amount_moments`` and ``first_and_last_rows``. Spark computes
+        only those that a caller goes on to use.
+        """
         if "total_despesas" in self.companies.columns:
             figures = list(map(F.col, STATISTIC_COLUMNS))
         else:
             rounded = (figure.try_cast(MONEY) for figure in (mean_in_cents(), deviation_in_cents()))
             figures = [F.when(F.col("has_state"), f) for f in (F.col("amount_sum"), *rounded)]
         companies = self.companies.withColumn("has_state", F.isnotnull("uf"))
+        summaries = amount_moments(self.expenses, ["registro_ans"], *first_and_last_rows())
         return (
-            with_company(amount_moments(self.expenses, ["registro_ans"]), companies)
+            with_company(summaries, companies)
             .where(F.isnotnull("razao_social"))
             .withColumns(dict(zip(STATISTIC_COLUMNS, map(zero_if_null, figures))))
         )
@@ -98,21 +103,22 @@ def answer_requests(requests: DataFrame, route: str, answers: DataFrame) -> Data
     return joined.select("request_id", *answers.columns)
 
 
-def served_growth_leaders(served: ServedMart, k: int = 5) -> DataFrame:
+def served_growth_leaders(profiles: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` fastest-growing companies, unrounded; a zero base scores 0 and stays in."""
-    first, last = F.col("valor_inicial"), F.col("valor_final")
-    endpoints = own_endpoints(served.expenses).select(
+    first, last = F.col("first_row.valor_despesas"), F.col("last_row.valor_despesas")
+    endpoints = profiles.select(
         "registro_ans",
-        F.col("first_period").alias("primeiro_periodo"),
-        F.col("last_period").alias("ultimo_periodo"),
+        "razao_social",
+        F.col("first_row.period").alias("primeiro_periodo"),
+        F.col("last_row.period").alias("ultimo_periodo"),
         first.alias("valordespesas_inicial"),
         last.alias("valordespesas_final"),
         unrounded_growth_percent(first, last).alias(GROWTH),
     )
-    return top_k(served.named(endpoints), GROWTH, "registro_ans", k)
+    return top_k(endpoints, GROWTH, "registro_ans", k)
 
 
-def served_state_leaders(served: ServedMart, k: int = 5) -> DataFrame:
+def served_state_leaders(profiles: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` largest states when a company's total counts once for each of its rows.
 
     That weighting inflates the figures. It is kept because the dashboard has always shown it;
@@ -120,8 +126,7 @@ def served_state_leaders(served: ServedMart, k: int = 5) -> DataFrame:
     """
     total, rows = F.sum(F.col("total_despesas") * F.col("amount_count")), F.sum("amount_count")
     states = (
-        served.profiles()
-        .where(F.isnotnull("uf"))
+        profiles.where(F.isnotnull("uf"))
         .groupBy("uf")
         .agg(
             total.alias("total_despesas_uf"),
@@ -138,5 +143,6 @@ def scored_high_spenders(served: ServedMart, min_quarters: int = 2) -> DataFrame
     """
     mean = served.profiles().agg(mean_floor(F.sum("amount_sum"), F.sum("amount_count"))).scalar()
     spenders = served.named(frequent_high_spenders(served.expenses, mean, min_quarters))
-    scored = spenders.withColumn("ranking", ranking_score(F.col(QUARTERS_ABOVE), F.col(COMPANY_TOTAL)))
-    return scored.orderBy(F.desc(QUARTERS_ABOVE), F.desc(COMPANY_TOTAL), "registro_ans")
+    quarters, total = F.col(QUARTERS_ABOVE), F.col(COMPANY_TOTAL)
+    scored = spenders.withColumn("ranking", ranking_score(quarters, total))
+    return scored.orderBy(quarters.desc(), total.desc(), "registro_ans")

@@ -95,7 +95,8 @@ def completed(companies: str, filers: str) -> str:
         SELECT registro_ans, cnpj, razao_social, modalidade, uf, false AS is_placeholder
         FROM {companies}
         UNION ALL
-        SELECT registro_ans, {BLANK_TAX_ID}, 'Operadora ' || registro_ans, 'Desconhecida', 'XX', true
+        SELECT registro_ans, {BLANK_TAX_ID}, 'Operadora ' || registro_ans,
+            'Desconhecida', 'XX', true
         FROM (SELECT registro_ans FROM {filers} EXCEPT SELECT registro_ans FROM {companies})
         WHERE registro_ans IS NOT NULL)"""
 

@@ -20,6 +20,10 @@ from trimestra.sinks.text_files import write_json_lines
 from trimestra.sources.tables import has_table, read_expenses, read_table, read_warehouse
 from trimestra.storage import materialize, output_folder
 
+# The searches that run if none is given. Between them they match on names, ids and tax ids.
+EXAMPLE_SEARCH = "^(Bor|Vel)|S[./]A|77$"
+EXAMPLE_LISTING_SEARCH = "Sa.de|477"
+
 
 def _exported_mart(spark: SparkSession, data_dir: str) -> served.ServedMart:
     return served.ServedMart.from_mart(materialize(load_mart_export(spark, data_dir)))
@@ -33,7 +37,7 @@ def _mart(spark: SparkSession, data_dir: str) -> served.ServedMart:
     return _exported_mart(spark, data_dir)
 
 
-def search_mart(spark: SparkSession, data_dir: str, q: str = "^(Bor|Vel)|S[./]A|77$") -> DataFrame:
+def search_mart(spark: SparkSession, data_dir: str, q: str = EXAMPLE_SEARCH) -> DataFrame:
     """All served rows whose name, id or tax id matches a regular expression, and which did."""
     return listing.search_rows(_mart(spark, data_dir), q)
 
@@ -41,7 +45,7 @@ def search_mart(spark: SparkSession, data_dir: str, q: str = "^(Bor|Vel)|S[./]A|
 def list_page(
     spark: SparkSession,
     data_dir: str,
-    q: str = "Sa.de|477",
+    q: str = EXAMPLE_LISTING_SEARCH,
     page: int = 2,
     page_size: int = DEFAULT_PAGE_SIZE,
 ) -> DataFrame:
@@ -106,12 +110,12 @@ def company_history(spark: SparkSession, data_dir: str, company: int) -> DataFra
 
 def top_growth_keep_zero(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """The fastest-growing companies as served: unrounded, with a zero base scoring 0."""
-    return served.served_growth_leaders(_mart(spark, data_dir), k)
+    return served.served_growth_leaders(_mart(spark, data_dir).profiles(), k)
 
 
 def top_states_row_weighted(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """The largest states as served, inflated by counting each company's total once per quarter."""
-    return served.served_state_leaders(_mart(spark, data_dir), k)
+    return served.served_state_leaders(_mart(spark, data_dir).profiles(), k)
 
 
 def above_mean_score(spark: SparkSession, data_dir: str, min_quarters: int = 2) -> DataFrame:
@@ -131,10 +135,13 @@ def dashboard_from_exports(
     return dashboard_panels(_exported_mart(spark, data_dir), q, page)
 
 
-def export_json_records(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def export_json_records(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Export every listing record as JSON lines, and return them as stored."""
     folder = f"{output_folder(spark, out_dir, 'json')}/listing_records"
-    records = listing.listing_records(_mart(spark, data_dir))
+    mart = _mart(spark, data_dir)
+    records = listing.listing_records(mart.expenses, mart.profiles())
     return write_json_lines(records, listing.LISTING_RECORD, folder)
 
 

@@ -38,7 +38,9 @@ def foreign_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return orphans(expenses, read_table(spark, data_dir, "entities"))
 
 
-def load_typed_expenses(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def load_typed_expenses(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Import the staged expenses, and return every row typed, with any reason to reject it."""
     checked = check_expenses(read_table(spark, data_dir, "staged_expenses"))
     imported = warehouse.import_expenses(checked, output_folder(spark, out_dir, "load-expenses"))
@@ -47,7 +49,9 @@ def load_typed_expenses(spark: SparkSession, data_dir: str, out_dir: str | None
     )
 
 
-def load_typed_registry(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def load_typed_registry(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Import the clean registry, and return every row with any reason to reject it."""
     checked = check_companies(clean_registry(spark, data_dir))
     return warehouse.import_companies(checked, output_folder(spark, out_dir, "load-registry"))
@@ -58,7 +62,8 @@ def add_placeholder_entities(
 ) -> DataFrame:
     """Store the company table completed with a placeholder for every unknown filer."""
     expenses, companies = read_warehouse(spark, data_dir)
-    completed = with_placeholders(companies, expenses, read_table(spark, data_dir, "staged_expenses"))
+    staged = read_table(spark, data_dir, "staged_expenses")
+    completed = with_placeholders(companies, expenses, staged)
     table = warehouse.company_table(completed, output_folder(spark, out_dir, "placeholders"))
     table.replace(completed)
     return table.read()

@@ -73,10 +73,11 @@ class PartitionedTable:
             self.replace(rows)
 
     def replace_partitions(self, rows: DataFrame, clear: Sequence[str] = ()) -> None:
-        """Make ``rows`` the whole content of their partitions, and empty any others in ``clear``."""
+        """Make ``rows`` the whole content of their partitions, and empty the rest of ``clear``."""
         self._write(rows, "dynamic")
-        for name in set(clear).difference(self.partitions_of(rows)) if clear else ():
-            replace_table(empty_table(self.spark, self.schema), self._folder_of(name))
+        if clear:
+            for name in set(clear).difference(self.partitions_of(rows)):
+                replace_table(empty_table(self.spark, self.schema), self._folder_of(name))
 
     def upsert(self, changes: DataFrame, keys: Sequence[str]) -> list[str]:
         """Store ``changes`` in place of the rows with the same keys; returns their partitions.

@@ -57,17 +57,22 @@ def latest_archives(pages: DataFrame, count: int = 3) -> DataFrame:
     years = extract_links(roots, YEAR_LINK, distinct=True).select(
         "site_url", F.col("href").alias("year_href"), F.col("target_url").alias("url")
     )
-    archives = extract_links(pages, ARCHIVE_LINK, distinct=True).select(
+    links = extract_links(pages, ARCHIVE_LINK, distinct=True).select(
         "url", F.col("target_url").alias("archive_url")
     )
-    newest_first = Window.partitionBy("site_url").orderBy(
-        F.desc("year_href"), F.desc("archive_url")
+    # Only a page's newest archives can be a site's newest, which keeps the join from fanning out.
+    on_page = Window.partitionBy("url").orderBy(F.desc("archive_url"))
+    archives = (
+        links.withColumn("place", F.dense_rank().over(on_page))
+        .where(F.col("place") <= count)
+        .distinct()
     )
+    on_site = Window.partitionBy("site_url").orderBy(F.desc("year_href"), F.desc("archive_url"))
     return (
         years.join(archives, "url")
         .groupBy("site_url", "archive_url")
         .agg(F.max("year_href").alias("year_href"))
-        .withColumn("pick_no", F.row_number().over(newest_first))
+        .withColumn("pick_no", F.row_number().over(on_site))
         .where(F.col("pick_no") <= count)
         .select("site_url", "pick_no", "year_href", "archive_url")
     )

@@ -13,6 +13,8 @@ from trimestra.sinks.tables import PartitionedTable, by_period, replace_table
 from trimestra.sources.archives import FAILURE_COLUMNS, failures_of, scan_archives
 from trimestra.streaming.runner import run_stream
 
+_CONTRIBUTION_KEY = ["url", "member_no", "registro_ans"]
+
 
 def _sum_members(scan: DataFrame) -> DataFrame:
     """A scan summed per member and company. A failure keeps its row."""
@@ -20,7 +22,10 @@ def _sum_members(scan: DataFrame) -> DataFrame:
     return (
         with_balances(scan.where("line_no IS NOT NULL OR error_kind IS NOT NULL"))
         .groupBy(*FAILURE_COLUMNS, "published_at", "registro_ans")
-        .agg(F.sum("valor_despesas").alias("valor_despesas"), F.count_if(is_kept).alias("line_count"))
+        .agg(
+            F.sum("valor_despesas").alias("valor_despesas"),
+            F.count_if(is_kept).alias("line_count"),
+        )
     )
 
 
@@ -35,17 +40,17 @@ def _current_totals(contributions: DataFrame) -> DataFrame:
     newest = contributions.groupBy(folder_of(F.col("url")), "trimestre", "ano").agg(
         F.max_by("url", F.struct("published_at", "url")).alias("url")
     )
-    return (
-        lookup_join(contributions.where("line_count > 0"), newest.select("url"), ["url"], "left_semi")
-        .groupBy(EXPENSE_KEY)
-        .agg(
-            F.sum("valor_despesas").cast(MONEY_SUM).alias("valor_despesas"),
-            F.sum("line_count").alias("line_count"),
-        )
+    counted = contributions.where(F.col("line_count") > 0)
+    in_force = lookup_join(counted, newest.select("url"), ["url"], "left_semi")
+    return in_force.groupBy(EXPENSE_KEY).agg(
+        F.sum("valor_despesas").cast(MONEY_SUM).alias("valor_despesas"),
+        F.sum("line_count").alias("line_count"),
     )
 
 
-def maintain_archive_totals(archives: DataFrame, out_dir: str, every: str | None = None) -> DataFrame:
+def maintain_archive_totals(
+    archives: DataFrame, out_dir: str, every: str | None = None
+) -> DataFrame:
     """Keep totals per company and quarter over the archives in force, and return the stored table.
 
     Each archive is decoded once, into a table of contributions. The quarters that a batch touches
@@ -54,13 +59,13 @@ def maintain_archive_totals(archives: DataFrame, out_dir: str, every: str | None
     scan = scan_archives(archives)
     layout = _contributions(_sum_members(scan))
     contributions = PartitionedTable.like(layout, f"{out_dir}/contributions", by_period())
-    totals = PartitionedTable.like(_current_totals(layout), f"{out_dir}/archive_totals", by_period())
+    totals = PartitionedTable.like(_current_totals(layout), f"{out_dir}/totals", by_period())
 
     def store(sums: DataFrame, batch_no: int) -> None:
         failures = failures_of(sums)
         touched, _ = run_together(
             sums.sparkSession,
-            lambda: contributions.upsert(_contributions(sums), ["url", "member_no", "registro_ans"]),
+            lambda: contributions.upsert(_contributions(sums), _CONTRIBUTION_KEY),
             lambda: replace_table(failures, f"{out_dir}/{ARCHIVE_FAILURES}/batch={batch_no}"),
         )
         totals.replace_partitions(_current_totals(contributions.read(touched)), clear=touched)

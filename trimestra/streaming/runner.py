@@ -21,7 +21,7 @@ def run_stream(
     every: str | None = None,
     condense: Callable[[DataFrame], DataFrame] = lambda batch: batch,
 ) -> None:
-    """Hand each batch of ``changes``, after ``condense``, to ``store`` until the stream has caught up.
+    """Condense each batch of ``changes`` and hand it to ``store``, until all are caught up.
 
     With ``every``, such as ``"5 minutes"``, it keeps running at that interval instead. Progress is
     saved under ``out_dir``, and a later call resumes from there. A batch that was interrupted is

@@ -13,7 +13,9 @@ from trimestra.sinks.tables import PartitionedTable, by_hash, replace_table
 from trimestra.streaming.runner import run_stream
 
 
-def maintain_registry(registrations: DataFrame, out_dir: str, every: str | None = None) -> DataFrame:
+def maintain_registry(
+    registrations: DataFrame, out_dir: str, every: str | None = None
+) -> DataFrame:
     """Upsert each tax id's newest registration and ``rows_seen``, and return the stored table."""
     latest = latest_registrations(registrations, rows_seen=F.count("*"))
     latest = latest.select("cnpj", *latest.drop("cnpj").columns)
