@@ -41,7 +41,7 @@ def _to_cents(value):
 
 def _number(text, limit):
     readable = re.fullmatch(r" *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *", text, re.ASCII)
-    return Decimal(text) if readable and abs(Decimal(text)) < limit else ZERO
+    return Decimal(text) if readable and -limit <= Decimal(text) < limit else ZERO
 
 
 def _amount(text):

@@ -13,7 +13,6 @@ from trimestra.session import build_session
 def spark(tmp_path_factory):
     settings = {
         "spark.master": "local[*]",
-        "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),

@@ -63,6 +63,19 @@ def test_sketches_stay_accurate_once_they_must_compress(spark):
     assert estimates == [(pytest.approx(count, rel=0.05), 0)] * 2
 
 
+@pytest.mark.parametrize("count", [0, 2000, 50_000])
+def test_repeated_or_reordered_lines_do_not_change_the_distinct_counts(spark, count):
+    lines = spark.range(1, count + 1, numPartitions=1).selectExpr(
+        "'1T2025.zip' AS archive_url", "'1' AS cd_conta_contabil", "string(id) AS reg_ans"
+    )
+    once, twice = (
+        sorted(values(ledger_profile.distinct_filers(rows).drop("line_count")))
+        for rows in (lines, lines.union(lines).repartition(7))
+    )
+    assert once == twice
+    assert once[-1][:3] == ("ALL", "ALL", pytest.approx(count, rel=0.05))
+
+
 @pytest.mark.parametrize(
     "query",
     [

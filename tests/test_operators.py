@@ -8,12 +8,12 @@ from unittest import mock
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import AS_IF_LARGE, money, settings, values
+from tests.support import AS_IF_LARGE, assert_same_rows, money, settings, sql_rows, values
 from trimestra import storage
-from trimestra.operators import ordering
+from trimestra.operators import clipping, ordering
 from trimestra.operators.components import smallest_connected_ids
 from trimestra.operators.names import repair_names
-from trimestra.plans import analytics, warehouse
+from trimestra.plans import analytics, analytics_sql, warehouse
 from trimestra.sources.tables import read_table
 
 ZERO, CENT = Decimal("0.00"), Decimal("0.01")
@@ -65,6 +65,19 @@ def test_clipping_stops_after_ten_passes(spark, data):
     assert values(clipped, "round_count", "row_count", "kept_count") == [(10, 33, 23)]
 
 
+def test_clipping_is_exact_when_limits_cut_through_crowded_bands(spark, data, monkeypatch):
+    rng = random.Random(0)
+
+    def amount():
+        return rng.choice([1, 1, -1]) * CENT * round(rng.lognormvariate(12, 1))
+
+    data.add("entities", [(company, None, None, "AB"[company % 2]) for company in range(500)])
+    data.add_history({company: [amount() for _ in range(20)] for company in range(600)})
+    monkeypatch.setattr(clipping, "BANDS", 4)
+    expected = sql_rows(data.path, analytics_sql.CLIPPED_MEAN_THRESHOLD)
+    assert_same_rows(analytics.clipped_mean_threshold(spark, data.path), expected)
+
+
 def test_equal_amounts_have_no_slope_and_none_is_above_their_mean(spark, data):
     for year in range(2020, 2023):
         data.add_history({1: ["0.10", "0.10", ..., "0.10"]}, year)
@@ -97,7 +110,7 @@ def test_long_chains_and_hubs_are_connected_even_if_tasks_hold_few_edges(spark):
     ids = random.Random(0).sample(range(-(10**12), 10**12), 4000)
     chain, hub, pair = ids[:2500], ids[2500:-2], ids[-2:]
     links = [*zip(chain, chain[1:]), *((max(hub), spoke) for spoke in hub), pair, pair]
-    edges = spark.createDataFrame([(max(link), min(link)) for link in links], "node long, parent long")
+    edges = spark.createDataFrame(list(map(sorted, links)), "parent bigint, node bigint")
     with settings(spark, AS_IF_LARGE | {"spark.sql.execution.arrow.maxRecordsPerBatch": "1"}):
         parents = values(smallest_connected_ids(edges))
     groups = map(sorted, [chain, hub, pair])

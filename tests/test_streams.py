@@ -51,7 +51,7 @@ def test_shuffled_arrivals_and_a_replayed_batch(spark, odd_dir, data, out_dir, s
         result = stream(spark, data.add(table, rows[2::3]).path, out_dir)
     assert_same_rows(result, batch_result(stream, odd_dir))
     assert not spark.streams.active
-    assert spark.conf.get(runner.STATE_STORE_SETTING, None) is None
+    assert not any(spark.conf.get(key, None) for key in runner.STATE_SETTINGS)
 
 
 def test_a_correction_withdraws_its_predecessor_even_if_nothing_remains(spark, data, out_dir):

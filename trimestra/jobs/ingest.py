@@ -11,7 +11,7 @@ from trimestra.sinks.text_files import write_csv
 from trimestra.sources.archives import any_member_loaded, failures_of, lines_of, scan_archives
 from trimestra.sources.files import land_files
 from trimestra.sources.listings import latest_archives
-from trimestra.storage import hold, materialize
+from trimestra.storage import materialize
 
 CONSOLIDATED = "consolidado_despesas"
 ARCHIVE_FAILURES = "archive_failures"
@@ -24,7 +24,7 @@ def scan_latest_archives(
 
     No other archive is opened. One that is listed but not stored is reported as ``not_stored``.
     """
-    picks = hold(latest_archives(pages, count).selectExpr("archive_url AS url").distinct())
+    picks = materialize(latest_archives(pages, count).selectExpr("archive_url AS url").distinct())
     picked = archives.join(picks, "url", "left_semi")
     picked = land_files(picked) if fetch else picked
     absent = picks.join(picked.select("url"), "url", "left_anti").withColumns(

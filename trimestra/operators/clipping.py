@@ -1,60 +1,100 @@
-"""A mean per category that giant filers do not distort, by repeated clipping of outliers."""
+"""A mean per category that giant filers do not distort, by repeated clipping of outliers.
 
-from pyspark.sql import Column, DataFrame
+Rather than scan all amounts for every clipping pass, Spark sums them in narrow bands, and the
+passes are played through on each category's bands. Any band that a limit cuts is then split by
+another scan, until none is cut and the result is exact. That takes two to four scans in practice.
+All figures are whole cents.
+"""
+
+import math
+import sys
+
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trimestra.functions.measures import mean_floor
-from trimestra.operators.columns import union_batches
 from trimestra.operators.companies import with_company
-from trimestra.operators.moments import amount_moments, is_beyond_deviations
 from trimestra.operators.skew import lookup_join
-from trimestra.schemas import MONEY
 from trimestra.storage import hold, materialize
 
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# The bands per doubling of an amount, and per split of a band. However many amounts it has, a
+# category starts with at most 105,000 bands, and a scan splits at most six of them for each pass.
+BANDS = 1024
+
 _CATEGORY = ["modalidade"]
 
 
-def _next_limits(amounts: DataFrame, deviations: int) -> DataFrame:
-    """Per category: count and sum, the range that one more pass keeps, and if that is all of it."""
-    extremes = F.min("valor_despesas").alias("lowest"), F.max("valor_despesas").alias("highest")
-    reach = f"CAST({deviations} * deviation AS decimal(26,6))"
-    moments = amount_moments(amounts, _CATEGORY, *extremes).selectExpr(
-        "*",
-        f"CAST(greatest(lowest, amount_sum / amount_count - {reach}) AS {MONEY}) AS low",
-        f"CAST(least(highest, amount_sum / amount_count + {reach}) AS {MONEY}) AS high",
+def _sum_in_bands(amounts: DataFrame, start: str, width: str) -> DataFrame:
+    """Range, count and sums of bands laid out from ``start``. Sums are relative to ``origin``."""
+    offset = F.expr("CAST(cents - origin AS decimal(18,0))")
+    return (
+        amounts.withColumn("width", F.expr(width))
+        .withColumn("origin", F.expr(f"cents - pmod(cents - {start}, width)"))
+        .groupBy(*_CATEGORY, "origin", "width")
+        .agg(
+            F.min("cents").alias("low"),
+            F.max("cents").alias("high"),
+            F.count("*").alias("amounts"),
+            F.sum(offset).alias("offsets"),
+            F.sum(offset * offset).alias("squares"),
+        )
     )
 
-    def exact(limit: str, inwards: str) -> Column:
-        """Rounding to cents may have carried a limit just past the true one."""
-        overshoots = is_beyond_deviations(limit, deviations)
-        return F.when(overshoots, F.expr(f"{limit} {inwards} 0.01")).otherwise(F.col(limit))
 
-    return moments.withColumns({"low": exact("low", "+"), "high": exact("high", "-")}).selectExpr(
-        *_CATEGORY,
-        "amount_count",
-        "amount_sum",
-        f"CAST(low AS {MONEY}) AS low",
-        f"CAST(high AS {MONEY}) AS high",
-        "low = lowest AND high = highest AS is_settled",
+def _limits(count: int, total: int, squares: int, deviations: int) -> tuple[int, int]:
+    """The smallest and largest amount within ``deviations`` sample deviations of the mean."""
+    scatter = count * squares - total**2
+    reach = math.isqrt(deviations**2 * count * scatter // max(count - 1, 1))
+    return -((reach - total) // count), (total + reach) // count
+
+
+def _clip_bands(bands: pd.DataFrame, deviations: int, max_passes: int) -> pd.DataFrame:
+    """Clip one category band by band, and mark the bands that must be split to be sure of it."""
+    bands = bands.sort_values("low")
+    low, high = bands["low"].to_numpy(), bands["high"].to_numpy()
+    origin, count, offsets, squares = (
+        np.array(list(map(int, bands[name])), dtype=object)
+        for name in ("origin", "amounts", "offsets", "squares")
     )
+    total = origin * count + offsets
+    moments = np.column_stack([count, total, origin * (total + offsets) + squares])
+    kept, cut, near_limit = np.full(len(low), True), False, np.full(len(low), False)
+    passes = 0
+    while passes < max_passes:
+        smallest, largest = _limits(*moments[kept].sum(axis=0), deviations)
+        for border in (smallest, largest + 1):
+            first_beyond = np.searchsorted(high, border)
+            near_limit[max(first_beyond - 1, 0) : first_beyond + 2] = True
+            cut |= (kept & (low < border) & (border <= high)).any()
+        removed = kept & ((high < smallest) | (low > largest))
+        if not removed.any():
+            break
+        kept, passes = kept & ~removed, passes + 1
+    return bands.assign(is_kept=kept, passes=passes, must_split=cut & near_limit & (low < high))
 
 
-def _clip(amounts: DataFrame, deviations: int, max_passes: int) -> DataFrame:
-    """Count and sum of what clipping leaves of each category, and the passes that it took.
+def _kept_bands(amounts: DataFrame, deviations: int, max_passes: int) -> DataFrame:
+    """The bands that clipping leaves, each with its category's number of ``passes``."""
 
-    What is left is always a range of amounts, so a pass needs only two limits per category: it
-    scans and aggregates the amounts, but never rewrites or shuffles them.
-    """
-    remaining, settled = amounts, []
-    for passes in range(max_passes + 1):
-        limits = hold(_next_limits(remaining, deviations)).withColumn("round_count", F.lit(passes))
-        unsettled = limits.where("NOT is_settled").select(*_CATEGORY, "low", "high")
-        if passes == max_passes or unsettled.isEmpty():
-            break
-        settled.append(limits.where("is_settled"))
-        bounded = lookup_join(amounts, unsettled, _CATEGORY, "inner")
-        remaining = bounded.where("valor_despesas BETWEEN low AND high")
-    return union_batches([*settled, limits])
+    def clip(category_bands: pd.DataFrame) -> pd.DataFrame:
+        return _clip_bands(category_bands, deviations, max_passes)
+
+    verdict = {"is_kept": F.lit(True), "passes": F.lit(0), "must_split": F.lit(False)}
+    bands = _sum_in_bands(amounts, "0", f"shiftleft(1L, int(log2(abs(cents) div {BANDS} + 1)))")
+    while True:
+        schema = bands.withColumns(verdict).schema
+        judged = materialize(bands.groupBy(_CATEGORY).applyInPandas(clip, schema))
+        to_split = hold(judged.where("must_split").select(*_CATEGORY, "low", "high"))
+        if to_split.isEmpty():
+            return judged.where("is_kept")
+        candidates = lookup_join(amounts, to_split, _CATEGORY, "inner")
+        inside = candidates.where("cents BETWEEN low AND high")
+        finer = _sum_in_bands(inside, "low", f"(high - low) div {BANDS} + 1")
+        bands = finer.unionByName(judged.where("NOT must_split").drop(*verdict))
 
 
 def clipped_category_means(
@@ -69,15 +109,24 @@ def clipped_category_means(
     A pass removes the amounts more than ``deviations`` standard deviations from the mean of those
     still there. Clipping ends when a pass removes nothing, or after ``max_passes``.
     """
-    categories = companies.select("registro_ans", *_CATEGORY)
-    filed = expenses.select("registro_ans", "valor_despesas").where(F.isnotnull("valor_despesas"))
-    amounts = materialize(with_company(filed, categories))
-    clipped = _clip(amounts, deviations, max_passes)
-    bar = mean_floor(F.col("amount_sum"), F.col("amount_count")).alias("bar")
+    filed = expenses.where(F.isnotnull("valor_despesas")).selectExpr(
+        "registro_ans", "bigint(valor_despesas * 100) AS cents"
+    )
+    amounts = materialize(with_company(filed, companies.select("registro_ans", *_CATEGORY)))
+    clipped = hold(
+        _kept_bands(amounts, deviations, max_passes)
+        .groupBy(_CATEGORY)
+        .agg(
+            F.expr("max(passes) AS round_count"),
+            F.expr("sum(amounts) AS kept_count"),
+            F.expr("sum(CAST(origin AS decimal(19,0)) * amounts + offsets) AS total"),
+        )
+    )
+    bars = clipped.selectExpr(*_CATEGORY, "(total - pmod(total, kept_count)) div kept_count AS bar")
     counts = (
-        lookup_join(amounts, clipped.select(*_CATEGORY, bar), _CATEGORY, "inner")
+        lookup_join(amounts, bars, _CATEGORY, "inner")
         .groupBy("registro_ans", *_CATEGORY)
-        .agg(F.count("*").alias("filed"), F.expr("count_if(valor_despesas > bar) AS above"))
+        .agg(F.count("*").alias("filed"), F.expr("count_if(cents > bar) AS above"))
         .groupBy(_CATEGORY)
         .agg(
             F.sum("filed").alias("row_count"),
@@ -88,7 +137,7 @@ def clipped_category_means(
         *_CATEGORY,
         "round_count",
         "row_count",
-        "amount_count AS kept_count",
-        "double(amount_sum) / amount_count AS clipped_mean",
+        "kept_count",
+        "double(total * 0.01) / kept_count AS clipped_mean",
         "companies_above",
     )

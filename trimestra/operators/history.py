@@ -91,6 +91,7 @@ def outlying_expenses(expenses: DataFrame, deviations: int = 3) -> DataFrame:
     suspects = amount_moments(expenses, ["registro_ans"], *extremes).where(
         is_beyond_deviations("lowest", deviations) | is_beyond_deviations("highest", deviations)
     )
+    offset = "double(valor_despesas * amount_count - amount_sum) / amount_count"
     return (
         expenses.join(suspects, "registro_ans")
         .where(is_beyond_deviations("valor_despesas", deviations))
@@ -99,7 +100,7 @@ def outlying_expenses(expenses: DataFrame, deviations: int = 3) -> DataFrame:
             "valor_despesas",
             "mean AS media_trimestral",
             "deviation AS desvio_padrao",
-            "(valor_despesas - amount_sum / amount_count) / nullif(deviation, 0) AS z_score",
+            f"{offset} / nullif(deviation, 0) AS z_score",
         )
     )
 

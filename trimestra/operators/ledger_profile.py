@@ -38,7 +38,8 @@ def distinct_filers(lines: DataFrame) -> DataFrame:
         zero_if_null(F.sum("line_count")).alias("line_count"),
         *(F.hll_union_agg(name).alias(name) for name in counted),
     )
-    estimates = {name: F.hll_sketch_estimate(name) for name in counted}
+    # Merging a sketch with itself makes it forget the order in which it saw the values.
+    estimates = {name: F.hll_sketch_estimate(F.hll_union(name, name)) for name in counted}
     return quarters.unionByName(overall).withColumns(estimates)
 
 

@@ -5,8 +5,11 @@ from trimestra.plans.common_sql import (
     CALENDAR_EXPENSES,
     DETAILED_EXPENSES,
     cents,
+    deviation,
+    double,
     endpoints,
     growth,
+    mean,
 )
 
 _CENTS = cents("valor_despesas")
@@ -53,9 +56,12 @@ LEFT JOIN e y ON y.registro_ans = e.registro_ans AND y.t = e.t - 4
 """
 
 EXPENSE_TREND_FIT = f"""
-SELECT registro_ans, count(*) AS quarter_count, regr_slope(valor_despesas, t) AS slope,
-    avg(valor_despesas) + slope * (max(t) + 1 - avg(t)) AS next_amount
-FROM {CALENDAR_EXPENSES} WHERE valor_despesas IS NOT NULL
+SELECT registro_ans, count(*) AS quarter_count,
+    {double("(count(*) * sum(t * y) - sum(t) * sum(y)) || 'e-2'")}
+        / (count(*) * sum(t * t) - sum(t) * sum(t)) AS slope,
+    {mean("valor_despesas")} + slope * (((max(t) + 1) * count(*) - sum(t)) / count(*))
+        AS next_amount
+FROM (SELECT *, {_CENTS} AS y FROM {CALENDAR_EXPENSES} WHERE valor_despesas IS NOT NULL)
 GROUP BY registro_ans HAVING count(*) >= 3
 """
 
@@ -64,7 +70,7 @@ _COMPANY_TOTALS = f"""(
     FROM {DETAILED_EXPENSES} GROUP BY ALL)"""
 
 STATE_TOTALS = f"""
-SELECT uf, sum(total) AS total_despesas_uf, avg(total) AS media_despesas_por_operadora
+SELECT uf, sum(total) AS total_despesas_uf, {mean("total")} AS media_despesas_por_operadora
 FROM {_COMPANY_TOTALS} GROUP BY uf
 """
 
@@ -73,7 +79,7 @@ TOP_STATES = f"{STATE_TOTALS} ORDER BY total_despesas_uf DESC, uf LIMIT 5"
 STATE_CATEGORY_ROLLUP = f"""
 WITH c AS {_COMPANY_TOTALS}
 SELECT level_name, uf, modalidade, count(*) AS company_count, sum(total) AS total_despesas,
-    avg(total) AS media_por_operadora
+    {mean("total")} AS media_por_operadora
 FROM (
     SELECT 'state_category' AS level_name, uf, modalidade, total FROM c
     UNION ALL SELECT 'state', uf, NULL, total FROM c
@@ -83,7 +89,8 @@ GROUP BY ALL
 """
 
 FLAG_ABOVE_MEAN = f"""
-SELECT registro_ans, trimestre, ano, valor_despesas, avg(valor_despesas) OVER () AS media_geral,
+SELECT registro_ans, trimestre, ano, valor_despesas,
+    (SELECT {mean("valor_despesas")} FROM quarterly_expenses) AS media_geral,
     coalesce({_CENTS} * count(valor_despesas) OVER () > sum({_CENTS}) OVER (), false) AS acima_media
 FROM quarterly_expenses
 """
@@ -136,7 +143,8 @@ above AS (
     SELECT c.modalidade, registro_ans
     FROM amounts a JOIN clipped c ON a.modalidade IS NOT DISTINCT FROM c.modalidade
     WHERE {_CENTS} * kept_count > total GROUP BY ALL HAVING count(*) >= 2)
-SELECT modalidade, round_count, row_count, kept_count, total / kept_count / 100 AS clipped_mean,
+SELECT modalidade, round_count, row_count, kept_count,
+    {double("total || 'e-2'")} / kept_count AS clipped_mean,
     (SELECT count(*) FROM above a WHERE a.modalidade IS NOT DISTINCT FROM c.modalidade)
         AS companies_above
 FROM clipped c
@@ -167,12 +175,13 @@ SELECT registro_ans, CAST(floor(t / 4) AS INTEGER) AS ano,
 FROM (SELECT *, t - row_number() OVER (PARTITION BY registro_ans ORDER BY t) AS gap FROM missing)
 """
 
-EXPENSE_OUTLIERS = """
-SELECT registro_ans, ano, trimestre, valor_despesas,
-    avg(valor_despesas) OVER c AS media_trimestral,
-    stddev_samp(valor_despesas) OVER c AS desvio_padrao,
-    (valor_despesas - media_trimestral) / nullif(desvio_padrao, 0) AS z_score
-FROM quarterly_expenses
-WINDOW c AS (PARTITION BY registro_ans)
-QUALIFY abs(z_score) > 3
+EXPENSE_OUTLIERS = f"""
+WITH companies AS (
+    SELECT registro_ans, count(valor_despesas) AS n, sum({_CENTS}) AS total,
+        {mean("valor_despesas")} AS media_trimestral, {deviation("valor_despesas")} AS desvio_padrao
+    FROM quarterly_expenses GROUP BY registro_ans HAVING min(valor_despesas) < max(valor_despesas))
+SELECT registro_ans, ano, trimestre, valor_despesas, media_trimestral, desvio_padrao,
+    {double(f"({_CENTS} * n - total) || 'e-2'")} / n / desvio_padrao AS z_score
+FROM quarterly_expenses JOIN companies USING (registro_ans)
+WHERE abs(z_score) > 3
 """

@@ -43,11 +43,31 @@ def growth(base: str, value: str) -> str:
     return hundredths(f"({cents(value)} - {cents(base)}) * 10000", cents(base))
 
 
+def double(number: str) -> str:
+    """The nearest double to an exact number, which a direct cast can miss."""
+    return f"CAST(CAST({number} AS VARCHAR) AS DOUBLE)"
+
+
+def mean(money: str) -> str:
+    """Aggregate: the unrounded mean."""
+    return f"{double(f'sum({money})')} / count({money})"
+
+
+def _scatter(money: str) -> str:
+    total, squares = f"sum({cents(money)})", f"sum({cents(money)} * {cents(money)})"
+    return f"(count({money}) * {squares} - {total} * {total})"
+
+
+def deviation(money: str) -> str:
+    """Aggregate: the unrounded sample deviation; 0 for a single amount."""
+    scatter = double(f"{_scatter(money)} || 'e-4'")
+    return f"sqrt({scatter} / count({money}) / greatest(count({money}) - 1, 1))"
+
+
 def rounded_statistics(money: str) -> str:
     """Aggregates: total, mean and sample deviation, rounded to cents."""
-    total, squares = f"sum({cents(money)})", f"sum({cents(money)} * {cents(money)})"
-    four_variances = f"""4 * (count(*) * {squares} - {total} * {total})
-        // greatest(count(*) * (count(*) - 1), 1)"""
+    total = f"sum({cents(money)})"
+    four_variances = f"4 * {_scatter(money)} // greatest(count(*) * (count(*) - 1), 1)"
     return f"""sum({money}) AS total_despesas,
         {hundredths(total, "count(*)")} AS media_trimestral,
         CAST(floor((sqrt({four_variances}) + 1) / 2) AS DECIMAL(30, 0)) * 0.01 AS desvio_padrao"""

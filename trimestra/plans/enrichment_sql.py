@@ -1,6 +1,6 @@
 """The results of the queries over the consolidated hand-off as DuckDB SQL."""
 
-from trimestra.plans.common_sql import CLEAN_REGISTRY, DISTINCT_STAGED, amount
+from trimestra.plans.common_sql import CLEAN_REGISTRY, DISTINCT_STAGED, amount, deviation, mean
 
 _AMOUNT = f"coalesce({amount('s.valor_despesas')}, 0)"
 
@@ -16,8 +16,8 @@ def registry_statistics(figures: str) -> str:
 
 
 ENRICH_AND_AGGREGATE = registry_statistics(
-    """sum(valor_despesas) AS total_despesas, avg(valor_despesas) AS media_trimestral,
-    coalesce(stddev_samp(valor_despesas), 0) AS desvio_padrao"""
+    f"""sum(valor_despesas) AS total_despesas, {mean("valor_despesas")} AS media_trimestral,
+    {deviation("valor_despesas")} AS desvio_padrao"""
 )
 
 DELIVERY_MANIFEST = " UNION ALL ".join(

@@ -1,6 +1,6 @@
 """The results of the serving queries as DuckDB SQL, for their default parameters."""
 
-from trimestra.plans.common_sql import HISTORY_MART, cents, endpoints, growth
+from trimestra.plans.common_sql import HISTORY_MART, cents, endpoints, growth, mean
 
 _CENTS = cents("valor_despesas")
 
@@ -98,7 +98,7 @@ ORDER BY 7 DESC, registro_ans LIMIT 5
 
 TOP_STATES_ROW_WEIGHTED = f"""
 SELECT uf, sum(total_despesas) AS total_despesas_uf,
-    avg(total_despesas) AS media_despesas_por_operadora
+    {mean("total_despesas")} AS media_despesas_por_operadora
 FROM {_SERVED} WHERE uf IS NOT NULL
 GROUP BY uf ORDER BY total_despesas_uf DESC, uf LIMIT 5
 """

@@ -27,6 +27,11 @@ def build_session(name: str = "trimestra", extra: Mapping[str, str] | None = Non
     return SparkSession.builder.appName(name).config(map=settings).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run on this machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side, so that none leaves the cluster idle."""
     with ThreadPoolExecutor(len(actions)) as pool:

@@ -10,7 +10,7 @@ from trimestra.functions.text import blank_to_null
 from trimestra.functions.urls import base_name, folder_of
 from trimestra.schemas import COMPANY_COLUMNS, STATISTIC_COLUMNS
 from trimestra.sources.records import csv_blocks, named_records, usable_records
-from trimestra.storage import hold
+from trimestra.storage import materialize
 
 # The name of an export; database clients put a time stamp where the star is.
 EXPORT_NAME = "resultado_despesas*.csv"
@@ -29,7 +29,7 @@ def first_export_per_folder(files: DataFrame, name: str = EXPORT_NAME) -> DataFr
     path = F.col("file_path")
     matching = files.where(base_name(path).rlike(pattern))
     firsts = matching.groupBy(folder_of(path)).agg(F.min(path).alias("file_path"))
-    return matching.join(hold(firsts), "file_path", "left_semi")
+    return matching.join(materialize(firsts), "file_path", "left_semi")
 
 
 def _export_records(files: DataFrame) -> DataFrame:

@@ -4,19 +4,42 @@ None of the streams has a watermark: filings arrive months late and must still c
 therefore grows with the number of keys, and is kept in RocksDB unless the session names a store.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from trimestra.session import is_local
 from trimestra.storage import materialized
 
-STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+@contextmanager
+def _stream_defaults(spark: SparkSession) -> Iterator[None]:
+    """Fill in the settings that the session leaves open. A stream copies them when it starts."""
+    defaults = dict(STATE_SETTINGS)
+    if is_local(spark):
+        # Every shuffle partition is a state store of its own, and they are never coalesced.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    left_open = [key for key in defaults if spark.conf.get(key, None) is None]
+    try:
+        for key in left_open:
+            spark.conf.set(key, defaults[key])
+        yield
+    finally:
+        for key in left_open:
+            spark.conf.unset(key)
 
 
 def run_stream(
     changes: DataFrame,
-    store: Callable[[DataFrame, int], None],
+    store: Callable[[DataFrame, int], object],
     out_dir: str,
     every: str | None = None,
     condense: Callable[[DataFrame], DataFrame] = lambda batch: batch,
@@ -30,19 +53,14 @@ def run_stream(
     spark = changes.sparkSession
 
     def on_batch(batch: DataFrame, batch_no: int) -> None:
-        # The batch is computed once, and stored through the batch session, which is adaptive.
+        # The batch is computed once, and stored through the caller's session, which is adaptive.
         with materialized(spark, condense(batch)) as rows:
             store(rows, batch_no)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = changes.writeStream.outputMode("update").foreachBatch(on_batch).trigger(**trigger)
-    chosen_store = spark.conf.get(STATE_STORE_SETTING, None)
-    spark.conf.set(STATE_STORE_SETTING, chosen_store or ROCKSDB)
-    try:
+    with _stream_defaults(spark):
         query = writer.option("checkpointLocation", f"{out_dir}/checkpoint").start()
-    finally:
-        if chosen_store is None:
-            spark.conf.unset(STATE_STORE_SETTING)
     try:
         query.awaitTermination()
     finally:
