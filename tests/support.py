@@ -71,6 +71,14 @@ def zip_of(members, compression=zipfile.ZIP_DEFLATED):
     return buffer.getvalue()
 
 
+def put(folder, name, content):
+    """Write a file under a folder and return its path."""
+    path = Path(folder, name)
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_bytes(content)
+    return str(path)
+
+
 def table_rows(data_dir, table):
     return pq.read_table(f"{data_dir}/{table}.parquet").to_pylist()
 

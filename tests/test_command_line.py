@@ -4,11 +4,10 @@ Its companies and files are made up, and the expected figures were worked out by
 """
 
 import json
-from pathlib import Path
 
 import pytest
 
-from tests.support import DataFolder, csv_rows, money, values, zip_of
+from tests.support import DataFolder, csv_rows, money, put, values, zip_of
 from trimestra import cli
 from trimestra.jobs.warehouse import read_mart
 from trimestra.operators.growth import GROWTH
@@ -58,8 +57,7 @@ def published(tmp_path_factory):
         html = "".join(f'<a href="{link}">' for link in links.split())
         data.add("listing_pages", [(SITE + page, SITE, html)])
     for name, content in FILES.items():
-        Path(data.path, name).parent.mkdir(parents=True, exist_ok=True)
-        Path(data.path, name).write_bytes(content)
+        put(data.path, name, content)
     return data.path
 
 

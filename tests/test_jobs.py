@@ -132,6 +132,26 @@ def test_reloading_leaves_other_quarters_files_alone(spark, odd_dir, out_dir):
     assert file_times(f"{out_dir}/quarterly_expenses.parquet/part=2024-3T") == older
 
 
+def test_a_loaded_warehouse_can_be_merged_into_and_reloaded_in_place(spark, data):
+    data.add("registry_raw", [(1, "1", "A", None, "SP")])
+    data.add("staged_expenses", [(1, None, 1, None, "1T", "2025", "1")])
+    warehouse.load_warehouse(spark, data.path, data.path)
+    data.add("ledger_lines", [(1, "2T2025.zip", "a.csv", None, "1", None, None, "0", "30")])
+    warehouse.reload_filed_quarters(spark, data.path, data.path)
+    data.add("staged_expenses", [(2, None, 1, None, "1T", "2025", "10")])
+    warehouse.upsert_quarterly_expenses(spark, data.path, data.path)
+    data.add("registry_raw", [(1, "1", "B", None, "SP", "2025-01-01")])
+    warehouse.upsert_registry(spark, data.path, data.path)
+    mart = warehouse.build_mart(spark, data.path, data.path)
+    assert values(mart, "razao_social", "valor_despesas") == [("B", 10), ("B", 30)]
+
+
+def test_a_table_that_the_jobs_did_not_write_is_not_merged_into(spark, data):
+    data.add("entities", [(1,)]).add("registry_raw", [(2,)])
+    with pytest.raises(FileExistsError):
+        warehouse.upsert_registry(spark, data.path, data.path)
+
+
 def test_a_backfill_skips_finished_loads_and_redoes_a_half_written_one(spark, odd_dir, out_dir):
     archives = read_table(spark, odd_dir, "filing_archives")
     with stopping(backfill, "_manifest_rows", calls_before=1), pytest.raises(Stop):

@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 from pyspark.errors import AnalysisException, PythonException
 
-from tests.support import money, rows_of, table_rows, values, zip_of
+from tests.support import money, put, rows_of, table_rows, values, zip_of
 from trimestra.plans import ingestion
 from trimestra.schemas import COMPANIES
 from trimestra.sources import decoding, files
@@ -17,13 +17,6 @@ from trimestra.sources.tables import read_table
 HEADER = "REG_ANS;VL_SALDO_INICIAL;VALOR\n"
 
 
-def put(folder, name, content):
-    path = Path(folder, name)
-    path.parent.mkdir(parents=True, exist_ok=True)
-    path.write_bytes(content)
-    return str(path)
-
-
 def test_only_real_anchors_give_links(spark, data):
     html = """
         <!-- <a href="comment.zip"> --> <link href="link.zip"> <abbr href="abbr.zip"> <a name=x>

@@ -1,5 +1,6 @@
 """Streams give the batch result whatever the arrival order, batch borders and restarts."""
 
+import os
 import random
 from contextlib import contextmanager
 from datetime import datetime
@@ -9,7 +10,16 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests import brute_force
-from tests.support import Stop, assert_same_rows, settings, sql_rows, table_rows, values, zip_of
+from tests.support import (
+    Stop,
+    assert_same_rows,
+    put,
+    settings,
+    sql_rows,
+    table_rows,
+    values,
+    zip_of,
+)
 from trimestra.plans import streams, streams_sql
 from trimestra.storage import materialized
 from trimestra.streaming import runner
@@ -54,17 +64,28 @@ def test_shuffled_arrivals_and_a_replayed_batch(spark, odd_dir, data, out_dir, s
     assert not any(spark.conf.get(key, None) for key in runner.STATE_SETTINGS)
 
 
+def filing(line):
+    return zip_of({"a.csv": f"REG_ANS;VL_SALDO_INICIAL;VALOR\n{line}"})
+
+
 def test_a_correction_withdraws_its_predecessor_even_if_nothing_remains(spark, data, out_dir):
     def publish(name, day, content):
         data.add("filing_archives", [(f"https://a.test/{name}", datetime(2025, 5, day), content)])
         return values(streams.stream_archive_ingest(spark, data.path, out_dir))
 
-    def filing(line):
-        return zip_of({"a.csv": f"REG_ANS;VL_SALDO_INICIAL;VALOR\n{line}"})
-
     assert publish("1T2025.zip", 2, filing("7;0;5")) == [(7, "1T", "2025", 5, 1)]
     # This correction is damaged on purpose.
     assert publish("1T2025_b.zip", 3, b"<html>") == [(7, "1T", "2025", 5, 1)]
     assert publish("1T2025_c.zip", 4, filing("7;0;0")) == []
     failures = spark.read.parquet(f"{out_dir}/archive_failures")
     assert values(failures, "url") == [("https://a.test/1T2025_b.zip",)]
+
+
+def test_archives_stream_from_a_mirror_folder_in_order_of_modification(spark, data, out_dir):
+    def publish(name, modified, line):
+        path = put(data.path, f"filing_archives/a.test/2025/{name}", filing(line))
+        os.utime(path, (modified, modified))
+        return values(streams.stream_archive_ingest(spark, data.path, out_dir))
+
+    assert publish("1T2025_b.zip", 1000, "7;0;5") == [(7, "1T", "2025", 5, 1)]
+    assert publish("1T2025_a.zip", 2000, "8;0;6") == [(8, "1T", "2025", 6, 1)]

@@ -1,6 +1,7 @@
 """Changing stored tables in place: merging corrections and reloading restated quarters.
 
-Each job works on the table in its output folder, which starts as a copy of the given one.
+Each job works on the table in its output folder, which starts as a copy of the given one. To
+change a warehouse that the jobs have loaded, name it as both data folder and output folder.
 """
 
 from collections.abc import Sequence
@@ -18,7 +19,7 @@ from trimestra.operators.loading import (
     check_expense_values,
     typed_expenses,
 )
-from trimestra.schemas import EXPENSE_KEY, MONEY_SUM
+from trimestra.schemas import EXPENSE_KEY, MONEY
 from trimestra.session import run_together
 from trimestra.sinks.tables import PartitionedTable
 from trimestra.storage import materialize
@@ -40,7 +41,8 @@ def _merge(
         .otherwise("updated")
     )
     merged = materialize(
-        incoming.join(stored, keys, "left")
+        conform_columns(incoming, table.schema)
+        .join(stored, keys, "left")
         .withColumns({name: F.coalesce(name, f"stored.{name}") for name in sticky})
         .select(*table.schema.names, action.alias("merge_action"))
     )
@@ -51,7 +53,7 @@ def _merge(
 
 def merge_expenses(expenses: DataFrame, staged: DataFrame, out_dir: str) -> DataFrame:
     """Merge each key's last valid staged row into the expense table; quarantine invalid rows."""
-    table, checked = expense_table(expenses, out_dir), check_expense_values(staged)
+    table, checked = expense_table(staged.sparkSession, out_dir), check_expense_values(staged)
     valid = typed_expenses(accepted(checked), "row_id")
     incoming, *_ = run_together(
         staged.sparkSession,
@@ -59,7 +61,8 @@ def merge_expenses(expenses: DataFrame, staged: DataFrame, out_dir: str) -> Data
         lambda: table.create_if_missing(expenses),
         lambda: quarantine(checked, out_dir, "expenses"),
     )
-    return _merge(table, incoming, EXPENSE_KEY, sticky=["cnpj"])
+    merged = _merge(table, incoming, EXPENSE_KEY, sticky=["cnpj"])
+    return merged.withColumn("valor_despesas", F.col("valor_despesas").cast(MONEY))
 
 
 def merge_companies(companies: DataFrame, registry: DataFrame, out_dir: str) -> DataFrame:
@@ -79,8 +82,7 @@ def reload_quarters(expenses: DataFrame, lines: DataFrame, out_dir: str) -> Data
 
     Returns the whole table, with ``was_reloaded``.
     """
-    expenses = expenses.withColumn("valor_despesas", F.col("valor_despesas").cast(MONEY_SUM))
-    table = expense_table(expenses, out_dir)
+    table = expense_table(lines.sparkSession, out_dir)
     restated, _ = run_together(
         lines.sparkSession,
         lambda: materialize(conform_columns(calendar_rows(quarter_totals(lines)), table.schema)),

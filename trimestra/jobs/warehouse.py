@@ -7,6 +7,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from trimestra.jobs.enrich import CLEAN_REGISTRY, STATISTICS
 from trimestra.jobs.ingest import CONSOLIDATED
@@ -21,7 +22,14 @@ from trimestra.operators.loading import (
     typed_expenses,
 )
 from trimestra.operators.mart import assemble_mart
-from trimestra.schemas import COMPANIES, COMPANY_STATISTICS, EXPENSE_KEY, HAND_OFF, LISTING_ORDER
+from trimestra.schemas import (
+    COMPANIES,
+    COMPANY_STATISTICS,
+    EXPENSE_KEY,
+    HAND_OFF,
+    LISTING_ORDER,
+    STORED_EXPENSES,
+)
 from trimestra.session import run_together
 from trimestra.sinks.delivery import dataset_path
 from trimestra.sinks.tables import PartitionedTable, by_hash, by_period, replace_table
@@ -33,9 +41,10 @@ MART = "resultado_despesas"
 STATISTICS_TABLE = "company_statistics.parquet"
 
 
-def expense_table(like: DataFrame, out_dir: str) -> PartitionedTable:
-    """The stored expense table, partitioned by quarter, with the columns of ``like``."""
-    return PartitionedTable.like(like, f"{out_dir}/quarterly_expenses.parquet", by_period())
+def expense_table(spark: SparkSession, out_dir: str) -> PartitionedTable:
+    """The stored expense table, partitioned by quarter."""
+    folder = f"{out_dir}/quarterly_expenses.parquet"
+    return PartitionedTable(spark, folder, StructType.fromDDL(STORED_EXPENSES), by_period())
 
 
 def company_table(like: DataFrame, out_dir: str) -> PartitionedTable:
@@ -54,7 +63,7 @@ def import_expenses(checked: DataFrame, out_dir: str) -> DataFrame:
     rows = typed_expenses(accepted(checked))
     run_together(
         checked.sparkSession,
-        partial(expense_table(rows, out_dir).replace, rows),
+        partial(expense_table(checked.sparkSession, out_dir).replace, rows),
         partial(quarantine, checked, out_dir, "expenses"),
     )
     return checked
@@ -128,7 +137,7 @@ def run_load(
         spark,
         partial(store_mart, assemble_mart(companies, expenses, statistics), out_dir),
         partial(company_table(companies, out_dir).replace, companies),
-        partial(expense_table(expenses, out_dir).replace, expenses),
+        partial(expense_table(spark, out_dir).replace, expenses),
         partial(replace_table, statistics, f"{out_dir}/{STATISTICS_TABLE}"),
     )
     return mart

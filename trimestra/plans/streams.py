@@ -7,7 +7,7 @@ Each catches up with its table and returns the table that it maintains. Called a
 from pyspark.sql import DataFrame, SparkSession
 
 from trimestra.operators.registry import registrations_of
-from trimestra.sources.tables import read_table, stream_table
+from trimestra.sources.tables import read_table, stream_files, stream_table
 from trimestra.storage import output_folder
 from trimestra.streaming import archives, ledger, warehouse
 
@@ -34,7 +34,7 @@ def stream_archive_ingest(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Ingest archives as they are published; a corrected one replaces its predecessor."""
-    published = stream_table(spark, data_dir, "filing_archives")
+    published = stream_files(spark, data_dir, "filing_archives")
     out_dir = output_folder(spark, out_dir, "stream-archives")
     return archives.maintain_archive_totals(published, out_dir, every)
 

@@ -20,6 +20,11 @@ PARTITION = "part"
 
 COMPANIES = "registro_ans bigint, cnpj string, razao_social string, modalidade string, uf string"
 
+# The stored expense table. Its amounts are wide enough for any sum of ledger lines.
+STORED_EXPENSES = (
+    f"registro_ans bigint, trimestre string, ano int, cnpj string, valor_despesas {MONEY_SUM}"
+)
+
 # Year and amounts stay text in the hand-off file: it may have been edited or appended to.
 HAND_OFF = (
     "cnpj string, registro_ans bigint, razao_social string, trimestre string, ano string, "

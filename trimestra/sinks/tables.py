@@ -69,6 +69,8 @@ class PartitionedTable:
 
     def create_if_missing(self, rows: DataFrame) -> None:
         """Start the table with ``rows``, unless an earlier run has finished doing so."""
+        if storage.any_match(self.spark, f"{self.folder}/*.parquet"):
+            raise FileExistsError(f"{self.folder} holds a table without partitions")
         if not storage.is_committed(self.spark, self.folder):
             self.replace(rows)
 
@@ -111,7 +113,8 @@ class PartitionedTable:
         return f"{self.folder}/{PARTITION}={partition}"
 
     def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
-        placed = rows.select(*self.schema.names, self.partition.alias(PARTITION))
+        columns = (F.col(field.name).cast(field.dataType) for field in self.schema)
+        placed = rows.select(*columns, self.partition.alias(PARTITION))
         # Rebalancing gathers a small partition in one file and splits a large one among tasks.
         writer = placed.hint("rebalance", PARTITION).write.partitionBy(PARTITION)
         writer.option("partitionOverwriteMode", overwrite_mode).parquet(self.folder, "overwrite")

@@ -21,17 +21,36 @@ TASK_BYTES = 32 << 20
 # What opening one more file costs, in bytes read.
 OPEN_COST_BYTES = 16 << 10
 
+_BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 
-def list_files(spark: SparkSession, folder: str, name_column: str, prefix: str = "") -> DataFrame:
-    """The files under ``folder``, each named by ``prefix`` and its path inside the folder."""
+
+def list_files(
+    spark: SparkSession, folder: str, name_column: str, prefix: str = "", as_stream: bool = False
+) -> DataFrame:
+    """The files under ``folder``, each named by ``prefix`` and its path inside the folder.
+
+    A file counts as published when it was last modified.
+    """
     root = storage.qualified(spark, folder)
-    found = spark.read.load(root, format="binaryFile", recursiveFileLookup=True)
+    reader = spark.readStream if as_stream else spark.read
+    found = reader.load(root, "binaryFile", _BINARY_FILES, recursiveFileLookup=True)
     inside = F.substr(F.col("path"), F.lit(len(root) + 2))
     return found.select(
-        F.concat(F.lit(prefix), inside).alias(name_column), "path", F.col("length").alias("size")
+        F.concat(F.lit(prefix), inside).alias(name_column),
+        F.col("modificationTime").cast("timestamp_ntz").alias("published_at"),
+        "path",
+        F.col("length").alias("size"),
     )
 
 
+def spread_over_cores(files: DataFrame) -> DataFrame:
+    """Split a table of files that Spark would read in a few tasks, as decoding is far more work."""
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    if "content" in files.columns and files.rdd.getNumPartitions() * 2 <= cores:
+        return files.repartition(cores, files.columns[0])
+    return files
+
+
 def land_files(files: DataFrame, folder: str | None = None) -> DataFrame:
     """The same file set in a folder: rows that hold ``content`` are written out by the executors.
 

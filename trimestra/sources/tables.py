@@ -6,7 +6,7 @@ from pyspark.sql.types import StructType
 from trimestra import storage
 from trimestra.operators.registry import registrations_of
 from trimestra.schemas import INPUT_TABLES, PARTITION
-from trimestra.sources.files import list_files
+from trimestra.sources.files import list_files, spread_over_cores
 
 # For file sets given as a folder: the column that names a file, and what precedes its path there.
 # Published files are expected as a site mirror, <host>/<path>.
@@ -36,7 +36,7 @@ def read_files(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     folder = f"{data_dir}/{table}"
     if storage.exists(spark, folder):
         return list_files(spark, folder, *_FOLDER_NAMING[table])
-    return read_table(spark, data_dir, table)
+    return spread_over_cores(read_table(spark, data_dir, table))
 
 
 def read_registrations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,3 +62,11 @@ def stream_table(
     # The braces make the path a pattern; otherwise a stream cannot read a table that is one file.
     pattern = f"{data_dir}/{{{table}}}.parquet"
     return reader.option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
+
+
+def stream_files(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """``read_files`` as a stream."""
+    folder = f"{data_dir}/{table}"
+    if storage.exists(spark, folder):
+        return list_files(spark, folder, *_FOLDER_NAMING[table], as_stream=True)
+    return stream_table(spark, data_dir, table)

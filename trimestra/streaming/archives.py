@@ -5,19 +5,26 @@ from pyspark.sql import functions as F
 
 from trimestra.functions.urls import folder_of
 from trimestra.jobs.ingest import ARCHIVE_FAILURES
+from trimestra.operators.columns import empty_table
 from trimestra.operators.ledger import with_balances, with_filed_period
 from trimestra.operators.skew import lookup_join
 from trimestra.schemas import EXPENSE_KEY, MONEY_SUM
 from trimestra.session import run_together
 from trimestra.sinks.tables import PartitionedTable, by_period, replace_table
 from trimestra.sources.archives import FAILURE_COLUMNS, failures_of, scan_archives
+from trimestra.sources.files import spread_over_cores
 from trimestra.streaming.runner import run_stream
 
+_CONTRIBUTIONS = (
+    "url string, member_no int, published_at timestamp_ntz, registro_ans bigint, "
+    f"valor_despesas {MONEY_SUM}, line_count bigint, trimestre string, ano string"
+)
 _CONTRIBUTION_KEY = ["url", "member_no", "registro_ans"]
 
 
-def _sum_members(scan: DataFrame) -> DataFrame:
-    """A scan summed per member and company. A failure keeps its row."""
+def _sum_members(archives: DataFrame) -> DataFrame:
+    """Archives decoded and summed per member and company. A failure keeps its row."""
+    scan = scan_archives(spread_over_cores(archives))
     is_kept = F.col("valor_despesas") + F.col("vl_saldo_inicial") > 0
     return (
         with_balances(scan.where("line_no IS NOT NULL OR error_kind IS NOT NULL"))
@@ -56,8 +63,7 @@ def maintain_archive_totals(
     Each archive is decoded once, into a table of contributions. The quarters that a batch touches
     are summed again from there, which withdraws the archives that it replaces.
     """
-    scan = scan_archives(archives)
-    layout = _contributions(_sum_members(scan))
+    layout = empty_table(archives.sparkSession, _CONTRIBUTIONS)
     contributions = PartitionedTable.like(layout, f"{out_dir}/contributions", by_period())
     totals = PartitionedTable.like(_current_totals(layout), f"{out_dir}/totals", by_period())
 
@@ -70,5 +76,5 @@ def maintain_archive_totals(
         )
         totals.replace_partitions(_current_totals(contributions.read(touched)), clear=touched)
 
-    run_stream(scan, store, out_dir, every, condense=_sum_members)
+    run_stream(archives, store, out_dir, every, condense=_sum_members)
     return totals.read()
