@@ -42,7 +42,9 @@ class DataFolder:
         folder = Path(self.path, f"{table}.parquet")
         folder.mkdir(parents=True, exist_ok=True)
         file = folder / f"part-{len(list(folder.iterdir()))}.parquet"
-        pq.write_table(pa.Table.from_pylist(rows, schema), file)
+        # A running stream must not see the file before it is complete.
+        pq.write_table(pa.Table.from_pylist(rows, schema), folder / "_incomplete")
+        (folder / "_incomplete").rename(file)
         return self
 
     def add_history(self, amounts_by_company, first_year=2020):

@@ -32,6 +32,14 @@ def test_search_patterns(spark, data, q, expected):
     assert set(values(matches, "registro_ans", "matched_on")) == expected
 
 
+@pytest.mark.parametrize("q", ["S/A", '"b", c;\\', ".", "(", "7\n"])
+def test_a_literal_search_takes_pattern_characters_as_they_are(spark, odd_dir, q):
+    texts = values(serving.search_mart(spark, odd_dir, ""), "registro_ans", "razao_social", "cnpj")
+    expected = {(filer,) for filer, name, cnpj in texts if q.lower() in f"{name} {cnpj}".lower()}
+    found = serving.search_mart(spark, odd_dir, q, literal=True)
+    assert set(values(found, "registro_ans")) == expected
+
+
 def test_pages_are_disjoint_and_complete(spark, odd_dir):
     matches = sorted(values(serving.search_mart(spark, odd_dir, "sa|7"), *LISTED))
     size = len(matches) // 3 + 1

@@ -2,6 +2,8 @@
 
 import os
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import datetime
 from unittest import mock
@@ -89,3 +91,19 @@ def test_archives_stream_from_a_mirror_folder_in_order_of_modification(spark, da
 
     assert publish("1T2025_b.zip", 1000, "7;0;5") == [(7, "1T", "2025", 5, 1)]
     assert publish("1T2025_a.zip", 2000, "8;0;6") == [(8, "1T", "2025", 6, 1)]
+
+
+def test_a_stream_with_an_interval_keeps_running_until_it_is_stopped(spark, data, out_dir):
+    data.add("registry_raw", [(1, "a")])
+    with ThreadPoolExecutor() as pool:
+        job = pool.submit(streams.stream_registry_latest, spark, data.path, out_dir, "1 second")
+        while not spark.streams.active and not job.done():
+            time.sleep(0.1)
+        [query] = spark.streams.active
+        try:
+            query.processAllAvailable()
+            data.add("registry_raw", [(2, "b")])
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    assert sorted(values(job.result(), "cnpj")) == [("a",), ("b",)]

@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 import sys
 from collections.abc import Callable, Sequence
 
@@ -47,14 +48,15 @@ def named_queries() -> dict[str, Callable[..., DataFrame]]:
 def _add_options(command: argparse.ArgumentParser, query: Callable[..., DataFrame]) -> None:
     _session, *parameters = inspect.signature(query).parameters.values()
     for parameter in parameters:
-        required = parameter.default is parameter.empty
-        command.add_argument(
-            f"--{parameter.name.replace('_', '-')}",
-            type=int if parameter.annotation is int else str,
-            required=required,
-            default=parameter.default,
-            help=None if required or parameter.default is None else "default: %(default)r",
-        )
+        option = f"--{parameter.name.replace('_', '-')}"
+        kind = int if parameter.annotation is int else str
+        if parameter.annotation is bool:
+            command.add_argument(option, action="store_true")
+        elif parameter.default is parameter.empty:
+            command.add_argument(option, type=kind, required=True)
+        else:
+            hint = None if parameter.default is None else "default: %(default)r"
+            command.add_argument(option, type=kind, default=parameter.default, help=hint)
     command.add_argument("--show", type=int, default=20, help="rows to print (default: 20)")
     command.add_argument("--save", metavar="FOLDER", help="a new folder for the whole result")
     command.add_argument("--format", choices=_WRITERS, default="parquet", help="format of --save")
@@ -73,6 +75,8 @@ def _parser() -> argparse.ArgumentParser:
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one query, print the start of its result, and save all of it if asked to."""
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
     parser = _parser()
     options = vars(parser.parse_args(arguments))
     query, shown, folder, file_format = map(options.pop, ["query", "show", "save", "format"])

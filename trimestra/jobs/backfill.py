@@ -5,6 +5,7 @@ loads with a complete manifest count. An interrupted load leaves its number free
 overwrites whatever it wrote.
 """
 
+import logging
 import math
 from itertools import count
 
@@ -18,6 +19,8 @@ from trimestra.sinks.tables import replace_table
 from trimestra.sources.archives import lines_of, scan_archives
 from trimestra.sources.files import land_files
 
+log = logging.getLogger(__name__)
+
 # Archive bytes per load: about the most work that a stop can lose.
 LOAD_BYTES = 1 << 40
 
@@ -76,6 +79,7 @@ def run_backfill(archives: DataFrame, out_dir: str, load_bytes: int = LOAD_BYTES
     pending_bytes = pending.agg(F.sum(F.col("size") + 1)).first()[0] or 0
     loads = math.ceil(pending_bytes / load_bytes)
     for share, load_no in zip(range(loads), count(_finished_loads(spark, out_dir))):
+        log.info("loading part %d of %d as load %d", share + 1, loads, load_no)
         load = pending.where(F.pmod(F.xxhash64("url"), loads) == share)
         scan = replace_table(scan_archives(load), f"{out_dir}/lines/load={load_no}")
         replace_table(_manifest_rows(load, scan), f"{out_dir}/manifest/load={load_no}")

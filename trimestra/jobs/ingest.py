@@ -1,28 +1,32 @@
 """The ingest job: from directory pages and ZIP archives to the consolidated hand-off file."""
 
+import logging
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trimestra.datasets import ARCHIVE_FAILURES, CONSOLIDATED
 from trimestra.operators.columns import union_batches
-from trimestra.operators.ledger import SCANNED_LINES, consolidate_lines
+from trimestra.operators.ledger import SCANNED_LINES, consolidate_sums, sum_per_file
 from trimestra.session import run_together
 from trimestra.sinks.tables import replace_table
 from trimestra.sinks.text_files import write_csv
-from trimestra.sources.archives import any_member_loaded, failures_of, lines_of, scan_archives
+from trimestra.sources.archives import any_member_loaded, failures_of, scan_archives
 from trimestra.sources.files import land_files
 from trimestra.sources.listings import latest_archives
 from trimestra.storage import materialize
 
-CONSOLIDATED = "consolidado_despesas"
-ARCHIVE_FAILURES = "archive_failures"
+log = logging.getLogger(__name__)
 
 
-def scan_latest_archives(
+def sum_latest_archives(
     pages: DataFrame, archives: DataFrame, count: int = 3, fetch: bool = False
 ) -> DataFrame:
-    """Scan each site's ``count`` newest archives; with ``fetch``, from copies in a folder.
+    """The lines of each site's ``count`` newest archives summed per file, beside their failures.
 
-    No other archive is opened. One that is listed but not stored is reported as ``not_stored``.
+    With ``fetch`` they are read from copies in a folder. No other archive is opened, and one that
+    is listed but not stored is reported as ``not_stored``.
     """
     picks = materialize(latest_archives(pages, count).selectExpr("archive_url AS url").distinct())
     picked = archives.join(picks, "url", "left_semi")
@@ -34,7 +38,14 @@ def scan_latest_archives(
             "detail": F.lit("a directory page lists the archive, but it is not stored"),
         }
     )
-    return union_batches([scan_archives(picked), absent])
+    scan = scan_archives(picked)
+    sums = sum_per_file(scan, SCANNED_LINES, "member_name", "error_kind", "detail")
+    return union_batches([sums, absent])
+
+
+def report_failures(sums: DataFrame, out_dir: str) -> None:
+    """Overwrite the table of the archives and members that could not be loaded."""
+    replace_table(failures_of(sums), f"{out_dir}/{ARCHIVE_FAILURES}")
 
 
 def run_ingest(pages: DataFrame, archives: DataFrame, out_dir: str, count: int = 3) -> DataFrame:
@@ -42,17 +53,14 @@ def run_ingest(pages: DataFrame, archives: DataFrame, out_dir: str, count: int =
 
     If no member can be read, an earlier CSV is left alone and the result is empty.
     """
-    scan = materialize(scan_latest_archives(pages, archives, count, fetch=True))
-    consolidated = consolidate_lines(lines_of(scan), SCANNED_LINES)
+    sums = materialize(sum_latest_archives(pages, archives, count, fetch=True))
 
     def publish() -> DataFrame:
-        if not any_member_loaded(scan):
+        consolidated = consolidate_sums(sums, SCANNED_LINES)
+        if not any_member_loaded(sums):
+            log.warning("no archive member could be read; see %s/%s", out_dir, ARCHIVE_FAILURES)
             return consolidated
         return write_csv(consolidated, f"{out_dir}/{CONSOLIDATED}")
 
-    published, _ = run_together(
-        scan.sparkSession,
-        publish,
-        lambda: replace_table(failures_of(scan), f"{out_dir}/{ARCHIVE_FAILURES}"),
-    )
+    published, _ = run_together(sums.sparkSession, publish, partial(report_failures, sums, out_dir))
     return published

@@ -1,77 +1,92 @@
 """The whole chain in one restartable run: ingest, enrichment, load and export."""
 
-from collections.abc import Callable
+import logging
+from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from trimestra import storage
-from trimestra.jobs.ingest import ARCHIVE_FAILURES, scan_latest_archives
+from trimestra.jobs.ingest import report_failures, sum_latest_archives
 from trimestra.jobs.warehouse import export_mart, read_mart, run_load
 from trimestra.operators.enrichment import registry_statistics
-from trimestra.operators.ledger import SCANNED_LINES, consolidate_lines
+from trimestra.operators.ledger import SCANNED_LINES, consolidate_sums
 from trimestra.operators.loading import check_consolidated
 from trimestra.operators.registry import current_companies
 from trimestra.schemas import MONEY_SUM
 from trimestra.session import run_together
 from trimestra.sinks.tables import replace_table
-from trimestra.sources.archives import failures_of, lines_of
 from trimestra.sources.registry_files import published_registrations
 
-
-def _run_stages(spark: SparkSession, folder: str, *stages: Callable[[], None]) -> None:
-    """Run the stages in order, skipping those that an interrupted run has already finished."""
-    in_progress = f"{folder}/_in_progress"
-    finished = {stage: f"{folder}/_finished_{stage.__name__}" for stage in stages}
-    if not storage.is_flag_raised(spark, in_progress):
-        for flag in finished.values():
-            storage.set_flag(spark, flag, False)
-        storage.set_flag(spark, in_progress, True)
-    for stage, flag in finished.items():
-        if not storage.is_flag_raised(spark, flag):
-            stage()
-            storage.set_flag(spark, flag, True)
-    storage.set_flag(spark, in_progress, False)
+log = logging.getLogger(__name__)
 
 
-def run_refresh(
-    pages: DataFrame, archives: DataFrame, registry_files: DataFrame, out_dir: str
-) -> DataFrame:
-    """Rebuild the warehouse in ``out_dir`` from published files, and return the reporting table.
+@dataclass(frozen=True)
+class Refresh:
+    """Rebuilds the warehouse in ``out_dir`` from published files.
 
-    Each stage stores its output for the next. After a stop, the same call resumes at the first
-    unfinished stage; after a complete run, it starts afresh.
+    Each stage stores its output under ``stages`` for the next. After a stop, ``run`` resumes at the
+    first unfinished stage; after a complete run, it starts afresh.
     """
-    spark, stages = pages.sparkSession, f"{out_dir}/stages"
 
-    def ingest_filings() -> None:
-        scan = replace_table(scan_latest_archives(pages, archives), f"{stages}/lines")
-        consolidated = consolidate_lines(lines_of(scan), SCANNED_LINES)
+    spark: SparkSession
+    pages: DataFrame
+    archives: DataFrame
+    registry_files: DataFrame
+    out_dir: str
+
+    def run(self) -> DataFrame:
+        """Run the stages that are still to do, and return the reporting table."""
+        stages = [self.ingest, self.enrich, self.load, self.export]
+        finished = [self._path(f"_finished_{stage.__name__}") for stage in stages]
+        in_progress = self._path("_in_progress")
+        if not storage.is_flag_raised(self.spark, in_progress):
+            for flag in finished:
+                storage.set_flag(self.spark, flag, False)
+            storage.set_flag(self.spark, in_progress, True)
+        for stage, flag in zip(stages, finished):
+            if storage.is_flag_raised(self.spark, flag):
+                log.info("stage %s is already finished", stage.__name__)
+                continue
+            log.info("running stage %s", stage.__name__)
+            stage()
+            storage.set_flag(self.spark, flag, True)
+        storage.set_flag(self.spark, in_progress, False)
+        return read_mart(self.spark, self.out_dir)
+
+    def ingest(self) -> None:
+        """Consolidate the newest archives, report their failures, and clean the registry."""
+        run_together(self.spark, self._ingest_filings, self._ingest_registry)
+
+    def enrich(self) -> None:
+        """Compute each registered company's statistics."""
+        expenses, registry = self._stored("consolidated"), self._stored("registry")
+        replace_table(registry_statistics(expenses, registry, MONEY_SUM), self._path("statistics"))
+
+    def load(self) -> None:
+        """Check the keys and replace the warehouse's tables."""
+        expenses = check_consolidated(self._stored("consolidated"))
+        run_load(self._stored("registry"), expenses, self._stored("statistics"), self.out_dir)
+
+    def export(self) -> None:
+        """Replace the reporting table's CSV export."""
+        export_mart(read_mart(self.spark, self.out_dir), self.out_dir)
+
+    def _ingest_filings(self) -> None:
+        sums = storage.materialize(sum_latest_archives(self.pages, self.archives))
+        consolidated = consolidate_sums(sums, SCANNED_LINES)
         run_together(
-            spark,
-            lambda: replace_table(consolidated, f"{stages}/consolidated"),
-            lambda: replace_table(failures_of(scan), f"{out_dir}/{ARCHIVE_FAILURES}"),
+            self.spark,
+            partial(replace_table, consolidated, self._path("consolidated")),
+            partial(report_failures, sums, self.out_dir),
         )
 
-    def ingest_registry() -> None:
-        registry = current_companies(published_registrations(registry_files))
-        replace_table(registry, f"{stages}/registry")
-
-    def ingest() -> None:
-        run_together(spark, ingest_filings, ingest_registry)
-
-    def stored(name: str) -> DataFrame:
-        return spark.read.parquet(f"{stages}/{name}")
-
-    def enrich() -> None:
-        statistics = registry_statistics(stored("consolidated"), stored("registry"), MONEY_SUM)
-        replace_table(statistics, f"{stages}/statistics")
-
-    def load() -> None:
-        expenses = check_consolidated(stored("consolidated"))
-        run_load(stored("registry"), expenses, stored("statistics"), out_dir)
+    def _ingest_registry(self) -> None:
+        registry = current_companies(published_registrations(self.registry_files))
+        replace_table(registry, self._path("registry"))
 
-    def export() -> None:
-        export_mart(read_mart(spark, out_dir), out_dir)
+    def _path(self, name: str) -> str:
+        return f"{self.out_dir}/stages/{name}"
 
-    _run_stages(spark, stages, ingest, enrich, load, export)
-    return read_mart(spark, out_dir)
+    def _stored(self, name: str) -> DataFrame:
+        return self.spark.read.parquet(self._path(name))

@@ -1,7 +1,4 @@
-"""The database job: typed, keyed tables, placeholder companies and the reporting table.
-
-Tables are named like those of a data folder, so the output folder can be queried as one.
-"""
+"""The database job: typed, keyed tables, placeholder companies and the reporting table."""
 
 from functools import partial
 
@@ -9,8 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from trimestra.jobs.enrich import CLEAN_REGISTRY, STATISTICS
-from trimestra.jobs.ingest import CONSOLIDATED
+from trimestra.datasets import (
+    CLEAN_REGISTRY,
+    COMPANY_TABLE,
+    CONSOLIDATED,
+    EXPENSE_TABLE,
+    MART,
+    MART_TABLE,
+    QUARANTINE,
+    STATISTICS,
+    STATISTICS_TABLE,
+)
 from trimestra.operators.companies import with_placeholders
 from trimestra.operators.integrity import broken_keys, orphans, require_none
 from trimestra.operators.loading import (
@@ -37,24 +43,21 @@ from trimestra.sinks.text_files import write_csv
 from trimestra.sources.csv_tables import import_csv
 from trimestra.storage import materialize
 
-MART = "resultado_despesas"
-STATISTICS_TABLE = "company_statistics.parquet"
-
 
 def expense_table(spark: SparkSession, out_dir: str) -> PartitionedTable:
     """The stored expense table, partitioned by quarter."""
-    folder = f"{out_dir}/quarterly_expenses.parquet"
+    folder = f"{out_dir}/{EXPENSE_TABLE}"
     return PartitionedTable(spark, folder, StructType.fromDDL(STORED_EXPENSES), by_period())
 
 
 def company_table(like: DataFrame, out_dir: str) -> PartitionedTable:
     """The stored company table, with the columns of ``like``."""
-    return PartitionedTable.like(like, f"{out_dir}/entities.parquet", by_hash("registro_ans"))
+    return PartitionedTable.like(like, f"{out_dir}/{COMPANY_TABLE}", by_hash("registro_ans"))
 
 
 def quarantine(checked: DataFrame, out_dir: str, name: str) -> None:
     """Overwrite ``quarantine/<name>`` with the rejected rows and their reasons."""
-    replace_table(rejected(checked), f"{out_dir}/quarantine/{name}")
+    replace_table(rejected(checked), f"{out_dir}/{QUARANTINE}/{name}")
 
 
 def import_expenses(checked: DataFrame, out_dir: str) -> DataFrame:
@@ -83,12 +86,12 @@ def import_companies(checked: DataFrame, out_dir: str) -> DataFrame:
 
 def store_mart(mart: DataFrame, out_dir: str) -> DataFrame:
     """Replace the reporting table. Its files are sorted by id, so lookups skip most row groups."""
-    return replace_table(mart.sortWithinPartitions(LISTING_ORDER), f"{out_dir}/{MART}.parquet")
+    return replace_table(mart.sortWithinPartitions(LISTING_ORDER), f"{out_dir}/{MART_TABLE}")
 
 
 def read_mart(spark: SparkSession, folder: str) -> DataFrame:
     """The reporting table that ``store_mart`` left in a folder."""
-    return spark.read.parquet(f"{folder}/{MART}.parquet")
+    return spark.read.parquet(f"{folder}/{MART_TABLE}")
 
 
 def export_mart(mart: DataFrame, out_dir: str) -> None:

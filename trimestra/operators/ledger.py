@@ -25,7 +25,10 @@ _HAS_TAX_ID_AND_NAME = "(cnpj IS NOT NULL AND razao_social IS NOT NULL)"
 
 @dataclass(frozen=True)
 class LineOrigin:
-    """The columns that say where a line comes from, and the SQL key that is largest first."""
+    """The columns that say where a line comes from.
+
+    ``precedence`` is a SQL sort key that is largest for the line which counts as the first.
+    """
 
     archive: str
     member: str
@@ -118,14 +121,23 @@ def quarter_totals(lines: DataFrame, *aggregates: Column) -> DataFrame:
     return groups.agg(*_balance_sums(), *aggregates)
 
 
-def consolidate_lines(lines: DataFrame, origin: LineOrigin = STORED_LINES) -> DataFrame:
-    """Sum raw lines per company and filed quarter, keeping the first clean tax id and name.
+def sum_per_file(lines: DataFrame, origin: LineOrigin, *carried: str) -> DataFrame:
+    """Raw lines summed per file, company, tax id and name, and any ``carried`` columns.
+
+    Rows that cleaning drops are summed apart, with ``is_kept`` false, so every file keeps a row.
+    """
+    has_balance = F.greatest(*BALANCES) > 0
+    rows = with_balances(lines).withColumn("is_kept", F.isnotnull(origin.position) & has_balance)
+    scope = [*origin.file, "registro_ans", "is_kept", *carried]
+    return name_uses(rows, scope, origin.position, *_balance_sums())
 
-    This equals summing ``clean_lines``, but the lines are read once and never shuffled: they are
-    first summed per file and name, and only the name that a group keeps is repaired.
+
+def consolidate_sums(sums: DataFrame, origin: LineOrigin) -> DataFrame:
+    """Stored ``sum_per_file`` rows per company and filed quarter, with the first tax id and name.
+
+    Only the one name that a group keeps is repaired.
     """
-    scope = [*origin.file, "registro_ans"]
-    uses = materialize(name_uses(clean_balances(lines), scope, origin.position, *_balance_sums()))
+    uses = sums.where("is_kept")
 
     def from_first_line_with(column: str, value: Column | str) -> Column:
         return F.max_by(value, F.when(F.isnotnull(column), F.expr(origin.precedence)))
@@ -149,3 +161,8 @@ def consolidate_lines(lines: DataFrame, origin: LineOrigin = STORED_LINES) -> Da
         "ano",
         *BALANCES,
     )
+
+
+def consolidate_lines(lines: DataFrame, origin: LineOrigin = STORED_LINES) -> DataFrame:
+    """The ``clean_lines`` summed per company and filed quarter, without shuffling any line."""
+    return consolidate_sums(materialize(sum_per_file(lines, origin).where("is_kept")), origin)

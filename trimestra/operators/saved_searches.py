@@ -19,6 +19,8 @@ from trimestra.storage import hold
 # Up to this many distinct terms are tested one by one; more are matched through a join.
 MAX_DIRECT_TERMS = 256
 _GRAM_LENGTH = 3
+_BLOCK_ROWS = 64
+_SLICE = ["term", "slice_no"]
 _TEXTS = ["name", "id", "cnpj"]
 
 
@@ -49,25 +51,37 @@ def _rows_before(window: WindowSpec) -> Column:
     return F.sum("row_count").over(window) - F.col("row_count")
 
 
-def _page_rows(
-    requests: DataFrame, slices: DataFrame, matches: DataFrame, expenses: DataFrame
-) -> DataFrame:
-    """``search_id`` and ``page_rows`` of the requests whose page is not empty."""
-    reaches_page = "rows_before < skipped + page_size AND rows_before + row_count > skipped"
-    wanted = requests.join(slices, "term").where(reaches_page)
-    in_slice = Window.partitionBy("term", "slice_no").orderBy("registro_ans")
-    slice_starts = wanted.select("term", "slice_no", "rows_before").distinct()
+def _blocks(start: str, end: str) -> Column:
+    """One row for each block that a range of match numbers touches."""
+    return F.expr(f"explode(sequence({start} div {_BLOCK_ROWS}, ({end} - 1) div {_BLOCK_ROWS}))")
+
+
+def _companies_on_pages(requests: DataFrame, slices: DataFrame, matches: DataFrame) -> DataFrame:
+    """Each request with each company on its page, and the matches that precede the company.
+
+    Requests and companies meet on blocks of match numbers, so that the many requests of a popular
+    term are not paired with all its companies.
+    """
+    start, end = "greatest(skipped, rows_before)", "least(page_end, rows_before + row_count)"
+    wanted = requests.join(slices, "term").where(f"{start} < {end}")
+    in_slice = Window.partitionBy(_SLICE).orderBy("registro_ans")
     companies = (
-        matches.join(slice_starts, ["term", "slice_no"])
+        matches.join(wanted.select(*_SLICE, "rows_before").distinct(), _SLICE)
         .withColumn("rows_before", F.col("rows_before") + _rows_before(in_slice))
-        .join(wanted.select("slice_no", *requests.columns), ["term", "slice_no"])
-        .where(reaches_page)
+        .withColumn("block", _blocks("rows_before", "rows_before + row_count"))
     )
+    pages = wanted.select(*requests.columns, "slice_no", _blocks(start, end).alias("block"))
+    first_shared_block = f"{start} < {end} AND block = {start} div {_BLOCK_ROWS}"
+    return companies.join(pages, [*_SLICE, "block"]).where(first_shared_block)
+
+
+def _page_rows(companies: DataFrame, expenses: DataFrame) -> DataFrame:
+    """``search_id`` and ``page_rows`` of the requests whose page is not empty."""
     in_company = Window.partitionBy("registro_ans", "search_id").orderBy(*expenses.columns)
     return (
         companies.join(expenses, "registro_ans")
         .withColumn("row_no", F.col("rows_before") + F.row_number().over(in_company))
-        .where("row_no > skipped AND row_no <= skipped + page_size")
+        .where("row_no > skipped AND row_no <= page_end")
         .groupBy("search_id")
         .agg(F.sort_array(F.collect_list(F.struct(*expenses.columns))).alias("page_rows"))
     )
@@ -84,7 +98,10 @@ def answer_searches(
         "term", F.expr("CASE WHEN page >= 1 AND page_size >= 1 THEN lower(q) END")
     )
     requests = searches.where(F.isnotnull("term")).selectExpr(
-        "search_id", "term", "page_size", "(page - 1L) * page_size AS skipped"
+        "search_id",
+        "term",
+        "(bigint(page) - 1) * page_size AS skipped",
+        "bigint(page) * page_size AS page_end",
     )
     searchable = served.profiles().withColumns(searched_texts())
     companies = sorted_slices(
@@ -93,14 +110,15 @@ def answer_searches(
     )
     matches = _matches(companies, requests, max_direct_terms)
     slices = hold(
-        matches.groupBy("term", "slice_no")
+        matches.groupBy(_SLICE)
         .agg(F.sum("row_count").alias("row_count"))
         .withColumn("rows_before", _rows_before(Window.partitionBy("term").orderBy("slice_no")))
     )
     totals = slices.groupBy("term").agg(F.sum("row_count").alias("total"))
+    pages = _page_rows(_companies_on_pages(requests, slices, matches), served.expenses)
     return (
         searches.join(totals, "term", "left")
-        .join(_page_rows(requests, slices, matches, served.expenses), "search_id", "left")
+        .join(pages, "search_id", "left")
         .withColumn("total", F.expr("nvl2(term, coalesce(total, 0), NULL)"))
         .selectExpr(
             "search_id",

@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from trimestra.datasets import CLEAN_REGISTRY
 from trimestra.jobs.backfill import run_backfill
-from trimestra.jobs.enrich import CLEAN_REGISTRY
 from trimestra.jobs.ingest import run_ingest
-from trimestra.jobs.refresh import run_refresh
+from trimestra.jobs.refresh import Refresh
 from trimestra.operators.registry import current_companies
 from trimestra.sinks.text_files import write_csv
 from trimestra.sources.archives import failures_of, lines_of, member_layouts, scan_archives
@@ -89,9 +89,10 @@ def refresh_mart_from_archives(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Rebuild the warehouse and its reporting table from the published files, restartably."""
-    return run_refresh(
+    return Refresh(
+        spark,
         read_table(spark, data_dir, "listing_pages"),
         read_files(spark, data_dir, "filing_archives"),
         read_files(spark, data_dir, "registry_files"),
         output_folder(spark, out_dir, "refresh"),
-    )
+    ).run()

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trimestra.jobs.ingest import CONSOLIDATED
+from trimestra.datasets import CONSOLIDATED
 from trimestra.operators import ledger_audits, ledger_profile
 from trimestra.operators.ledger import clean_lines, consolidate_lines
 from trimestra.operators.names import conflicting_names, repair_names

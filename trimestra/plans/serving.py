@@ -4,12 +4,15 @@ A data folder is served from its reporting table if a load has stored one, else
 and company tables, else from its export files.
 """
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trimestra.datasets import MART
 from trimestra.functions.numbers import zero_if_null
 from trimestra.functions.text import currency_text, period_text, plain_text, tooltip_text
-from trimestra.jobs.warehouse import MART, read_mart
+from trimestra.jobs.warehouse import read_mart
 from trimestra.operators import listing, served
 from trimestra.operators.dashboard import DASHBOARD_PAGE_SIZE, dashboard_panels
 from trimestra.operators.listing import DEFAULT_PAGE_SIZE
@@ -37,9 +40,14 @@ def _mart(spark: SparkSession, data_dir: str) -> served.ServedMart:
     return _exported_mart(spark, data_dir)
 
 
-def search_mart(spark: SparkSession, data_dir: str, q: str = EXAMPLE_SEARCH) -> DataFrame:
-    """All served rows whose name, id or tax id matches a regular expression, and which did."""
-    return listing.search_rows(_mart(spark, data_dir), q)
+def search_mart(
+    spark: SparkSession, data_dir: str, q: str = EXAMPLE_SEARCH, literal: bool = False
+) -> DataFrame:
+    """All served rows whose name, id or tax id matches a search, and which of them did.
+
+    The search is a regular expression unless it is ``literal``, and ignores the case of names.
+    """
+    return listing.search_rows(_mart(spark, data_dir), re.escape(q) if literal else q)
 
 
 def list_page(

@@ -65,7 +65,7 @@ class PartitionedTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
-        self._write(rows, "static")
+        self._write(rows, "STATIC")
 
     def create_if_missing(self, rows: DataFrame) -> None:
         """Start the table with ``rows``, unless an earlier run has finished doing so."""
@@ -76,7 +76,7 @@ class PartitionedTable:
 
     def replace_partitions(self, rows: DataFrame, clear: Sequence[str] = ()) -> None:
         """Make ``rows`` the whole content of their partitions, and empty the rest of ``clear``."""
-        self._write(rows, "dynamic")
+        self._write(rows, "DYNAMIC")
         if clear:
             for name in set(clear).difference(self.partitions_of(rows)):
                 replace_table(empty_table(self.spark, self.schema), self._folder_of(name))

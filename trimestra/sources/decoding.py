@@ -1,6 +1,6 @@
 """The part of file handling that runs in Python tasks: open, unzip and split into records.
 
-Files are streamed and handed back in bounded blocks of raw records; every rule about headers and
+Files are streamed and handed back in bounded blocks of raw records; every rule about columns and
 values is applied afterwards by Spark. Tasks receive this module by value, so it must not import
 from the rest of the package.
 """
@@ -197,8 +197,10 @@ def decode_archives(files: Batches, headers_only: bool) -> Batches:
     return _batches(blocks())
 
 
-def decode_csv_files(files: Batches, encoding: str, delimiter: str | None) -> Batches:
-    """Blocks of plain CSV files. A file that cannot be read or decoded fails the task."""
+def decode_csv_files(
+    files: Batches, encoding: str, delimiter: str | None, header_case: Callable[[str], str]
+) -> Batches:
+    """Blocks of plain CSV files, with tidy headers. A file that cannot be read fails the task."""
 
     def blocks() -> Iterator[dict]:
         storage = _Storage()
@@ -206,7 +208,8 @@ def decode_csv_files(files: Batches, encoding: str, delimiter: str | None) -> Ba
             try:
                 with storage.open(file) as stream:
                     for block in _csv_blocks(stream, encoding, delimiter):
-                        yield block | {"source": file["source"]}
+                        header = [header_case(name.strip()) for name in block.get("header", [])]
+                        yield block | {"source": file["source"], "header": header}
             except UnicodeDecodeError as error:
                 raise ValueError(f"{file['source']} is not valid {error.encoding}") from error
 

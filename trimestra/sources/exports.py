@@ -5,6 +5,7 @@ import re
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trimestra.datasets import MART
 from trimestra.functions.numbers import NUMBER_FORMATS, coerce_amount, coerce_integer
 from trimestra.functions.text import blank_to_null
 from trimestra.functions.urls import base_name, folder_of
@@ -13,7 +14,7 @@ from trimestra.sources.records import csv_blocks, named_records, usable_records
 from trimestra.storage import materialize
 
 # The name of an export; database clients put a time stamp where the star is.
-EXPORT_NAME = "resultado_despesas*.csv"
+EXPORT_NAME = f"{MART}*.csv"
 
 _AMOUNTS = ["valor_despesas", *STATISTIC_COLUMNS]
 # An export's headers, trimmed and lower-cased, are our column names without underscores.
@@ -33,7 +34,7 @@ def first_export_per_folder(files: DataFrame, name: str = EXPORT_NAME) -> DataFr
 
 
 def _export_records(files: DataFrame) -> DataFrame:
-    blocks = csv_blocks(files, "utf-8-sig", F.lower)
+    blocks = csv_blocks(files, "utf-8-sig", str.lower)
     return usable_records(named_records(blocks, EXPORT_HEADERS, keep=["file_path", "delimiter"]))
 
 

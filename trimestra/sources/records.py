@@ -12,20 +12,14 @@ from trimestra.sources.files import decode_files
 
 
 def csv_blocks(
-    files: DataFrame,
-    encoding: str,
-    header_case: Callable[[Column], Column],
-    delimiter: str | None = None,
+    files: DataFrame, encoding: str, header_case: Callable[[str], str], delimiter: str | None = None
 ) -> DataFrame:
     """Blocks of a set of CSV files, with header names trimmed and put in one case.
 
     Without ``delimiter``, each file's own is the most frequent candidate in its header line.
     """
-    decoder = partial(decoding.decode_csv_files, encoding=encoding, delimiter=delimiter)
-    tidy = F.transform(
-        "header", lambda name: header_case(F.regexp_replace(name, r"(?U)^\s+|\s+\z", ""))
-    )
-    return decode_files(files, decoder).withColumn("header", tidy)
+    dialect = {"encoding": encoding, "delimiter": delimiter, "header_case": header_case}
+    return decode_files(files, partial(decoding.decode_csv_files, **dialect))
 
 
 def _field(places: Sequence[str]) -> Column:

@@ -21,7 +21,7 @@ REGISTRY_HEADERS = {
 
 def registry_records(files: DataFrame) -> DataFrame:
     """The records of a set of registry files: text as written, blanks null, the date parsed."""
-    blocks = csv_blocks(files, "latin-1", F.upper, delimiter=";")
+    blocks = csv_blocks(files, "latin-1", str.upper, delimiter=";")
     records = usable_records(named_records(blocks, REGISTRY_HEADERS, keep=["url"]))
     values = {column: blank_to_null(F.col(column)) for column in REGISTRY_HEADERS}
     values["data_registro_ans"] = parse_date(F.col("data_registro_ans"))

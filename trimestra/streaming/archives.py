@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trimestra.datasets import ARCHIVE_FAILURES
 from trimestra.functions.urls import folder_of
-from trimestra.jobs.ingest import ARCHIVE_FAILURES
 from trimestra.operators.columns import empty_table
 from trimestra.operators.ledger import with_balances, with_filed_period
 from trimestra.operators.skew import lookup_join
