@@ -1,16 +1,24 @@
 """Pages, archives and CSV files. All pages, names and damaged files are made up for the tests."""
 
+import csv
 import io
 from pathlib import Path
+from unittest import mock
+from zipfile import ZIP_STORED
 
 import pyarrow as pa
 import pytest
+from hypothesis import given
+from hypothesis import settings as examples
+from hypothesis import strategies as st
 from pyspark.errors import AnalysisException, PythonException
+from pyspark.sql import functions as F
 
 from tests.support import money, put, rows_of, table_rows, values, zip_of
 from trimestra.plans import ingestion
 from trimestra.schemas import COMPANIES
 from trimestra.sources import decoding, files
+from trimestra.sources.archives import lines_of, scan_archives
 from trimestra.sources.csv_tables import import_csv, read_csv
 from trimestra.sources.tables import read_table
 
@@ -44,23 +52,52 @@ def test_a_very_long_page_is_read_to_its_end(spark, data):
 
 def test_a_large_member_is_numbered_across_blocks_and_dropped_whole_if_damaged(spark, data):
     member = HEADER + "".join(f'{n};"line\nbreak";{"0" * 40}\n\n' for n in range(1, 60_001))
-    archive = zip_of({"a.csv": member, "b.csv": member + "intact", "c.csv": "X" + member}, 0)
+    members = {"a.csv": member, "b.csv": member + "intact", "c.csv": "X" + member}
+    archive = zip_of(members, ZIP_STORED)
     data.add("filing_archives", [("u.zip", None, archive.replace(b"intact", b"broken"))])
     lines = ingestion.scan_archive_lines(spark, data.path)
     assert lines.count() == lines.where("member_no = 1 AND reg_ans = line_no").count() == 60_000
     failures = values(ingestion.archive_scan_errors(spark, data.path), "error_kind", "detail")
-    assert [kind for kind, detail in failures if detail] == ["bad_member", "missing_column"]
+    assert sorted(kind for kind, detail in failures if detail) == ["bad_member", "missing_column"]
     layouts = ingestion.archive_layout_report(spark, data.path)
     assert values(layouts, "member_count", "record_count") == [(1, 60_000)] * 2
 
 
-def test_decoding_holds_only_a_block_of_a_member_at_a_time():
-    archive = zip_of({"a.csv": HEADER + f"1;2;{'3' * 100}\n" * 100_000})
+@pytest.mark.parametrize("field", ["3" * 100, '"' + "3\n" * 50 + '"'], ids=["plain", "many lines"])
+def test_decoding_holds_only_a_block_of_a_member_at_a_time(field):
+    archive = zip_of({"a.csv": HEADER + f"1;2;{field}\n" * 100_000})
     file = pa.record_batch({"source": ["u"], "content": [archive]})
-    batches = decoding.decode_archives([file], headers_only=False)
+    batches = decoding.cut_archives([file], headers_only=False)
     assert max(batch.nbytes for batch in batches) < 3 * decoding.BLOCK_BYTES
 
 
+@examples(max_examples=2000, deadline=None, database=None, derandomize=True)
+@given(st.text('a;""\n\n\r ', max_size=60), st.integers(1, 12))
+def test_cutting_never_changes_the_records(body, block_bytes):
+    file = pa.record_batch({"source": ["u"], "content": [f"h;h\n{body}".encode()]})
+    with mock.patch.object(decoding, "BLOCK_BYTES", block_bytes):
+        batches = list(decoding.parse_blocks(decoding.cut_csv_files([file], "utf-8", None, str)))
+    records = []
+    for block in pa.Table.from_batches(batches).to_pylist():
+        assert block["records_before"] == len(records)
+        records += block["records"]
+    assert records == list(filter(None, csv.reader(io.StringIO(body, newline=""), delimiter=";")))
+
+
+@pytest.mark.parametrize("in_folder", [True, False], ids=["folder", "table"])
+def test_one_huge_member_is_parsed_by_many_tasks(spark, data, in_folder):
+    records = "".join(f"{number};1;{'0' * 60}\n" for number in range(1, 200_001))
+    huge = zip_of({"a.csv": HEADER + records}, ZIP_STORED)
+    small = zip_of({"a.csv": HEADER + "1;1;1"})
+    data.add("filing_archives", [("huge.zip", None, huge), ("small.zip", None, small)])
+    archives = read_table(spark, data.path, "filing_archives")
+    lines = lines_of(scan_archives(files.land_files(archives) if in_folder else archives))
+    numbered = lines.where("reg_ans = line_no")
+    counts = [count for _, count in values(numbered.groupBy(F.spark_partition_id()).count())]
+    assert sum(counts) == 200_001
+    assert len(counts) > spark.sparkContext.defaultParallelism / 2
+
+
 def test_a_storage_failure_is_not_reported_as_a_bad_archive(monkeypatch):
     class FailingDisk(io.BytesIO):
         def read(self, *_):
@@ -71,7 +108,7 @@ def test_a_storage_failure_is_not_reported_as_a_bad_archive(monkeypatch):
     stream = decoding._StoredFile(FailingDisk(zip_of({"a.csv": HEADER})))
     monkeypatch.setattr(decoding._Storage, "open", lambda *_: stream)
     with pytest.raises(decoding.StorageError):
-        list(decoding.decode_archives([pa.record_batch({"source": ["u"]})], False))
+        list(decoding.cut_archives([pa.record_batch({"source": ["u"]})], False))
 
 
 def test_archives_in_a_mirror_folder_are_named_by_url(spark, data):
@@ -81,15 +118,16 @@ def test_archives_in_a_mirror_folder_are_named_by_url(spark, data):
 
 
 def test_tasks_share_the_members_of_a_large_archive(spark, data, monkeypatch):
-    members = {f"{number}.csv": f"{HEADER}{number};1;1" for number in range(40)}
-    put(data.path, "filing_archives/a.test/large.zip", zip_of(members))
-    put(data.path, "filing_archives/a.test/broken.zip", b"x" * 5000)
-    monkeypatch.setattr(files, "TASK_BYTES", 1500)
+    members = {f"{number}.csv": f"{HEADER}{number};1;{'0' * 10_000}" for number in range(40)}
+    large = put(data.path, "filing_archives/a.test/large.zip", zip_of(members, ZIP_STORED))
+    put(data.path, "filing_archives/a.test/broken.zip", b"x" * 400_000)
+    monkeypatch.setattr(files, "TASK_BYTES", 100_000)
     lines = ingestion.scan_archive_lines(spark, data.path)
-    ids, tasks = zip(*values(lines.selectExpr("reg_ans", "spark_partition_id()")))
-    assert sorted(map(int, ids)) == list(range(40))
-    assert len(set(tasks)) > 1
+    assert sorted(int(row.reg_ans) for row in lines.collect()) == list(range(40))
     assert ingestion.archive_scan_errors(spark, data.path).count() == 1
+    share = {"source": ["u"], "path": [f"file:{large}"], "share_no": [1], "share_count": [4]}
+    [blocks] = decoding.cut_archives([pa.record_batch(share)], headers_only=True)
+    assert blocks["member_no"].to_pylist() == list(range(1, 41, 4))
 
 
 def test_landed_files_hold_the_same_bytes_and_stay_inside_their_folder(spark, odd_dir, out_dir):

@@ -23,8 +23,8 @@ FAILURE_COLUMNS = ["url", "member_no", "member_name", "error_kind", "detail"]
 
 
 def _member_blocks(archives: DataFrame, headers_only: bool = False) -> DataFrame:
-    decoder = partial(decoding.decode_archives, headers_only=headers_only)
-    return decode_files(archives, decoder, divisible=True)
+    cutter = partial(decoding.cut_archives, headers_only=headers_only)
+    return decode_files(archives, cutter, divisible=True)
 
 
 def _fail_incomplete_members(blocks: DataFrame) -> DataFrame:

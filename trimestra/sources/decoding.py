@@ -1,8 +1,8 @@
 """The part of file handling that runs in Python tasks: open, unzip and split into records.
 
-Files are streamed and handed back in bounded blocks of raw records; every rule about columns and
-values is applied afterwards by Spark. Tasks receive this module by value, so it must not import
-from the rest of the package.
+Files are streamed and cut into bounded blocks of whole records, which any task can then parse.
+Every rule about columns and values is applied afterwards by Spark. Tasks receive this module by
+value, so it must not import from the rest of the package.
 """
 
 import csv
@@ -10,11 +10,12 @@ import io
 import re
 import sys
 import zipfile
-from collections.abc import Iterable, Iterator
-from itertools import chain, islice
-from typing import BinaryIO
+from collections.abc import Callable, Iterable, Iterator
+from itertools import chain
+from typing import BinaryIO, TextIO
 from urllib.parse import quote
 
+import numpy as np
 import pyarrow as pa
 from pyarrow import fs
 from pyspark import TaskContext, cloudpickle
@@ -24,9 +25,10 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # The delimiters that files may use. The earlier one wins a tie.
 DELIMITERS = (";", ",", "\t", "|")
 ARCHIVE_ENCODING = "latin-1"
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 256 << 10
+_BLOCK_OVERHEAD_BYTES = 256
 
-BLOCKS = pa.schema(
+TEXT_BLOCKS = pa.schema(
     {
         "source": pa.string(),
         "published_at": pa.timestamp("us"),
@@ -37,12 +39,15 @@ BLOCKS = pa.schema(
         "delimiter": pa.string(),
         "header": pa.list_(pa.string()),
         "records_before": pa.int64(),
-        "records": pa.list_(pa.list_(pa.string())),
+        "text": pa.string(),
     }
 )
+_RECORDS = pa.field("records", pa.list_(pa.list_(pa.string())))
+RECORD_BLOCKS = TEXT_BLOCKS.set(TEXT_BLOCKS.get_field_index("text"), _RECORDS)
 STORED_FILES = pa.schema({"source": pa.string(), "path": pa.string(), "size": pa.int64()})
 
 Batches = Iterator[pa.RecordBatch]
+Cutter = Callable[[Batches], Batches]
 
 
 class StorageError(Exception):
@@ -98,42 +103,60 @@ def _batches(blocks: Iterable[dict]) -> Batches:
     held, held_bytes = [], 0
     for block in blocks:
         held.append(block)
-        held_bytes += 256 + block.get("byte_count", 0)
+        held_bytes += _BLOCK_OVERHEAD_BYTES + len(block.get("text", ""))
         if held_bytes >= BLOCK_BYTES:
-            yield pa.RecordBatch.from_pylist(held, BLOCKS)
+            yield pa.RecordBatch.from_pylist(held, TEXT_BLOCKS)
             held, held_bytes = [], 0
     if held:
-        yield pa.RecordBatch.from_pylist(held, BLOCKS)
+        yield pa.RecordBatch.from_pylist(held, TEXT_BLOCKS)
+
+
+def _records(lines: Iterable[str], delimiter: str) -> Iterator[list[str]]:
+    csv.field_size_limit(sys.maxsize)
+    return filter(None, csv.reader(lines, delimiter=delimiter))
+
+
+def _record_ends(text: str, delimiter: str) -> np.ndarray:
+    """Where each complete, non-empty record of some CSV text ends, found without parsing it.
+
+    Only an odd run of quotes changes whether the text is inside a quoted field. Where a field could
+    start, it opens or closes one; anywhere else it leaves the text outside.
+    """
+    codes = np.frombuffer(f"\n{text} ".encode("latin-1", "replace"), np.uint8)
+    is_break = (codes == ord("\n")) | (codes == ord("\r"))
+    before_run, run_end = np.flatnonzero(np.diff(codes == ord('"'))).reshape(-1, 2).T
+    before_odd_run = before_run[(run_end - before_run) % 2 == 1]
+    switches = is_break[before_odd_run] | (codes[before_odd_run] == ord(delimiter))
+    switch_count = np.cumsum(switches)
+    since_outside = switch_count - np.maximum.accumulate(np.where(switches, 0, switch_count))
+    is_quoted = np.append(False, since_outside % 2 == 1)
+    line_ends = np.flatnonzero(is_break[1:] & ~is_break[:-1]) + 1
+    return line_ends[~is_quoted[np.searchsorted(before_odd_run, line_ends)]]
+
+
+def _whole_records(text: TextIO, delimiter: str) -> Iterator[dict]:
+    """The rest of a CSV file in one piece or more, each with the number of records before it."""
+    held, records_before, wanted = "", 0, BLOCK_BYTES
+    while len(more := text.read(wanted)) == wanted:
+        held += more
+        ends = _record_ends(held, delimiter)
+        if len(ends):
+            yield {"records_before": records_before, "text": held[: ends[-1]]}
+            held, records_before = held[ends[-1] :], records_before + len(ends)
+        wanted = max(BLOCK_BYTES, len(held))
+    yield {"records_before": records_before, "text": held + more}
 
 
 def _csv_blocks(
     stream: BinaryIO, encoding: str, delimiter: str | None = None, headers_only: bool = False
 ) -> Iterator[dict]:
-    """The non-empty records of one CSV file, in one block or more."""
-    csv.field_size_limit(sys.maxsize)
+    """One CSV file in one block or more. Only a file of no bytes has no ``header``."""
     text = io.TextIOWrapper(stream, encoding=encoding, newline="")
     header_line = next((line for line in text if line.strip("\r\n")), "")
-    if stream.tell() == 0:
-        yield {"records_before": 0}
-        return
     delimiter = delimiter or max(DELIMITERS, key=header_line.count)
-    reader = filter(None, csv.reader(chain([header_line], text), delimiter=delimiter))
-    layout = {"delimiter": delimiter, "header": next(reader, [])}
-    records_before, start, exhausted = 0, 0, headers_only
-    while True:
-        records = []
-        while not exhausted and (not records or stream.tell() - start < BLOCK_BYTES):
-            more = list(islice(reader, 64))
-            records += more
-            exhausted = not more
-        yield layout | {
-            "records_before": records_before,
-            "records": records,
-            "byte_count": stream.tell() - start,
-        }
-        if exhausted:
-            return
-        records_before, start = records_before + len(records), stream.tell()
+    header = next(_records(chain([header_line], text), delimiter), [] if stream.tell() else None)
+    for piece in [{"records_before": 0}] if headers_only else _whole_records(text, delimiter):
+        yield piece | {"delimiter": delimiter, "header": header}
 
 
 def _failure(kind: str, error: Exception) -> dict:
@@ -174,8 +197,8 @@ def _archive_blocks(
                 yield block | {"member_no": member_no, "member_name": entry.filename}
 
 
-def decode_archives(files: Batches, headers_only: bool) -> Batches:
-    """Blocks of the CSV members of ZIP archives, and one block for each failure.
+def cut_archives(files: Batches, headers_only: bool) -> Batches:
+    """Text blocks of the CSV members of ZIP archives, and one block for each failure.
 
     An archive may be listed ``share_count`` times; each listing reads its share of the members.
     """
@@ -197,10 +220,10 @@ def decode_archives(files: Batches, headers_only: bool) -> Batches:
     return _batches(blocks())
 
 
-def decode_csv_files(
+def cut_csv_files(
     files: Batches, encoding: str, delimiter: str | None, header_case: Callable[[str], str]
 ) -> Batches:
-    """Blocks of plain CSV files, with tidy headers. A file that cannot be read fails the task."""
+    """Text blocks of plain CSV files, with tidy headers. An unreadable file fails the task."""
 
     def blocks() -> Iterator[dict]:
         storage = _Storage()
@@ -208,7 +231,7 @@ def decode_csv_files(
             try:
                 with storage.open(file) as stream:
                     for block in _csv_blocks(stream, encoding, delimiter):
-                        header = [header_case(name.strip()) for name in block.get("header", [])]
+                        header = [header_case(name.strip()) for name in block["header"] or []]
                         yield block | {"source": file["source"], "header": header}
             except UnicodeDecodeError as error:
                 raise ValueError(f"{file['source']} is not valid {error.encoding}") from error
@@ -216,6 +239,21 @@ def decode_csv_files(
     return _batches(blocks())
 
 
+def parse_blocks(blocks: Batches) -> Batches:
+    """Text blocks with their text split into records and fields. Empty lines are no records."""
+    for batch in blocks:
+        records = [
+            list(_records(io.StringIO(text, newline=""), delimiter)) if text else []
+            for text, delimiter in zip(batch["text"].to_pylist(), batch["delimiter"].to_pylist())
+        ]
+        yield batch.drop_columns("text").append_column(_RECORDS, pa.array(records, _RECORDS.type))
+
+
+def cut_and_parse(files: Batches, cutter: Cutter) -> Batches:
+    """Both steps in one task."""
+    return parse_blocks(cutter(files))
+
+
 def store_files(files: Batches, folder: str) -> Batches:
     """Write each ``content`` as a file under ``folder``, and list where it went.
 

@@ -6,7 +6,6 @@ decodes them, so choosing among them with filters and joins reads none of their
 """
 
 import math
-from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,8 +17,8 @@ from trimestra.sources import decoding
 
 # Stored bytes per decoding task; archives unpack to about ten times as much.
 TASK_BYTES = 32 << 20
-# What opening one more file costs, in bytes read.
-OPEN_COST_BYTES = 16 << 10
+# What opening one more file costs, in bytes decoded.
+FILE_OVERHEAD_BYTES = 1 << 10
 
 _BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -43,14 +42,6 @@ def list_files(
     )
 
 
-def spread_over_cores(files: DataFrame) -> DataFrame:
-    """Split a table of files that Spark would read in a few tasks, as decoding is far more work."""
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    if "content" in files.columns and files.rdd.getNumPartitions() * 2 <= cores:
-        return files.repartition(cores, files.columns[0])
-    return files
-
-
 def land_files(files: DataFrame, folder: str | None = None) -> DataFrame:
     """The same file set in a folder: rows that hold ``content`` are written out by the executors.
 
@@ -66,28 +57,44 @@ def land_files(files: DataFrame, folder: str | None = None) -> DataFrame:
     return storage.materialize(stored.withColumnRenamed("source", name_column))
 
 
-def _spread_by_size(files: DataFrame, divisible: bool) -> DataFrame:
-    """Deal stored files out to tasks of about ``TASK_BYTES``, and to all cores if they suffice."""
-    file_count, byte_count = files.agg(F.count("*"), F.sum("size")).first()
-    cost = (byte_count or 0) + file_count * OPEN_COST_BYTES
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    tasks = max(1, min(cores, file_count), math.ceil(cost / TASK_BYTES))
-    share_count = F.floor(F.col("size") / TASK_BYTES) + 1 if divisible else F.lit(1)
-    return (
-        files.withColumn("share_count", share_count)
-        .withColumn("share_no", F.explode(F.sequence(F.lit(0), F.col("share_count") - 1)))
-        .repartition(tasks, "source", "share_no")
+def _with_shares(archives: DataFrame) -> DataFrame:
+    """A stored archive once for each task that will unpack a share of its members."""
+    return archives.withColumn("share_count", F.expr(f"size div {TASK_BYTES} + 1")).withColumn(
+        "share_no", F.expr("explode(sequence(0, share_count - 1))")
     )
 
 
-def decode_files(files: DataFrame, decoder: Callable, divisible: bool = False) -> DataFrame:
-    """Run one of the ``decoding`` functions over a file set, giving blocks of CSV records.
+def decode_files(files: DataFrame, cutter: decoding.Cutter, divisible: bool = False) -> DataFrame:
+    """Blocks of the CSV records in a file set, as one of the ``decoding`` functions cuts them.
+
+    Most files are cut and parsed by the task that opens them. A file larger than a task's share
+    is only cut there, which is several times less work, and its text is shuffled to be parsed in
+    parallel. If it is stored and ``divisible``, several tasks share even the cutting.
 
-    With ``divisible``, several tasks share the members of a large stored archive.
+    Spark estimates the result's size from that of the file list, so store it before a join.
     """
-    name_column = files.columns[0]
-    work = files.withColumnRenamed(name_column, "source")
-    if "path" in files.columns:
-        work = _spread_by_size(work, divisible)
-    blocks = work.mapInArrow(decoder, from_arrow_schema(decoding.BLOCKS))
+    name_column, is_stored = files.columns[0], "path" in files.columns
+    size = F.col("size") if is_stored else F.coalesce(F.length("content"), F.lit(0))
+    file_count, byte_count, largest = files.agg(F.count("*"), F.sum(size), F.max(size)).first()
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    cost = (byte_count or 0) + file_count * FILE_OVERHEAD_BYTES
+    tasks = max(cores, math.ceil(cost / TASK_BYTES))
+    share = max(cost // tasks, decoding.BLOCK_BYTES)
+    record_blocks = from_arrow_schema(decoding.RECORD_BLOCKS)
+    files = files.withColumnRenamed(name_column, "source")
+
+    small = files.where(size <= share)
+    if is_stored or tasks == cores:
+        # Spark splits a large table of contents well by itself, but not a list or a small table.
+        small = small.repartition(max(1, min(tasks, file_count)), "source")
+    blocks = small.mapInArrow(partial(decoding.cut_and_parse, cutter=cutter), record_blocks)
+
+    if (largest or 0) > share:
+        large = files.where(size > share)
+        if is_stored:
+            large = _with_shares(large) if divisible else large
+            large = large.repartition(tasks, *large.columns)
+        texts = large.mapInArrow(cutter, from_arrow_schema(decoding.TEXT_BLOCKS))
+        spread = texts.repartition(tasks, "source", "member_no", "records_before")
+        blocks = blocks.union(spread.mapInArrow(decoding.parse_blocks, record_blocks))
     return blocks.withColumnRenamed("source", name_column)

@@ -19,7 +19,7 @@ def csv_blocks(
     Without ``delimiter``, each file's own is the most frequent candidate in its header line.
     """
     dialect = {"encoding": encoding, "delimiter": delimiter, "header_case": header_case}
-    return decode_files(files, partial(decoding.decode_csv_files, **dialect))
+    return decode_files(files, partial(decoding.cut_csv_files, **dialect))
 
 
 def _field(places: Sequence[str]) -> Column:
