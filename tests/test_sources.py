@@ -50,6 +50,15 @@ def test_a_very_long_page_is_read_to_its_end(spark, data):
     assert values(ingestion.extract_listing_links(spark, data.path), "href") == [("last.zip",)]
 
 
+def test_the_newest_of_very_many_links_are_found(spark, data):
+    site, links = "https://a.test/", "".join(f"<a href=./{n:06}.zip>" for n in range(100_000))
+    root, year = (site, site, "<a href=2025/>" * 50), (f"{site}2025/", site, links * 2)
+    data.add("listing_pages", [root, year])
+    picks = values(ingestion.select_latest_archives(spark, data.path, 2), "pick_no", "archive_url")
+    assert picks == [(1, f"{site}2025/099999.zip"), (2, f"{site}2025/099998.zip")]
+    assert len(ingestion.extract_listing_links(spark, data.path).toArrow()) == 200_050
+
+
 def test_a_large_member_is_numbered_across_blocks_and_dropped_whole_if_damaged(spark, data):
     member = HEADER + "".join(f'{n};"line\nbreak";{"0" * 40}\n\n' for n in range(1, 60_001))
     members = {"a.csv": member, "b.csv": member + "intact", "c.csv": "X" + member}

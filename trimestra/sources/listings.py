@@ -26,21 +26,27 @@ _MARKUP = "(?is)" + "|".join(
 )
 
 
-def _hrefs(html: Column, pattern: str) -> Column:
-    """The page's link targets that match ``pattern``, as written and in document order."""
-    quoted = F.array_remove(F.regexp_extract_all(html, F.lit(_MARKUP), 1), "")
+def _hrefs(pattern: str) -> Column:
+    """A page's href values that match ``pattern``, as written and in document order."""
+    quoted = F.array_remove(F.regexp_extract_all("html", F.lit(_MARKUP), 1), "")
     hrefs = F.transform(quoted, lambda href: F.regexp_replace(href, r"(?s)^([\"'])(.*)\1\z", "$2"))
     return F.filter(hrefs, lambda href: href.rlike(pattern))
 
 
-def extract_links(pages: DataFrame, pattern: str, distinct: bool = False) -> DataFrame:
+def _targets(hrefs: Column) -> Column:
+    """The URLs that a page's ``hrefs`` lead to."""
+    absolute = F.transform(hrefs, lambda href: absolute_url(F.col("url"), href))
+    return F.transform(absolute, without_dot_segments)
+
+
+def extract_links(pages: DataFrame, pattern: str) -> DataFrame:
     """One row per link whose href matches ``pattern``, numbered within its page and resolved."""
-    hrefs = _hrefs(F.col("html"), pattern)
-    hrefs = F.array_distinct(hrefs) if distinct else hrefs
-    links = pages.select("url", "site_url", F.posexplode(hrefs).alias("link_no", "href"))
-    return links.withColumns(
-        {"link_no": F.col("link_no") + 1, "target_url": absolute_url(F.col("url"), F.col("href"))}
-    ).withColumn("target_url", without_dot_segments(F.col("target_url")))
+    return (
+        pages.select("url", _hrefs(pattern).alias("href"))
+        .withColumn("target_url", _targets(F.col("href")))
+        .selectExpr("url", "posexplode(arrays_zip(href, target_url)) AS (place, link)")
+        .selectExpr("url", "place + 1 AS link_no", "link.*")
+    )
 
 
 def filing_links(pages: DataFrame) -> DataFrame:
@@ -52,24 +58,21 @@ def filing_links(pages: DataFrame) -> DataFrame:
 
 
 def latest_archives(pages: DataFrame, count: int = 3) -> DataFrame:
-    """Each site's ``count`` newest archives: by year link, then URL, both descending as text."""
+    """Each site's ``count`` newest archives: by year link, then URL, both descending as text.
+
+    Only a page's newest archives can be a site's newest, so a site has at most ``count`` candidates
+    for each link on its root page.
+    """
     roots = pages.where(F.col("url") == F.col("site_url"))
-    years = extract_links(roots, YEAR_LINK, distinct=True).select(
-        "site_url", F.col("href").alias("year_href"), F.col("target_url").alias("url")
-    )
-    links = extract_links(pages, ARCHIVE_LINK, distinct=True).select(
-        "url", F.col("target_url").alias("archive_url")
-    )
-    # Only a page's newest archives can be a site's newest, which keeps the join from fanning out.
-    on_page = Window.partitionBy("url").orderBy(F.desc("archive_url"))
-    archives = (
-        links.withColumn("place", F.dense_rank().over(on_page))
-        .where(F.col("place") <= count)
-        .distinct()
+    years = extract_links(roots, YEAR_LINK).selectExpr(
+        "url AS site_url", "href AS year_href", "target_url AS url"
     )
+    newest_first = F.sort_array(F.array_distinct(_targets(_hrefs(ARCHIVE_LINK))), asc=False)
+    archives = pages.select("url", F.explode(F.slice(newest_first, 1, count)).alias("archive_url"))
     on_site = Window.partitionBy("site_url").orderBy(F.desc("year_href"), F.desc("archive_url"))
     return (
         years.join(archives, "url")
+        .repartition("site_url")
         .groupBy("site_url", "archive_url")
         .agg(F.max("year_href").alias("year_href"))
         .withColumn("pick_no", F.row_number().over(on_site))
