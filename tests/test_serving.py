@@ -6,6 +6,7 @@ import pytest
 
 from tests import brute_force
 from tests.support import AS_IF_LARGE, assert_same_rows, rows_of, settings, sql_rows, values
+from trimestra.jobs.warehouse import export_mart
 from trimestra.operators.saved_searches import answer_searches
 from trimestra.operators.served import ServedMart
 from trimestra.plans import serving, serving_sql, warehouse
@@ -66,9 +67,11 @@ def test_many_saved_searches_are_matched_by_a_join_with_the_same_result(spark, o
 @pytest.mark.parametrize(
     "query", [serving.dashboard_feed, serving.list_page, serving.above_mean_score]
 )
-def test_a_stored_reporting_table_serves_the_same_rows(spark, odd_dir, out_dir, query):
-    warehouse.build_mart(spark, odd_dir, out_dir)
-    assert_same_rows(query(spark, out_dir), rows_of(query(spark, odd_dir)))
+def test_a_reporting_table_and_its_export_serve_the_same_rows(spark, odd_dir, out_dir, data, query):
+    export_mart(warehouse.build_mart(spark, odd_dir, out_dir), data.path)
+    expected = rows_of(query(spark, odd_dir))
+    assert_same_rows(query(spark, out_dir), expected)
+    assert_same_rows(query(spark, data.path), expected)
 
 
 def test_the_dashboard_over_exports_shows_their_own_figures(spark, sample_dir):

@@ -2,8 +2,10 @@
 
 import json
 from decimal import Decimal
+from itertools import chain, product
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -27,6 +29,14 @@ def test_csv_keeps_every_text(spark, out_dir):
     assert [row["b"] for row in csv_rows(out_dir)] == [text or "" for text in AWKWARD_TEXTS]
 
 
+def test_csv_keeps_every_short_mix_of_special_characters(spark, out_dir):
+    mixes = (product('a ,"\\\n\r\t#\x00', repeat=length) for length in range(5))
+    texts = list(map("".join, chain(*mixes)))
+    rows = pa.table({"first": texts, "n": range(len(texts)), "last": texts})
+    stored = write_csv(spark.createDataFrame(rows), out_dir)
+    assert stored.orderBy("n").toArrow().to_pylist() == rows.to_pylist()
+
+
 def test_writing_the_hand_off_twice_leaves_one_copy(spark, data, out_dir):
     data.add("staged_expenses", [(n, None, None, text) for n, text in enumerate(AWKWARD_TEXTS)])
     enrichment.staged_csv_round_trip(spark, data.path, out_dir)

@@ -4,7 +4,7 @@ import csv
 import io
 from pathlib import Path
 from unittest import mock
-from zipfile import ZIP_STORED
+from zipfile import ZIP_BZIP2, ZIP_DEFLATED, ZIP_STORED
 
 import pyarrow as pa
 import pytest
@@ -107,6 +107,21 @@ def test_one_huge_member_is_parsed_by_many_tasks(spark, data, in_folder):
     assert len(counts) > spark.sparkContext.defaultParallelism / 2
 
 
+@pytest.mark.parametrize("compression", [ZIP_STORED, ZIP_DEFLATED, ZIP_BZIP2])
+def test_no_damage_to_an_archive_stops_the_scan(tmp_path, compression):
+    def outcome(**file):
+        batch = pa.RecordBatch.from_pylist([{"source": "u", **file}])
+        blocks = decoding.parse_blocks(decoding.cut_archives([batch], headers_only=False))
+        return [block.drop_columns("detail") for block in blocks]
+
+    archive = zip_of({"a.csv": HEADER + "1;2;3", "é.csv": HEADER}, compression)
+    for place in range(len(archive)):
+        before, after = archive[:place], archive[place + 1 :]
+        for damaged in (before, before + after, before + b"\x00" + after, before + b"\xff" + after):
+            path = put(tmp_path, "damaged.zip", damaged)
+            assert outcome(content=damaged) == outcome(path=f"file:{path}")
+
+
 def test_a_storage_failure_is_not_reported_as_a_bad_archive(monkeypatch):
     class FailingDisk(io.BytesIO):
         def read(self, *_):

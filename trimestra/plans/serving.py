@@ -1,7 +1,7 @@
 """What the serving layer shows: listings, lookups, statistics and the dashboard.
 
-A data folder is served from its reporting table if a load has stored one, else from its expense
-and company tables, else from its export files.
+A data folder is served from the first of these that it holds: a reporting table, the CSV export of
+one, the expense and company tables, or the export files of other installations.
 """
 
 import re
@@ -18,10 +18,11 @@ from trimestra.operators.dashboard import DASHBOARD_PAGE_SIZE, dashboard_panels
 from trimestra.operators.listing import DEFAULT_PAGE_SIZE
 from trimestra.operators.saved_searches import answer_searches
 from trimestra.plans.ingestion import load_mart_export
-from trimestra.schemas import EXPENSE_KEY
+from trimestra.schemas import EXPENSE_KEY, EXPORTED_MART
 from trimestra.sinks.text_files import write_json_lines
+from trimestra.sources.csv_tables import read_csv
 from trimestra.sources.tables import has_table, read_expenses, read_table, read_warehouse
-from trimestra.storage import materialize, output_folder
+from trimestra.storage import is_committed, materialize, output_folder
 
 # The searches that run if none is given. Between them they match on names, ids and tax ids.
 EXAMPLE_SEARCH = "^(Bor|Vel)|S[./]A|77$"
@@ -35,6 +36,8 @@ def _exported_mart(spark: SparkSession, data_dir: str) -> served.ServedMart:
 def _mart(spark: SparkSession, data_dir: str) -> served.ServedMart:
     if has_table(spark, data_dir, MART):
         return served.ServedMart.from_mart(read_mart(spark, data_dir))
+    if is_committed(spark, export := f"{data_dir}/{MART}"):
+        return served.ServedMart.from_mart(read_csv(spark, export, EXPORTED_MART, keep_empty=True))
     if has_table(spark, data_dir, "quarterly_expenses"):
         return served.ServedMart.from_warehouse(*read_warehouse(spark, data_dir))
     return _exported_mart(spark, data_dir)

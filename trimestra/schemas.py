@@ -36,6 +36,11 @@ COMPANY_STATISTICS = (
     f"media_trimestral {MONEY}, desvio_padrao {MONEY}"
 )
 
+EXPORTED_MART = (
+    f"{COMPANIES}, trimestre string, ano int, valor_despesas {MONEY_SUM}, "
+    f"total_despesas {MONEY_SUM}, media_trimestral {MONEY_SUM}, desvio_padrao {MONEY_SUM}"
+)
+
 INPUT_TABLES = {
     "ledger_lines": (
         "line_id bigint, archive_url string, member_name string, filed_at timestamp_ntz, "

@@ -1,5 +1,7 @@
 """Totals kept current while archives, and corrections of them, are published."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,7 +20,6 @@ _CONTRIBUTIONS = (
     "url string, member_no int, published_at timestamp_ntz, registro_ans bigint, "
     f"valor_despesas {MONEY_SUM}, line_count bigint, trimestre string, ano string"
 )
-_CONTRIBUTION_KEY = ["url", "member_no", "registro_ans"]
 
 
 def _sum_members(archives: DataFrame) -> DataFrame:
@@ -59,19 +60,21 @@ def maintain_archive_totals(
 ) -> DataFrame:
     """Keep totals per company and quarter over the archives in force, and return the stored table.
 
-    Each archive is decoded once, into a table of contributions. The quarters that a batch touches
-    are summed again from there, which withdraws the archives that it replaces.
+    Each archive is decoded once and appended to a table of contributions. The quarters that a batch
+    touches are summed again from there, which withdraws the archives that it replaces.
     """
     layout = empty_table(archives.sparkSession, _CONTRIBUTIONS)
     contributions = PartitionedTable.like(layout, f"{out_dir}/contributions", by_period())
     totals = PartitionedTable.like(_current_totals(layout), f"{out_dir}/totals", by_period())
 
     def store(sums: DataFrame, batch_no: int) -> None:
-        failures = failures_of(sums)
-        touched, _ = run_together(
+        batch, added = f"batch={batch_no}", _contributions(sums)
+        appendix = PartitionedTable.like(layout, f"{contributions.folder}/{batch}", by_period())
+        touched, *_ = run_together(
             sums.sparkSession,
-            lambda: contributions.upsert(_contributions(sums), _CONTRIBUTION_KEY),
-            lambda: replace_table(failures, f"{out_dir}/{ARCHIVE_FAILURES}/batch={batch_no}"),
+            partial(contributions.partitions_of, added),
+            partial(appendix.replace, added),
+            partial(replace_table, failures_of(sums), f"{out_dir}/{ARCHIVE_FAILURES}/{batch}"),
         )
         totals.replace_partitions(_current_totals(contributions.read(touched)), clear=touched)
 
