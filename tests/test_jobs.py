@@ -1,6 +1,7 @@
 """What the batch jobs leave on disk, and how they stop and restart."""
 
 from pathlib import Path
+from unittest import mock
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -28,6 +29,7 @@ from trimestra.operators.integrity import KeyViolation
 from trimestra.operators.loading import check_expense_values
 from trimestra.plans import enrichment, ingestion, ledger, warehouse, warehouse_sql
 from trimestra.schemas import COMPANY_STATISTICS
+from trimestra.sinks import text_files
 from trimestra.sinks.tables import PartitionedTable
 from trimestra.sources.tables import read_table
 
@@ -90,6 +92,15 @@ def test_a_load_replaces_earlier_tables_and_leaves_no_orphans(spark, sample_dir,
     assert warehouse.foreign_key_violations(spark, out_dir).isEmpty()
 
 
+@pytest.mark.parametrize("tables", ["sample_dir", "odd_dir"])
+def test_loading_through_a_delivery_equals_loading_directly(spark, request, out_dir, tables):
+    data_dir = request.getfixturevalue(tables)
+    with mock.patch.object(text_files, "RECORDS_PER_FILE", 200):
+        enrichment.publish_export_bundle(spark, data_dir, out_dir)
+    mart = warehouse.load_csv_files(spark, f"{out_dir}/delivery", out_dir)
+    assert_same_rows(mart, sql_rows(data_dir, warehouse_sql.LOAD_WAREHOUSE))
+
+
 def test_no_table_is_published_if_a_key_is_broken(spark, odd_dir, out_dir):
     with_repeats = check_expense_values(read_table(spark, odd_dir, "staged_expenses"))
     statistics = empty_table(spark, COMPANY_STATISTICS)

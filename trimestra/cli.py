@@ -9,6 +9,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from trimestra import storage
+from trimestra.functions.numbers import NUMBER_FORMATS
 from trimestra.plans import (
     analytics,
     enrichment,
@@ -32,6 +33,25 @@ _WRITERS = {
     "json": lambda rows, folder: write_json_lines(rows, {c: c for c in rows.columns}, folder),
 }
 
+_OPTION_HELP = {
+    "data_dir": "folder of the input tables",
+    "out_dir": "folder to write to; by default a new one under spark.checkpoint.dir",
+    "every": "keep running at this interval, such as '5 minutes'",
+    "count": "archives per site",
+    "number_format": f"one of {', '.join(NUMBER_FORMATS)}",
+    "hand_off_csv": "consolidated CSV to read instead of the staged expenses",
+    "registry_dir": "folder of registry files to read instead of the raw registry",
+    "one_in": "smallest share of the lines to report",
+    "k": "length of the list, or number of groups",
+    "min_quarters": "fewest quarters above the mean",
+    "deviations": "standard deviations that still count as normal",
+    "q": "regular expression to look for in name, id and tax id",
+    "literal": "take the search as plain text",
+    "page": "page number, from 1",
+    "page_size": "rows per page",
+    "company": "company id",
+}
+
 
 def named_queries() -> dict[str, Callable[..., DataFrame]]:
     """The public functions of the ``plans`` modules, by name."""
@@ -48,15 +68,20 @@ def named_queries() -> dict[str, Callable[..., DataFrame]]:
 def _add_options(command: argparse.ArgumentParser, query: Callable[..., DataFrame]) -> None:
     _session, *parameters = inspect.signature(query).parameters.values()
     for parameter in parameters:
-        option = f"--{parameter.name.replace('_', '-')}"
-        kind = int if parameter.annotation is int else str
+        option, purpose = f"--{parameter.name.replace('_', '-')}", _OPTION_HELP[parameter.name]
         if parameter.annotation is bool:
-            command.add_argument(option, action="store_true")
-        elif parameter.default is parameter.empty:
-            command.add_argument(option, type=kind, required=True)
-        else:
-            hint = None if parameter.default is None else "default: %(default)r"
-            command.add_argument(option, type=kind, default=parameter.default, help=hint)
+            command.add_argument(option, action="store_true", help=purpose)
+            continue
+        required = parameter.default is parameter.empty
+        if not required and parameter.default is not None:
+            purpose += " (default: %(default)r)"
+        command.add_argument(
+            option,
+            type=int if parameter.annotation is int else str,
+            required=required,
+            default=parameter.default,
+            help=purpose,
+        )
     command.add_argument("--show", type=int, default=20, help="rows to print (default: 20)")
     command.add_argument("--save", metavar="FOLDER", help="a new folder for the whole result")
     command.add_argument("--format", choices=_WRITERS, default="parquet", help="format of --save")

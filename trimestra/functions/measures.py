@@ -28,9 +28,14 @@ def ranking_score(quarters: Column, total: Column) -> Column:
     return (quarters * POINTS_PER_QUARTER + total).cast(MONEY_GRAND_SUM)
 
 
+def unrounded_share(total: Column, count: Column) -> Column:
+    """A ``total`` of money divided by ``count``, as a double; null for a count of 0."""
+    return F.try_divide((total * 100).cast("double"), count * 100)
+
+
 def unrounded_mean(amount: Column) -> Column:
     """Aggregate: the mean as a double. The sum is exact, so row order does not matter."""
-    return F.try_divide(F.sum(amount).cast("double"), F.count(amount))
+    return unrounded_share(F.sum(amount), F.count(amount))
 
 
 def mean_floor(total: Column, count: Column) -> Column:

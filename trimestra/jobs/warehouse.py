@@ -28,6 +28,7 @@ from trimestra.operators.loading import (
     typed_expenses,
 )
 from trimestra.operators.mart import assemble_mart
+from trimestra.operators.ordering import number_rows
 from trimestra.schemas import (
     COMPANIES,
     COMPANY_STATISTICS,
@@ -153,5 +154,7 @@ def run_csv_load(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
         import_csv(spark, [dataset_path(spark, folder, name)], schema)
         for name, schema in schemas.items()
     )
-    numbered = materialize(hand_off.withColumn("row_id", F.monotonically_increasing_id()))
-    return run_load(registry, check_expenses(numbered), statistics, out_dir)
+    position = {"file": F.input_file_name(), "record": F.monotonically_increasing_id()}
+    numbered, _ = number_rows(hand_off.withColumns(position), list(position))
+    staged = numbered.drop(*position).withColumnRenamed("row_no", "row_id")
+    return run_load(registry, check_expenses(staged), statistics, out_dir)

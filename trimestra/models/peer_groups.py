@@ -9,6 +9,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trimestra.functions.measures import unrounded_mean
 from trimestra.storage import materialize
 
 GRID_SIDE = 128
@@ -25,7 +26,7 @@ def _profiles(expenses: DataFrame) -> DataFrame:
         expenses.where(F.col("valor_despesas") > 0)
         .groupBy("registro_ans")
         .agg(
-            F.expr("ln(double(sum(valor_despesas) * 100) / (count(*) * 100)) AS log_size"),
+            F.log(unrounded_mean(F.col("valor_despesas"))).alias("log_size"),
             F.expr(f"{spread} AS log_spread"),
             F.expr("count(*) >= 2 AS has_spread"),
         )

@@ -6,7 +6,7 @@ The windows here are safe from skew: the expense key allows a company one row pe
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from trimestra.functions.measures import growth_percent
+from trimestra.functions.measures import growth_percent, unrounded_mean
 from trimestra.functions.numbers import zero_if_null
 from trimestra.functions.periods import period_key_of, quarter_number, quarter_of, year_of
 from trimestra.operators.moments import amount_moments, is_beyond_deviations
@@ -118,7 +118,7 @@ def linear_trends(expenses: DataFrame, min_quarters: int = 3) -> DataFrame:
     fits = points.groupBy("registro_ans").agg(
         F.expr("count(*) AS quarter_count"),
         F.expr(f"{slope} AS slope"),
-        F.expr("double(sum(y)) / count(*) AS mean_amount"),
+        unrounded_mean(F.col("y")).alias("mean_amount"),
         F.expr("double((max(t) + 1) * count(*) - sum(t)) / count(*) AS quarters_past_mean"),
     )
     return fits.where(F.col("quarter_count") >= min_quarters).selectExpr(

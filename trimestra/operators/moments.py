@@ -22,8 +22,11 @@ def amount_moments(rows: DataFrame, keys: Sequence[str], *aggregates: Column) ->
     scatter = """try_subtract(
         try_multiply(try_sum(try_multiply(valor_despesas, valor_despesas)), count(valor_despesas)),
         try_multiply(sum(valor_despesas), sum(valor_despesas)))"""
-    deviation = """CASE WHEN amount_count < 2 THEN 0 ELSE sqrt(coalesce(
-        double(scatter) / amount_count / (amount_count - 1), rough_variance)) END"""
+    # In whole cents, a figure that lies on half a cent becomes the double that prints as such.
+    mean = "double(amount_sum * 100) / nullif(amount_count * 100, 0)"
+    deviation = """CASE WHEN amount_count < 2 THEN 0 ELSE coalesce(
+        sqrt(double(try_multiply(scatter, 10000)) / amount_count / (amount_count - 1)) / 100,
+        sqrt(rough_variance)) END"""
     sums = rows.groupBy(*keys).agg(
         F.expr("count(valor_despesas) AS amount_count"),
         F.expr(f"CAST(sum(valor_despesas) AS {MONEY_SUM}) AS amount_sum"),
@@ -31,7 +34,7 @@ def amount_moments(rows: DataFrame, keys: Sequence[str], *aggregates: Column) ->
         F.expr("var_samp(valor_despesas) AS rough_variance"),
         *aggregates,
     )
-    figures = {"mean": F.expr("double(amount_sum) / amount_count"), "deviation": F.expr(deviation)}
+    figures = {"mean": F.expr(mean), "deviation": F.expr(deviation)}
     return sums.withColumns(figures).drop("rough_variance")
 
 

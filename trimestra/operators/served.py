@@ -10,7 +10,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trimestra.functions.measures import mean_floor, ranking_score, unrounded_growth_percent
+from trimestra.functions.measures import (
+    mean_floor,
+    ranking_score,
+    unrounded_growth_percent,
+    unrounded_share,
+)
 from trimestra.functions.numbers import zero_if_null
 from trimestra.operators.above_mean import COMPANY_TOTAL, QUARTERS_ABOVE, frequent_high_spenders
 from trimestra.operators.columns import first_per_key, nulls_last
@@ -130,7 +135,7 @@ def served_state_leaders(profiles: DataFrame, k: int = 5) -> DataFrame:
         .groupBy("uf")
         .agg(
             total.alias("total_despesas_uf"),
-            (total.cast("double") / rows).alias("media_despesas_por_operadora"),
+            unrounded_share(total, rows).alias("media_despesas_por_operadora"),
         )
     )
     return top_k(states, "total_despesas_uf", "uf", k)

@@ -10,7 +10,10 @@ from trimestra.sources.tables import read_expenses, read_warehouse
 
 
 def top_growth(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
-    """The companies whose expenses grew most between their own first and last quarter."""
+    """The companies whose expenses grew most between their own first and last quarter.
+
+    Growth is in percent of the first amount, so companies that start from 0 or null are left out.
+    """
     return growth.fastest_growing(*read_warehouse(spark, data_dir), k)
 
 
@@ -25,7 +28,10 @@ def top_growth_per_state(spark: SparkSession, data_dir: str, k: int = 5) -> Data
 
 
 def growth_common_endpoints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Growth ranked on equal terms, between the first and the last quarter of the whole table."""
+    """Growth ranked on equal terms, between the first and the last quarter of the whole table.
+
+    Only companies with amounts in both take part, so a late start is no advantage.
+    """
     return growth.common_endpoint_ranking(*read_warehouse(spark, data_dir))
 
 
@@ -45,7 +51,10 @@ def state_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_states(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
-    """The states with the largest expenses, and the mean per company in each."""
+    """The states with the largest expenses, and the mean per company in each.
+
+    Each company counts once, however many quarters it filed. Unlisted filers form the state XX.
+    """
     return top_k(state_totals(spark, data_dir), "total_despesas_uf", "uf", k)
 
 
@@ -60,7 +69,11 @@ def flag_above_mean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def above_mean_ranking(spark: SparkSession, data_dir: str, min_quarters: int = 2) -> DataFrame:
-    """The companies that repeatedly spent more than the overall mean, ranked."""
+    """The companies that repeatedly spent more than the overall mean, ranked.
+
+    They rank by their quarters above the mean, then by their total over all quarters. Ties share a
+    rank and leave a gap.
+    """
     return above_mean.ranked_high_spenders(*read_warehouse(spark, data_dir), min_quarters)
 
 

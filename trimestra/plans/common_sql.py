@@ -50,7 +50,7 @@ def double(number: str) -> str:
 
 def mean(money: str) -> str:
     """Aggregate: the unrounded mean."""
-    return f"{double(f'sum({money})')} / count({money})"
+    return f"{double(f'sum({cents(money)})')} / (count({money}) * 100)"
 
 
 def _scatter(money: str) -> str:
@@ -60,8 +60,8 @@ def _scatter(money: str) -> str:
 
 def deviation(money: str) -> str:
     """Aggregate: the unrounded sample deviation; 0 for a single amount."""
-    scatter = double(f"{_scatter(money)} || 'e-4'")
-    return f"sqrt({scatter} / count({money}) / greatest(count({money}) - 1, 1))"
+    scatter = double(_scatter(money))
+    return f"sqrt({scatter} / count({money}) / greatest(count({money}) - 1, 1)) / 100"
 
 
 def rounded_statistics(money: str) -> str:

@@ -18,22 +18,38 @@ from trimestra.storage import output_folder
 
 
 def extract_listing_links(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The resolved year-folder and archive links of all stored directory pages."""
+    """The resolved year-folder and archive links of all stored directory pages.
+
+    One row per link, repeats included, numbered within its page. Anchors inside comments and
+    scripts do not count.
+    """
     return filing_links(read_table(spark, data_dir, "listing_pages"))
 
 
 def select_latest_archives(spark: SparkSession, data_dir: str, count: int = 3) -> DataFrame:
-    """The newest archives that each site lists, crossing years when needed."""
+    """The newest archives that each site lists, crossing years when needed.
+
+    Newest means last by year link and then by URL, compared as text. Files count, not quarters, so
+    a correction takes a place of its own.
+    """
     return latest_archives(read_table(spark, data_dir, "listing_pages"), count)
 
 
 def scan_archive_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw lines of every readable CSV member of every archive."""
+    """The raw lines of every readable CSV member of every archive.
+
+    Values are as written. A column that the member lacks is null and an empty field is '', because
+    cleaning treats the two differently. Records with too many fields are skipped.
+    """
     return lines_of(scan_archives(land_files(read_files(spark, data_dir, "filing_archives"))))
 
 
 def archive_scan_errors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every archive and member that cannot be loaded, with the reason."""
+    """Every archive and member that cannot be loaded, with the reason.
+
+    ``error_kind`` is ``bad_archive`` if the ZIP does not open, ``bad_member`` if a member does not
+    unpack or fails its checksum, and ``missing_column`` if it lacks the id or a balance.
+    """
     archives = read_files(spark, data_dir, "filing_archives")
     return failures_of(scan_archives(archives, headers_only=True))
 
@@ -46,27 +62,41 @@ def archive_layout_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_latest_quarters(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, count: int = 3
 ) -> DataFrame:
-    """Publish expenses per company and quarter from each site's newest archives."""
+    """Publish expenses per company and quarter from each site's newest archives.
+
+    The archives are fetched into a folder and cleaned member by member. The job overwrites the
+    consolidated CSV and a report of what failed; a failure never keeps the rest from loading.
+    """
     pages = read_table(spark, data_dir, "listing_pages")
     archives = read_files(spark, data_dir, "filing_archives")
     return run_ingest(pages, archives, output_folder(spark, out_dir, "ingest"), count)
 
 
 def backfill_archives(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Append the lines of all archives not loaded yet, and return the manifest of all."""
+    """Append the lines of all archives not loaded yet, and return the manifest of all.
+
+    The manifest has each archive's status and control totals. Given the same ``out_dir``, a stopped
+    or repeated run ends with the same lines as a single one.
+    """
     archives = read_files(spark, data_dir, "filing_archives")
     return run_backfill(archives, output_folder(spark, out_dir, "backfill"))
 
 
 def scan_registry_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The records of all registry files, with tidy column names and parsed dates."""
+    """The records of all registry files, with tidy column names and parsed dates.
+
+    Blank fields and absent columns are null. Records with too many fields are skipped.
+    """
     return registry_records(land_files(read_files(spark, data_dir, "registry_files")))
 
 
 def ingest_registry_files(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Publish the newest registration of each tax id over all registry files."""
+    """Publish the newest registration of each tax id over all registry files.
+
+    The job overwrites the clean registry CSV. Tax ids are compared as written, not validated.
+    """
     files = land_files(read_files(spark, data_dir, "registry_files"))
     folder = f"{output_folder(spark, out_dir, 'registry')}/{CLEAN_REGISTRY}"
     return write_csv(current_companies(published_registrations(files)), folder)
@@ -80,7 +110,11 @@ def scan_sniffed_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_mart_export(
     spark: SparkSession, data_dir: str, number_format: str = "brazilian"
 ) -> DataFrame:
-    """The typed reporting rows of each installation's export."""
+    """The typed reporting rows of each installation's export.
+
+    Each folder's first ``resultado_despesas*.csv`` is read, and rows without a company name are
+    dropped. No matching file gives an empty table; an unreadable one stops the job.
+    """
     exports = first_export_per_folder(read_files(spark, data_dir, "export_files"))
     return exported_mart(land_files(exports), number_format)
 
@@ -88,7 +122,11 @@ def load_mart_export(
 def refresh_mart_from_archives(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Rebuild the warehouse and its reporting table from the published files, restartably."""
+    """Rebuild the warehouse and its reporting table from the published files, restartably.
+
+    It runs ingest, enrichment, load and export in order. After a stop, a call with the same
+    ``out_dir`` goes on at the first unfinished stage.
+    """
     return Refresh(
         spark,
         read_table(spark, data_dir, "listing_pages"),

@@ -9,12 +9,18 @@ from trimestra.sources.tables import read_expenses, read_warehouse
 
 
 def forecast_quarter_expenses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forecasts of the newest stored quarter from the earlier ones, beside what was filed."""
+    """Forecasts of the newest stored quarter from the earlier ones, beside what was filed.
+
+    The model never sees that quarter's amounts, so the two columns measure its accuracy.
+    """
     return backtest_newest_quarter(*read_warehouse(spark, data_dir))
 
 
 def predict_missing_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A suggested category for every filer, learned from the companies that have one."""
+    """A suggested category for every filer, learned from the companies that have one.
+
+    A fifth of the labelled companies, marked ``test``, are held out to measure its accuracy.
+    """
     return suggest_categories(*read_warehouse(spark, data_dir))
 
 

@@ -16,7 +16,11 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lines that have a balance, with clean ids, amounts, tax ids, names and periods."""
+    """The lines that have a balance, with clean ids, amounts, tax ids, names and periods.
+
+    Unreadable ids and balances, and negative balances, become 0. Within a file, all named lines of
+    a tax id take its most recent name. Malformed declared periods are labelled, not dropped.
+    """
     return clean_lines(_lines(spark, data_dir)).select(
         "line_id",
         "registro_ans",
@@ -31,7 +35,11 @@ def clean_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def consolidate_ledger(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Publish the whole cleaned ledger as expenses per company and quarter."""
+    """Publish the whole cleaned ledger as expenses per company and quarter.
+
+    The quarter comes from the archive's name, and repeated and late lines all count. The job
+    overwrites the consolidated CSV.
+    """
     folder = f"{output_folder(spark, out_dir, 'consolidate')}/{CONSOLIDATED}"
     return write_csv(consolidate_lines(_lines(spark, data_dir)), folder)
 
@@ -42,7 +50,10 @@ def name_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repair_names_across_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every line with the latest name that its tax id has anywhere in the ledger."""
+    """Every line with the latest name that its tax id has anywhere in the ledger.
+
+    ``clean_ledger`` does this file by file, so a renamed company keeps its old name in old files.
+    """
     repaired = repair_names(_lines(spark, data_dir))
     return repaired.select("line_id", "cnpj", "razao_social", "was_changed")
 
@@ -53,7 +64,10 @@ def check_declared_periods(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def amount_format_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The closing balances that read differently if points are thousands marks."""
+    """The closing balances that read differently if points are thousands marks.
+
+    Cleaning reads ``1.234,56`` as 0, so these lines show how much money that rule loses.
+    """
     return ledger_audits.ambiguous_amounts(_lines(spark, data_dir))
 
 
@@ -63,12 +77,18 @@ def ledger_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def balance_continuity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The company-quarters that do not open with the balance that the last one closed with."""
+    """The company-quarters that do not open with the balance that the last one closed with.
+
+    A break suggests a restatement or missing lines. Company 0 and unknown periods are left out.
+    """
     return ledger_audits.balance_breaks(_lines(spark, data_dir))
 
 
 def recover_ids_by_tax_id(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The company behind each line with a junk or unknown id, found by its tax id."""
+    """The company behind each line with a junk or unknown id, found by its tax id.
+
+    ``registro_ans`` is set only if exactly one company has that tax id.
+    """
     companies = read_table(spark, data_dir, "entities")
     return ledger_audits.recover_ids(_lines(spark, data_dir), companies)
 

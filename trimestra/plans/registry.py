@@ -8,7 +8,10 @@ from trimestra.sources.tables import read_expenses, read_registrations
 
 
 def clean_registry(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The most recent registration of each tax id."""
+    """The most recent registration of each tax id.
+
+    Undated registrations lose, and all values come from the winning row as written.
+    """
     return current_companies(read_registrations(spark, data_dir))
 
 
@@ -19,7 +22,10 @@ def validate_tax_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def superseded_registrations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each registration that the clean registry discards, and the one that replaces it."""
+    """Each registration that the clean registry discards, and the one that replaces it.
+
+    Expenses filed under an old id miss the statistics unless ``still_listed`` is true.
+    """
     return replaced_ids(read_registrations(spark, data_dir))
 
 

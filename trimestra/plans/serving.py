@@ -60,7 +60,10 @@ def list_page(
     page: int = 2,
     page_size: int = DEFAULT_PAGE_SIZE,
 ) -> DataFrame:
-    """One page of the served rows that match a regular expression, with the number of matches."""
+    """One page of the served rows that match a regular expression, with the number of matches.
+
+    Rows are company-quarters, ordered by id, year and quarter. A page or size below 1 is refused.
+    """
     return listing.listing_page(_mart(spark, data_dir), q, page, page_size)
 
 
@@ -76,7 +79,10 @@ def list_page_envelope(
 
 
 def saved_search_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The page of rows, total and page count of every saved search."""
+    """The page of rows, total and page count of every saved search.
+
+    Terms are plain text, not regular expressions. A page or size below 1 gets a null answer.
+    """
     return answer_searches(read_table(spark, data_dir, "saved_searches"), _mart(spark, data_dir))
 
 
@@ -95,14 +101,20 @@ def page_totals_by_name(
 
 
 def entity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The name, state and total of the company in every logged summary request."""
+    """The name, state and total of the company in every logged summary request.
+
+    A request that was logged twice is answered once, and one for an unknown company not at all.
+    """
     requests = read_table(spark, data_dir, "lookup_requests")
     summaries = served.company_summaries(_mart(spark, data_dir))
     return served.answer_requests(requests, "summary", summaries)
 
 
 def entity_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The quarters, mean and deviation of the company in every logged history request."""
+    """The quarters, mean and deviation of the company in every logged history request.
+
+    A request that was logged twice is answered once, and one for an unknown company not at all.
+    """
     requests = read_table(spark, data_dir, "lookup_requests")
     histories = served.company_histories(_mart(spark, data_dir))
     return served.answer_requests(requests, "history", histories)
@@ -130,12 +142,18 @@ def top_states_row_weighted(spark: SparkSession, data_dir: str, k: int = 5) -> D
 
 
 def above_mean_score(spark: SparkSession, data_dir: str, min_quarters: int = 2) -> DataFrame:
-    """The companies repeatedly above the mean as served, with a score in place of the rank."""
+    """The companies repeatedly above the mean as served, with a score in place of the rank.
+
+    The score is 1,000 points for each quarter above the mean, plus the company's total expenses.
+    """
     return served.scored_high_spenders(_mart(spark, data_dir), min_quarters)
 
 
 def dashboard_feed(spark: SparkSession, data_dir: str, q: str = "", page: int = 2) -> DataFrame:
-    """The figures and captions of the dashboard's pie, state and growth panels."""
+    """The figures and captions of the dashboard's pie, state and growth panels.
+
+    The pie shows one page of the rows that match ``q``; the other two cover all served rows.
+    """
     return dashboard_panels(_mart(spark, data_dir), q, page)
 
 

@@ -24,7 +24,10 @@ def stream_consolidate_ledger(
 def stream_filing_arrivals(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Keep the lines and companies per day of filing and reported quarter current."""
+    """Keep the lines and companies per day of filing and reported quarter current.
+
+    A line counts for the day on which it was filed, even if it arrives months later.
+    """
     lines = stream_table(spark, data_dir, "ledger_lines")
     out_dir = output_folder(spark, out_dir, "stream-arrivals")
     return ledger.maintain_arrivals(lines, out_dir, every)
@@ -33,7 +36,10 @@ def stream_filing_arrivals(
 def stream_archive_ingest(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Ingest archives as they are published; a corrected one replaces its predecessor."""
+    """Ingest archives as they are published; a corrected one replaces its predecessor.
+
+    Of the archives with lines in one folder and quarter, only the one published last counts.
+    """
     published = stream_files(spark, data_dir, "filing_archives")
     out_dir = output_folder(spark, out_dir, "stream-archives")
     return archives.maintain_archive_totals(published, out_dir, every)

@@ -6,6 +6,7 @@ from trimestra.plans.common_sql import (
     KEPT_LINES,
     LATEST_REGISTRATIONS,
     PARSED_LINES,
+    double,
 )
 
 STREAM_CONSOLIDATE_LEDGER = f"""
@@ -31,7 +32,7 @@ STREAM_STATE_TOTALS = f"""
 SELECT uf, count(*) AS row_count,
     count(DISTINCT registro_ans) FILTER (valor_despesas IS NOT NULL) AS company_count,
     sum(valor_despesas) AS total_despesas_uf,
-    total_despesas_uf / company_count AS media_despesas_por_operadora
+    {double("total_despesas_uf * 100")} / (company_count * 100) AS media_despesas_por_operadora
 FROM {DETAILED_EXPENSES} GROUP BY uf
 """
 

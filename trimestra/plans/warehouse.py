@@ -41,7 +41,11 @@ def foreign_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_typed_expenses(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Import the staged expenses, and return every row typed, with any reason to reject it."""
+    """Import the staged expenses, and return every row typed, with any reason to reject it.
+
+    Accepted rows replace the expense table. A row with a null or repeated key, over-long text or an
+    unreadable year or amount is quarantined with its original text.
+    """
     checked = check_expenses(read_table(spark, data_dir, "staged_expenses"))
     imported = warehouse.import_expenses(checked, output_folder(spark, out_dir, "load-expenses"))
     return typed_expenses(imported, "row_id", "reject_reason").select(
@@ -52,7 +56,11 @@ def load_typed_expenses(
 def load_typed_registry(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Import the clean registry, and return every row with any reason to reject it."""
+    """Import the clean registry, and return every row with any reason to reject it.
+
+    Accepted rows replace the company table. A row with a null or repeated id or over-long text is
+    quarantined; nothing is cut to fit.
+    """
     checked = check_companies(clean_registry(spark, data_dir))
     return warehouse.import_companies(checked, output_folder(spark, out_dir, "load-registry"))
 
@@ -60,7 +68,10 @@ def load_typed_registry(
 def add_placeholder_entities(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Store the company table completed with a placeholder for every unknown filer."""
+    """Store the company table completed with a placeholder for every unknown filer.
+
+    Afterwards every stored or staged expense that has an id also has a company.
+    """
     expenses, companies = read_warehouse(spark, data_dir)
     staged = read_table(spark, data_dir, "staged_expenses")
     completed = with_placeholders(companies, expenses, staged)
@@ -70,7 +81,11 @@ def add_placeholder_entities(
 
 
 def load_warehouse(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Load the staged expenses and the registry into keyed tables; return the reporting table."""
+    """Load the staged expenses and the registry into keyed tables; return the reporting table.
+
+    It has one row per accepted expense. The statistics are those of the enrichment job, so they
+    also reflect the expenses that the load rejects.
+    """
     staged = read_table(spark, data_dir, "staged_expenses")
     registry = materialize(clean_registry(spark, data_dir))
     statistics = registry_statistics(distinct_expenses(staged), registry)
@@ -87,7 +102,11 @@ def load_csv_files(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 
 def build_mart(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Rebuild the reporting table from the whole stored history, and export it as CSV."""
+    """Rebuild the reporting table from the whole stored history, and export it as CSV.
+
+    It has one row per expense. A company's total, mean and deviation repeat on all its rows, and
+    are null for placeholders and for companies without a name, a state or a non-zero amount.
+    """
     expenses, companies = read_warehouse(spark, data_dir)
     out_dir = output_folder(spark, out_dir, "mart")
     mart = warehouse.store_mart(mart_from_history(companies, expenses), out_dir)
@@ -109,7 +128,11 @@ def stats_with_registry(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_quarterly_expenses(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Merge the staged expenses into a stored copy of the expense table, and return it."""
+    """Merge the staged expenses into a stored copy of the expense table, and return it.
+
+    The last valid staged row of a key wins. ``merge_action`` says whether it was ``inserted``,
+    ``updated`` or ``unchanged``; stored keys that no staged row has are ``kept``.
+    """
     return merges.merge_expenses(
         read_table(spark, data_dir, "quarterly_expenses"),
         read_table(spark, data_dir, "staged_expenses"),
@@ -118,7 +141,11 @@ def upsert_quarterly_expenses(
 
 
 def upsert_registry(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Merge the clean registry into a stored copy of the company table, and return it."""
+    """Merge the clean registry into a stored copy of the company table, and return it.
+
+    Companies that have left the registry are ``kept``; the others are ``inserted``, ``updated`` or
+    ``unchanged``.
+    """
     return merges.merge_companies(
         read_table(spark, data_dir, "entities"),
         clean_registry(spark, data_dir),
@@ -129,7 +156,10 @@ def upsert_registry(spark: SparkSession, data_dir: str, out_dir: str | None = No
 def reload_filed_quarters(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Replace the ledger's quarters in a stored copy of the expense table, and return it."""
+    """Replace the ledger's quarters in a stored copy of the expense table, and return it.
+
+    A restated quarter is replaced whole, so a company that did not file again loses its row there.
+    """
     reloaded = merges.reload_quarters(
         read_table(spark, data_dir, "quarterly_expenses"),
         read_table(spark, data_dir, "ledger_lines"),

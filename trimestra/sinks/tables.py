@@ -21,8 +21,12 @@ def replace_table(rows: DataFrame, folder: str) -> DataFrame:
 
 
 def by_period() -> Column:
-    """Partitions like ``2025-1T``; odd years and quarters share partitions named ``other``."""
-    year = F.coalesce(F.col("ano").try_cast("int").cast("string"), F.lit("other"))
+    """Partitions like ``2025-1T``.
+
+    Years outside this century and odd quarters count as ``other``, so there are at most 505.
+    """
+    number = F.col("ano").try_cast("int")
+    year = F.when(number.between(2000, 2099), number.cast("string")).otherwise("other")
     quarter = F.when(F.col("trimestre").isin(QUARTERS), F.col("trimestre")).otherwise("other")
     return F.concat_ws("-", year, quarter)
 

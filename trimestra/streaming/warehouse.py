@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trimestra import storage
+from trimestra.functions.measures import unrounded_share
 from trimestra.operators.columns import empty_table, union_batches
 from trimestra.operators.companies import with_company
 from trimestra.operators.enrichment import DUPLICATE_KEY, with_typed_amount
@@ -43,7 +44,7 @@ def maintain_state_totals(
             F.count_if(~F.col("is_marker")).alias("row_count"),
             company_count.alias("company_count"),
             total.cast(MONEY_GRAND_SUM).alias("total_despesas_uf"),
-            F.try_divide(total.cast("double"), company_count).alias("media_despesas_por_operadora"),
+            unrounded_share(total, company_count).alias("media_despesas_por_operadora"),
         )
     )
     table = PartitionedTable.like(states, f"{out_dir}/state_totals", by_hash("uf", buckets=1))
