@@ -1,18 +1,23 @@
 """Properties of the physical plans that decide whether a query survives large, skewed tables."""
 
 import re
+import subprocess
+import sys
 from collections import Counter
 
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from tests.support import AS_IF_LARGE, settings, values
+from trimestra.operators import clipping, components
 from trimestra.operators.enrichment import companies_with_expenses
 from trimestra.operators.ledger import clean_lines
 from trimestra.operators.names import repair_names
 from trimestra.operators.served import answer_requests
 from trimestra.operators.skew import lookup_join
 from trimestra.plans import analytics, enrichment, ingestion, ledger, registry, serving
+from trimestra.sources import decoding
 
 ROWS = 300_000
 MANY_PARTITIONS = AS_IF_LARGE | {"spark.sql.shuffle.partitions": "16"}
@@ -128,3 +133,10 @@ def test_a_lookup_filters_in_every_scan(spark, odd_dir, plan_of):
 
 def test_each_task_keeps_only_its_leaders_per_state(spark, odd_dir, plan_of):
     assert "5, Partial" in plan_of(analytics.top_growth_per_state(spark, odd_dir))
+
+
+def test_task_code_loads_where_the_package_is_not_installed():
+    tasks = [decoding.cut_archives, decoding.cut_csv_files, decoding.cut_and_parse]
+    tasks += [decoding.store_files, components._contract, clipping._clip_bands]
+    load = "import pickle, sys; sys.modules['trimestra'] = None; pickle.load(sys.stdin.buffer)"
+    subprocess.run([sys.executable, "-c", load], input=cloudpickle.dumps(tasks), check=True)

@@ -76,8 +76,9 @@ def test_a_large_member_is_numbered_across_blocks_and_dropped_whole_if_damaged(s
 def test_decoding_holds_only_a_block_of_a_member_at_a_time(field):
     archive = zip_of({"a.csv": HEADER + f"1;2;{field}\n" * 100_000})
     file = pa.record_batch({"source": ["u"], "content": [archive]})
-    batches = decoding.cut_archives([file], headers_only=False)
-    assert max(batch.nbytes for batch in batches) < 3 * decoding.BLOCK_BYTES
+    cut = list(decoding.cut_archives([file], headers_only=False))
+    parsed = list(decoding.parse_blocks(pa.Table.from_batches(cut).combine_chunks().to_batches()))
+    assert max(batch.nbytes for batch in cut + parsed) < 3 * decoding.BLOCK_BYTES
 
 
 @examples(max_examples=2000, deadline=None, database=None, derandomize=True)

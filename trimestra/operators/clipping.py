@@ -19,6 +19,7 @@ from trimestra.operators.companies import with_company
 from trimestra.operators.skew import lookup_join
 from trimestra.storage import hold, materialize
 
+# Tasks receive this module's functions by value, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # The bands per doubling of an amount, and per split of a band. However many amounts it has, a

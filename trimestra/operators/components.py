@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from trimestra.operators.skew import lookup_join, salt_by_value, with_group_values
 from trimestra.storage import materialize
 
+# Tasks receive this module's functions by value, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Arrow batches that a task contracts at once: two million edges at the default batch size.

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trimestra.functions.numbers import zero_if_null
+from trimestra.operators.columns import with_costly_columns
 from trimestra.operators.ledger import clean_balances, company_id, with_filed_period
 from trimestra.schemas import MONEY
 
@@ -24,9 +25,9 @@ def distinct_filers(lines: DataFrame) -> DataFrame:
         "approx_companies": F.col("registro_ans"),
         "approx_accounts": F.when(code != "", F.xxhash64("registro_ans", code)),
     }
-    identified = lines.withColumn("registro_ans", company_id()).where(F.col("registro_ans") != 0)
+    identified = with_costly_columns(lines, {"registro_ans": company_id()})
     quarters = (
-        with_filed_period(identified)
+        with_filed_period(identified.where(F.col("registro_ans") != 0))
         .groupBy("trimestre", "ano")
         .agg(
             F.count("*").alias("line_count"),

@@ -239,9 +239,17 @@ def cut_csv_files(
     return _batches(blocks())
 
 
+def _in_small_batches(batches: Batches) -> Batches:
+    """Spark sends batches of up to 64 MB, which would take a gigabyte as Python lists."""
+    for batch in batches:
+        step = batch.num_rows * BLOCK_BYTES // max(batch.nbytes, 1) + 1
+        for start in range(0, batch.num_rows, step):
+            yield batch.slice(start, step)
+
+
 def parse_blocks(blocks: Batches) -> Batches:
     """Text blocks with their text split into records and fields. Empty lines are no records."""
-    for batch in blocks:
+    for batch in _in_small_batches(blocks):
         records = [
             list(_records(io.StringIO(text, newline=""), delimiter)) if text else []
             for text, delimiter in zip(batch["text"].to_pylist(), batch["delimiter"].to_pylist())
