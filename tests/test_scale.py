@@ -137,6 +137,6 @@ def test_each_task_keeps_only_its_leaders_per_state(spark, odd_dir, plan_of):
 
 def test_task_code_loads_where_the_package_is_not_installed():
     tasks = [decoding.cut_archives, decoding.cut_csv_files, decoding.cut_and_parse]
-    tasks += [decoding.store_files, components._contract, clipping._clip_bands]
+    tasks += [decoding.store_files, components._collapse, clipping._clip_bands]
     load = "import pickle, sys; sys.modules['trimestra'] = None; pickle.load(sys.stdin.buffer)"
     subprocess.run([sys.executable, "-c", load], input=cloudpickle.dumps(tasks), check=True)

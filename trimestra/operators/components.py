@@ -1,8 +1,8 @@
 """Connected components of a graph of ids.
 
 This is the alternating star algorithm of Kiveris et al., "Connected Components in MapReduce and
-Beyond" (2014). Each task also contracts the edges that it happens to hold, which saves most passes
-once the graph has shrunk. An edge always points from a ``node`` to a smaller ``parent``.
+Beyond" (2014). Its small-star step is done by letting each task collapse all the edges it holds,
+which also ends the passes early. An edge always points from a ``node`` to a smaller ``parent``.
 """
 
 import sys
@@ -15,14 +15,16 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trimestra.operators.skew import lookup_join, salt_by_value, with_group_values
+from trimestra.operators.skew import lookup_join
 from trimestra.storage import materialize
 
 # Tasks receive this module's functions by value, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Arrow batches that a task contracts at once: two million edges at the default batch size.
-BATCHES_PER_CONTRACTION = 200
+# Arrow batches that a task collapses at once: two million edges at the default batch size.
+BATCHES_AT_ONCE = 200
+
+_ENDS = ("node", "parent")
 
 
 def _star_edges(nodes: np.ndarray, parents: np.ndarray) -> pa.RecordBatch:
@@ -39,10 +41,19 @@ def _star_edges(nodes: np.ndarray, parents: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({"node": ids[linked], "parent": ids[root][linked]})
 
 
-def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    while held := list(islice(batches, BATCHES_PER_CONTRACTION)):
-        edges = pa.Table.from_batches(held)
-        yield _star_edges(edges["node"].to_numpy(), edges["parent"].to_numpy())
+def _collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Collapse edges piece by piece. If they are sorted by node, each node keeps a single one."""
+    last_edge = []
+    while held := list(islice(batches, BATCHES_AT_ONCE)):
+        ends = (np.concatenate([batch[end] for batch in last_edge + held]) for end in _ENDS)
+        stars = _star_edges(*ends)
+        yield stars[:-1]
+        last_edge = [stars[-1:]]
+    yield from last_edge
+
+
+def _collapsed(edges: DataFrame) -> DataFrame:
+    return edges.select(*_ENDS).mapInArrow(_collapse, "node bigint, parent bigint")
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
@@ -54,11 +65,8 @@ def _large_star(edges: DataFrame) -> DataFrame:
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
-    """Keep each node's edge to its smallest parent, and point its other parents there too."""
-    smallest = {"smallest": F.when(F.min("parent") < F.max("parent"), F.min("parent"))}
-    return with_group_values(edges, ["node"], salt_by_value("parent"), smallest).selectExpr(
-        "if(parent > smallest, parent, node) AS node", "coalesce(smallest, parent) AS parent"
-    )
+    """Join each node's parents. Collapsing before the shuffle as well keeps hot nodes small."""
+    return _collapsed(_collapsed(edges).repartition("node").sortWithinPartitions("node"))
 
 
 def _are_stars(edges: DataFrame) -> bool:
@@ -70,9 +78,7 @@ def _are_stars(edges: DataFrame) -> bool:
 
 def smallest_connected_ids(edges: DataFrame) -> DataFrame:
     """Each ``node`` with the smallest id of its component as ``parent``; that id has no row."""
-    while True:
-        distinct = edges.select("node", "parent").distinct()
-        edges = materialize(distinct.mapInArrow(_contract, "node bigint, parent bigint"))
-        if _are_stars(edges):
-            return edges
-        edges = _small_star(materialize(_large_star(edges)))
+    edges = materialize(_small_star(edges))
+    while not _are_stars(edges):
+        edges = materialize(_small_star(_large_star(edges)))
+    return edges
