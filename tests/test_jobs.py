@@ -3,6 +3,7 @@
 from pathlib import Path
 from unittest import mock
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 
@@ -109,13 +110,16 @@ def test_no_table_is_published_if_a_key_is_broken(spark, odd_dir, out_dir):
     assert not list(Path(out_dir).glob("*.parquet"))
 
 
-def test_the_mart_export_is_ordered_across_its_files(spark, odd_dir, out_dir):
+def test_the_export_is_ordered_across_files_and_the_table_within_them(spark, odd_dir, out_dir):
     with settings(spark, AS_IF_LARGE):
         mart = warehouse.build_mart(spark, odd_dir, out_dir)
     export = f"{out_dir}/resultado_despesas"
     keys = [(int(r["registro_ans"]), int(r["ano"]), r["trimestre"]) for r in csv_rows(export)]
     assert keys == sorted(values(mart, "registro_ans", "ano", "trimestre"))
     assert len(file_times(export)) > 1
+    for file in file_times(f"{out_dir}/resultado_despesas.parquet"):
+        ids = pq.read_table(file)["registro_ans"].to_pylist()
+        assert ids == sorted(ids)
 
 
 @pytest.mark.parametrize(
@@ -154,7 +158,7 @@ def test_a_loaded_warehouse_can_be_merged_into_and_reloaded_in_place(spark, data
     data.add("registry_raw", [(1, "1", "B", None, "SP", "2025-01-01")])
     warehouse.upsert_registry(spark, data.path, data.path)
     mart = warehouse.build_mart(spark, data.path, data.path)
-    assert values(mart, "razao_social", "valor_despesas") == [("B", 10), ("B", 30)]
+    assert sorted(values(mart, "razao_social", "valor_despesas")) == [("B", 10), ("B", 30)]
 
 
 def test_a_table_that_the_jobs_did_not_write_is_not_merged_into(spark, data):

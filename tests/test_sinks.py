@@ -60,14 +60,14 @@ def test_json_lines_parse_back_to_the_served_values(spark, data, out_dir):
 def test_a_half_written_delivery_is_unpublished_until_it_is_replaced(spark, out_dir):
     rows = spark.range(3).selectExpr("id AS registro_ans", "'ab' AS razao_social")
     datasets = {"a": rows, "b": rows.limit(0)}
-    first = values(delivery.publish_delivery(spark, datasets, out_dir))
-    assert sorted(first) == [("a", 3, 3, 6), ("b", 0, 0, 0)]
+    first = sorted(values(delivery.publish_delivery(spark, datasets, out_dir)))
+    assert first == [("a", 3, 3, 6), ("b", 0, 0, 0)]
     failing = rows.withColumn("razao_social", F.raise_error("stopped").cast("string"))
     with pytest.raises(Exception, match="stopped"):
         delivery.publish_delivery(spark, {"a": rows, "b": failing}, out_dir)
     with pytest.raises(FileNotFoundError):
         delivery.dataset_path(spark, out_dir, "a")
-    assert values(delivery.publish_delivery(spark, datasets, out_dir)) == first
+    assert sorted(values(delivery.publish_delivery(spark, datasets, out_dir))) == first
     folder = delivery.dataset_path(spark, out_dir, "a")
     assert len(csv_rows(folder)) == 3
     assert {part.suffix for part in Path(folder).glob("part-*")} == {".gz"}

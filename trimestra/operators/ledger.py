@@ -58,11 +58,12 @@ def parse_balance(column: str) -> Column:
 
 def with_balances(lines: DataFrame) -> DataFrame:
     """Type the id and both balances. Unreadable and negative balances become 0."""
-    balances = {
-        "vl_saldo_inicial": clamp_negative(parse_balance("vl_saldo_inicial")),
-        "valor_despesas": clamp_negative(parse_balance("vl_saldo_final")),
-    }
-    return with_costly_columns(lines, balances).withColumn("registro_ans", company_id())
+    opening = clamp_negative(parse_balance("vl_saldo_inicial"))
+    closing = clamp_negative(parse_balance("vl_saldo_final"))
+    # The opening balance stays a plain column: many jobs need it only where the closing one is 0.
+    return with_costly_columns(lines, {"valor_despesas": closing}).withColumns(
+        {"registro_ans": company_id(), "vl_saldo_inicial": opening}
+    )
 
 
 def clean_balances(lines: DataFrame) -> DataFrame:
