@@ -1,5 +1,9 @@
 """Every query with an exact result, against its SQL statement or its brute-force version."""
 
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import nullcontext
+from threading import Lock
+
 import pytest
 
 from tests import brute_force
@@ -111,6 +115,9 @@ BRUTE_FORCED = [
 # The wording of these columns is free; other tests check what they must hold.
 FREE_TEXT = ["detail", "json_record"]
 
+# Starting a stream briefly changes session settings, so streams take turns.
+ONE_STREAM = Lock()
+
 every_query = pytest.mark.parametrize(
     "query", [*STATED_IN_SQL, *BRUTE_FORCED], ids=lambda query: query.__name__
 )
@@ -121,21 +128,46 @@ def check(spark, query, data_dir):
         expected = sql_rows(data_dir, STATED_IN_SQL[query])
     else:
         expected = getattr(brute_force, query.__name__)(data_dir)
-    assert_same_rows(query(spark, data_dir).drop(*FREE_TEXT), expected)
+    with ONE_STREAM if query.__module__ == streams.__name__ else nullcontext():
+        result = query(spark, data_dir)
+    assert_same_rows(result.drop(*FREE_TEXT), expected)
     return expected
 
 
+def check_selected(request, spark, data_dir):
+    """The finished checks of the tests that use a fixture. They overlap, as each mostly waits."""
+    tests = (test for test in request.session.items if request.fixturename in test.fixturenames)
+    queries = [test.callspec.params["query"] for test in tests]
+    with ThreadPoolExecutor(4) as pool:
+        return {query: pool.submit(check, spark, query, data_dir) for query in queries}
+
+
+@pytest.fixture(scope="module")
+def sample_checks(request, spark, sample_dir):
+    return check_selected(request, spark, sample_dir)
+
+
+@pytest.fixture(scope="module")
+def odd_checks(request, spark, odd_dir):
+    with settings(spark, AS_IF_LARGE):
+        return check_selected(request, spark, odd_dir)
+
+
+@pytest.fixture(scope="module")
+def empty_checks(request, spark, empty_dir):
+    return check_selected(request, spark, empty_dir)
+
+
 @every_query
-def test_sample_tables(spark, sample_dir, query):
-    assert check(spark, query, sample_dir)
+def test_sample_tables(sample_checks, query):
+    assert sample_checks[query].result(), "the tables give this query no rows to compare"
 
 
 @every_query
-def test_odd_rows_with_the_plans_of_large_tables(spark, odd_dir, query):
-    with settings(spark, AS_IF_LARGE):
-        assert check(spark, query, odd_dir)
+def test_odd_rows_with_the_plans_of_large_tables(odd_checks, query):
+    assert odd_checks[query].result(), "the tables give this query no rows to compare"
 
 
 @every_query
-def test_empty_tables(spark, empty_dir, query):
-    check(spark, query, empty_dir)
+def test_empty_tables(empty_checks, query):
+    empty_checks[query].result()
