@@ -70,7 +70,7 @@ class _StoredFile(io.BufferedReader):
             raise StorageError(str(error)) from error
 
 
-class _Storage:
+class FileSystems:
     """Opens Hadoop-style paths through Arrow, with one connection per file system."""
 
     def __init__(self) -> None:
@@ -204,7 +204,7 @@ def cut_archives(files: Batches, headers_only: bool) -> Batches:
     """
 
     def blocks() -> Iterator[dict]:
-        storage = _Storage()
+        storage = FileSystems()
         for file in _rows(files):
             source = {"source": file["source"], "published_at": file.get("published_at")}
             stream = storage.open(file)
@@ -226,7 +226,7 @@ def cut_csv_files(
     """Text blocks of plain CSV files, with tidy headers. An unreadable file fails the task."""
 
     def blocks() -> Iterator[dict]:
-        storage = _Storage()
+        storage = FileSystems()
         for file in _rows(files):
             try:
                 with storage.open(file) as stream:
@@ -269,7 +269,7 @@ def store_files(files: Batches, folder: str) -> Batches:
     files that the successful one lists.
     """
     subfolder = f"{folder}/{TaskContext.get().taskAttemptId()}"
-    file_system, location = _Storage().locate(subfolder)
+    file_system, location = FileSystems().locate(subfolder)
     file_system.create_dir(location)
     for batch_no, batch in enumerate(files):
         listed = []
