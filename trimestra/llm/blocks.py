@@ -12,9 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 BLOCK_BYTES = 2 << 20
-
-# Turns a block of values into one array per new column.
-BlockFunction = Callable[[pa.Array], Sequence[pa.Array | np.ndarray]]
+# For work that is done once per distinct word of a block, and so gains from a larger one.
+LARGE_BLOCK_BYTES = 6 << 20
 
 
 def spans(sizes: np.ndarray, limit: int) -> Iterator[slice]:
@@ -69,6 +68,12 @@ def joined_bytes(values: pa.Array) -> np.ndarray:
     return np.frombuffer(data or b"", np.uint8)[start:stop]
 
 
+def python_strings(texts: pa.Array) -> list[str]:
+    """Strings or UTF-8 values as Python strings: null is empty, and invalid bytes are U+FFFD."""
+    values = texts.cast(pa.large_binary()).fill_null(b"").to_numpy(zero_copy_only=False)
+    return [value.decode(errors="replace") for value in values]
+
+
 def row_blocks(
     batches: Iterable[pa.RecordBatch], column: str = "text", limit: int = BLOCK_BYTES
 ) -> Iterator[pa.RecordBatch]:
@@ -82,19 +87,18 @@ def with_computed(
     rows: DataFrame,
     column: str,
     new_columns: str,
-    prepare: Callable[[], BlockFunction],
+    apply: Callable[[pa.Array], Sequence[pa.Array | np.ndarray]],
     limit: int = BLOCK_BYTES,
 ) -> DataFrame:
     """Add the columns declared in ``new_columns``, replacing any of the same name.
 
-    Each task calls ``prepare`` once and applies what it returns to blocks of ``column``. No other
-    column leaves the JVM, and nothing is shuffled.
+    ``apply`` turns a block of ``column`` into one array for each of them. No other column leaves
+    the JVM, and nothing is shuffled.
     """
     schema = StructType.fromDDL(new_columns)
     names = schema.names
 
     def compute(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        apply = prepare()
         for values in batches:
             for span in spans(lengths_of(values), limit):
                 yield pa.StructArray.from_arrays(list(apply(values[span])), names)

@@ -4,85 +4,110 @@ Both are a single pass without a shuffle. The broadcast vocabulary has the size
 """
 
 import json
-import struct
-from collections.abc import Mapping, Sequence
-from heapq import heapify, heappop, heappush
+from heapq import heappop, heappush
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import regex
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from trimestra.llm import blocks
-
-# How byte-level tokenizers cut a text into the words within which symbols may merge.
-WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-
-# A task remembers the ids of this many words, of at most this many characters each.
-CACHED_WORDS = 400_000
-CACHED_WORD_LENGTH = 64
+from trimestra.llm.pretokenizer import character_kinds, cut_words
 
 _ID = np.dtype("<u4")
-_GONE = -1
-
-# For a pair of adjacent ids: the rank of their merge and the id it gives.
-Merges = Mapping[tuple[int, int], tuple[int, int]]
-
-
-def merge_symbols(ids: Sequence[int], merges: Merges) -> list[int]:
-    """Apply merges to one word, lowest rank first and leftmost first, in O(n log n).
-
-    The symbols form a doubly linked list, and a heap holds the possible merges. An entry is not
-    removed when a neighbouring merge spoils it, but recognised as stale when it comes up.
+# In place of an id: the border between two words, or a symbol that was merged into its neighbour.
+_NOTHING = -1
+
+
+class _MergeQueue:
+    """A priority queue of merge ranks, each with the places at which that merge may apply."""
+
+    def __init__(self, merges: np.ndarray):
+        pairs = merges[:, 0] << 32 | merges[:, 1]
+        self._ranks = np.argsort(pairs)
+        self._pairs = np.append(pairs[self._ranks], np.iinfo(np.int64).max)
+        self._heap: list[int] = []
+        self._places: dict[int, list[np.ndarray]] = {}
+
+    def __bool__(self) -> bool:
+        return bool(self._heap)
+
+    def offer(self, places: np.ndarray, lefts: np.ndarray, rights: np.ndarray) -> None:
+        """Queue those of the places whose pair of symbols has a merge."""
+        pairs = lefts << 32 | rights
+        found = self._pairs.searchsorted(pairs)
+        has_merge = self._pairs[found] == pairs
+        entries = np.sort(self._ranks[found[has_merge]] << 32 | places[has_merge])
+        ranks, places = entries >> 32, entries & 0xFFFFFFFF
+        for start, stop in pairwise([*blocks.run_starts(ranks).tolist(), len(ranks)]):
+            rank = int(ranks[start])
+            if rank not in self._places:
+                heappush(self._heap, rank)
+            self._places.setdefault(rank, []).append(places[start:stop])
+
+    def pop(self) -> tuple[int, np.ndarray]:
+        """The lowest rank and all its places."""
+        rank = heappop(self._heap)
+        return rank, np.concatenate(self._places.pop(rank))
+
+
+def _leftmost_disjoint(places: np.ndarray, after: np.ndarray) -> np.ndarray:
+    """Of the overlapping pairs in a run of equal symbols, every second one from the left."""
+    places = np.unique(places)
+    runs = np.flatnonzero(np.r_[True, after[places[:-1]] != places[1:]])
+    return places[blocks.places_within(np.diff(runs, append=len(places))) % 2 == 0]
+
+
+def merge_symbols(symbols: np.ndarray, merges: np.ndarray) -> None:
+    """Apply ``merges``, rows of left, right and merged id, to ``symbols`` in place and in order.
+
+    The symbols are those of many words, each followed by -1, and form a doubly linked list. All
+    words share one queue, so that a merge is applied everywhere in one step. An entry is not
+    removed when a neighbouring merge spoils it, but skipped as stale when its rank comes up.
     """
-    # The extra symbol, which merges with nothing, is both after the last and before the first.
-    symbols = [*ids, _GONE]
-    before, after = list(range(-1, len(ids))), list(range(1, len(ids) + 2))
-    find = merges.get
-    queue = [(merge, at) for at, merge in enumerate(map(find, zip(ids, ids[1:]))) if merge]
-    heapify(queue)
+    places = np.arange(len(symbols))
+    before, after = np.roll(places, 1), np.roll(places, -1)
+    queue = _MergeQueue(merges)
+    queue.offer(places, symbols, symbols[after])
     while queue:
-        merge, at = heappop(queue)
-        right = after[at]
-        if find((symbols[at], symbols[right])) is not merge:
+        rank, at = queue.pop()
+        left, right, merged = merges[rank]
+        at = at[(symbols[at] == left) & (symbols[after[at]] == right)]
+        if not len(at):
             continue
-        merged = symbols[at] = merge[1]
-        symbols[right] = _GONE
-        left, right = before[at], after[right]
-        after[at], before[right] = right, at
-        if merge := find((symbols[left], merged)):
-            heappush(queue, (merge, left))
-        if merge := find((merged, symbols[right])):
-            heappush(queue, (merge, at))
-    return [symbol for symbol in symbols if symbol != _GONE]
-
-
-class _Encoder(dict):
-    """Encodes texts to packed ids; as a dictionary, it is the cache of the words seen."""
-
-    def __init__(self, byte_ids: list[int], merges: Merges, added: Mapping[str, int]):
-        self.byte_ids, self.merges, self.added = byte_ids, merges, added
-        self.words_of = regex.compile(WORD_PATTERN).findall
-        longest_first = map(regex.escape, sorted(added, key=len, reverse=True))
-        self.around_added = regex.compile(f"({'|'.join(longest_first) or '(?!)'})").split
-
-    def __missing__(self, word: str) -> bytes:
-        ids = merge_symbols([self.byte_ids[byte] for byte in word.encode()], self.merges)
-        packed = struct.pack(f"<{len(ids)}I", *ids)
-        if len(word) <= CACHED_WORD_LENGTH:
-            if len(self) >= CACHED_WORDS:
-                self.clear()
-            self[word] = packed
-        return packed
-
-    def encode(self, text: str) -> bytes:
-        return b"".join(
-            struct.pack("<I", self.added[part])
-            if place % 2
-            else b"".join(map(self.__getitem__, self.words_of(part, concurrent=False)))
-            for place, part in enumerate(self.around_added(text))
-        )
+        if left == right:
+            at = _leftmost_disjoint(at, after)
+        absorbed = after[at]
+        following = after[absorbed]
+        symbols[at], symbols[absorbed] = merged, _NOTHING
+        after[at], before[following] = following, at
+        changed = np.concatenate([before[at], at])
+        queue.offer(changed, symbols[changed], symbols[after[changed]])
+
+
+def _encode_words(
+    words: pa.Array, byte_ids: np.ndarray, merges: np.ndarray, added: dict[str, int]
+) -> pa.Array:
+    """The packed ids of each word."""
+    ends = np.cumsum(blocks.lengths_of(words))
+    symbols = np.insert(byte_ids[blocks.joined_bytes(words)], ends, _NOTHING)
+    borders = np.r_[0, ends + np.arange(1, len(ends) + 1)]
+    which = pc.index_in(words, pa.array(list(added), pa.binary())).fill_null(-1).to_numpy()
+    for word in np.flatnonzero(which >= 0):
+        symbols[borders[word] : borders[word + 1]] = _NOTHING
+        symbols[borders[word]] = added[words[word].as_py().decode()]
+    merge_symbols(symbols, merges)
+    tokens = np.flatnonzero(symbols != _NOTHING)
+    offsets = _ID.itemsize * tokens.searchsorted(borders)
+    return blocks.binary_array(symbols[tokens].astype(_ID), offsets)
+
+
+def _concatenated(values: pa.Array, offsets: np.ndarray) -> pa.Array:
+    """One binary value for each run of ``values`` between two of the ``offsets``."""
+    cuts = blocks.offsets_of(blocks.lengths_of(values))[offsets]
+    return blocks.binary_array(blocks.joined_bytes(values), cuts)
 
 
 def _byte_characters() -> list[str]:
@@ -109,6 +134,17 @@ def _read_tokenizer(path: str | Path) -> tuple[dict, dict[str, int]]:
     return model, {token["content"]: token["id"] for token in added}
 
 
+def _merge_table(model: dict) -> np.ndarray:
+    ids = model["vocab"]
+    pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"])
+    merges = np.array([(ids[a], ids[b], ids[a + b]) for a, b in pairs], np.int64).reshape(-1, 3)
+    ranks, made_at = np.arange(len(merges)), np.full(max(ids.values()) + 1, -1)
+    np.maximum.at(made_at, merges[:, 2], ranks)
+    if (made_at[merges[:, :2]] >= ranks[:, None]).any():
+        raise ValueError("every merge must come after those that make its two parts")
+    return merges
+
+
 def encode_texts(docs: DataFrame, tokenizer: str | Path, packed: bool = False) -> DataFrame:
     """Add ``token_ids`` and ``n_tokens`` for the whole ``text`` of every row.
 
@@ -118,28 +154,23 @@ def encode_texts(docs: DataFrame, tokenizer: str | Path, packed: bool = False) -
     Repeated rows stay, and columns named like the new ones are replaced.
     """
     model, added = _read_tokenizer(tokenizer)
-    ids = model["vocab"]
-    pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"])
-    merges = {(ids[a], ids[b]): (rank, ids[a + b]) for rank, (a, b) in enumerate(pairs)}
-    byte_ids = [ids[character] for character in _byte_characters()]
-    tables = docs.sparkSession.sparkContext.broadcast((byte_ids, merges, added))
-
-    def prepare() -> blocks.BlockFunction:
-        encoder = _Encoder(*tables.value)
-
-        def encode(texts: pa.Array):
-            raw = texts.cast(pa.large_binary()).fill_null(b"").to_pylist()
-            encoded = pa.array([encoder.encode(text.decode(errors="replace")) for text in raw])
-            counts = blocks.lengths_of(encoded).astype(np.int64) // _ID.itemsize
-            if not packed:
-                flat = blocks.joined_bytes(encoded).view(_ID).astype(np.int32)
-                encoded = pa.ListArray.from_arrays(blocks.offsets_of(counts), flat)
-            return encoded, counts
-
-        return encode
+    byte_ids = np.array([model["vocab"][character] for character in _byte_characters()])
+    tables = docs.sparkSession.sparkContext.broadcast((character_kinds(), _merge_table(model)))
+
+    def encode(texts: pa.Array):
+        kinds, merges = tables.value
+        words, borders = cut_words(blocks.python_strings(texts), kinds, added)
+        words = words.dictionary_encode()
+        of_words = _encode_words(words.dictionary, byte_ids, merges, added)
+        ids = _concatenated(of_words.take(words.indices), borders)
+        counts = blocks.lengths_of(ids).astype(np.int64) // _ID.itemsize
+        if not packed:
+            flat = blocks.joined_bytes(ids).view(_ID).astype(np.int32)
+            ids = pa.ListArray.from_arrays(blocks.offsets_of(counts), flat)
+        return ids, counts
 
     columns = f"token_ids {'binary' if packed else 'array<int>'}, n_tokens bigint"
-    return blocks.with_computed(docs, "text", columns, prepare)
+    return blocks.with_computed(docs, "text", columns, encode, blocks.LARGE_BLOCK_BYTES)
 
 
 def decode_tokens(rows: DataFrame, tokenizer: str | Path) -> DataFrame:
@@ -164,8 +195,7 @@ def decode_tokens(rows: DataFrame, tokenizer: str | Path) -> DataFrame:
         else:
             ids = lists.flatten().fill_null(unknown).to_numpy().astype(np.uint64)
         spelled = vocabulary.value.take(np.minimum(ids, unknown))
-        data = blocks.joined_bytes(spelled).tobytes()
-        cuts = blocks.offsets_of(blocks.lengths_of(spelled))[blocks.offsets_of(counts)]
-        return [pa.array([data[a:b].decode(errors="replace") for a, b in zip(cuts, cuts[1:])])]
+        texts = _concatenated(spelled, blocks.offsets_of(counts))
+        return [pa.array(blocks.python_strings(texts))]
 
-    return blocks.with_computed(rows, "token_ids", "decoded string", lambda: decode)
+    return blocks.with_computed(rows, "token_ids", "decoded string", decode)

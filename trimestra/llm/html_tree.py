@@ -1,5 +1,6 @@
 """An HTML page as flat lists of its elements and its blocks of text, both in page order."""
 
+import re
 from collections import Counter
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
@@ -12,6 +13,9 @@ BLOCK_TAGS = frozenset(
 )
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 
+# A reference far beyond Unicode, which may have more digits than Python is willing to read.
+_HUGE_REFERENCE = re.compile(r"&#[0-9]{32,};?")
+
 # For a start tag: the open elements that it ends without an end tag, besides a paragraph.
 _ENDS = {
     "li": {"li"},
@@ -92,6 +96,6 @@ def parse_page(html: str) -> tuple[list[Element], list[Block]]:
     Any string parses: missing end tags are implied and stray ones ignored.
     """
     builder = _TreeBuilder()
-    builder.feed(html)
+    builder.feed(_HUGE_REFERENCE.sub("\ufffd", html.removeprefix("\ufeff")))
     builder.close()
     return builder.elements, [block for block in builder.blocks if block]

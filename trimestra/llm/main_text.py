@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trimestra.llm.blocks import with_computed
+from trimestra.llm.blocks import python_strings, with_computed
 from trimestra.llm.html_tree import Block, Element, parse_page
 
 # Elements whose content is not prose, and elements that are page furniture.
@@ -192,9 +192,7 @@ def extract_main_text(pages: DataFrame, separator: str = "\n") -> DataFrame:
     """
 
     def extract(block: pa.Array):
-        raw = block.cast(pa.large_binary()).fill_null(b"").to_pylist()
-        pages = (html.decode("utf-8-sig", errors="replace") for html in raw)
-        return [pa.array([separator.join(article_blocks(html)) for html in pages])]
+        return [pa.array([separator.join(article_blocks(html)) for html in python_strings(block)])]
 
-    texts = with_computed(pages, "html", "text string", lambda: extract)
+    texts = with_computed(pages, "html", "text string", extract)
     return texts.withColumn("n_chars", F.length("text").cast("bigint"))

@@ -27,21 +27,37 @@ _STATISTICS = [
 _NOISE = 0.06
 
 
+def _like_a_neighbour(items: str, value: str) -> str:
+    """SQL for those sorted ``items`` whose ``value``, a template, equals that of a neighbour."""
+    own, last, following = map(
+        value.format, ("item", f"get({items}, i - 1)", f"get({items}, i + 1)")
+    )
+    return f"filter({items}, (item, i) -> {own} = {following} OR {own} = {last})"
+
+
 def _with_repeat_words(texts: DataFrame) -> DataFrame:
-    """Add the number of ``words`` that lie in a window of three which occurs more than once."""
-    windows = (
-        "transform(slice(words, 1, greatest(size(words) - 2, 0)), (word, i) ->"
-        " struct(concat_ws(' ', word, words[i + 1], words[i + 2]) AS phrase, i AS start))"
+    """Add the number of ``words`` that lie in a window of three which occurs more than once.
+
+    Windows are first sorted as numbers, a hash above and the position below. Only those that share
+    a hash are then compared as text.
+    """
+    hashed = (
+        "transform(sequence(0, size(words) - 3), i ->"
+        " (xxhash64(words[i], words[i + 1], words[i + 2]) << 31) | i)"
     )
-    repeated = (
-        "filter(windows, (window, i) -> window.phrase = get(windows, i + 1).phrase"
-        " OR window.phrase = get(windows, i - 1).phrase).start"
+    suspects = f"transform({_like_a_neighbour('hashed', '({} >> 31)')}, h -> int(h & {2**31 - 1}))"
+    spelled = (
+        f"transform({suspects}, i ->"
+        " struct(concat_ws(' ', words[i], words[i + 1], words[i + 2]) AS phrase, i AS start))"
     )
+    repeated = f"{_like_a_neighbour('windows', '{}.phrase')}.start"
     newly_covered = "transform(starts, (start, i) -> least(3, start - get(starts, i - 1)))"
+    covered = f"coalesce(aggregate({newly_covered}, 0, (a, b) -> a + b), 0)"
     return (
-        texts.withColumn("windows", F.sort_array(F.expr(windows)))
+        texts.withColumn("hashed", F.when(F.size("words") > 3, F.sort_array(F.expr(hashed))))
+        .withColumn("windows", F.sort_array(F.expr(spelled)))
         .withColumn("starts", F.sort_array(F.expr(repeated)))
-        .withColumn("n_repeat_words", F.expr(f"aggregate({newly_covered}, 0, (a, b) -> a + b)"))
+        .withColumn("n_repeat_words", F.expr(covered))
     )
 
 

@@ -4,15 +4,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trimestra.llm.bpe import decode_tokens, encode_texts
-from trimestra.llm.corpus import read_corpus
+from trimestra.llm.corpus import in_fold, read_corpus
 from trimestra.llm.exact_dedup import find_exact_copies
+from trimestra.llm.jaccard_join import find_similar_groups
+from trimestra.llm.language_id import fit_profiles, identify_languages
+from trimestra.llm.language_model import fit_language_model
 from trimestra.llm.length_buckets import pack_into_batches
+from trimestra.llm.lm_scoring import score_texts
 from trimestra.llm.main_text import extract_main_text
+from trimestra.llm.quality_classifier import fit_neighbours, score_quality
 from trimestra.llm.quality_rules import apply_quality_rules
-from trimestra.llm.url_filter import ALLOW, BLOCK, judge_urls
-from trimestra.llm.vocabularies import tokenizer_file
+from trimestra.llm.url_filter import ALLOW, BLOCK, judge_urls, rule_table
+from trimestra.llm.vocabularies import read_ranked_pieces, tokenizer_file
 
 BPE_TOKENIZER = "byte_bpe_50k.json"
+MULTILINGUAL_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
+MIN_QUALITY = 0.3
 
 # The crawl policy: host, path and verdict.
 URL_RULES = [
@@ -38,6 +45,26 @@ def bpe_round_trip(
     )
 
 
+def lm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log10 probability under a trigram model of six sevenths of them."""
+    docs, held_out = read_corpus(spark, data_dir), in_fold(2, 7)
+    model = fit_language_model(docs.where(~held_out))
+    return score_texts(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.vocabulary.unigrams.tokens).cast("bigint").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
+def jaccard_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group, linked by sharing nine tenths of their three-word shingles."""
+    return find_similar_groups(read_corpus(spark, data_dir), width=3, percent=90).drop("text_hash")
+
+
 def length_bucket_packing(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
@@ -52,14 +79,35 @@ def html_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return articles.select("page_id", "url", "text", "n_chars")
 
 
+def language_predictions(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Every document's likeliest language, learned from four fifths of them."""
+    docs, held_out = read_corpus(spark, data_dir), in_fold(0, 5)
+    vocabulary = read_ranked_pieces(tokenizer_file(MULTILINGUAL_VOCABULARY, tokenizer_dir))
+    return identify_languages(docs, fit_profiles(docs.where(~held_out), vocabulary)).select(
+        "doc_id", held_out.alias("held_out"), "lang_pred", F.col("lang_score").alias("score")
+    )
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the crawl policy allows or blocks each page, and by which rule."""
-    listed = F.array(*(F.struct(*map(F.lit, rule)) for rule in URL_RULES))
-    rules = spark.range(1, numPartitions=1).select(F.inline(listed)).toDF("host", "path", "verdict")
-    judged = judge_urls(read_corpus(spark, data_dir, "pages"), rules)
+    judged = judge_urls(read_corpus(spark, data_dir, "pages"), rule_table(spark, URL_RULES))
     return judged.select("page_id", "host", "path", "rule", "verdict")
 
 
+def quality_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality score and class, learned from four fifths of the labels."""
+    docs, held_out = read_corpus(spark, data_dir), in_fold(0, 5)
+    labels = read_corpus(spark, data_dir, "labels").withColumnRenamed("quality", "label")
+    return score_quality(docs, fit_neighbours(docs, labels.where(~held_out))).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        F.col("quality_score").alias("score"),
+        (F.col("quality_score") >= MIN_QUALITY).cast("int").alias("predicted"),
+    )
+
+
 def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the one that stays of those that have the same text."""
     return find_exact_copies(read_corpus(spark, data_dir)).drop("text_hash")

@@ -4,9 +4,11 @@ Every rule that could fit an address is spelled out as a key and looked up in a
 built over the keys of all the pages. The lookup is exact, and pages are never joined or shuffled.
 """
 
+import json
 import string
+from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trimestra.llm.bloom_cascade import build_cascade
@@ -16,6 +18,13 @@ ALLOW, BLOCK = "allow", "block"
 _ADDRESS = r"://([^/?#]*)([^?#]*)"
 
 
+def rule_table(spark: SparkSession, rules: Iterable[tuple[str, str, str]]) -> DataFrame:
+    """A short list of rules, each a host, a path and a verdict, as a table."""
+    listed = json.dumps([dict(zip(("host", "path", "verdict"), rule)) for rule in rules])
+    rows = F.from_json(F.lit(listed), "array<struct<host string, path string, verdict string>>")
+    return spark.range(1, numPartitions=1).select(F.inline(rows))
+
+
 def _ascii_lower(text: Column) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
