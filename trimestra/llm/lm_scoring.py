@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame
 
 from trimestra.llm import blocks, varints
 from trimestra.llm.language_model import LanguageModel, trigrams_of
-from trimestra.llm.smoothing import COST_STEP
 from trimestra.llm.word_ids import END, UnigramCounts, token_ids
 
 _OF_TEXT = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double"
@@ -103,7 +102,7 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     text is just its end token. Null ids and repeated rows each get their own row, other columns are
     ignored, and no rows give no rows.
     """
-    opening = model.smoothing.opening_score()
+    smoothing = model.smoothing
 
     def add_up(answers: pa.Table) -> pa.Table:
         texts = pa.Table.from_struct_array(answers["texts"].combine_chunks().flatten())
@@ -111,7 +110,8 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
         walked = blocks.offsets_of(steps)
         owners = walked[1:] - np.repeat(walked[offsets[:-1]], np.diff(offsets))
         costs = np.bincount(owners, blocks.joined_bytes(answers["costs"].combine_chunks()))
-        return texts.append_column("score", pa.array(opening - COST_STEP * costs))
+        scores = smoothing.scores(costs, texts["n_tokens"].to_numpy())
+        return texts.append_column("score", pa.array(scores))
 
     answers = _answers(_requests(docs, model), model)
     return answers.groupBy("block").applyInArrow(add_up, f"{_OF_TEXT}, score double")

@@ -19,14 +19,6 @@ import numpy as np
 
 from trimestra.llm.word_ids import END, UnigramCounts
 
-# A cost is a negated log10 probability in these steps, at most half of which is lost per token.
-COST_STEP = 1 / 16
-
-
-def quantise(probabilities: np.ndarray) -> np.ndarray:
-    """The one-byte cost of each probability."""
-    return np.clip(np.rint(np.log10(probabilities) / -COST_STEP), 0, 255).astype(np.uint8)
-
 
 @dataclass(frozen=True)
 class Smoothing:
@@ -38,6 +30,22 @@ class Smoothing:
     unigrams: UnigramCounts
     prior: float
 
+    def _grid(self) -> tuple[float, int]:
+        """The step between two costs in log10, and the cost of the value 1.
+
+        The 256 costs span all values that a corpus of this size can give. A value may exceed 1,
+        since part of it was charged to the token before.
+        """
+        tokens = self.unigrams.tokens + 1
+        above = np.log10(1 + tokens / self.prior)
+        below = np.log10((4 * tokens + self.prior) * (1 + 1 / self.prior))
+        step = float(above + below) / 254
+        return step, int(above / step) + 1
+
+    def _costs(self, values: np.ndarray) -> np.ndarray:
+        step, of_one = self._grid()
+        return np.rint(of_one - np.log10(values) / step).astype(np.uint8)
+
     def _bigram(self, previous: np.ndarray, word: np.ndarray, pair: np.ndarray | int) -> np.ndarray:
         strength = self.prior + previous
         return (pair + strength * self.unigrams.probabilities(word)) / (previous + strength)
@@ -55,15 +63,15 @@ class Smoothing:
         strength = self._pair_strength(previous, word)
         ahead = np.where(trigrams[0] == END, 1, strength / (pair_counts + strength))
         unigram = self.unigrams.probabilities(word)
-        return [quantise(p) for p in (unigram, bigram * ahead, trigram * ahead)]
+        return [self._costs(value) for value in (unigram, bigram * ahead, trigram * ahead)]
 
     def unseen_costs(self, trigrams: np.ndarray) -> np.ndarray:
         """The cost of each trigram's last word if it never followed the word before it."""
         word, previous = map(self.unigrams.of, trigrams[:2])
-        return quantise(self._bigram(previous, word, 0))
+        return self._costs(self._bigram(previous, word, 0))
 
-    def opening_score(self) -> float:
-        """The log10 factor of the context that every text starts with."""
-        texts = self.unigrams.of(END)
+    def scores(self, summed_costs: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+        """The log10 probabilities of texts, with the factor of the context that they start in."""
+        (step, of_one), texts = self._grid(), self.unigrams.of(END)
         strength = self._pair_strength(texts, texts)
-        return float(np.log10(strength / (texts + strength)))
+        return np.log10(strength / (texts + strength)) + step * (of_one * tokens - summed_costs)
