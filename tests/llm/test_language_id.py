@@ -72,7 +72,8 @@ def test_a_tie_goes_to_the_first_language(spark):
 def test_no_rows(spark):
     profiles = fit_profiles(documents(spark, []), VOCABULARY, steps=1)
     assert identify_languages(documents(spark, []), profiles).collect() == []
-    assert values(identify_languages(documents(spark, ["text"]), profiles), "lang_pred") == [("und",)]
+    identified = identify_languages(documents(spark, ["text"]), profiles)
+    assert values(identified, "lang_pred") == [("und",)]
 
 
 def test_held_out_accuracy(spark, sample_dir, sample_docs):

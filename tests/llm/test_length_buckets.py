@@ -12,6 +12,8 @@ from trimestra.llm import queries
 from trimestra.llm.length_buckets import optimal_boundaries, pack_into_batches
 from trimestra.llm.vocabularies import tokenizer_file
 
+histograms = st.dictionaries(st.integers(1, 40), st.integers(1, 9), min_size=1, max_size=8)
+
 
 def assert_well_packed(rows, lengths, max_length, budget):
     expected = Counter(
@@ -32,7 +34,7 @@ def assert_well_packed(rows, lengths, max_length, budget):
 
 
 @examples(deadline=None)
-@given(st.dictionaries(st.integers(1, 40), st.integers(1, 9), min_size=1, max_size=8), st.integers(1, 5))
+@given(histograms, st.integers(1, 5))
 def test_no_other_boundaries_need_less_padding(histogram, buckets):
     def padded(boundaries):
         return sum(n * min(b for b in boundaries if b >= size) for size, n in histogram.items())
@@ -46,7 +48,8 @@ def test_no_other_boundaries_need_less_padding(histogram, buckets):
 def test_odd_rows_and_one_length_on_most_rows(spark):
     lengths = [(n, n * n % 130) for n in range(300)] + [(n, 20) for n in range(300, 900)]
     lengths += [(None, 5), (None, 5), (1, 1), (1, 70), (900, None), (901, 5000), (902, 100)]
-    docs = spark.createDataFrame([(*row, "x") for row in lengths], "doc_id long, n_tokens int, bucket string")
+    schema = "doc_id long, n_tokens int, bucket string"
+    docs = spark.createDataFrame([(*row, "x") for row in lengths], schema)
     with settings(spark, AS_IF_LARGE):
         rows = rows_of(pack_into_batches(docs, 50, 128, 4))
     assert_well_packed(rows, lengths, 50, 128)

@@ -34,12 +34,10 @@ def test_a_third_of_outliers_does_not_move_the_estimate(spark):
     chance = np.random.default_rng(0)
     points = chance.normal(size=(1500, 3)) @ [[1, 0.9, 0], [0, 0.4, 0.5], [0, 0, 1]]
     points[1000:] = [6, -6, 0]
-    rows = spark.createDataFrame([(7, p) for p in points.tolist()], "group long, vector array<double>")
+    rows = spark.createDataFrame([(7, point) for point in points.tolist()], ["group", "vector"])
     estimates = fit_estimates(rows.coalesce(2), 3, 0.6, 0.25, 10)
-    found = dict(
-        (tuple(vector), distance**0.5)
-        for vector, distance in rows.join(estimates, "group").select("vector", squared_distance(3)).collect()
-    )
+    measured = rows.join(estimates, "group").select("vector", squared_distance(3))
+    found = {tuple(vector): distance**0.5 for vector, distance in measured.collect()}
     distances = np.array([found[tuple(point)] for point in points.tolist()])
     assert distances == pytest.approx(plain_distances(points, 0.6, 0.25), rel=0.1, abs=0.15)
     assert distances[:1000].max() < 5 < distances[1000:].min()
@@ -60,11 +58,12 @@ def test_a_text_is_judged_among_its_own_peers(spark):
 
 
 def test_odd_texts_without_enough_peers(spark, tmp_path):
-    texts = [*ODD_TEXTS, *ODD_TEXTS, "a b c", "a b c a b c", "a b c d a b c d e\n #|\n #|\n", prose(1)]
+    texts = [*ODD_TEXTS * 2, "a b c", "a b c a b c", "a b c d a b c d e\n #|\n #|\n", prose(1)]
     folder = write_documents(tmp_path, texts)
     result = queries.quality_rules(spark, folder)
     expected = corpus_sql_rows(folder, "documents", QUALITY_COUNTS)
-    assert_same_rows(result, [r | {"kept": not r["base_failed"], "distance": None} for r in expected])
+    expected = [row | {"kept": not row["base_failed"], "distance": None} for row in expected]
+    assert_same_rows(result, expected)
 
 
 def test_no_rows_no_python_and_no_shuffle_of_texts(spark):

@@ -60,7 +60,7 @@ def bucket_members(sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _compare_tiles(tiles: pa.Array, percent: int, nearest_only: bool) -> Iterator[pa.RecordBatch]:
-    """Compare each set with those before it in its tile, or with the other piece if there is one."""
+    """Compare each set with those before it, or with the tile's other piece if there is one."""
     members, tile_sizes = tiles.flatten(), blocks.lengths_of(tiles)
     piece, position, set_id, size, component = (
         members.field(name).to_numpy() for name in "piece position set_id size component".split()

@@ -68,7 +68,7 @@ def _equal_sets(sets: DataFrame) -> DataFrame:
 
 
 def _segments(texts: DataFrame, wanted: DataFrame, order: ShingleOrder) -> DataFrame:
-    """The ``wanted`` sets cut at the pivots: a row per set and fragment in which it has shingles."""
+    """The ``wanted`` sets cut at the pivots: a row per set and fragment that it reaches into."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks.row_blocks(batches):

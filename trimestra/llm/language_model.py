@@ -31,7 +31,7 @@ _HOT_ONE_IN = 4096
 
 
 def trigrams_of(words: blocks.Words, ids: np.ndarray) -> np.ndarray:
-    """Three rows: every token of the texts, ends included, the one before and the one before that."""
+    """Three rows: the texts' tokens, ends included, the ones before and the ones before those."""
     lengths = words.counts + 1
     trigrams = np.full((3, lengths.sum()), END, np.int64)
     trigrams[0, np.arange(len(words.codes)) + words.owners] = ids[words.codes]
@@ -41,7 +41,7 @@ def trigrams_of(words: blocks.Words, ids: np.ndarray) -> np.ndarray:
 
 
 def _frequent_pairs(trigrams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The places of the trigrams that end in two frequent words, and a number for each such pair."""
+    """Where trigrams end in two frequent words, and a number for each such pair."""
     at = np.flatnonzero(np.maximum(trigrams[0], trigrams[1]) < _FREQUENT_IDS)
     return at, trigrams[0, at] * _FREQUENT_IDS + trigrams[1, at]
 
@@ -132,7 +132,7 @@ def _counted_trigrams(texts: DataFrame, vocabulary: Vocabulary, shards: Shards)
 
 
 def _build_trie(records: np.ndarray, shards: Shards, smoothing: Smoothing) -> bytes:
-    """The trie of a shard's counted trigrams. It also holds every hot pair, with its whole count."""
+    """The trie of a shard's counted trigrams. It also holds every hot pair's whole count."""
     hot = len(shards.hot_pairs)
     no_word, no_count = np.full(hot, smoothing.unigrams.unknown + 1), np.zeros(hot, np.int64)
     hot_records = np.stack([*np.divmod(shards.hot_pairs, _FREQUENT_IDS), no_word, no_count])

@@ -62,7 +62,7 @@ def _with_repeat_words(texts: DataFrame) -> DataFrame:
 
 
 def text_counts(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``lang``, ``source``, the ``COUNTS``, ``n_lines`` and ``n_capitals`` of each row."""
+    """Each row's ``doc_id, lang, source``, the ``COUNTS``, ``n_lines`` and ``n_capitals``."""
     text = whole_text()
     words = F.regexp_extract_all(text, F.lit(_WORD), 0).alias("words")
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(_WORD)).alias("lines")

@@ -90,7 +90,7 @@ def _starts(points: DataFrame, size: int, ridge: float) -> DataFrame:
 def _concentrate(
     points: DataFrame, estimates: DataFrame, size: int, support: float, ridge: float
 ) -> DataFrame:
-    """New estimates from the nearest ``support`` of each group; the band at its edge counts in part."""
+    """New estimates from the nearest ``support`` of each group; its last band counts in part."""
     keys = ["group", "members", "start", "previous"]
     band = F.floor(_BANDS * F.log(squared_distance(size) + 0.1)).alias("band")
     moments = {f"m{i}": f"vector[{i}]" for i in range(size)}

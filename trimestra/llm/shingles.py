@@ -77,7 +77,9 @@ def _cell_counts(docs: DataFrame, width: int, cell_bits: int) -> np.ndarray:
         slices = enumerate(counts.reshape(_SLICES, -1))
         yield from (packed(slice_no, part) for slice_no, part in slices if part.any())
 
-    def add_up(key: tuple[pa.Scalar], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def add_up(
+        key: tuple[pa.Scalar], batches: Iterator[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
         parts = (varints.unpack(b["counts"])[0] for b in blocks.row_blocks(batches, "counts"))
         total = sum(part.reshape(-1, cells // _SLICES).sum(axis=0) for part in parts)
         yield packed(key[0].as_py(), total)

@@ -8,9 +8,9 @@ The strength s is a constant plus the count that the context would have by chanc
 is trusted with its own continuations, while a chance pairing of frequent words backs off.
 
 The factor s / (c + s) of a two-word context is charged to the token that completes that context,
-not to the next one (Heafield et al., "Language Model Rest Costs and Space-Efficient Storage", 2012).
-A text's product stays the same, an n-gram needs only one stored value, and that value depends only
-on n-grams that end in the same two words, so the model can be built in independent shards.
+not to the next one (Heafield et al., "Language Model Rest Costs and Space-Efficient Storage",
+2012). A text's product stays the same, an n-gram needs only one stored value, and that value
+depends only on n-grams that end in the same two words, so shards can be built independently.
 """
 
 from dataclasses import dataclass

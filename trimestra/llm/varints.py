@@ -1,4 +1,4 @@
-"""Non-negative integers in seven bits per byte, so that many small ones make a short shuffle row."""
+"""Non-negative integers in seven bits per byte, so that many small ones are short to shuffle."""
 
 import numpy as np
 import pyarrow as pa

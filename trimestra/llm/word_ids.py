@@ -68,7 +68,9 @@ def _look_up(hashes: np.ndarray, words: np.ndarray, ids: np.ndarray, default) ->
     return np.where(words[at] == hashes, ids[at].astype(np.int64), default)
 
 
-def token_ids(block: pa.RecordBatch, head: Broadcast, unknown: int) -> tuple[blocks.Words, np.ndarray]:
+def token_ids(
+    block: pa.RecordBatch, head: Broadcast, unknown: int
+) -> tuple[blocks.Words, np.ndarray]:
     """The words of a block from ``Vocabulary.with_rare_ids``, and the id of each distinct one."""
     words, hashes = _hashed_words(block["text"])
     rare = block["rare"].flatten().sort(by="word")
@@ -85,7 +87,7 @@ class Vocabulary:
     tail: DataFrame | None
 
     def with_rare_ids(self, docs: DataFrame) -> DataFrame:
-        """``doc_id``, ``text`` and, as ``rare``, the ids of the text's words that are in the tail."""
+        """``doc_id``, ``text`` and, as ``rare``, the ids of the text's words in the tail."""
         texts = docs.select(F.col("doc_id").cast("bigint"), "text")
         if self.tail is None:
             return texts.withColumn("rare", F.lit(None).cast(f"array<{_PAIR}>"))
