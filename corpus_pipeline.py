@@ -24,7 +24,7 @@ MIN_LANGUAGE_SCORE = 0.5
 
 
 def _boxed(docs: DataFrame) -> DataFrame:
-    """The ``text`` beside the whole ``row``, whose columns a score of the same name cannot replace."""
+    """The ``text`` beside the whole ``row``, where no score can replace a column."""
     return docs.select("text", F.struct("*").alias("row"))
 
 
