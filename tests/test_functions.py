@@ -34,8 +34,10 @@ def any_mode(spark, request):
 
 def test_decimal_comma_amounts(any_mode):
     readable = {"1234,56": "1234.56", "12.50": "12.5", " -1,005 ": "-1.01", ",5": "0.5"}
-    readable |= {"1,20E+03": 1200}
-    junk = [None, "", "1.234,56", "NaN", "R$ 5,00", "1\n", "١٢", "1e-999999999", "9" * 17 + ",00"]
+    readable |= {"1,20E+03": 1200, "1" + "0" * 20_000 + "e-20000": 1, ",000000000125e10": "1.25"}
+    readable |= dict.fromkeys(["1e-10000", "1e-999999999", "0e50", "-0,0e" + "9" * 400], 0)
+    junk = [None, "", "1.234,56", "NaN", "R$ 5,00", "1\n", "١٢", "9" * 17 + ",00"]
+    junk += ["1e16", "1e99999", "1e" + "9" * 400, "e50", "0e"]
     expected = {key: money(value) for key, value in readable.items()} | dict.fromkeys(junk)
     assert apply(any_mode, numbers.parse_decimal_comma, expected) == expected
 

@@ -11,12 +11,29 @@ from trimestra.schemas import MONEY
 # accept digits of other scripts and exponents that take minutes to expand.
 _COMMA_AND_CENTS = r"^-?[0-9]{1,16},[0-9][0-9]\z"
 _PLAIN_NUMBER = r"^ *+[+-]?+[0-9]++\.?+[0-9]*+ *+\z"
-_NUMBER = r"^ *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+0*[0-9]{1,4})?+ *+\z"
+_MANTISSA = r"^ *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)"
+_ORDINARY_NUMBER = rf"{_MANTISSA}(?:[eE][+-]?+0*[0-9])?+ *+\z"
+_ANY_EXPONENT = rf"{_MANTISSA}[eE]([+-]?+[0-9]++) *+\z"
+# No type here holds a number beyond this power of ten, or tells one below its inverse from 0.
+_MAX_MAGNITUDE = 24
+
+
+def _castable(text: Column) -> Column:
+    """A number's text, or '0' if it is zero or vanishingly small; null for junk and huge ones."""
+    exponent = F.regexp_extract(text, _ANY_EXPONENT, 1).try_cast("double")
+    point, first_digit = (F.regexp_instr(text, F.lit(mark)) for mark in ("[.eE]", "[1-9]"))
+    magnitude = exponent + point - first_digit
+    return (
+        F.when(text.rlike(_ORDINARY_NUMBER), text)
+        .when(~text.rlike(_ANY_EXPONENT), None)
+        .when(text.rlike("^[^1-9]*[eE]") | (magnitude < -_MAX_MAGNITUDE), "0")
+        .when(magnitude <= _MAX_MAGNITUDE, text)
+    )
 
 
 def parse_amount(text: Column) -> Column:
     """A decimal-point number, rounded half away from zero to cents; null for junk or overflow."""
-    return F.when(text.rlike(_NUMBER), text.try_cast(MONEY))
+    return _castable(text).try_cast(MONEY)
 
 
 def zero_if_null(number: Column) -> Column:
@@ -35,10 +52,8 @@ def coerce_integer(text: Column, integer_type: str = "bigint") -> Column:
     Company ids are read this way, so all unreadable ids merge into company 0.
     """
     plain = F.substring_index(text, ".", 1).try_cast(integer_type)
-    scientific = text.try_cast("decimal(38,19)").try_cast(integer_type)
-    return zero_if_null(
-        F.when(text.rlike(_PLAIN_NUMBER), plain).when(text.rlike(_NUMBER), scientific)
-    )
+    scientific = _castable(text).try_cast("decimal(38,19)").try_cast(integer_type)
+    return zero_if_null(F.when(text.rlike(_PLAIN_NUMBER), plain).otherwise(scientific))
 
 
 def parse_digits(text: Column, max_digits: int, integer_type: str) -> Column:
