@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.support import AS_IF_LARGE, money, rows_of, settings, sql_rows, values
 from trimestra.models.categories import suggest_categories
 from trimestra.models.forecast import backtest_newest_quarter
-from trimestra.models.peer_groups import peer_groups
+from trimestra.models.peer_groups import _settle, peer_groups
 from trimestra.operators import ledger_profile
 from trimestra.plans import learning, ledger, ledger_sql
 from trimestra.sources.tables import read_expenses, read_warehouse
@@ -120,6 +120,22 @@ def test_with_nothing_to_learn_the_forecast_is_the_last_amount(spark, data, hist
     assert values(forecast, "predicted_amount") == [(pytest.approx(50),)]
 
 
+def test_twenty_examples_are_enough_to_learn_a_trend(spark, data):
+    growing = {n: [100, 120 + n, (120 + n) * 6 // 5, 1] for n in range(10)}
+    data.add("entities", []).add_history(growing)
+    forecast = learning.forecast_quarter_expenses(spark, data.path)
+    for previous, predicted in values(forecast, "previous_amount", "predicted_amount"):
+        assert predicted > 0.95 * float(previous)
+
+
+def test_every_one_of_many_categories_can_be_predicted(spark, data):
+    companies = {5 * n + copy: n for n in range(1100) for copy in (1, 2)}
+    data.add("entities", [(company, None, None, f"c{n}") for company, n in companies.items()])
+    data.add_history({company: [round(1000 * 1.02**n)] for company, n in companies.items()})
+    suggested = learning.predict_missing_category(spark, data.path)
+    assert suggested.where("predicted_modalidade = modalidade").count() == len(companies)
+
+
 def test_categories_beat_the_commonest_label_on_held_out_companies(spark, sample_dir):
     rows = learning.predict_missing_category(spark, sample_dir).collect()
     training = Counter(row.modalidade for row in rows if row.split_name == "train")
@@ -177,3 +193,9 @@ def test_there_are_fewer_groups_only_for_fewer_distinct_points(spark, data):
     assert_good_groups(learning.cluster_spending_profiles(spark, data.path).collect(), 2)
     data.add_history({n: [10**9 + money(n) / 100] * 2 for n in range(10, 16)})
     assert_good_groups(learning.cluster_spending_profiles(spark, data.path).collect(), 5)
+
+
+def test_a_group_that_runs_empty_starts_again(spark):
+    points = spark.range(30).selectExpr("double(id div 10) AS x", "0D AS y")
+    _, means = _settle(points, np.array([[0.4, 0], [2, 0], [99, 0]]))
+    assert sorted(means[:, 0]) == [0, 1, 2]

@@ -11,12 +11,11 @@ from pyspark.sql import functions as F
 from trimestra.functions.periods import QUARTERS
 from trimestra.models.features import LEARNED_DECIMALS, log_history, steps_by_season
 from trimestra.operators.history import amount_quarters_ago
+from trimestra.operators.ordering import number_rows
 from trimestra.storage import materialize
 
 # Labelled companies whose id is divisible by this are held out to measure accuracy.
 HOLD_OUT_ONE_IN = 5
-# The model chooses among at most this many categories, the most common ones.
-MAX_CATEGORIES = 1000
 # The unsteadiness assumed of a company whose history is too short to show its own.
 TYPICAL_UNSTEADINESS = 0.15
 
@@ -53,14 +52,15 @@ def suggest_categories(expenses: DataFrame, companies: DataFrame) -> DataFrame:
     )
     is_training = F.col("split_name") == "train"
     counts = filers.where(is_training).groupBy("modalidade").count()
-    commonest = counts.orderBy(F.desc("count"), "modalidade").limit(MAX_CATEGORIES).collect()
-    categories = F.lit([row.modalidade for row in commonest]).cast("array<string>")
-    if len(commonest) > 1:
+    numbered, category_count = number_rows(counts, [F.desc("count"), "modalidade"])
+    labels = numbered.selectExpr("modalidade", "double(row_no - 1) AS label")
+    if category_count > 1:
         assembled = VectorAssembler(inputCols=_FEATURES, outputCol="features").transform(filers)
-        label = F.array_position(categories, F.col("modalidade")) - 1
-        training = assembled.where(is_training).withColumn("label", label).where("label >= 0")
+        training = assembled.where(is_training).join(labels, "modalidade")
         predicted = NaiveBayes(modelType="gaussian").fit(training).transform(assembled)
     else:
-        predicted = filers.withColumn("prediction", F.lit(0))
-    suggestion = F.get(categories, F.col("prediction").cast("int")).alias("predicted_modalidade")
-    return predicted.select("registro_ans", "modalidade", "split_name", suggestion)
+        predicted = filers.withColumn("prediction", F.lit(0.0))
+    suggestions = labels.toDF("predicted_modalidade", "prediction")
+    return predicted.join(suggestions, "prediction", "left").select(
+        "registro_ans", "modalidade", "split_name", "predicted_modalidade"
+    )

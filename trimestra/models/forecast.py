@@ -19,7 +19,6 @@ from trimestra.storage import hold, materialize
 
 # Each feature is the mean seasonless level over a range of quarters, relative to the last one.
 FEATURE_RANGES = {"last_year": (-3, 0), "last_two_years": (-7, 0), "same_season": (-3, -3)}
-MIN_EXAMPLES = 30
 RIDGE_PENALTY = 1e-3
 
 
@@ -55,12 +54,12 @@ def _examples(history: DataFrame) -> DataFrame:
 
 
 def _learned_step(examples: DataFrame) -> Column:
-    """The fitted seasonless step as a column; 0 if there is too little to learn from."""
+    """The fitted seasonless step as a column; 0 without examples, constant if they agree."""
     largest = F.greatest(*map(F.abs, ["label", *FEATURE_RANGES]))
     usable = examples.where(F.col("label").isNotNull() & (largest <= MAX_LOG_CHANGE))
-    count, spread = usable.agg(F.count("*"), F.max("label") - F.min("label")).first()
-    if count < MIN_EXAMPLES or spread < 10**-LEARNED_DECIMALS:
-        return F.lit(0.0)
+    lowest, highest = (label or 0.0 for label in usable.agg(F.min("label"), F.max("label")).first())
+    if highest - lowest < 10**-LEARNED_DECIMALS:
+        return F.lit(round(lowest, LEARNED_DECIMALS))
     assembler = VectorAssembler(inputCols=list(FEATURE_RANGES), outputCol="features")
     regression = LinearRegression(regParam=RIDGE_PENALTY, solver="normal")
     model = regression.fit(assembler.transform(usable))

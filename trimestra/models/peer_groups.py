@@ -86,24 +86,45 @@ def _starting_centres(cells: np.ndarray, counts: np.ndarray, k: int) -> np.ndarr
     return centres
 
 
+def _distances(centres: np.ndarray) -> Column:
+    return F.array(*(F.expr(f"hypot(x - {x}D, y - {y}D)") for x, y in centres.tolist()))
+
+
 def _nearest(centres: np.ndarray) -> Column:
     """The index of the centre that is nearest to a point."""
-    distances = F.array(*(F.expr(f"hypot(x - {x}D, y - {y}D)") for x, y in centres.tolist()))
+    distances = _distances(centres)
     return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
 
 
 def _regroup(points: DataFrame, old: np.ndarray, new: np.ndarray) -> tuple[float, np.ndarray]:
     """The share of points that moving from old to new centres regroups, and the new groups' means.
 
-    A move that would leave a group empty counts as none.
+    A group that the move leaves empty has no mean.
     """
     sums = (F.sum(F.col(axis).cast("decimal(38,20)")) for axis in _AXES)
     moves = points.groupBy(_nearest(old).alias("old"), _nearest(new).alias("new"))
     table = np.array(sorted(moves.agg(F.count("*"), *sums).collect()), dtype=float)
     before, after, counts = table[:, 0], table[:, 1].astype(int), table[:, 2]
-    if len(set(after)) < len(new):
-        return 0.0, new
-    return counts[before != after].sum() / counts.sum(), _group_means(after, table[:, 3:], counts)
+    occupied = np.unique(after, return_inverse=True)[1]
+    moved = counts[before != after].sum() / counts.sum()
+    return moved, _group_means(occupied, table[:, 3:], counts)
+
+
+def _settle(points: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Centres whose groups hardly change any more, and those groups' means.
+
+    A group that runs empty starts again at the point that is farthest from all others.
+    """
+    wanted, means, are_their_means = len(centres), centres, False
+    for _ in range(MAX_ITERATIONS):
+        moved, next_means = _regroup(points, centres, means)
+        if are_their_means and len(next_means) == wanted and moved <= TOLERATED_MOVES:
+            return centres, means
+        centres, means, are_their_means = means, next_means, len(next_means) == wanted
+        if not are_their_means:
+            remotest = F.max(F.struct(F.array_min(_distances(means)), *_AXES))
+            means = np.vstack([means, points.agg(remotest).first()[0][1:]])
+    raise RuntimeError(f"the peer groups did not settle in {MAX_ITERATIONS} passes")
 
 
 def peer_groups(expenses: DataFrame, k: int = 5) -> DataFrame:
@@ -112,13 +133,7 @@ def peer_groups(expenses: DataFrame, k: int = 5) -> DataFrame:
     cells, counts = _occupied_cells(points, spans, k)
     if len(cells) < 2:
         return points.withColumn("cluster_no", F.lit(1)).drop(*_AXES)
-    centres = _starting_centres(cells, counts, k)
-    _, means = _regroup(points, centres, centres)
-    for _ in range(MAX_ITERATIONS):
-        moved, next_means = _regroup(points, centres, means)
-        if moved <= TOLERATED_MOVES:
-            break
-        centres, means = means, next_means
+    centres, means = _settle(points, _starting_centres(cells, counts, k))
     numbers = np.lexsort(means.T[::-1]).argsort() + 1
     cluster_no = F.get(F.lit(numbers.tolist()), _nearest(centres))
     return points.withColumn("cluster_no", cluster_no).drop(*_AXES)
