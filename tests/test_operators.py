@@ -3,6 +3,7 @@
 import random
 import statistics
 from decimal import ROUND_HALF_UP, Decimal
+from pathlib import Path
 from unittest import mock
 
 import pytest
@@ -130,3 +131,22 @@ def test_a_cluster_must_name_its_shared_folder():
     cluster.sparkContext.getCheckpointDir.return_value = None
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         storage.shared_folder(cluster)
+
+
+def test_a_gap_of_any_length_is_listed(spark, data):
+    data.add("quarterly_expenses", [(1, "4T", 2020), (1, "1T", 102_021)])
+    gaps = analytics.filing_gaps(spark, data.path)
+    assert gaps.count() == gaps.distinct().where("gap_length = 400000").count() == 400_000
+    data.add("quarterly_expenses", [(2, "1T", 2020), (2, "1T", 999_999_999)])
+    assert len(analytics.filing_gaps(spark, data.path).where("registro_ans = 2").take(3)) == 3
+
+
+def test_only_the_last_pass_over_a_graph_stays_on_disk(spark):
+    scratch = Path(storage.scratch_folder(spark).removeprefix("file:")).parent
+    before = set(scratch.iterdir())
+    with settings(spark, AS_IF_LARGE):
+        chain = spark.range(500).repartition(9).selectExpr("id + 1 AS node", "id AS parent")
+        assert set(values(smallest_connected_ids(chain), "parent")) == {(0,)}
+    assert len(set(scratch.iterdir()) - before) == 1
+    with pytest.raises(KeyError):
+        storage.release(chain)

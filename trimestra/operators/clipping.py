@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from trimestra.operators.companies import with_company
 from trimestra.operators.skew import lookup_join
-from trimestra.storage import hold, materialize
+from trimestra.storage import hold, materialize, release
 
 # Tasks receive this module's functions by value, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -86,9 +86,9 @@ def _kept_bands(amounts: DataFrame, deviations: int, max_passes: int) -> DataFra
 
     verdict = {"is_kept": F.lit(True), "passes": F.lit(0), "must_split": F.lit(False)}
     bands = _sum_in_bands(amounts, "0", f"shiftleft(1L, int(log2(abs(cents) div {BANDS} + 1)))")
+    schema = bands.withColumns(verdict).schema
+    judged = materialize(bands.groupBy(_CATEGORY).applyInPandas(clip, schema))
     while True:
-        schema = bands.withColumns(verdict).schema
-        judged = materialize(bands.groupBy(_CATEGORY).applyInPandas(clip, schema))
         to_split = hold(judged.where("must_split").select(*_CATEGORY, "low", "high"))
         if to_split.isEmpty():
             return judged.where("is_kept")
@@ -96,6 +96,8 @@ def _kept_bands(amounts: DataFrame, deviations: int, max_passes: int) -> DataFra
         inside = candidates.where("cents BETWEEN low AND high")
         finer = _sum_in_bands(inside, "low", f"(high - low) div {BANDS} + 1")
         bands = finer.unionByName(judged.where("NOT must_split").drop(*verdict))
+        previous, judged = judged, materialize(bands.groupBy(_CATEGORY).applyInPandas(clip, schema))
+        release(previous)
 
 
 def clipped_category_means(

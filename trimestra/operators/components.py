@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trimestra.operators.skew import lookup_join
-from trimestra.storage import materialize
+from trimestra.storage import materialize, release
 
 # Tasks receive this module's functions by value, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -80,5 +80,6 @@ def smallest_connected_ids(edges: DataFrame) -> DataFrame:
     """Each ``node`` with the smallest id of its component as ``parent``; that id has no row."""
     edges = materialize(_small_star(edges))
     while not _are_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+        previous, edges = edges, materialize(_small_star(_large_star(edges)))
+        release(previous)
     return edges

@@ -12,6 +12,9 @@ from trimestra.functions.periods import period_key_of, quarter_number, quarter_o
 from trimestra.operators.moments import amount_moments, is_beyond_deviations
 from trimestra.schemas import LISTING_ORDER
 
+# A gap is listed in stretches of this many quarters, since a mistyped year can make it billions.
+_GAP_STRETCH = 1 << 16
+
 
 def calendar_rows(expenses: DataFrame) -> DataFrame:
     """The rows of quarters 1T to 4T of a numeric year, with their ``quarter_no``."""
@@ -50,12 +53,16 @@ def period_on_period_growth(expenses: DataFrame) -> DataFrame:
 def skipped_quarters(expenses: DataFrame) -> DataFrame:
     """The quarters between a company's filings that have none, with the length of their gap."""
     filed, before, skipped = map(F.col, ["quarter_no", "filed_before", "skipped"])
+    start, stop = F.col("start"), F.least(F.col("start") + _GAP_STRETCH, filed)
+    tasks = expenses.sparkSession.sparkContext.defaultParallelism
     return (
         calendar_rows(expenses)
         .withColumn("filed_before", F.lag(filed).over(company_timeline()))
         .withColumn("gap_length", filed - before - 1)
         .where(F.col("gap_length") > 0)
-        .withColumn("skipped", F.explode(F.sequence(before + 1, filed - 1)))
+        .withColumn("start", F.explode(F.sequence(before + 1, filed - 1, F.lit(_GAP_STRETCH))))
+        .repartition(tasks, "registro_ans", "start")
+        .withColumn("skipped", F.explode(F.sequence(start, stop - 1)))
         .withColumns({"ano": year_of(skipped), "trimestre": quarter_of(skipped)})
         .select(*LISTING_ORDER, "gap_length")
     )

@@ -5,6 +5,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import cache
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +13,9 @@ from trimestra.session import is_local
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Where each result of ``materialize`` is stored.
+_scratch_tables: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def _locate(spark: SparkSession, path: str):
     """The Hadoop file system that Spark uses for ``path``, and the path as it knows it."""
@@ -42,6 +46,16 @@ def any_match(spark: SparkSession, pattern: str) -> bool:
     return bool(file_system.globStatus(location))
 
 
+def name_parts(spark: SparkSession, folder: str, name: str) -> None:
+    """Give each part file of a finished write a numbered subfolder, and ``name`` in it."""
+    file_system, pattern = _locate(spark, f"{folder}/part-*")
+    for number, part in enumerate(file_system.globStatus(pattern)):
+        _, target = _locate(spark, f"{folder}/{number:07}/{name}")
+        file_system.mkdirs(target.getParent())
+        if not file_system.rename(part.getPath(), target):
+            raise OSError(f"could not create {target}")
+
+
 def set_flag(spark: SparkSession, path: str, raised: bool) -> None:
     """Store a yes or no as a file of one byte or none, which cannot be left half written."""
     file_system, location = _locate(spark, path)
@@ -95,7 +109,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     folder = scratch_folder(rows.sparkSession)
     rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    _scratch_tables[stored] = folder
+    return stored
+
+
+def release(stored: DataFrame) -> None:
+    """Remove the scratch table behind a result of ``materialize`` that is not needed any more."""
+    file_system, location = _locate(stored.sparkSession, _scratch_tables.pop(stored))
+    file_system.delete(location, True)
 
 
 def hold(summary: DataFrame, max_rows: int = 10_000) -> DataFrame:
