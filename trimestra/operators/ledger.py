@@ -15,7 +15,12 @@ from trimestra.functions.tax_ids import clean_cnpj, cnpj_status
 from trimestra.functions.text import fill_blank_name
 from trimestra.operators.columns import drop_all_zero, with_costly_columns
 from trimestra.operators.names import name_uses, replacement_name
-from trimestra.operators.skew import salt_by_position, salt_by_value, with_group_values
+from trimestra.operators.skew import (
+    group_values,
+    join_group_values,
+    salt_by_position,
+    salt_by_value,
+)
 from trimestra.schemas import EXPENSE_KEY, MONEY_SUM
 from trimestra.storage import materialize
 
@@ -80,36 +85,31 @@ def _balance_sums() -> list[Column]:
     return [F.sum(balance).cast(MONEY_SUM).alias(balance) for balance in BALANCES]
 
 
-def _with_latest_names(
-    rows: DataFrame, uses: DataFrame, origin: LineOrigin, salt: Column
-) -> DataFrame:
-    """Give ``rows`` the latest name that ``uses`` has for their tax id in their file."""
-    repaired = with_group_values(
-        rows,
-        ["cnpj", *origin.file],
-        salt,
-        {"replacement": replacement_name(is_candidate=F.lit(True))},
-        source=uses.where(_HAS_TAX_ID_AND_NAME),
-    )
-    name = F.coalesce("replacement", "razao_social")
-    return repaired.withColumn("razao_social", name).drop("replacement")
+def _latest_names(uses: DataFrame, origin: LineOrigin, salt: Column) -> DataFrame:
+    """The latest name of each tax id that has several within a file."""
+    latest = {"replacement": replacement_name(is_candidate=F.lit(True))}
+    return group_values(uses.where(_HAS_TAX_ID_AND_NAME), ["cnpj", *origin.file], salt, latest)
+
+
+def _renamed(rows: DataFrame, names: DataFrame, origin: LineOrigin, salt: Column) -> DataFrame:
+    """Apply ``_latest_names`` to the rows that have a name."""
+    name = F.when(F.isnotnull("razao_social"), F.coalesce("replacement", "razao_social"))
+    joined = join_group_values(rows, names, ["cnpj", *origin.file], salt)
+    return joined.withColumn("razao_social", name).drop("replacement")
 
 
 def clean_lines(lines: DataFrame, origin: LineOrigin = STORED_LINES) -> DataFrame:
     """Apply all cleaning rules: ids, balances, tax ids, conflicting names, declared periods.
 
-    Only lines with both a tax id and a name can be in conflict; the others are not shuffled.
+    One pass stores the conflicts and a second cleans the lines. These are shuffled, with their hot
+    keys split, only if the conflicts are too many to broadcast.
     """
-    kept, cnpj = clean_balances(lines), clean_cnpj(F.col("cnpj"))
-    named, others = kept.where(_HAS_TAX_ID_AND_NAME), kept.where(f"NOT {_HAS_TAX_ID_AND_NAME}")
-    repaired = _with_latest_names(
-        named.withColumn("cnpj", cnpj),
-        name_uses(named, origin.file, origin.position),
-        origin,
-        salt_by_position(origin.position),
-    )
+    kept, salt = clean_balances(lines), salt_by_position(origin.position)
+    uses = name_uses(kept.where(_HAS_TAX_ID_AND_NAME), origin.file, origin.position)
+    conflicts = materialize(_latest_names(uses, origin, salt))
+    repaired = _renamed(kept.withColumn("cnpj", clean_cnpj(F.col("cnpj"))), conflicts, origin, salt)
     rules = {"razao_social": fill_blank_name, "trimestre": check_quarter, "ano": check_year}
-    return repaired.unionByName(others.withColumn("cnpj", cnpj)).withColumns(
+    return repaired.withColumns(
         {name: rule(F.col(name)) for name, rule in rules.items() if name in lines.columns}
         | {"cnpj_status": cnpj_status(F.col("cnpj"))}
     )
@@ -154,7 +154,8 @@ def consolidate_sums(sums: DataFrame, origin: LineOrigin) -> DataFrame:
         )
         .select(*EXPENSE_KEY, *BALANCES, "first_cnpj", "first_named.*")
     )
-    return _with_latest_names(groups, uses, origin, salt_by_value("registro_ans")).select(
+    salt = salt_by_value("registro_ans")
+    return _renamed(groups, _latest_names(uses, origin, salt), origin, salt).select(
         F.col("first_cnpj").alias("cnpj"),
         "registro_ans",
         fill_blank_name(F.col("razao_social")).alias("razao_social"),

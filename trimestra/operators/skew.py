@@ -28,6 +28,26 @@ def salt_by_position(position: str) -> Column:
     return salt_by_value(F.expr(f"{position} div {ROWS_PER_RUN}"))
 
 
+def group_values(
+    rows: DataFrame, keys: Sequence[str], salt: Column, aggregates: Mapping[str, Column]
+) -> DataFrame:
+    """Each group's aggregates, unless all are null, copied once for each salt in the group."""
+    return (
+        rows.groupBy(*keys)
+        .agg(F.collect_set(salt).alias(_SALT), *(v.alias(name) for name, v in aggregates.items()))
+        .dropna("all", subset=list(aggregates))
+        .withColumn(_SALT, F.explode(_SALT))
+    )
+
+
+def join_group_values(
+    rows: DataFrame, values: DataFrame, keys: Sequence[str], salt: Column
+) -> DataFrame:
+    """Add ``group_values`` to rows. Those with a null key, or another key or salt, get nulls."""
+    joined = rows.withColumn(_SALT, salt).join(values, [*keys, _SALT], "left")
+    return joined.select(*rows.columns, *values.drop(*keys, _SALT).columns)
+
+
 def with_group_values(
     rows: DataFrame,
     keys: Sequence[str],
@@ -37,19 +57,10 @@ def with_group_values(
 ) -> DataFrame:
     """Add aggregates of each row's group to the row, as a window would, but with groups split.
 
-    The aggregates are taken over ``source``, by default the rows themselves, and copied once for
-    each salt that occurs in the group. Rows with a null key, or whose key and salt are not in
-    ``source``, get nulls. So do groups whose aggregates are all null, which are never shuffled.
+    The aggregates are taken over ``source``, by default the rows themselves.
     """
-    values = (
-        (rows if source is None else source)
-        .groupBy(*keys)
-        .agg(F.collect_set(salt).alias(_SALT), *(v.alias(name) for name, v in aggregates.items()))
-        .dropna("all", subset=list(aggregates))
-        .withColumn(_SALT, F.explode(_SALT))
-    )
-    joined = rows.withColumn(_SALT, salt).join(values, [*keys, _SALT], "left")
-    return joined.select(*rows.columns, *aggregates)
+    values = group_values(rows if source is None else source, keys, salt, aggregates)
+    return join_group_values(rows, values, keys, salt)
 
 
 def salted_join(rows: DataFrame, lookup: DataFrame, key: str, scatter_by: str) -> DataFrame:
