@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from tests.support import Stop, csv_rows, file_times, rows_of, stopping, values
 from trimestra.operators.listing import LISTING_RECORD
 from trimestra.plans import enrichment, serving
-from trimestra.sinks import delivery
-from trimestra.sinks.tables import PartitionedTable, by_period
+from trimestra.sinks import change_log, delivery
+from trimestra.sinks.tables import PartitionedTable, by_period, replace_table
 from trimestra.sinks.text_files import write_csv
 
 AWKWARD_TEXTS = [
@@ -101,7 +101,19 @@ def test_rows_lost_in_an_interrupted_swap_come_back_from_the_journal(spark, tabl
     with stopping(PartitionedTable, "replace_partitions"), pytest.raises(Stop):
         table.upsert(changes, KEY)
     # The worst moment for a stop: the old partition is gone, and the new one not yet in place.
-    table.replace_partitions(changes.limit(0), clear=["2024-1T"])
+    replace_table(changes.limit(0), f"{table.folder}/part=2024-1T")
     assert values(table.read(), "value") == [("c",)]
     table.upsert(changes, KEY)
     assert sorted(values(table.read(), "value")) == [("b",), ("c",), ("new",)]
+
+
+def test_a_change_log_survives_repeated_batches_and_stays_bounded(spark, out_dir, monkeypatch):
+    monkeypatch.setattr(change_log, "BATCHES_PER_SNAPSHOT", 2)
+    ones = spark.range(3, numPartitions=1).selectExpr("nullif(id, 0) AS key", "1L AS total")
+    log = change_log.ChangeLog.like(ones, out_dir, ["key"])
+    for batch_no in [0, 1, 2, 3, 3, 4, 4]:
+        added = ones.where(f"key IS NULL OR key > {batch_no}")
+        previous = log.look_up(added.select("key"), before=batch_no)
+        log.write(added.union(previous).groupBy("key").agg(F.sum("total").alias("total")), batch_no)
+    assert dict(values(log.read())) == {None: 5, 1: 1, 2: 2}
+    assert spark.read.parquet(out_dir).count() == 5

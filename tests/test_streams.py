@@ -6,8 +6,10 @@ import time
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import datetime
+from pathlib import Path
 from unittest import mock
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -66,6 +68,21 @@ def test_shuffled_arrivals_and_a_replayed_batch(spark, odd_dir, data, out_dir, s
     assert not any(spark.conf.get(key, None) for key in runner.STATE_SETTINGS)
 
 
+@pytest.mark.parametrize("stream", list(STREAMED_TABLES)[:4], ids=lambda stream: stream.__name__)
+def test_one_more_row_writes_only_a_few(spark, sample_dir, data, out_dir, stream):
+    def written():
+        return {(path, path.stat().st_mtime_ns) for path in Path(out_dir).rglob("*.parquet")}
+
+    table = STREAMED_TABLES[stream]
+    *rows, last = table_rows(sample_dir, table)
+    last |= {"content": filing("1000000;0;5"), "vl_saldo_final": "5"}
+    with settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+        assert stream(spark, data.add(table, rows).path, out_dir).count() > 400
+        before = written()
+        stream(spark, data.add(table, [last]).path, out_dir)
+    assert 1 <= sum(pq.read_metadata(path).num_rows for path, _ in written() - before) <= 3
+
+
 def filing(line):
     return zip_of({"a.csv": f"REG_ANS;VL_SALDO_INICIAL;VALOR\n{line}"})
 

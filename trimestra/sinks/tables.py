@@ -78,12 +78,9 @@ class PartitionedTable:
         if not storage.is_committed(self.spark, self.folder):
             self.replace(rows)
 
-    def replace_partitions(self, rows: DataFrame, clear: Sequence[str] = ()) -> None:
-        """Make ``rows`` the whole content of their partitions, and empty the rest of ``clear``."""
+    def replace_partitions(self, rows: DataFrame) -> None:
+        """Make ``rows`` the whole content of their partitions."""
         self._write(rows, "DYNAMIC")
-        if clear:
-            for name in set(clear).difference(self.partitions_of(rows)):
-                replace_table(empty_table(self.spark, self.schema), self._folder_of(name))
 
     def upsert(self, changes: DataFrame, keys: Sequence[str]) -> list[str]:
         """Store ``changes`` in place of the rows with the same keys; returns their partitions.

@@ -4,21 +4,27 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from trimestra.datasets import ARCHIVE_FAILURES
 from trimestra.functions.urls import folder_of
-from trimestra.operators.columns import empty_table
 from trimestra.operators.ledger import with_balances, with_filed_period
-from trimestra.operators.skew import lookup_join
 from trimestra.schemas import EXPENSE_KEY, MONEY_SUM
 from trimestra.session import run_together
-from trimestra.sinks.tables import PartitionedTable, by_period, replace_table
+from trimestra.sinks.change_log import ChangeLog
+from trimestra.sinks.tables import replace_table
 from trimestra.sources.archives import FAILURE_COLUMNS, failures_of, scan_archives
+from trimestra.storage import materialized
 from trimestra.streaming.runner import run_stream
 
-_CONTRIBUTIONS = (
-    "url string, member_no int, published_at timestamp_ntz, registro_ans bigint, "
-    f"valor_despesas {MONEY_SUM}, line_count bigint, trimestre string, ano string"
+_FILING_KEY = ["folder", "trimestre", "ano"]
+_IN_FORCE = (
+    "folder string, trimestre string, ano string, published_at timestamp_ntz, url string, "
+    "arrived_in bigint"
+)
+_TOTALS = (
+    f"registro_ans bigint, trimestre string, ano string, valor_despesas {MONEY_SUM}, "
+    "line_count bigint"
 )
 
 
@@ -36,23 +42,40 @@ def _sum_members(archives: DataFrame) -> DataFrame:
     )
 
 
-def _contributions(sums: DataFrame) -> DataFrame:
-    """What each member with lines adds per company, even if cleaning leaves nothing of them."""
-    loaded = sums.where(F.isnull("error_kind")).drop("member_name", "error_kind", "detail")
-    return with_filed_period(loaded, "url")
+def _replacements(loaded: DataFrame, in_force: ChangeLog, batch_no: int) -> DataFrame:
+    """The batch's archives that come into force, each with the one that it ``replaces``, if any."""
+    arrivals = loaded.withColumns(
+        {"folder": folder_of(F.col("url")), "arrived_in": F.lit(batch_no).cast("bigint")}
+    ).select(in_force.schema.names)
+    archive = F.struct("published_at", "url", "arrived_in")
+    return (
+        arrivals.union(in_force.look_up(arrivals.select(_FILING_KEY), before=batch_no))
+        .groupBy(_FILING_KEY)
+        .agg(
+            F.max(archive).alias("newest"),
+            F.max(F.when(F.col("arrived_in") < batch_no, archive)).alias("replaces"),
+        )
+        .where(F.col("newest.arrived_in") == batch_no)
+        .select(*_FILING_KEY, "newest.*", "replaces")
+    )
 
 
-def _current_totals(contributions: DataFrame) -> DataFrame:
-    """Totals over the newest archive of each folder and quarter."""
-    newest = contributions.groupBy(folder_of(F.col("url")), "trimestre", "ano").agg(
-        F.max_by("url", F.struct("published_at", "url")).alias("url")
-    )
-    counted = contributions.where(F.col("line_count") > 0)
-    in_force = lookup_join(counted, newest.select("url"), ["url"], "left_semi")
-    return in_force.groupBy(EXPENSE_KEY).agg(
-        F.sum("valor_despesas").cast(MONEY_SUM).alias("valor_despesas"),
-        F.sum("line_count").alias("line_count"),
+def _revised_totals(
+    replacements: DataFrame, contributions: str, totals: ChangeLog, batch_no: int
+) -> DataFrame:
+    """The totals that change when new archives are added and those they replace taken away."""
+    withdrawn = replacements.where(F.isnotnull("replaces")).select("replaces.*")
+    batches = [batch_no, *(n for (n,) in withdrawn.select("arrived_in").distinct().collect())]
+    signs = replacements.selectExpr("url", "1 AS sign").union(withdrawn.selectExpr("url", "-1"))
+    reader = replacements.sparkSession.read.schema(f"url string, {_TOTALS}")
+    measures = ["valor_despesas", "line_count"]
+    changes = (
+        reader.parquet(*(f"{contributions}/batch={number}" for number in batches))
+        .join(signs, "url")
+        .select(*EXPENSE_KEY, *((F.col("sign") * F.col(name)).alias(name) for name in measures))
     )
+    previous = totals.look_up(changes.select(EXPENSE_KEY), before=batch_no)
+    return changes.union(previous).groupBy(EXPENSE_KEY).agg(*(F.sum(m).alias(m) for m in measures))
 
 
 def maintain_archive_totals(
@@ -60,23 +83,29 @@ def maintain_archive_totals(
 ) -> DataFrame:
     """Keep totals per company and quarter over the archives in force, and return the stored table.
 
-    Each archive is decoded once and appended to a table of contributions. The quarters that a batch
-    touches are summed again from there, which withdraws the archives that it replaces.
+    Each archive is decoded once, and what it contributes per company is stored under its batch. A
+    batch then revises only the totals in which its archives, or those they replace, have a part.
     """
-    layout = empty_table(archives.sparkSession, _CONTRIBUTIONS)
-    contributions = PartitionedTable.like(layout, f"{out_dir}/contributions", by_period())
-    totals = PartitionedTable.like(_current_totals(layout), f"{out_dir}/totals", by_period())
+    spark, contributions = archives.sparkSession, f"{out_dir}/contributions"
+    in_force = ChangeLog(spark, f"{out_dir}/in_force", StructType.fromDDL(_IN_FORCE), _FILING_KEY)
+    totals = ChangeLog(spark, f"{out_dir}/totals", StructType.fromDDL(_TOTALS), EXPENSE_KEY)
 
     def store(sums: DataFrame, batch_no: int) -> None:
-        batch, added = f"batch={batch_no}", _contributions(sums)
-        appendix = PartitionedTable.like(layout, f"{contributions.folder}/{batch}", by_period())
-        touched, *_ = run_together(
-            sums.sparkSession,
-            partial(contributions.partitions_of, added),
-            partial(appendix.replace, added),
+        batch = f"batch={batch_no}"
+        loaded = with_filed_period(sums.where(F.isnull("error_kind")), "url")
+        counted = loaded.where("line_count > 0").select("url", *totals.schema.names)
+        run_together(
+            spark,
+            partial(replace_table, counted, f"{contributions}/{batch}"),
             partial(replace_table, failures_of(sums), f"{out_dir}/{ARCHIVE_FAILURES}/{batch}"),
         )
-        totals.replace_partitions(_current_totals(contributions.read(touched)), clear=touched)
+        with materialized(spark, _replacements(loaded, in_force, batch_no)) as replacements:
+            revised = _revised_totals(replacements, contributions, totals, batch_no)
+            run_together(
+                spark,
+                partial(totals.write, revised, batch_no),
+                partial(in_force.write, replacements, batch_no),
+            )
 
     run_stream(archives, store, out_dir, every, condense=_sum_members)
-    return totals.read()
+    return totals.read().where(F.col("line_count") > 0)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from trimestra.operators.ledger import company_id, quarter_totals, with_filed_period
 from trimestra.schemas import EXPENSE_KEY
-from trimestra.sinks.tables import PartitionedTable, by_period
+from trimestra.sinks.change_log import ChangeLog
 from trimestra.streaming.runner import run_stream
 
 _DAY_KEY = ["filing_day", "trimestre", "ano"]
@@ -16,8 +16,8 @@ def maintain_quarter_totals(lines: DataFrame, out_dir: str, every: str | None =
     totals = quarter_totals(
         lines, F.count("*").alias("line_count"), F.max("filed_at").alias("last_filed_at")
     )
-    table = PartitionedTable.like(totals, f"{out_dir}/quarter_totals", by_period())
-    run_stream(totals, lambda changed, _: table.upsert(changed, EXPENSE_KEY), out_dir, every)
+    table = ChangeLog.like(totals, f"{out_dir}/quarter_totals", EXPENSE_KEY)
+    run_stream(totals, table.write, out_dir, every)
     return table.read()
 
 
@@ -33,19 +33,20 @@ def maintain_arrivals(lines: DataFrame, out_dir: str, every: str | None = None)
     """Keep lines and companies per day of filing and filed quarter, and return the stored table.
 
     A stream cannot count distinct values exactly, so it counts lines per company and day. The
-    daily figures of the quarters that a batch touches are then derived from those counts.
+    figures of the days that a batch touches are then derived from those counts.
     """
     dated = lines.where(F.isnotnull("filed_at")).withColumns(
         {"filing_day": F.col("filed_at").cast("date"), "registro_ans": company_id()}
     )
     filer_key = [*_DAY_KEY, "registro_ans"]
     counts = with_filed_period(dated).groupBy(filer_key).count()
-    filers = PartitionedTable.like(counts, f"{out_dir}/daily_filers", by_period())
-    days = PartitionedTable.like(_daily_figures(counts), f"{out_dir}/daily_arrivals", by_period())
+    filers = ChangeLog.like(counts, f"{out_dir}/daily_filers", filer_key)
+    days = ChangeLog.like(_daily_figures(counts), f"{out_dir}/daily_arrivals", _DAY_KEY)
 
-    def store(changed: DataFrame, _: int) -> None:
-        touched = filers.upsert(changed, filer_key)
-        days.replace_partitions(_daily_figures(filers.read(touched)))
+    def store(changed: DataFrame, batch_no: int) -> None:
+        filers.write(changed, batch_no)
+        of_touched_days = filers.look_up(changed.select(_DAY_KEY), before=batch_no + 1)
+        days.write(_daily_figures(of_touched_days), batch_no)
 
     run_stream(counts, store, out_dir, every)
     return days.read()

@@ -10,9 +10,12 @@ from trimestra.operators.companies import with_company
 from trimestra.operators.enrichment import DUPLICATE_KEY, with_typed_amount
 from trimestra.operators.registry import latest_registrations
 from trimestra.schemas import MONEY_GRAND_SUM
-from trimestra.sinks.tables import PartitionedTable, by_hash, replace_table
+from trimestra.sinks.change_log import ChangeLog
+from trimestra.sinks.tables import replace_table
 from trimestra.streaming.runner import run_stream
 
+_PIECES = 1024
+
 
 def maintain_registry(
     registrations: DataFrame, out_dir: str, every: str | None = None
@@ -20,8 +23,8 @@ def maintain_registry(
     """Upsert each tax id's newest registration and ``rows_seen``, and return the stored table."""
     latest = latest_registrations(registrations, rows_seen=F.count("*"))
     latest = latest.select("cnpj", *latest.drop("cnpj").columns)
-    table = PartitionedTable.like(latest, f"{out_dir}/clean_registry", by_hash("cnpj"))
-    run_stream(latest, lambda changed, _: table.upsert(changed, ["cnpj"]), out_dir, every)
+    table = ChangeLog.like(latest, f"{out_dir}/clean_registry", ["cnpj"])
+    run_stream(latest, table.write, out_dir, every)
     return table.read()
 
 
@@ -47,24 +50,19 @@ def maintain_state_totals(
             unrounded_share(total, company_count).alias("media_despesas_por_operadora"),
         )
     )
-    table = PartitionedTable.like(states, f"{out_dir}/state_totals", by_hash("uf", buckets=1))
-    run_stream(states, lambda changed, _: table.upsert(changed, ["uf"]), out_dir, every)
+    table = ChangeLog.like(states, f"{out_dir}/state_totals", ["uf"])
+    run_stream(states, table.write, out_dir, every)
     return table.read()
 
 
-def _first_arrivals(rows: DataFrame) -> DataFrame:
-    """Each distinct row of a stream, in the batch in which it first arrives.
+def _first_arrivals(staged: DataFrame) -> DataFrame:
+    """Each distinct expense of a stream, in the batch in which it first arrives.
 
-    Unlike ``dropDuplicates``, an aggregate merges copies before the shuffle. A row is new if its
-    first and last batch, known by their time stamps, are the same.
+    Copies are first dropped within pieces, so that a mass of them does not fall to one task.
     """
-    return (
-        rows.withColumn("batch_time", F.current_timestamp())
-        .groupBy(rows.columns)
-        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-        .where("is_new")
-        .drop("is_new")
-    )
+    piece = F.pmod(F.hash("row_id"), _PIECES).alias("piece")
+    in_pieces = with_typed_amount(staged).select(*DUPLICATE_KEY, piece).dropDuplicates()
+    return in_pieces.drop("piece").dropDuplicates()
 
 
 def _with_registration(expenses: DataFrame, companies: DataFrame) -> DataFrame:
@@ -77,7 +75,7 @@ def maintain_expense_feed(
 ) -> DataFrame:
     """Append each expense once, with its company's name and state, and return the stored table."""
     spark, folder = staged.sparkSession, f"{out_dir}/expense_feed"
-    expenses = _first_arrivals(with_typed_amount(staged).select(DUPLICATE_KEY))
+    expenses = _first_arrivals(staged)
 
     def store(new_rows: DataFrame, batch_no: int) -> None:
         replace_table(_with_registration(new_rows, companies), f"{folder}/batch={batch_no}")
