@@ -353,3 +353,151 @@ def load_mart_export(data_dir):
         for place, _, fields in _export_records(file)
         if fields.get("razaosocial")
     ]
+
+
+def _served_exports(data_dir):
+    """The loaded rows in the exports' order, with N/A for a state that the file lacks."""
+    files = table_rows(data_dir, "export_files")
+    with_state = {p["file_path"] for f in files for p, _, row in _export_records(f) if "uf" in row}
+    rows = sorted(load_mart_export(data_dir), key=itemgetter("file_path", "line_no"))
+    return [row if row["file_path"] in with_state else row | {"uf": "N/A"} for row in rows]
+
+
+def listing_from_exports(data_dir):
+    shown = "registro_ans razao_social cnpj uf ano trimestre valor_despesas total_despesas".split()
+    rows, answers = _served_exports(data_dir), []
+    for search in table_rows(data_dir, "saved_searches"):
+        page = 1 if search["page"] is None else search["page"]
+        size = 50 if search["page_size"] is None else search["page_size"]
+        matches = [
+            {name: row[name] for name in shown}
+            for row in rows
+            for texts in [(row["razao_social"].lower(), row["registro_ans"], row["cnpj"])]
+            if any((search["q"] or "").lower() in str(text) for text in texts if text is not None)
+        ]
+        found = [None] * 3
+        if min(page, size) >= 1:
+            found = len(matches), -(-len(matches) // size), matches[(page - 1) * size : page * size]
+        asked = {"search_id": search["search_id"], "page": page, "page_size": size}
+        answers.append(asked | dict(zip(["total", "total_pages", "data"], found)))
+    return answers
+
+
+def lookups_from_exports(data_dir):
+    return [
+        {"registro_ans": company, "entry_no": entry_no}
+        | {name: rows[0][name] for name in ("razao_social", "uf")}
+        | {"total_despesas": sum(other["valor_despesas"] or ZERO for other in rows)}
+        | {name: row[name] for name in ("ano", "trimestre")}
+        | {name: row[name] or ZERO for name in ("valor_despesas", *STATISTIC_FIELDS[1:])}
+        for company, rows in _grouped(_served_exports(data_dir), itemgetter("registro_ans")).items()
+        if company is not None
+        for entry_no, row in enumerate(rows, start=1)
+    ]
+
+
+def above_mean_from_exports(data_dir):
+    rows = load_mart_export(data_dir)
+    total, found = sum(row["valor_despesas"] or 0 for row in rows), []
+    for company, own in _grouped(rows, itemgetter("registro_ans", "razao_social")).items():
+        amounts = [row["valor_despesas"] or ZERO for row in own]
+        if (count := sum(amount * len(rows) > total for amount in amounts)) >= 2:
+            found.append((*company, count, sum(amounts), count * 1000 + sum(amounts)))
+    found.sort(key=lambda row: _nulls_last(-row[2], -row[3], *row[:2]))
+    names = ["row_no", "registro_ans", "razao_social", "trimestres_acima_media"]
+    names += ["total_despesas_acima_media", "ranking"]
+    return [dict(zip(names, (row_no, *row))) for row_no, row in enumerate(found, start=1)]
+
+
+_EXPENSE_KEY = ["registro_ans", "trimestre", "ano"]
+# Each delivered file's key columns and other columns.
+_DELIVERED = {
+    "tabela_cadastro_operadoras_limpo.csv": (COMPANY_FIELDS[:1], COMPANY_FIELDS[1:]),
+    "consolidado_despesas.csv": (_EXPENSE_KEY, ["cnpj", "valor_despesas"]),
+    "despesas_agregadas.csv": (COMPANY_FIELDS[:1], ["uf", *STATISTIC_FIELDS]),
+}
+
+
+def _typed_or_refused(name, text):
+    if not text:
+        return None
+    if digits := {"registro_ans": 18, "ano": 9}.get(name):
+        return int(text) if re.fullmatch(f"[0-9]{{1,{digits}}}", text) else ...
+    if name in EXPORT_FIELDS[-4:]:
+        is_readable = _number(text, Decimal("9999999999999999.995")) is not ZERO
+        return _amount(text) if is_readable else ...
+    return text if len(text) <= {"cnpj": 20, "trimestre": 5, "uf": 2}.get(name, len(text)) else ...
+
+
+def _deliveries(data_dir):
+    """For each complete folder, the accepted companies, expenses and statistics by key."""
+    folders = defaultdict(dict)
+    for file in table_rows(data_dir, "delivery_files"):
+        folder, _, name = file["file_path"].rpartition("/")
+        if name not in _DELIVERED:
+            continue
+        (key, others), accepted = _DELIVERED[name], folders[folder].setdefault(name, {})
+        _, header, records = _parse_csv(file["content"].decode("utf-8-sig"), ",")
+        for _, fields in _fitting([h.strip().lower().replace("_", "") for h in header], records):
+            row = {c: _typed_or_refused(c, fields.get(c.replace("_", ""))) for c in key + others}
+            if ... not in row.values() and None not in map(row.get, key):
+                accepted.setdefault(itemgetter(*key)(row), row)
+    return {name: itemgetter(*_DELIVERED)(sets) for name, sets in folders.items() if len(sets) == 3}
+
+
+def load_csv_files(data_dir):
+    mart = []
+    for delivery, (companies, expenses, figures) in _deliveries(data_dir).items():
+        for (filer, *_), expense in expenses.items():
+            placeholder = [filer, "0" * 14, f"Operadora {filer}", "Desconhecida", "XX"]
+            company = companies.get(filer, dict(zip(COMPANY_FIELDS, placeholder)))
+            row = figures.get(filer, {}) | expense | company
+            mart.append({"delivery": delivery} | {name: row.get(name) for name in EXPORT_FIELDS})
+    return mart
+
+
+def _runs(data_dir, dataset_no):
+    """For each installation, its runs in order with one of their datasets."""
+    installations = defaultdict(dict)
+    for delivery, datasets in sorted(_deliveries(data_dir).items()):
+        installation, _, run = delivery.rpartition("/")
+        installations[installation][run] = datasets[dataset_no]
+    return installations.items()
+
+
+def track_restatements(data_dir):
+    history = []
+    for installation, runs in _runs(data_dir, 1):
+        last_delivered = {key[1:]: run for run, expenses in runs.items() for key in expenses}
+        for key in set().union(*runs.values()):
+            holding = [run for run in runs if key in runs[run]]
+            amounts = [runs[run][key]["valor_despesas"] for run in holding]
+            history.append(
+                {
+                    "installation": installation,
+                    **dict(zip(_EXPENSE_KEY, key)),
+                    "first_run": holding[0],
+                    "last_run": holding[-1],
+                    "first_amount": amounts[0],
+                    "last_amount": amounts[-1],
+                    "restatement_count": sum(a != b for a, b in zip(amounts, amounts[1:])),
+                    "is_withdrawn": last_delivered[key[1:]] != holding[-1],
+                }
+            )
+    return history
+
+
+def company_version_history(data_dir):
+    versions = []
+    for installation, runs in _runs(data_dir, 0):
+        current = {}
+        for run, companies in runs.items():
+            for filer, version in list(current.items()):
+                if filer not in companies or not companies[filer].items() <= version.items():
+                    reason = "changed" if filer in companies else "removed"
+                    current.pop(filer).update(valid_to=run, end_reason=reason)
+            for filer in companies.keys() - current.keys():
+                start = {"installation": installation, "registro_ans": filer, "valid_from": run}
+                current[filer] = start | {"valid_to": None, **companies[filer], "end_reason": None}
+                versions.append(current[filer])
+    return versions

@@ -130,6 +130,37 @@ def _export_files(rng):
     return [*files, ("empty/resultado_despesas.csv", b"")]
 
 
+def _delivery_files(rng):
+    ids, states = ID_TEXTS[:7] + ["1", "2", "3", "4"] * 3, ["SP"] * 9 + ["", "SP/BR"]
+    amounts = AMOUNT_TEXTS + ["5.10", "7"] * 4
+    pools = {
+        "tabela_cadastro_operadoras_limpo": {
+            "RegistroANS": ids,
+            " CNPJ": ["191"] * 20 + TAX_IDS[-2:],
+            "razao_social": NAMES[-4:-3] * 9 + [""],
+            "UF": states,
+        },
+        "consolidado_despesas": {
+            "registro_ans": ids,
+            "Trimestre": ["1T", "2T", "N/A"] * 3 + ["", "1º trimestre"],
+            "ANO": ["2024"] * 6 + ["02024", "2024.0", ""],
+            "ValorDespesas": amounts,
+            "VL_SALDO_INICIAL": amounts,
+            "UF": STATES,
+        },
+        "despesas_agregadas": {"RegistroANS": ids, "UF": states, "Total_Despesas": amounts},
+    }
+    folders = ["", "solo/", *(f"{site}/{run}/" for site in ("x", "x/y") for run in range(8, 15))]
+    return [
+        (
+            folder + name + rng.choice([".csv"] * 20 + [".csv.tmp", "/part-0.csv"]),
+            _csv_text(rng, columns, ",").encode(rng.choice(["utf-8", "utf-8-sig"])),
+        )
+        for folder in folders
+        for name, columns in pools.items()
+    ]
+
+
 def fill_with_odd_tables(data, seed=0):
     """Add every input table to a ``DataFolder``."""
     rng = random.Random(seed)
@@ -153,4 +184,5 @@ def fill_with_odd_tables(data, seed=0):
     _add_sites(data, rng)
     data.add("registry_files", _registry_files(rng))
     data.add("export_files", _export_files(rng))
+    data.add("delivery_files", _delivery_files(rng))
     return data

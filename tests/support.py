@@ -95,6 +95,15 @@ def csv_rows(folder):
     return rows
 
 
+def exported_rows(folder):
+    """The records of a reporting table's export in name order, read without Spark."""
+    rows = []
+    for part in sorted(Path(folder).glob("*/resultado_despesas.csv")):
+        with open(part, encoding="utf-8", newline="") as text:
+            rows += csv.DictReader(text, delimiter=";")
+    return rows
+
+
 def sql_rows(data_dir, statement):
     """The result of DuckDB SQL over the tables of a data folder."""
     with duckdb.connect() as database:

@@ -7,7 +7,7 @@ import json
 
 import pytest
 
-from tests.support import DataFolder, csv_rows, money, put, values, zip_of
+from tests.support import AS_IF_LARGE, DataFolder, csv_rows, money, put, settings, values, zip_of
 from trimestra import cli
 from trimestra.jobs.warehouse import read_mart
 from trimestra.operators.growth import GROWTH
@@ -71,7 +71,7 @@ def loaded(request, spark, published, tmp_path_factory):
         run(cli.ingest, *folders)
         hand_off, registry = f"{out}/consolidado_despesas", f"{published}/registry_files"
         run(cli.enrich, *folders, "--hand-off-csv", hand_off, "--registry-dir", registry)
-        run(cli.main, "load_csv_files", "--data-dir", f"{out}/delivery", "--out-dir", out)
+        run(cli.main, "load_delivery", "--data-dir", f"{out}/delivery", "--out-dir", out)
     return out
 
 
@@ -122,6 +122,13 @@ def test_results_are_shown_and_saved_to_a_new_folder(loaded, tmp_path, capsys):
         save_history("csv")
 
 
+def test_a_ranking_is_saved_in_rank_order(spark, odd_dir, out_dir):
+    with settings(spark, AS_IF_LARGE):
+        cli.main(["above_mean_ranking", "--data-dir", odd_dir, "--format=csv", "--save", out_dir])
+    ranks = [int(row["ranking"]) for row in csv_rows(out_dir)]
+    assert len(ranks) > 10 and ranks == sorted(ranks)
+
+
 def test_help_lists_every_query(capsys):
     with pytest.raises(SystemExit):
         run(cli.main, "--help")

@@ -13,6 +13,7 @@ from tests.support import (
     Stop,
     assert_same_rows,
     csv_rows,
+    exported_rows,
     file_times,
     money,
     rows_of,
@@ -24,7 +25,7 @@ from tests.support import (
     zip_of,
 )
 from trimestra.jobs import backfill, refresh
-from trimestra.jobs.warehouse import run_load
+from trimestra.jobs.warehouse import read_mart, run_load
 from trimestra.operators.columns import empty_table
 from trimestra.operators.integrity import KeyViolation
 from trimestra.operators.loading import check_expense_values
@@ -98,7 +99,7 @@ def test_loading_through_a_delivery_equals_loading_directly(spark, request, out_
     data_dir = request.getfixturevalue(tables)
     with mock.patch.object(text_files, "RECORDS_PER_FILE", 200):
         enrichment.publish_export_bundle(spark, data_dir, out_dir)
-    mart = warehouse.load_csv_files(spark, f"{out_dir}/delivery", out_dir)
+    mart = warehouse.load_delivery(spark, f"{out_dir}/delivery", out_dir)
     assert_same_rows(mart, sql_rows(data_dir, warehouse_sql.LOAD_WAREHOUSE))
 
 
@@ -114,9 +115,9 @@ def test_the_export_is_ordered_across_files_and_the_table_within_them(spark, odd
     with settings(spark, AS_IF_LARGE):
         mart = warehouse.build_mart(spark, odd_dir, out_dir)
     export = f"{out_dir}/resultado_despesas"
-    keys = [(int(r["registro_ans"]), int(r["ano"]), r["trimestre"]) for r in csv_rows(export)]
+    keys = [(int(r["RegistroANS"]), int(r["Ano"]), r["Trimestre"]) for r in exported_rows(export)]
     assert keys == sorted(values(mart, "registro_ans", "ano", "trimestre"))
-    assert len(file_times(export)) > 1
+    assert len(list(Path(export).glob("*/*.csv"))) > 1
     for file in file_times(f"{out_dir}/resultado_despesas.parquet"):
         ids = pq.read_table(file)["registro_ans"].to_pylist()
         assert ids == sorted(ids)
@@ -169,8 +170,13 @@ def test_a_table_that_the_jobs_did_not_write_is_not_merged_into(spark, data):
 
 def test_a_backfill_skips_finished_loads_and_redoes_a_half_written_one(spark, odd_dir, out_dir):
     archives = read_table(spark, odd_dir, "filing_archives")
-    with stopping(backfill, "_manifest_rows", calls_before=1), pytest.raises(Stop):
-        backfill.run_backfill(archives, out_dir, load_bytes=30_000)
+    with (
+        mock.patch.object(backfill, "land_files", wraps=backfill.land_files) as land,
+        stopping(backfill, "_manifest_rows", calls_before=1),
+        pytest.raises(Stop),
+    ):
+        ingestion.backfill_archives(spark, odd_dir, out_dir, load_bytes=15_000)
+    assert sum(call.args[0].count() for call in land.call_args_list) < archives.count()
     finished = file_times(f"{out_dir}/lines/load=0")
     assert file_times(f"{out_dir}/lines/load=1")
     for _ in range(2):
@@ -189,5 +195,9 @@ def test_a_refresh_resumes_after_a_stop_and_starts_afresh_after_a_success(
     expected = brute_force.refresh_mart_from_archives(odd_dir)
     assert_same_rows(ingestion.refresh_mart_from_archives(spark, odd_dir, out_dir), expected)
     assert file_times(f"{out_dir}/stages") == stages
-    assert len(csv_rows(f"{out_dir}/resultado_despesas")) == len(expected)
+    assert len(exported_rows(f"{out_dir}/resultado_despesas")) == len(expected)
     assert ingestion.refresh_mart_from_archives(spark, empty_dir, out_dir).isEmpty()
+    assert file_times(f"{out_dir}/stages") != stages
+    # That run could read no archive, so it must have left the published tables alone.
+    assert_same_rows(read_mart(spark, out_dir), expected)
+    assert len(exported_rows(f"{out_dir}/resultado_despesas")) == len(expected)

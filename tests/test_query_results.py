@@ -11,8 +11,10 @@ from tests.support import AS_IF_LARGE, assert_same_rows, settings, sql_rows
 from trimestra.plans import (
     analytics,
     analytics_sql,
+    deliveries,
     enrichment,
     enrichment_sql,
+    exports,
     ingestion,
     ledger,
     ledger_sql,
@@ -54,6 +56,8 @@ STATED_IN_SQL = {
     warehouse.add_placeholder_entities: warehouse_sql.ADD_PLACEHOLDER_ENTITIES,
     warehouse.load_warehouse: warehouse_sql.LOAD_WAREHOUSE,
     warehouse.build_mart: warehouse_sql.BUILD_MART,
+    warehouse.delivery_round_trip: warehouse_sql.LOAD_WAREHOUSE,
+    exports.mart_export_round_trip: warehouse_sql.RELOADED_MART_EXPORT,
     warehouse.expenses_with_registry: warehouse_sql.EXPENSES_WITH_REGISTRY,
     warehouse.stats_with_registry: warehouse_sql.STATS_WITH_REGISTRY,
     warehouse.upsert_quarterly_expenses: warehouse_sql.UPSERT_QUARTERLY_EXPENSES,
@@ -109,6 +113,12 @@ BRUTE_FORCED = [
     ingestion.scan_sniffed_csv,
     ingestion.load_mart_export,
     ingestion.refresh_mart_from_archives,
+    deliveries.load_csv_files,
+    deliveries.track_restatements,
+    deliveries.company_version_history,
+    exports.listing_from_exports,
+    exports.lookups_from_exports,
+    exports.above_mean_from_exports,
     streams.stream_archive_ingest,
 ]
 

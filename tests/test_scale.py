@@ -4,6 +4,9 @@ import re
 import subprocess
 import sys
 from collections import Counter
+from functools import partial
+from unittest import mock
+from uuid import uuid4
 
 import pytest
 from pyspark import cloudpickle
@@ -11,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tests.support import AS_IF_LARGE, settings, values
 from trimestra.operators import clipping, components
+from trimestra.operators import ledger as ledger_rules
 from trimestra.operators.enrichment import companies_with_expenses
 from trimestra.operators.ledger import clean_lines
 from trimestra.operators.names import repair_names
@@ -126,6 +130,47 @@ def test_cleaning_does_not_read_the_long_labels(spark, odd_dir, plan_of):
     assert "descricao" not in plan_of(ledger.clean_ledger(spark, odd_dir))
 
 
+def test_cleaning_reads_the_ledger_twice_and_shuffles_no_line(spark, odd_dir, plan_of):
+    with mock.patch.object(ledger_rules, "materialize", wraps=ledger_rules.materialize) as store:
+        cleaned = plan_of(ledger.clean_ledger(spark, odd_dir))
+    plans = [cleaned, *(plan_of(call.args[0]) for call in store.call_args_list)]
+    assert len(re.findall("ReadSchema.*vl_saldo_final", "".join(plans))) == 2
+    assert "hashpartitioning" not in cleaned
+
+
+def shuffled_rows(spark, action):
+    """How many rows all the jobs of an action write to shuffles."""
+    context, group = spark.sparkContext, uuid4().hex
+    context.setJobGroup(group, "")
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, context.statusTracker().getJobIdsForGroup(group))
+    stages, store = {s for job in jobs for s in job.stageIds}, context._jsc.sc().statusStore()
+    return sum(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        partial(serving.search_mart, q="needle"),
+        partial(serving.list_page, q="needle", page=1),
+        serving.entity_history,
+        serving.entity_summary,
+    ],
+    ids=["search", "listing", "history", "summary"],
+)
+def test_a_selective_request_shuffles_only_its_companies_rows(spark, data, query):
+    names = {company: uuid4().hex for company in range(3000)} | {7: "Needle"}
+    data.add("entities", [(company, None, name) for company, name in names.items()])
+    data.add_history({company: [company] * 8 for company in names})
+    data.add("lookup_requests", [(1, None, "history", 7), (2, None, "summary", 7)])
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "4k"}):
+        assert shuffled_rows(spark, lambda: query(spark, data.path).collect()[0]) < len(names) + 99
+
+
 def test_a_lookup_filters_in_every_scan(spark, odd_dir, plan_of):
     plan = plan_of(serving.company_history(spark, odd_dir, 477))
     assert plan.count("EqualTo(registro_ans,477)") == plan.count("ReadSchema")

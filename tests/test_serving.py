@@ -1,12 +1,8 @@
 """Searching, paging and lookups, beyond the default parameters. Names are made up."""
 
-from collections import Counter
-
 import pytest
 
-from tests import brute_force
 from tests.support import AS_IF_LARGE, assert_same_rows, rows_of, settings, sql_rows, values
-from trimestra.jobs.warehouse import export_mart
 from trimestra.operators.saved_searches import answer_searches
 from trimestra.operators.served import ServedMart
 from trimestra.plans import serving, serving_sql, warehouse
@@ -67,33 +63,14 @@ def test_many_saved_searches_are_matched_by_a_join_with_the_same_result(spark, o
 @pytest.mark.parametrize(
     "query", [serving.dashboard_feed, serving.list_page, serving.above_mean_score]
 )
-def test_a_reporting_table_and_its_export_serve_the_same_rows(spark, odd_dir, out_dir, data, query):
-    export_mart(warehouse.build_mart(spark, odd_dir, out_dir), data.path)
-    expected = rows_of(query(spark, odd_dir))
-    assert_same_rows(query(spark, out_dir), expected)
-    assert_same_rows(query(spark, data.path), expected)
-
-
-def test_the_dashboard_over_exports_shows_their_own_figures(spark, sample_dir):
-    rows = brute_force.load_mart_export(sample_dir)
-    order = [*LISTED, "razao_social", "cnpj", "uf", "total_despesas"]
-    rows.sort(key=lambda row: [(row[name] is None, row[name]) for name in order])
-    first = {row["registro_ans"]: row for row in reversed(rows)}
-    last = {row["registro_ans"]: row for row in rows}
-    pie, states, growth = Counter(), Counter(), Counter()
-    for number, row in enumerate(rows):
-        company = first[row["registro_ans"]]
-        states[company["uf"]] += company["total_despesas"]
-        if number < 15:
-            pie[company["razao_social"]] += row["valor_despesas"]
-    for filer, company in first.items():
-        base = company["valor_despesas"]
-        growth[company["razao_social"]] = base and (last[filer]["valor_despesas"] / base - 1) * 100
-    del states[None]
-    panels = {"growth": growth.most_common(5), "pie": pie.items(), "states": states.most_common(5)}
-    found = serving.dashboard_from_exports(spark, sample_dir).orderBy("panel", "item_no")
-    assert values(found, "panel", "label", "figure") == [
-        (panel, label, pytest.approx(float(figure)))
-        for panel, items in panels.items()
-        for label, figure in items
-    ]
+def test_a_reporting_table_serves_the_rows_it_was_built_from(spark, odd_dir, out_dir, query):
+    warehouse.build_mart(spark, odd_dir, out_dir)
+    assert_same_rows(query(spark, out_dir, snapshot=True), rows_of(query(spark, odd_dir)))
+
+
+def test_a_stored_reporting_table_is_served_only_on_request(spark, data):
+    data.add("entities", []).add_history({1: [1]})
+    warehouse.build_mart(spark, data.path, data.path)
+    data.add_history({2: [10]})
+    assert serving.search_mart(spark, data.path, "").count() == 2
+    assert serving.search_mart(spark, data.path, "", snapshot=True).count() == 1

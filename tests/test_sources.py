@@ -23,6 +23,7 @@ from trimestra.sources.csv_tables import import_csv, read_csv
 from trimestra.sources.tables import read_table
 
 HEADER = "REG_ANS;VL_SALDO_INICIAL;VALOR\n"
+COLUMNS = HEADER.strip().split(";")
 
 
 def test_only_real_anchors_give_links(spark, data):
@@ -77,23 +78,42 @@ def test_decoding_holds_only_a_block_of_a_member_at_a_time(field):
     archive = zip_of({"a.csv": HEADER + f"1;2;{field}\n" * 100_000})
     file = pa.record_batch({"source": ["u"], "content": [archive]})
     cut = list(decoding.cut_archives([file], headers_only=False))
-    parsed = list(decoding.parse_blocks(pa.Table.from_batches(cut).combine_chunks().to_batches()))
+    shuffled = pa.Table.from_batches(cut).combine_chunks().to_batches()
+    parsed = list(decoding.parse_blocks(shuffled, COLUMNS))
     assert max(batch.nbytes for batch in cut + parsed) < 3 * decoding.BLOCK_BYTES
 
 
 @examples(max_examples=2000, deadline=None, database=None, derandomize=True)
 @given(st.text('a;""\n\n\r ', max_size=60), st.integers(1, 12))
 def test_cutting_never_changes_the_records(body, block_bytes):
-    file = pa.record_batch({"source": ["u"], "content": [f"h;h\n{body}".encode()]})
+    file = pa.record_batch({"source": ["u"], "content": [f"h{';h' * 60}\n{body}".encode()]})
     with mock.patch.object(decoding, "BLOCK_BYTES", block_bytes):
-        batches = list(decoding.parse_blocks(decoding.cut_csv_files([file], "utf-8", None, str)))
+        cut = decoding.cut_csv_files([file], "utf-8", None, str)
+        batches = list(decoding.parse_blocks(cut, {"h"}))
     records = []
     for block in pa.Table.from_batches(batches).to_pylist():
         assert block["records_before"] == len(records)
-        records += block["records"]
+        records += [fields[:n] for n, *fields in zip(block["field_counts"], *block["columns"])]
     assert records == list(filter(None, csv.reader(io.StringIO(body, newline=""), delimiter=";")))
 
 
+def test_only_wanted_fields_leave_the_decoder():
+    file = pa.record_batch({"source": ["u"], "content": [b"a;label;b\n1;unused;2;3\n4"]})
+    [block] = decoding.parse_blocks(decoding.cut_csv_files([file], "utf-8", None, str), {"a", "b"})
+    assert block["columns"].to_pylist() == [[["1", "4"], [], ["2", ""]]]
+    assert block["field_counts"].to_pylist() == [[4, 1]]
+
+
+def test_a_member_too_large_to_hold_is_decoded_alike():
+    members = {"a.csv": HEADER + "1;2;3\n" * 9999, "b.csv": HEADER + "1;2;3\n" * 9999 + "intact"}
+    archive = zip_of(members, ZIP_STORED).replace(b"intact", b"broken")
+    files = [pa.record_batch({"source": ["u"], "content": [archive]})]
+    with mock.patch.object(decoding, "HELD_MEMBER_BYTES", 100):
+        streamed = list(decoding.cut_archives(files, headers_only=False))
+    assert streamed == list(decoding.cut_archives(files, headers_only=False))
+    assert streamed[0]["error_kind"].to_pylist() == [None, "bad_member"]
+
+
 @pytest.mark.parametrize("in_folder", [True, False], ids=["folder", "table"])
 def test_one_huge_member_is_parsed_by_many_tasks(spark, data, in_folder):
     records = "".join(f"{number};1;{'0' * 60}\n" for number in range(1, 200_001))
@@ -131,7 +151,7 @@ def test_a_storage_failure_is_not_reported_as_a_bad_archive(monkeypatch):
         readinto = read
 
     stream = decoding._StoredFile(FailingDisk(zip_of({"a.csv": HEADER})))
-    monkeypatch.setattr(decoding._Storage, "open", lambda *_: stream)
+    monkeypatch.setattr(decoding.FileSystems, "open", lambda *_: stream)
     with pytest.raises(decoding.StorageError):
         list(decoding.cut_archives([pa.record_batch({"source": ["u"]})], False))
 

@@ -12,7 +12,9 @@ from trimestra import storage
 from trimestra.functions.numbers import NUMBER_FORMATS
 from trimestra.plans import (
     analytics,
+    deliveries,
     enrichment,
+    exports,
     ingestion,
     learning,
     ledger,
@@ -25,7 +27,19 @@ from trimestra.session import build_session
 from trimestra.sinks.tables import replace_table
 from trimestra.sinks.text_files import write_csv, write_json_lines
 
-_PLANS = (ingestion, ledger, registry, enrichment, warehouse, analytics, serving, streams, learning)
+_PLANS = (
+    *(ingestion, ledger, registry, enrichment, warehouse, deliveries),
+    *(analytics, serving, exports, streams, learning),
+)
+
+# Results that a reader expects in order. They are sorted only here, where they are shown or saved.
+_PRESENTED_BY = {
+    analytics.above_mean_ranking: ["ranking", "registro_ans"],
+    analytics.growth_common_endpoints: ["ranking", "registro_ans"],
+    warehouse.stats_with_registry: ["registro_ans"],
+    serving.paginate_mart: ["row_no"],
+    exports.lookups_from_exports: ["registro_ans", "entry_no"],
+}
 
 _WRITERS = {
     "parquet": replace_table,
@@ -36,6 +50,9 @@ _WRITERS = {
 _OPTION_HELP = {
     "data_dir": "folder of the input tables",
     "out_dir": "folder to write to; by default a new one under spark.checkpoint.dir",
+    "files_dir": "folder of files to read instead of those of the data folder",
+    "snapshot": "serve the stored reporting table instead of the current tables",
+    "load_bytes": "archive bytes per restartable load",
     "every": "keep running at this interval, such as '5 minutes'",
     "count": "archives per site",
     "number_format": f"one of {', '.join(NUMBER_FORMATS)}",
@@ -77,7 +94,7 @@ def _add_options(command: argparse.ArgumentParser, query: Callable[..., DataFram
             purpose += " (default: %(default)r)"
         command.add_argument(
             option,
-            type=int if parameter.annotation is int else str,
+            type=int if parameter.annotation in (int, int | None) else str,
             required=required,
             default=parameter.default,
             help=purpose,
@@ -109,9 +126,14 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if folder and storage.exists(spark, folder):
         parser.error(f"{folder} already exists")
     result = query(spark, **options)
+    order = _PRESENTED_BY.get(query)
+
+    def presented(rows: DataFrame) -> DataFrame:
+        return rows.orderBy(order) if order else rows
+
     if folder:
-        result = _WRITERS[file_format](result, folder).select(result.columns)
-    result.show(shown, truncate=40)
+        result = _WRITERS[file_format](presented(result), folder).select(result.columns)
+    presented(result).show(shown, truncate=40)
 
 
 def ingest() -> None:

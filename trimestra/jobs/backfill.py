@@ -17,12 +17,12 @@ from trimestra.operators.columns import empty_table
 from trimestra.operators.ledger import with_balances
 from trimestra.sinks.tables import replace_table
 from trimestra.sources.archives import lines_of, scan_archives
-from trimestra.sources.files import land_files
+from trimestra.sources.files import file_size, land_files
 
 log = logging.getLogger(__name__)
 
 # Archive bytes per load: about the most work that a stop can lose.
-LOAD_BYTES = 1 << 40
+LOAD_BYTES = 16 << 30
 
 MANIFEST = (
     "url string, load_status string, line_count bigint, error_count bigint, kept_lines bigint, "
@@ -73,14 +73,21 @@ def _manifest_rows(archives: DataFrame, scan: DataFrame) -> DataFrame:
 
 
 def run_backfill(archives: DataFrame, out_dir: str, load_bytes: int = LOAD_BYTES) -> DataFrame:
-    """Load the archives that the manifest does not list yet, and return the whole manifest."""
+    """Load the archives that the manifest does not list yet, and return the whole manifest.
+
+    Each load takes about ``load_bytes`` of them, and copies no others out of a table of contents.
+    """
+    if load_bytes < 1:
+        raise ValueError(f"a load must hold at least one byte, not {load_bytes}")
     spark = archives.sparkSession
-    pending = land_files(archives.join(read_manifest(spark, out_dir), "url", "left_anti"))
+    sizes = archives.select("url", file_size(archives).alias("size"))
+    pending = storage.materialize(sizes.join(read_manifest(spark, out_dir), "url", "left_anti"))
     pending_bytes = pending.agg(F.sum(F.col("size") + 1)).first()[0] or 0
     loads = math.ceil(pending_bytes / load_bytes)
     for share, load_no in zip(range(loads), count(_finished_loads(spark, out_dir))):
         log.info("loading part %d of %d as load %d", share + 1, loads, load_no)
-        load = pending.where(F.pmod(F.xxhash64("url"), loads) == share)
+        in_load = F.pmod(F.xxhash64("url"), loads) == share
+        load = land_files(archives.where(in_load).join(pending.where(in_load), "url", "left_semi"))
         scan = replace_table(scan_archives(load), f"{out_dir}/lines/load={load_no}")
         replace_table(_manifest_rows(load, scan), f"{out_dir}/manifest/load={load_no}")
     return read_manifest(spark, out_dir)

@@ -9,18 +9,24 @@ from pyspark.sql import DataFrame, SparkSession
 from trimestra import storage
 from trimestra.jobs.ingest import report_failures, sum_latest_archives
 from trimestra.jobs.warehouse import export_mart, read_mart, run_load
+from trimestra.operators.columns import empty_table
 from trimestra.operators.enrichment import registry_statistics
 from trimestra.operators.ledger import SCANNED_LINES, consolidate_sums
 from trimestra.operators.loading import check_consolidated
 from trimestra.operators.registry import current_companies
-from trimestra.schemas import MONEY_SUM
+from trimestra.schemas import MONEY_SUM, SUMMED_MART
 from trimestra.session import run_together
 from trimestra.sinks.tables import replace_table
+from trimestra.sources.archives import any_member_loaded
 from trimestra.sources.registry_files import published_registrations
 
 log = logging.getLogger(__name__)
 
 
+class NothingLoaded(Exception):
+    """No archive member could be read, as in an outage of the downloads."""
+
+
 @dataclass(frozen=True)
 class Refresh:
     """Rebuilds the warehouse in ``out_dir`` from published files.
@@ -36,7 +42,18 @@ class Refresh:
     out_dir: str
 
     def run(self) -> DataFrame:
-        """Run the stages that are still to do, and return the reporting table."""
+        """Run the stages that are still to do, and return the reporting table that they built.
+
+        If no archive member can be read, it is empty and nothing is published.
+        """
+        try:
+            self._run_stages()
+        except NothingLoaded:
+            log.warning("no archive member could be read; %s is left as it was", self.out_dir)
+            return empty_table(self.spark, SUMMED_MART)
+        return read_mart(self.spark, self.out_dir)
+
+    def _run_stages(self) -> None:
         stages = [self.ingest, self.enrich, self.load, self.export]
         finished = [self._path(f"_finished_{stage.__name__}") for stage in stages]
         in_progress = self._path("_in_progress")
@@ -52,7 +69,6 @@ class Refresh:
             stage()
             storage.set_flag(self.spark, flag, True)
         storage.set_flag(self.spark, in_progress, False)
-        return read_mart(self.spark, self.out_dir)
 
     def ingest(self) -> None:
         """Consolidate the newest archives, report their failures, and clean the registry."""
@@ -75,11 +91,14 @@ class Refresh:
     def _ingest_filings(self) -> None:
         sums = storage.materialize(sum_latest_archives(self.pages, self.archives))
         consolidated = consolidate_sums(sums, SCANNED_LINES)
-        run_together(
+        has_loaded, *_ = run_together(
             self.spark,
+            partial(any_member_loaded, sums),
             partial(replace_table, consolidated, self._path("consolidated")),
             partial(report_failures, sums, self.out_dir),
         )
+        if not has_loaded:
+            raise NothingLoaded
 
     def _ingest_registry(self) -> None:
         registry = current_companies(published_registrations(self.registry_files))

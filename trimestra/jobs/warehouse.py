@@ -30,17 +30,19 @@ from trimestra.operators.loading import (
 from trimestra.operators.mart import assemble_mart
 from trimestra.operators.ordering import number_rows
 from trimestra.schemas import (
+    AMOUNT_COLUMNS,
     COMPANIES,
     COMPANY_STATISTICS,
     EXPENSE_KEY,
     HAND_OFF,
     LISTING_ORDER,
+    MART_HEADERS,
     STORED_EXPENSES,
 )
 from trimestra.session import run_together
 from trimestra.sinks.delivery import dataset_path
 from trimestra.sinks.tables import PartitionedTable, by_hash, by_period, replace_table
-from trimestra.sinks.text_files import write_csv
+from trimestra.sinks.text_files import write_named_csv
 from trimestra.sources.csv_tables import import_csv
 from trimestra.storage import materialize
 
@@ -96,8 +98,13 @@ def read_mart(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def export_mart(mart: DataFrame, out_dir: str) -> None:
-    """Overwrite the reporting table's CSV export, ordered by id, year and quarter."""
-    write_csv(mart.orderBy(LISTING_ORDER), f"{out_dir}/{MART}")
+    """Overwrite the reporting table's CSV export, ordered by id, year and quarter.
+
+    It has the file names, headers and decimal commas that the serving layer's loader expects.
+    """
+    with_comma = {c: F.translate(F.col(c).cast("string"), ".", ",") for c in AMOUNT_COLUMNS}
+    rows = mart.orderBy(LISTING_ORDER).withColumns(with_comma).withColumnsRenamed(MART_HEADERS)
+    write_named_csv(rows, f"{out_dir}/{MART}", f"{MART}.csv")
 
 
 def _require_keys(companies: DataFrame, expenses: DataFrame, statistics: DataFrame) -> None:

@@ -1,5 +1,7 @@
 """Who spends more than the mean?"""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,11 +32,13 @@ def with_mean_flag(expenses: DataFrame) -> DataFrame:
     )
 
 
-def frequent_high_spenders(expenses: DataFrame, bar: Column, min_quarters: int) -> DataFrame:
+def frequent_high_spenders(
+    expenses: DataFrame, bar: Column, min_quarters: int, company: Sequence[str] = ("registro_ans",)
+) -> DataFrame:
     """Companies above ``bar`` in at least ``min_quarters``, with their total over all quarters."""
     return (
         expenses.withColumn("acima_media", F.col("valor_despesas") > bar)
-        .groupBy("registro_ans")
+        .groupBy(*company)
         .agg(
             F.count_if("acima_media").alias(QUARTERS_ABOVE),
             F.sum("valor_despesas").alias(COMPANY_TOTAL),

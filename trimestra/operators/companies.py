@@ -9,7 +9,7 @@ from trimestra.operators.integrity import orphans
 from trimestra.schemas import COMPANY_COLUMNS
 
 
-def _placeholder_details() -> dict[str, Column]:
+def placeholder_details() -> dict[str, Column]:
     """What published tables show for a company that is known only by its id."""
     return {
         "cnpj": F.lit(BLANK_CNPJ),
@@ -22,7 +22,7 @@ def _placeholder_details() -> dict[str, Column]:
 def with_placeholders(companies: DataFrame, *expense_tables: DataFrame) -> DataFrame:
     """The companies, and one row flagged ``is_placeholder`` for each other id that has expenses."""
     filers = union_batches(table.select("registro_ans") for table in expense_tables).distinct()
-    added = orphans(filers, companies).withColumns(_placeholder_details())
+    added = orphans(filers, companies).withColumns(placeholder_details())
     return union_batches(
         rows.select(*COMPANY_COLUMNS, F.lit(rows is added).alias("is_placeholder"))
         for rows in (companies, added)
@@ -34,7 +34,7 @@ def with_company(rows: DataFrame, companies: DataFrame) -> DataFrame:
     listed = companies.withColumn("is_listed", F.lit(True))
     details = {
         column: F.when(F.col("is_listed"), F.col(column)).otherwise(placeholder)
-        for column, placeholder in _placeholder_details().items()
+        for column, placeholder in placeholder_details().items()
         if column in companies.columns
     }
     return rows.join(listed, "registro_ans", "left").withColumns(details).drop("is_listed")

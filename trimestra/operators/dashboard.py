@@ -7,12 +7,14 @@ from trimestra.functions.measures import growth_percent
 from trimestra.functions.numbers import zero_if_null
 from trimestra.functions.text import UNKNOWN_COMPANY, fill_blank_name, plain_text, tooltip_text
 from trimestra.operators.columns import union_batches
+from trimestra.operators.exported import EXPORT_ORDER, exported_endpoints
 from trimestra.operators.growth import GROWTH
 from trimestra.operators.listing import matched_field, page_of_records, totals_by_name
-from trimestra.operators.ordering import largest_first, number_items
+from trimestra.operators.ordering import largest_first, number_items, page_of
 from trimestra.operators.served import (
     SERVED_DETAILS,
     ServedMart,
+    growth_order,
     served_growth_leaders,
     served_state_leaders,
 )
@@ -32,10 +34,9 @@ def _panel(name: str, items: DataFrame, label: Column, figure: str, caption: Col
     )
 
 
-def _pie_panel(expenses: DataFrame, profiles: DataFrame, page: int) -> DataFrame:
-    records = page_of_records(expenses, profiles, page, DASHBOARD_PAGE_SIZE)
-    first_row = F.min(F.struct(*LISTING_ORDER)).alias("first_row")
-    names = totals_by_name(records.withColumn("page", F.lit(page)), first_row)
+def _pie_panel(records: DataFrame, order: list[str]) -> DataFrame:
+    first_row = F.min(F.struct(*order)).alias("first_row")
+    names = totals_by_name(records.withColumn("page", F.lit(1)), first_row)
     label = F.col("razao_social")
     caption = F.concat(label, F.lit(": "), tooltip_text(F.col("valor_despesas")))
     return _panel("pie", number_items(names, ["first_row"]), label, "valor_despesas", caption)
@@ -47,7 +48,7 @@ def _states_panel(profiles: DataFrame) -> DataFrame:
 
 
 def _growth_panel(profiles: DataFrame) -> DataFrame:
-    items = number_items(served_growth_leaders(profiles), largest_first(GROWTH, "registro_ans"))
+    items = number_items(served_growth_leaders(profiles), growth_order())
     label = fill_blank_name(F.col("razao_social"), UNKNOWN_COMPANY)
     rounded = growth_percent(F.col("valordespesas_inicial"), F.col("valordespesas_final"))
     caption = F.format_string("%s. %s - %s", "item_no", label, plain_text(zero_if_null(rounded)))
@@ -58,5 +59,16 @@ def dashboard_panels(served: ServedMart, q: str | None = None, page: int = 1) ->
     """The items of the pie chart of one listing page, the state bars and the growth list."""
     figures = ["total_despesas", "amount_count", "first_row", "last_row"]
     profiles = materialize(served.profiles().select("registro_ans", *SERVED_DETAILS, *figures))
-    pie = _pie_panel(served.expenses, profiles.where(matched_field(q).isNotNull()), page)
+    matches = profiles.where(matched_field(q).isNotNull())
+    records = page_of_records(served.expenses, matches, page, DASHBOARD_PAGE_SIZE)
+    pie = _pie_panel(records, LISTING_ORDER)
     return union_batches([pie, _states_panel(profiles), _growth_panel(profiles)])
+
+
+def exported_panels(rows: DataFrame, q: str | None = None, page: int = 1) -> DataFrame:
+    """The same panels over loaded exports, whose pages follow the order of their files."""
+    rows = rows.fillna(0, ["valor_despesas", "total_despesas"])
+    matches = rows.where(matched_field(q).isNotNull())
+    pie = _pie_panel(page_of(matches, EXPORT_ORDER, page, DASHBOARD_PAGE_SIZE), EXPORT_ORDER)
+    states = _states_panel(rows.withColumn("amount_count", F.lit(1)))
+    return union_batches([pie, states, _growth_panel(exported_endpoints(rows))])

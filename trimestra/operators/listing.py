@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trimestra.functions.numbers import zero_if_null
-from trimestra.operators.companies import with_company
+from trimestra.operators.companies import placeholder_details
 from trimestra.operators.ordering import SHALLOW_PAGE_ROWS, check_page, page_of, with_pages
 from trimestra.operators.served import SERVED_DETAILS, ServedMart
 from trimestra.schemas import LISTING_ORDER
@@ -50,17 +50,26 @@ def matched_field(q: str | None) -> Column:
     return F.coalesce(*(F.when(t.rlike(pattern), name) for name, t in searched_texts().items()))
 
 
+def _matching_companies(served: ServedMart, q: str | None) -> DataFrame:
+    """The shown companies and placeholders that match ``q``, with the field in ``matched_on``.
+
+    Both are tested where they are read, so only those that match are shuffled.
+    """
+
+    def matching(companies: DataFrame) -> DataFrame:
+        found = matched_field(q).alias("matched_on")
+        tested = companies.select("registro_ans", *SERVED_DETAILS, found)
+        return tested.dropna(subset=["razao_social", "matched_on"])
+
+    filers = served.expenses.select("registro_ans").distinct().withColumns(placeholder_details())
+    unlisted = matching(filers).join(served.companies, "registro_ans", "left_anti")
+    return matching(served.companies).union(unlisted)
+
+
 def search_rows(served: ServedMart, q: str | None) -> DataFrame:
     """All served rows whose company matches ``q``, with the field in ``matched_on``."""
-    matched = matched_field(q)
-    # Listed companies are tested once, before the join; only placeholders are tested row by row.
-    tested = served.companies.withColumn("matched_on", F.coalesce(matched, F.lit("")))
-    return (
-        with_company(served.expenses, tested)
-        .where(F.isnotnull("razao_social"))
-        .withColumn("matched_on", F.coalesce("matched_on", matched))
-        .where(F.col("matched_on") != "")
-        .select("registro_ans", *SERVED_DETAILS, "ano", "trimestre", "valor_despesas", "matched_on")
+    return served.expenses.join(materialize(_matching_companies(served, q)), "registro_ans").select(
+        "registro_ans", *SERVED_DETAILS, "ano", "trimestre", "valor_despesas", "matched_on"
     )
 
 
@@ -81,11 +90,10 @@ def page_of_records(expenses: DataFrame, profiles: DataFrame, page: int, size: i
 def _search(served: ServedMart, q: str | None, page: int, size: int) -> tuple[DataFrame, Column]:
     """One page of the matching listing records, and the number of all matches."""
     check_page(page, size)
-    matches = materialize(
-        served.profiles()
-        .where(matched_field(q).isNotNull())
-        .select("registro_ans", *SERVED_DETAILS, "total_despesas", "amount_count")
-    )
+    if q:
+        served = served.among(_matching_companies(served, q))
+    figures = ["total_despesas", "amount_count"]
+    matches = materialize(served.profiles().select("registro_ans", *SERVED_DETAILS, *figures))
     total = matches.agg(zero_if_null(F.sum("amount_count"))).scalar()
     return page_of_records(served.expenses, matches, page, size), total
 

@@ -2,16 +2,18 @@
 
 A page is found by narrowing down counts, from slices of companies to companies to rows, so only
 the rows of the few companies on a page are ever sorted. A term that matches everything costs no
-more than one count per slice.
+more than one count per slice. In loaded exports, every row stands in for a company of its own.
 """
 
-from functools import reduce
+from collections.abc import Callable
+from functools import partial, reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from trimestra.operators.listing import DEFAULT_PAGE_SIZE, searched_texts
+from trimestra.operators.exported import EXPORT_ORDER, shown_state
+from trimestra.operators.listing import DEFAULT_PAGE_SIZE, LISTING_RECORD, searched_texts
 from trimestra.operators.ordering import sorted_slices
 from trimestra.operators.served import ServedMart
 from trimestra.storage import hold
@@ -64,7 +66,7 @@ def _companies_on_pages(requests: DataFrame, slices: DataFrame, matches: DataFra
     """
     start, end = "greatest(skipped, rows_before)", "least(page_end, rows_before + row_count)"
     wanted = requests.join(slices, "term").where(f"{start} < {end}")
-    in_slice = Window.partitionBy(_SLICE).orderBy("registro_ans")
+    in_slice = Window.partitionBy(_SLICE).orderBy("place")
     companies = (
         matches.join(wanted.select(*_SLICE, "rows_before").distinct(), _SLICE)
         .withColumn("rows_before", F.col("rows_before") + _rows_before(in_slice))
@@ -87,13 +89,13 @@ def _page_rows(companies: DataFrame, expenses: DataFrame) -> DataFrame:
     )
 
 
-def answer_searches(
-    searches: DataFrame, served: ServedMart, max_direct_terms: int = MAX_DIRECT_TERMS
+def _answer(
+    searches: DataFrame,
+    companies: DataFrame,
+    rows_of: Callable[[DataFrame], DataFrame],
+    max_direct_terms: int,
 ) -> DataFrame:
-    """Each search's total, page count and page of rows; all null if its page or size is below 1.
-
-    Terms are lower-cased and taken literally. A null or empty one matches every row.
-    """
+    """Answer searches over ``sorted_slices`` of companies, whose pages ``rows_of`` fills."""
     searches = searches.fillna({"q": "", "page": 1, "page_size": DEFAULT_PAGE_SIZE}).withColumn(
         "term", F.expr("CASE WHEN page >= 1 AND page_size >= 1 THEN lower(q) END")
     )
@@ -103,11 +105,6 @@ def answer_searches(
         "(bigint(page) - 1) * page_size AS skipped",
         "bigint(page) * page_size AS page_end",
     )
-    searchable = served.profiles().withColumns(searched_texts())
-    companies = sorted_slices(
-        searchable.selectExpr("registro_ans", "amount_count AS row_count", *_TEXTS),
-        ["registro_ans"],
-    )
     matches = _matches(companies, requests, max_direct_terms)
     slices = hold(
         matches.groupBy(_SLICE)
@@ -115,7 +112,7 @@ def answer_searches(
         .withColumn("rows_before", _rows_before(Window.partitionBy("term").orderBy("slice_no")))
     )
     totals = slices.groupBy("term").agg(F.sum("row_count").alias("total"))
-    pages = _page_rows(_companies_on_pages(requests, slices, matches), served.expenses)
+    pages = rows_of(_companies_on_pages(requests, slices, matches))
     return (
         searches.join(totals, "term", "left")
         .join(pages, "search_id", "left")
@@ -129,3 +126,33 @@ def answer_searches(
             "nvl2(term, coalesce(page_rows, array()), NULL) AS page_rows",
         )
     )
+
+
+def answer_searches(
+    searches: DataFrame, served: ServedMart, max_direct_terms: int = MAX_DIRECT_TERMS
+) -> DataFrame:
+    """Each search's total, page count and page of rows; all null if its page or size is below 1.
+
+    Terms are lower-cased and taken literally. A null or empty one matches every row.
+    """
+    searchable = served.profiles().withColumns(searched_texts())
+    companies = sorted_slices(
+        searchable.selectExpr("registro_ans", "amount_count AS row_count", *_TEXTS),
+        ["registro_ans"],
+    )
+    rows_of = partial(_page_rows, expenses=served.expenses)
+    return _answer(searches, companies, rows_of, max_direct_terms)
+
+
+def answer_export_searches(searches: DataFrame, rows: DataFrame) -> DataFrame:
+    """``answer_searches`` over loaded exports, with whole listing records as ``data``."""
+
+    def rows_of(on_pages: DataFrame) -> DataFrame:
+        records = F.sort_array(F.collect_list(F.struct("rows_before", "record")))["record"]
+        return on_pages.groupBy("search_id").agg(records.alias("page_rows"))
+
+    added = {"record": F.struct(*LISTING_RECORD.values()), "row_count": F.lit(1)} | searched_texts()
+    searchable = rows.withColumn("uf", shown_state()).withColumns(added)
+    in_order = sorted_slices(searchable.select(*EXPORT_ORDER, *added), EXPORT_ORDER)
+    answers = _answer(searches, in_order, rows_of, MAX_DIRECT_TERMS)
+    return answers.withColumnRenamed("page_rows", "data")

@@ -7,7 +7,7 @@ ones in ``growth``, ``states`` and ``above_mean``.
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trimestra.functions.measures import (
@@ -18,13 +18,13 @@ from trimestra.functions.measures import (
 )
 from trimestra.functions.numbers import zero_if_null
 from trimestra.operators.above_mean import COMPANY_TOTAL, QUARTERS_ABOVE, frequent_high_spenders
-from trimestra.operators.columns import first_per_key, nulls_last
 from trimestra.operators.companies import with_company, with_name
 from trimestra.operators.growth import GROWTH, first_and_last_rows
 from trimestra.operators.moments import amount_moments, deviation_in_cents, mean_in_cents
-from trimestra.operators.ordering import top_k
+from trimestra.operators.ordering import largest_first, top_k
 from trimestra.operators.skew import salted_join
 from trimestra.schemas import LISTING_ORDER, MONEY, STATISTIC_COLUMNS
+from trimestra.storage import materialize
 
 SERVED_DETAILS = ["razao_social", "cnpj", "uf"]
 
@@ -52,18 +52,24 @@ class ServedMart:
 
     @classmethod
     def from_mart(cls, mart: DataFrame) -> "ServedMart":
-        """Serve a stored or exported reporting table. A company's earliest row describes it."""
-        description = [*SERVED_DETAILS, *STATISTIC_COLUMNS]
-        rows = mart.dropna(subset=["registro_ans", "razao_social"])
-        earliest = nulls_last(*map(F.col, ["ano", "trimestre", *description]))
-        firsts = first_per_key(rows.select(LISTING_ORDER + description), ["registro_ans"], earliest)
-        return cls(_served_amounts(rows), firsts.drop("ano", "trimestre"))
+        """Serve a stored reporting table, in which all rows of a company describe it alike."""
+        companies = mart.select("registro_ans", *SERVED_DETAILS, *STATISTIC_COLUMNS).distinct()
+        return cls(_served_amounts(mart), companies)
 
     def only(self, company: int) -> "ServedMart":
         """The part that concerns one company; both scans skip the rest."""
         is_asked = F.col("registro_ans") == company
         return ServedMart(self.expenses.where(is_asked), self.companies.where(is_asked))
 
+    def among(self, companies: DataFrame) -> "ServedMart":
+        """The part that concerns some companies.
+
+        Their ids are stored first, so that a few are broadcast and no other rows get shuffled.
+        """
+        ids = materialize(companies.select("registro_ans").distinct())
+        tables = self.expenses, self.companies
+        return ServedMart(*(rows.join(ids, "registro_ans", "left_semi") for rows in tables))
+
     def named(self, rows: DataFrame) -> DataFrame:
         """Those ``rows`` whose company is shown, with its name after the id."""
         return with_name(rows, self.companies).where(F.isnotnull("razao_social"))
@@ -101,13 +107,23 @@ def company_histories(served: ServedMart) -> DataFrame:
     return served.expenses.join(figures, "registro_ans")
 
 
+def requests_on(requests: DataFrame, route: str) -> DataFrame:
+    """The ``request_id`` and company of the logged requests on a ``route``, with repeats."""
+    return requests.where(F.col("route") == route).select("request_id", "registro_ans").dropna()
+
+
 def answer_requests(requests: DataFrame, route: str, answers: DataFrame) -> DataFrame:
     """The ``answers`` for the company of each distinct request on a ``route``."""
-    asked = requests.where(F.col("route") == route).select("request_id", "registro_ans").dropna()
-    joined = salted_join(asked.distinct(), answers, "registro_ans", scatter_by="request_id")
+    asked = requests_on(requests, route).distinct()
+    joined = salted_join(asked, answers, "registro_ans", scatter_by="request_id")
     return joined.select("request_id", *answers.columns)
 
 
+def growth_order() -> list[Column]:
+    """The order of the served growth list. Only exports can give one id several names."""
+    return [*largest_first(GROWTH, "registro_ans"), F.col("razao_social")]
+
+
 def served_growth_leaders(profiles: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` fastest-growing companies, unrounded; a zero base scores 0 and stays in."""
     first, last = F.col("first_row.valor_despesas"), F.col("last_row.valor_despesas")
@@ -120,7 +136,7 @@ def served_growth_leaders(profiles: DataFrame, k: int = 5) -> DataFrame:
         last.alias("valordespesas_final"),
         unrounded_growth_percent(first, last).alias(GROWTH),
     )
-    return top_k(endpoints, GROWTH, "registro_ans", k)
+    return endpoints.orderBy(growth_order()).limit(k)
 
 
 def served_state_leaders(profiles: DataFrame, k: int = 5) -> DataFrame:

@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from trimestra.datasets import CLEAN_REGISTRY
-from trimestra.jobs.backfill import run_backfill
+from trimestra.jobs.backfill import LOAD_BYTES, run_backfill
 from trimestra.jobs.ingest import run_ingest
 from trimestra.jobs.refresh import Refresh
 from trimestra.operators.registry import current_companies
 from trimestra.sinks.text_files import write_csv
 from trimestra.sources.archives import failures_of, lines_of, member_layouts, scan_archives
-from trimestra.sources.exports import export_text, exported_mart, first_export_per_folder
+from trimestra.sources.exports import export_text, load_exports
 from trimestra.sources.files import land_files
 from trimestra.sources.listings import filing_links, latest_archives
 from trimestra.sources.registry_files import published_registrations, registry_records
@@ -72,14 +72,16 @@ def ingest_latest_quarters(
     return run_ingest(pages, archives, output_folder(spark, out_dir, "ingest"), count)
 
 
-def backfill_archives(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def backfill_archives(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, load_bytes: int = LOAD_BYTES
+) -> DataFrame:
     """Append the lines of all archives not loaded yet, and return the manifest of all.
 
     The manifest has each archive's status and control totals. Given the same ``out_dir``, a stopped
-    or repeated run ends with the same lines as a single one.
+    or repeated run ends with the same lines as a single one; a stop loses at most one load.
     """
     archives = read_files(spark, data_dir, "filing_archives")
-    return run_backfill(archives, output_folder(spark, out_dir, "backfill"))
+    return run_backfill(archives, output_folder(spark, out_dir, "backfill"), load_bytes)
 
 
 def scan_registry_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,15 +110,18 @@ def scan_sniffed_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_mart_export(
-    spark: SparkSession, data_dir: str, number_format: str = "brazilian"
+    spark: SparkSession,
+    data_dir: str,
+    number_format: str = "brazilian",
+    files_dir: str | None = None,
 ) -> DataFrame:
     """The typed reporting rows of each installation's export.
 
     Each folder's first ``resultado_despesas*.csv`` is read, and rows without a company name are
     dropped. No matching file gives an empty table; an unreadable one stops the job.
     """
-    exports = first_export_per_folder(read_files(spark, data_dir, "export_files"))
-    return exported_mart(land_files(exports), number_format)
+    files = read_files(spark, data_dir, "export_files", files_dir)
+    return load_exports(files, number_format).drop("has_state_column")
 
 
 def refresh_mart_from_archives(
@@ -125,7 +130,8 @@ def refresh_mart_from_archives(
     """Rebuild the warehouse and its reporting table from the published files, restartably.
 
     It runs ingest, enrichment, load and export in order. After a stop, a call with the same
-    ``out_dir`` goes on at the first unfinished stage.
+    ``out_dir`` goes on at the first unfinished stage. If no archive member can be read, the result
+    is empty and the published tables stay as they are.
     """
     return Refresh(
         spark,

@@ -1,7 +1,7 @@
 """What the serving layer shows: listings, lookups, statistics and the dashboard.
 
-A data folder is served from the first of these that it holds: a reporting table, the CSV export of
-one, the expense and company tables, or the export files of other installations.
+Queries read the expense and company tables, so they are as current as those. With ``snapshot``
+they read the reporting table that the last load or rebuild stored, with its statistics.
 """
 
 import re
@@ -9,7 +9,6 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trimestra.datasets import MART
 from trimestra.functions.numbers import zero_if_null
 from trimestra.functions.text import currency_text, period_text, plain_text, tooltip_text
 from trimestra.jobs.warehouse import read_mart
@@ -17,40 +16,35 @@ from trimestra.operators import listing, served
 from trimestra.operators.dashboard import DASHBOARD_PAGE_SIZE, dashboard_panels
 from trimestra.operators.listing import DEFAULT_PAGE_SIZE
 from trimestra.operators.saved_searches import answer_searches
-from trimestra.plans.ingestion import load_mart_export
-from trimestra.schemas import EXPENSE_KEY, EXPORTED_MART
+from trimestra.schemas import EXPENSE_KEY
 from trimestra.sinks.text_files import write_json_lines
-from trimestra.sources.csv_tables import read_csv
-from trimestra.sources.tables import has_table, read_expenses, read_table, read_warehouse
-from trimestra.storage import is_committed, materialize, output_folder
+from trimestra.sources.tables import read_expenses, read_table, read_warehouse
+from trimestra.storage import output_folder
 
 # The searches that run if none is given. Between them they match on names, ids and tax ids.
 EXAMPLE_SEARCH = "^(Bor|Vel)|S[./]A|77$"
 EXAMPLE_LISTING_SEARCH = "Sa.de|477"
 
 
-def _exported_mart(spark: SparkSession, data_dir: str) -> served.ServedMart:
-    return served.ServedMart.from_mart(materialize(load_mart_export(spark, data_dir)))
-
-
-def _mart(spark: SparkSession, data_dir: str) -> served.ServedMart:
-    if has_table(spark, data_dir, MART):
+def _mart(spark: SparkSession, data_dir: str, snapshot: bool) -> served.ServedMart:
+    if snapshot:
         return served.ServedMart.from_mart(read_mart(spark, data_dir))
-    if is_committed(spark, export := f"{data_dir}/{MART}"):
-        return served.ServedMart.from_mart(read_csv(spark, export, EXPORTED_MART, keep_empty=True))
-    if has_table(spark, data_dir, "quarterly_expenses"):
-        return served.ServedMart.from_warehouse(*read_warehouse(spark, data_dir))
-    return _exported_mart(spark, data_dir)
+    return served.ServedMart.from_warehouse(*read_warehouse(spark, data_dir))
 
 
 def search_mart(
-    spark: SparkSession, data_dir: str, q: str = EXAMPLE_SEARCH, literal: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    q: str = EXAMPLE_SEARCH,
+    literal: bool = False,
+    snapshot: bool = False,
 ) -> DataFrame:
     """All served rows whose name, id or tax id matches a search, and which of them did.
 
     The search is a regular expression unless it is ``literal``, and ignores the case of names.
     """
-    return listing.search_rows(_mart(spark, data_dir), re.escape(q) if literal else q)
+    mart = _mart(spark, data_dir, snapshot)
+    return listing.search_rows(mart, re.escape(q) if literal else q)
 
 
 def list_page(
@@ -59,12 +53,14 @@ def list_page(
     q: str = EXAMPLE_LISTING_SEARCH,
     page: int = 2,
     page_size: int = DEFAULT_PAGE_SIZE,
+    snapshot: bool = False,
 ) -> DataFrame:
     """One page of the served rows that match a regular expression, with the number of matches.
 
     Rows are company-quarters, ordered by id, year and quarter. A page or size below 1 is refused.
     """
-    return listing.listing_page(_mart(spark, data_dir), q, page, page_size)
+    mart = _mart(spark, data_dir, snapshot)
+    return listing.listing_page(mart, q, page, page_size)
 
 
 def list_page_envelope(
@@ -73,103 +69,121 @@ def list_page_envelope(
     q: str = "",
     page: int = 1,
     page_size: int = DEFAULT_PAGE_SIZE,
+    snapshot: bool = False,
 ) -> DataFrame:
     """A listing response as one row: page, total, page count and the records as an array."""
-    return listing.listing_envelope(_mart(spark, data_dir), q, page, page_size)
+    mart = _mart(spark, data_dir, snapshot)
+    return listing.listing_envelope(mart, q, page, page_size)
 
 
-def saved_search_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+def saved_search_pages(spark: SparkSession, data_dir: str, snapshot: bool = False) -> DataFrame:
     """The page of rows, total and page count of every saved search.
 
     Terms are plain text, not regular expressions. A page or size below 1 gets a null answer.
     """
-    return answer_searches(read_table(spark, data_dir, "saved_searches"), _mart(spark, data_dir))
+    mart = _mart(spark, data_dir, snapshot)
+    return answer_searches(read_table(spark, data_dir, "saved_searches"), mart)
 
 
 def paginate_mart(
-    spark: SparkSession, data_dir: str, page_size: int = DEFAULT_PAGE_SIZE
+    spark: SparkSession, data_dir: str, page_size: int = DEFAULT_PAGE_SIZE, snapshot: bool = False
 ) -> DataFrame:
     """Every served row with its number and page, so that any page can be served ready-made."""
-    return listing.paged_rows(_mart(spark, data_dir), page_size)
+    mart = _mart(spark, data_dir, snapshot)
+    return listing.paged_rows(mart, page_size)
 
 
 def page_totals_by_name(
-    spark: SparkSession, data_dir: str, page_size: int = DASHBOARD_PAGE_SIZE
+    spark: SparkSession, data_dir: str, page_size: int = DASHBOARD_PAGE_SIZE, snapshot: bool = False
 ) -> DataFrame:
     """The dashboard's pie chart for every page: expenses per legal name on that page."""
-    return listing.totals_by_name(listing.paged_rows(_mart(spark, data_dir), page_size))
+    mart = _mart(spark, data_dir, snapshot)
+    return listing.totals_by_name(listing.paged_rows(mart, page_size))
 
 
-def entity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def entity_summary(spark: SparkSession, data_dir: str, snapshot: bool = False) -> DataFrame:
     """The name, state and total of the company in every logged summary request.
 
     A request that was logged twice is answered once, and one for an unknown company not at all.
     """
+    mart = _mart(spark, data_dir, snapshot)
     requests = read_table(spark, data_dir, "lookup_requests")
-    summaries = served.company_summaries(_mart(spark, data_dir))
+    summaries = served.company_summaries(mart.among(served.requests_on(requests, "summary")))
     return served.answer_requests(requests, "summary", summaries)
 
 
-def entity_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def entity_history(spark: SparkSession, data_dir: str, snapshot: bool = False) -> DataFrame:
     """The quarters, mean and deviation of the company in every logged history request.
 
     A request that was logged twice is answered once, and one for an unknown company not at all.
     """
+    mart = _mart(spark, data_dir, snapshot)
     requests = read_table(spark, data_dir, "lookup_requests")
-    histories = served.company_histories(_mart(spark, data_dir))
+    histories = served.company_histories(mart.among(served.requests_on(requests, "history")))
     return served.answer_requests(requests, "history", histories)
 
 
-def company_summary(spark: SparkSession, data_dir: str, company: int) -> DataFrame:
+def company_summary(
+    spark: SparkSession, data_dir: str, company: int, snapshot: bool = False
+) -> DataFrame:
     """One company's name, state and total; no row if it is unknown."""
-    return served.company_summaries(_mart(spark, data_dir).only(company))
+    mart = _mart(spark, data_dir, snapshot)
+    return served.company_summaries(mart.only(company))
 
 
-def company_history(spark: SparkSession, data_dir: str, company: int) -> DataFrame:
+def company_history(
+    spark: SparkSession, data_dir: str, company: int, snapshot: bool = False
+) -> DataFrame:
     """One company's quarters in order, with its mean and deviation; no rows if it is unknown."""
-    histories = served.company_histories(_mart(spark, data_dir).only(company))
+    mart = _mart(spark, data_dir, snapshot)
+    histories = served.company_histories(mart.only(company))
     return histories.orderBy("ano", "trimestre")
 
 
-def top_growth_keep_zero(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+def top_growth_keep_zero(
+    spark: SparkSession, data_dir: str, k: int = 5, snapshot: bool = False
+) -> DataFrame:
     """The fastest-growing companies as served: unrounded, with a zero base scoring 0."""
-    return served.served_growth_leaders(_mart(spark, data_dir).profiles(), k)
+    mart = _mart(spark, data_dir, snapshot)
+    return served.served_growth_leaders(mart.profiles(), k)
 
 
-def top_states_row_weighted(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+def top_states_row_weighted(
+    spark: SparkSession, data_dir: str, k: int = 5, snapshot: bool = False
+) -> DataFrame:
     """The largest states as served, inflated by counting each company's total once per quarter."""
-    return served.served_state_leaders(_mart(spark, data_dir).profiles(), k)
+    mart = _mart(spark, data_dir, snapshot)
+    return served.served_state_leaders(mart.profiles(), k)
 
 
-def above_mean_score(spark: SparkSession, data_dir: str, min_quarters: int = 2) -> DataFrame:
+def above_mean_score(
+    spark: SparkSession, data_dir: str, min_quarters: int = 2, snapshot: bool = False
+) -> DataFrame:
     """The companies repeatedly above the mean as served, with a score in place of the rank.
 
     The score is 1,000 points for each quarter above the mean, plus the company's total expenses.
     """
-    return served.scored_high_spenders(_mart(spark, data_dir), min_quarters)
+    mart = _mart(spark, data_dir, snapshot)
+    return served.scored_high_spenders(mart, min_quarters)
 
 
-def dashboard_feed(spark: SparkSession, data_dir: str, q: str = "", page: int = 2) -> DataFrame:
+def dashboard_feed(
+    spark: SparkSession, data_dir: str, q: str = "", page: int = 2, snapshot: bool = False
+) -> DataFrame:
     """The figures and captions of the dashboard's pie, state and growth panels.
 
     The pie shows one page of the rows that match ``q``; the other two cover all served rows.
     """
-    return dashboard_panels(_mart(spark, data_dir), q, page)
-
-
-def dashboard_from_exports(
-    spark: SparkSession, data_dir: str, q: str = "", page: int = 1
-) -> DataFrame:
-    """The dashboard over the installations' exports, with the statistics as they exported them."""
-    return dashboard_panels(_exported_mart(spark, data_dir), q, page)
+    mart = _mart(spark, data_dir, snapshot)
+    return dashboard_panels(mart, q, page)
 
 
 def export_json_records(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, snapshot: bool = False
 ) -> DataFrame:
     """Export every listing record as JSON lines, and return them as stored."""
     folder = f"{output_folder(spark, out_dir, 'json')}/listing_records"
-    mart = _mart(spark, data_dir)
+    mart = _mart(spark, data_dir, snapshot)
     records = listing.listing_records(mart.expenses, mart.profiles())
     return write_json_lines(records, listing.LISTING_RECORD, folder)
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trimestra.datasets import DELIVERY
 from trimestra.jobs import merges, warehouse
 from trimestra.operators.columns import union_batches
 from trimestra.operators.companies import with_placeholders
@@ -15,6 +16,7 @@ from trimestra.operators.enrichment import (
 from trimestra.operators.integrity import broken_keys, orphans
 from trimestra.operators.loading import check_companies, check_expenses, typed_expenses
 from trimestra.operators.mart import mart_from_history, registered_expenses
+from trimestra.plans.enrichment import publish_export_bundle
 from trimestra.plans.registry import clean_registry
 from trimestra.schemas import EXPENSE_KEY, STATISTIC_COLUMNS
 from trimestra.sources.tables import read_registrations, read_table, read_warehouse
@@ -93,7 +95,7 @@ def load_warehouse(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return warehouse.run_load(registry, check_expenses(staged), statistics, out_dir)
 
 
-def load_csv_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def load_delivery(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load the warehouse from CSV, and return the reporting table.
 
     ``data_dir`` is a delivery of the enrichment job, or any folder with its three datasets.
@@ -101,6 +103,18 @@ def load_csv_files(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return warehouse.run_csv_load(spark, data_dir, output_folder(spark, out_dir, "load"))
 
 
+def delivery_round_trip(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Publish the enrichment job's delivery, load the warehouse from it, and return its mart.
+
+    The hand-off through compressed CSV loses nothing: the result is that of ``load_warehouse``.
+    """
+    out_dir = output_folder(spark, out_dir, "hand-off")
+    publish_export_bundle(spark, data_dir, out_dir)
+    return load_delivery(spark, f"{out_dir}/{DELIVERY}", out_dir)
+
+
 def build_mart(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Rebuild the reporting table from the whole stored history, and export it as CSV.
 

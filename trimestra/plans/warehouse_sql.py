@@ -126,3 +126,14 @@ UNION ALL
 SELECT registro_ans, trimestre, ano, valor_despesas, false
 FROM quarterly_expenses ANTI JOIN restated USING (trimestre, ano)
 """
+
+RELOADED_MART_EXPORT = f"""
+SELECT registro_ans, nullif(cnpj, '') AS cnpj, razao_social, nullif(modalidade, '') AS modalidade,
+       nullif(uf, '') AS uf, nullif(trimestre, '') AS trimestre, ano,
+       coalesce(valor_despesas, 0) AS valor_despesas,
+       coalesce(try_cast(total_despesas AS DECIMAL(18, 2)), 0) AS total_despesas,
+       coalesce(media_trimestral, 0) AS media_trimestral,
+       coalesce(desvio_padrao, 0) AS desvio_padrao
+FROM ({BUILD_MART})
+WHERE razao_social != ''
+"""

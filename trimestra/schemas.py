@@ -14,6 +14,7 @@ COMPANY_COLUMNS = ["registro_ans", *COMPANY_DETAILS]
 EXPENSE_KEY = ["registro_ans", "trimestre", "ano"]
 LISTING_ORDER = ["registro_ans", "ano", "trimestre"]
 STATISTIC_COLUMNS = ["total_despesas", "media_trimestral", "desvio_padrao"]
+AMOUNT_COLUMNS = ["valor_despesas", *STATISTIC_COLUMNS]
 
 # The column by which stored tables are partitioned.
 PARTITION = "part"
@@ -36,11 +37,27 @@ COMPANY_STATISTICS = (
     f"media_trimestral {MONEY}, desvio_padrao {MONEY}"
 )
 
-EXPORTED_MART = (
+# The reporting table when its amounts are sums of ledger lines.
+SUMMED_MART = (
     f"{COMPANIES}, trimestre string, ano int, valor_despesas {MONEY_SUM}, "
     f"total_despesas {MONEY_SUM}, media_trimestral {MONEY_SUM}, desvio_padrao {MONEY_SUM}"
 )
 
+# The header under which exchanged CSV files carry each column of the reporting table.
+MART_HEADERS = {
+    "registro_ans": "RegistroANS",
+    "cnpj": "CNPJ",
+    "razao_social": "RazaoSocial",
+    "modalidade": "Modalidade",
+    "uf": "UF",
+    "trimestre": "Trimestre",
+    "ano": "Ano",
+    "valor_despesas": "ValorDespesas",
+    "total_despesas": "TotalDespesas",
+    "media_trimestral": "MediaTrimestral",
+    "desvio_padrao": "DesvioPadrao",
+}
+
 INPUT_TABLES = {
     "ledger_lines": (
         "line_id bigint, archive_url string, member_name string, filed_at timestamp_ntz, "
@@ -61,6 +78,7 @@ INPUT_TABLES = {
     "filing_archives": "url string, published_at timestamp_ntz, content binary",
     "registry_files": "url string, content binary",
     "export_files": "file_path string, content binary",
+    "delivery_files": "file_path string, content binary",
     "lookup_requests": (
         "request_id bigint, requested_at timestamp_ntz, route string, registro_ans bigint"
     ),

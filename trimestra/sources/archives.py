@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from trimestra.sources import decoding
 from trimestra.sources.files import decode_files
-from trimestra.sources.records import named_records, usable_records
+from trimestra.sources.records import Aliases, header_names, named_records, usable_records
 
 # The headers under which filings deliver each ledger column, best first. Case matters.
 LEDGER_HEADERS = {
@@ -22,9 +22,9 @@ REQUIRED_COLUMNS = ["reg_ans", "vl_saldo_inicial", "vl_saldo_final"]
 FAILURE_COLUMNS = ["url", "member_no", "member_name", "error_kind", "detail"]
 
 
-def _member_blocks(archives: DataFrame, headers_only: bool = False) -> DataFrame:
+def _member_blocks(archives: DataFrame, aliases: Aliases, headers_only: bool = False) -> DataFrame:
     cutter = partial(decoding.cut_archives, headers_only=headers_only)
-    return decode_files(archives, cutter, divisible=True)
+    return decode_files(archives, cutter, header_names(aliases), divisible=True)
 
 
 def _fail_incomplete_members(blocks: DataFrame) -> DataFrame:
@@ -46,7 +46,7 @@ def _fail_incomplete_members(blocks: DataFrame) -> DataFrame:
             {
                 "error_kind": F.when(incomplete, "missing_column").otherwise(F.col("error_kind")),
                 "detail": F.when(incomplete, detail).otherwise(F.col("detail")),
-                "records": F.when(~incomplete, F.col("records")),
+                "field_counts": F.when(~incomplete, F.col("field_counts")),
             }
         )
     )
@@ -58,7 +58,7 @@ def scan_archives(archives: DataFrame, headers_only: bool = False) -> DataFrame:
     Every CSV member has at least one row. A failing archive or member never affects the others.
     With ``headers_only`` all failures are still found, but no lines are parsed.
     """
-    blocks = _fail_incomplete_members(_member_blocks(archives, headers_only))
+    blocks = _fail_incomplete_members(_member_blocks(archives, LEDGER_HEADERS, headers_only))
     return named_records(blocks, LEDGER_HEADERS, keep=[*FAILURE_COLUMNS, "published_at"])
 
 
@@ -79,13 +79,13 @@ def any_member_loaded(scan: DataFrame) -> bool:
 
 def member_layouts(archives: DataFrame) -> DataFrame:
     """Members, archives and ragged records per combination of delimiter and header."""
-    blocks = _member_blocks(archives).where(F.col("header").isNotNull())
+    blocks = _member_blocks(archives, aliases={}).where(F.col("header").isNotNull())
     width = F.size("header")
     counts = {
         "member_count": (F.col("records_before") == 0).cast("int"),
-        "record_count": F.size("records"),
-        "long_records": F.size(F.filter("records", lambda record: F.size(record) > width)),
-        "short_records": F.size(F.filter("records", lambda record: F.size(record) < width)),
+        "record_count": F.size("field_counts"),
+        "long_records": F.size(F.filter("field_counts", lambda fields: fields > width)),
+        "short_records": F.size(F.filter("field_counts", lambda fields: fields < width)),
     }
     members, *records = (F.sum(name).alias(name) for name in counts)
     return (

@@ -6,12 +6,13 @@ value, so it must not import from the rest of the package.
 """
 
 import csv
+import gzip
 import io
 import re
 import sys
 import zipfile
-from collections.abc import Callable, Iterable, Iterator
-from itertools import chain
+from collections.abc import Callable, Container, Iterable, Iterator
+from itertools import chain, zip_longest
 from typing import BinaryIO, TextIO
 from urllib.parse import quote
 
@@ -27,6 +28,8 @@ DELIMITERS = (";", ",", "\t", "|")
 ARCHIVE_ENCODING = "latin-1"
 BLOCK_BYTES = 256 << 10
 _BLOCK_OVERHEAD_BYTES = 256
+# A member up to this size is unpacked once, into memory; a larger one twice, as a stream.
+HELD_MEMBER_BYTES = 32 << 20
 
 TEXT_BLOCKS = pa.schema(
     {
@@ -42,8 +45,10 @@ TEXT_BLOCKS = pa.schema(
         "text": pa.string(),
     }
 )
-_RECORDS = pa.field("records", pa.list_(pa.list_(pa.string())))
-RECORD_BLOCKS = TEXT_BLOCKS.set(TEXT_BLOCKS.get_field_index("text"), _RECORDS)
+# Records travel as one list of fields per header name, beside the number of fields that each has.
+_COLUMNS = pa.field("columns", pa.list_(pa.list_(pa.string())))
+_FIELD_COUNTS = pa.field("field_counts", pa.list_(pa.int32()))
+RECORD_BLOCKS = TEXT_BLOCKS.set(TEXT_BLOCKS.get_field_index("text"), _COLUMNS).append(_FIELD_COUNTS)
 STORED_FILES = pa.schema({"source": pa.string(), "path": pa.string(), "size": pa.int64()})
 
 Batches = Iterator[pa.RecordBatch]
@@ -172,12 +177,13 @@ def _member_blocks(
     try:
         # The checksum is known only at the end, and a damaged member must give no records.
         with archive.open(entry) as member:
+            held = io.BytesIO(member.read(min(entry.file_size, HELD_MEMBER_BYTES)))
             while member.read(BLOCK_BYTES):
-                pass
+                held = None
     except Exception as error:
         yield _failure("bad_member", error)
         return
-    with archive.open(entry) as member:
+    with held or archive.open(entry) as member:
         yield from _csv_blocks(member, ARCHIVE_ENCODING, headers_only=headers_only)
 
 
@@ -223,13 +229,17 @@ def cut_archives(files: Batches, headers_only: bool) -> Batches:
 def cut_csv_files(
     files: Batches, encoding: str, delimiter: str | None, header_case: Callable[[str], str]
 ) -> Batches:
-    """Text blocks of plain CSV files, with tidy headers. An unreadable file fails the task."""
+    """Text blocks of CSV files, with tidy headers. An unreadable file fails the task.
+
+    A file is plain text unless its row says that it ``is_gzip``.
+    """
 
     def blocks() -> Iterator[dict]:
         storage = FileSystems()
         for file in _rows(files):
             try:
-                with storage.open(file) as stream:
+                with storage.open(file) as stored:
+                    stream = gzip.open(stored) if file.get("is_gzip") else stored
                     for block in _csv_blocks(stream, encoding, delimiter):
                         header = [header_case(name.strip()) for name in block["header"] or []]
                         yield block | {"source": file["source"], "header": header}
@@ -247,19 +257,28 @@ def _in_small_batches(batches: Batches) -> Batches:
             yield batch.slice(start, step)
 
 
-def parse_blocks(blocks: Batches) -> Batches:
-    """Text blocks with their text split into records and fields. Empty lines are no records."""
+def _columns(records: list[list[str]], header: list[str], wanted: Container[str]) -> list[tuple]:
+    """The fields under each ``wanted`` name, '' where a record is too short; none under others."""
+    columns = zip_longest(header, *records, fillvalue="") if wanted else ()
+    return [column[1:] if name in wanted else () for name, column in zip(header, columns)]
+
+
+def parse_blocks(blocks: Batches, wanted: Container[str]) -> Batches:
+    """Text blocks with their text split into the ``wanted`` columns. Empty lines are no records."""
     for batch in _in_small_batches(blocks):
-        records = [
-            list(_records(io.StringIO(text, newline=""), delimiter)) if text else []
-            for text, delimiter in zip(batch["text"].to_pylist(), batch["delimiter"].to_pylist())
-        ]
-        yield batch.drop_columns("text").append_column(_RECORDS, pa.array(records, _RECORDS.type))
+        columns, field_counts = [], []
+        for block in batch.select(["text", "delimiter", "header"]).to_pylist():
+            lines = io.StringIO(block["text"], newline="")
+            records = list(_records(lines, block["delimiter"])) if block["text"] else []
+            columns.append(_columns(records, block["header"] or [], wanted))
+            field_counts.append(list(map(len, records)))
+        parsed = [pa.array(columns, _COLUMNS.type), pa.array(field_counts, _FIELD_COUNTS.type)]
+        yield pa.record_batch(batch.drop_columns("text").columns + parsed, schema=RECORD_BLOCKS)
 
 
-def cut_and_parse(files: Batches, cutter: Cutter) -> Batches:
+def cut_and_parse(files: Batches, cutter: Cutter, wanted: Container[str]) -> Batches:
     """Both steps in one task."""
-    return parse_blocks(cutter(files))
+    return parse_blocks(cutter(files), wanted)
 
 
 def store_files(files: Batches, folder: str) -> Batches:

@@ -1,4 +1,4 @@
-"""Exports of the reporting table from other installations: UTF-8 CSV in unknown dialects."""
+"""Exports of the reporting table from any installation: UTF-8 CSV in unknown dialects."""
 
 import re
 
@@ -9,19 +9,15 @@ from trimestra.datasets import MART
 from trimestra.functions.numbers import NUMBER_FORMATS, coerce_amount, coerce_integer
 from trimestra.functions.text import blank_to_null
 from trimestra.functions.urls import base_name, folder_of
-from trimestra.schemas import COMPANY_COLUMNS, STATISTIC_COLUMNS
-from trimestra.sources.records import csv_blocks, named_records, usable_records
+from trimestra.schemas import AMOUNT_COLUMNS, MART_HEADERS
+from trimestra.sources.files import land_files
+from trimestra.sources.records import csv_records, usable_records
 from trimestra.storage import materialize
 
 # The name of an export; database clients put a time stamp where the star is.
 EXPORT_NAME = f"{MART}*.csv"
 
-_AMOUNTS = ["valor_despesas", *STATISTIC_COLUMNS]
-# An export's headers, trimmed and lower-cased, are our column names without underscores.
-EXPORT_HEADERS = {
-    column: [column.replace("_", "")]
-    for column in [*COMPANY_COLUMNS, "trimestre", "ano", *_AMOUNTS]
-}
+EXPORT_HEADERS = {column: [header.lower()] for column, header in MART_HEADERS.items()}
 
 
 def first_export_per_folder(files: DataFrame, name: str = EXPORT_NAME) -> DataFrame:
@@ -34,8 +30,8 @@ def first_export_per_folder(files: DataFrame, name: str = EXPORT_NAME) -> DataFr
 
 
 def _export_records(files: DataFrame) -> DataFrame:
-    blocks = csv_blocks(files, "utf-8-sig", str.lower)
-    return usable_records(named_records(blocks, EXPORT_HEADERS, keep=["file_path", "delimiter"]))
+    keep = ["file_path", "delimiter", "header"]
+    return usable_records(csv_records(files, EXPORT_HEADERS, keep, "utf-8-sig", str.lower))
 
 
 def export_text(files: DataFrame) -> DataFrame:
@@ -48,10 +44,11 @@ def export_text(files: DataFrame) -> DataFrame:
     )
 
 
-def exported_mart(files: DataFrame, number_format: str = "brazilian") -> DataFrame:
-    """The typed rows of a set of exports, without those that have no company name.
+def load_exports(files: DataFrame, number_format: str = "brazilian") -> DataFrame:
+    """The typed rows of each folder's first export, without those that have no company name.
 
-    An unreadable number is 0; a column that the file lacks is null.
+    An unreadable number is 0, and a column that the file lacks is null. ``has_state_column`` tells
+    such a state from an empty one.
     """
     if number_format not in NUMBER_FORMATS:
         raise ValueError(f"number_format must be one of {sorted(NUMBER_FORMATS)}")
@@ -59,9 +56,10 @@ def exported_mart(files: DataFrame, number_format: str = "brazilian") -> DataFra
     numbers = {
         "registro_ans": coerce_integer(with_point(F.col("registro_ans"))),
         "ano": coerce_integer(with_point(F.col("ano")), "int"),
-        **{column: coerce_amount(with_point(F.col(column))) for column in _AMOUNTS},
+        **{column: coerce_amount(with_point(F.col(column))) for column in AMOUNT_COLUMNS},
     }
     values = {column: blank_to_null(F.col(column)) for column in EXPORT_HEADERS}
     values |= {name: F.when(F.col(name).isNotNull(), value) for name, value in numbers.items()}
-    records = _export_records(files).drop("delimiter")
-    return records.withColumns(values).where(F.isnotnull("razao_social"))
+    values["has_state_column"] = F.array_contains("header", "uf")
+    records = _export_records(land_files(first_export_per_folder(files)))
+    return records.withColumns(values).drop("delimiter", "header").dropna(subset="razao_social")

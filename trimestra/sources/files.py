@@ -6,9 +6,10 @@ decodes them, so choosing among them with filters and joins reads none of their
 """
 
 import math
+from collections.abc import Set
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -42,6 +43,11 @@ def list_files(
     )
 
 
+def file_size(files: DataFrame) -> Column:
+    """The bytes of each file in a set; 0 if its download failed."""
+    return F.col("size") if "path" in files.columns else F.coalesce(F.length("content"), F.lit(0))
+
+
 def land_files(files: DataFrame, folder: str | None = None) -> DataFrame:
     """The same file set in a folder: rows that hold ``content`` are written out by the executors.
 
@@ -64,9 +70,13 @@ def _with_shares(archives: DataFrame) -> DataFrame:
     )
 
 
-def decode_files(files: DataFrame, cutter: decoding.Cutter, divisible: bool = False) -> DataFrame:
+def decode_files(
+    files: DataFrame, cutter: decoding.Cutter, wanted: Set[str], divisible: bool = False
+) -> DataFrame:
     """Blocks of the CSV records in a file set, as one of the ``decoding`` functions cuts them.
 
+    Only the fields under the ``wanted`` header names leave the task.
+
     Most files are cut and parsed by the task that opens them. A file larger than a task's share
     is only cut there, which is several times less work, and its text is shuffled to be parsed in
     parallel. If it is stored and ``divisible``, several tasks share even the cutting.
@@ -74,7 +84,7 @@ def decode_files(files: DataFrame, cutter: decoding.Cutter, divisible: bool = Fa
     Spark estimates the result's size from that of the file list, so store it before a join.
     """
     name_column, is_stored = files.columns[0], "path" in files.columns
-    size = F.col("size") if is_stored else F.coalesce(F.length("content"), F.lit(0))
+    size = file_size(files)
     file_count, byte_count, largest = files.agg(F.count("*"), F.sum(size), F.max(size)).first()
     cores = files.sparkSession.sparkContext.defaultParallelism
     cost = (byte_count or 0) + file_count * FILE_OVERHEAD_BYTES
@@ -87,7 +97,8 @@ def decode_files(files: DataFrame, cutter: decoding.Cutter, divisible: bool = Fa
     if is_stored or tasks == cores:
         # Spark splits a large table of contents well by itself, but not a list or a small table.
         small = small.repartition(max(1, min(tasks, file_count)), "source")
-    blocks = small.mapInArrow(partial(decoding.cut_and_parse, cutter=cutter), record_blocks)
+    cut_and_parse = partial(decoding.cut_and_parse, cutter=cutter, wanted=wanted)
+    blocks = small.mapInArrow(cut_and_parse, record_blocks)
 
     if (largest or 0) > share:
         large = files.where(size > share)
@@ -96,5 +107,6 @@ def decode_files(files: DataFrame, cutter: decoding.Cutter, divisible: bool = Fa
             large = large.repartition(tasks, *large.columns)
         texts = large.mapInArrow(cutter, from_arrow_schema(decoding.TEXT_BLOCKS))
         spread = texts.repartition(tasks, "source", "member_no", "records_before")
-        blocks = blocks.union(spread.mapInArrow(decoding.parse_blocks, record_blocks))
+        parse = partial(decoding.parse_blocks, wanted=wanted)
+        blocks = blocks.union(spread.mapInArrow(parse, record_blocks))
     return blocks.withColumnRenamed("source", name_column)

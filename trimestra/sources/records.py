@@ -10,58 +10,62 @@ from trimestra.functions.text import blank_to_null
 from trimestra.sources import decoding
 from trimestra.sources.files import decode_files
 
+# For each column, the header names that supply it, best first.
+Aliases = Mapping[str, Sequence[str]]
 
-def csv_blocks(
-    files: DataFrame, encoding: str, header_case: Callable[[str], str], delimiter: str | None = None
-) -> DataFrame:
-    """Blocks of a set of CSV files, with header names trimmed and put in one case.
 
-    Without ``delimiter``, each file's own is the most frequent candidate in its header line.
-    """
-    dialect = {"encoding": encoding, "delimiter": delimiter, "header_case": header_case}
-    return decode_files(files, partial(decoding.cut_csv_files, **dialect))
+def header_names(aliases: Aliases) -> frozenset[str]:
+    """All header names that supply some column."""
+    return frozenset().union(*aliases.values())
 
 
-def _field(places: Sequence[str]) -> Column:
-    """The first non-empty field among ``places``; '' if there is none, null if no place exists."""
-    fields = [
-        F.expr(f"CASE WHEN {place} > 0 THEN coalesce(get(record, {place} - 1), '') END")
-        for place in places
-    ]
+def _first_filled(fields: Sequence[Column]) -> Column:
+    """The first non-empty field; '' if there is none, and null if all are null."""
     return F.coalesce(*map(blank_to_null, fields[:-1]), *reversed(fields))
 
 
-def named_records(
-    blocks: DataFrame, aliases: Mapping[str, Sequence[str]], keep: Sequence[str]
-) -> DataFrame:
+def named_records(blocks: DataFrame, aliases: Aliases, keep: Sequence[str]) -> DataFrame:
     """One row per record, with ``keep``, ``line_no`` and a column for each key of ``aliases``.
 
-    ``aliases`` lists the headers that supply a column, best first. The column is null where the
-    file has none of them, and '' where the field is empty or the record too short. A record
-    with more fields than the header uses up its number but has a null ``line_no``; so has the one
-    row that stands for a block without records.
+    A column is null where the file has none of its headers, and '' where the field is empty or the
+    record too short. ``keep`` may name ``record_no``, which counts all records of a file. For one
+    with more fields than the header, ``line_no`` is null; both are in the one row that stands for a
+    block without records.
     """
-    places = {
-        column: {f"{column}_place_{number}": name for number, name in enumerate(headers)}
-        for column, headers in aliases.items()
-    }
-    located = blocks.withColumns(
-        {"width": F.size("header")}
-        | {
-            place: F.array_position("header", name).cast("int")
-            for headers in places.values()
-            for place, name in headers.items()
-        }
+    places = {name: f"field{number}" for number, name in enumerate(sorted(header_names(aliases)))}
+    columns = (
+        F.coalesce(F.get("columns", F.array_position("header", name).cast("int") - 1), F.array())
+        for name in places
     )
-    records = located.select("*", F.posexplode_outer("records").alias("offset", "record"))
-    line_no = F.expr("CASE WHEN size(record) <= width THEN records_before + offset + 1 END")
-    return records.select(
+    zipped = F.arrays_zip("field_counts", *(c.alias(p) for c, p in zip(columns, places.values())))
+    records = blocks.select("*", F.posexplode_outer(zipped).alias("offset", "record"))
+    return records.withColumn("record_no", F.expr("records_before + offset + 1")).select(
         *keep,
-        line_no.alias("line_no"),
-        *(_field(list(headers)).alias(column) for column, headers in places.items()),
+        F.expr("CASE WHEN record.field_counts <= size(header) THEN record_no END AS line_no"),
+        *(
+            _first_filled([F.col(f"record.{places[name]}") for name in names]).alias(column)
+            for column, names in aliases.items()
+        ),
     )
 
 
+def csv_records(
+    files: DataFrame,
+    aliases: Aliases,
+    keep: Sequence[str],
+    encoding: str,
+    header_case: Callable[[str], str],
+    delimiter: str | None = None,
+) -> DataFrame:
+    """The ``named_records`` of a set of CSV files, whose headers are trimmed and put in one case.
+
+    Without ``delimiter``, each file's own is the most frequent candidate in its header line.
+    """
+    dialect = {"encoding": encoding, "delimiter": delimiter, "header_case": header_case}
+    blocks = decode_files(files, partial(decoding.cut_csv_files, **dialect), header_names(aliases))
+    return named_records(blocks, aliases, keep)
+
+
 def usable_records(records: DataFrame) -> DataFrame:
     """The rows of ``named_records`` that hold a record which fits its header."""
     return records.where(F.col("line_no").isNotNull())

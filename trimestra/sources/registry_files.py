@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from trimestra.functions.numbers import parse_digits
 from trimestra.functions.periods import parse_date
 from trimestra.functions.text import blank_to_null
-from trimestra.sources.records import csv_blocks, named_records, usable_records
+from trimestra.sources.records import csv_records, usable_records
 
 # The headers of each registry column once trimmed and upper-cased, best first.
 REGISTRY_HEADERS = {
@@ -21,11 +21,10 @@ REGISTRY_HEADERS = {
 
 def registry_records(files: DataFrame) -> DataFrame:
     """The records of a set of registry files: text as written, blanks null, the date parsed."""
-    blocks = csv_blocks(files, "latin-1", str.upper, delimiter=";")
-    records = usable_records(named_records(blocks, REGISTRY_HEADERS, keep=["url"]))
+    records = csv_records(files, REGISTRY_HEADERS, ["url"], "latin-1", str.upper, delimiter=";")
     values = {column: blank_to_null(F.col(column)) for column in REGISTRY_HEADERS}
     values["data_registro_ans"] = parse_date(F.col("data_registro_ans"))
-    return records.withColumns(values).drop("line_no")
+    return usable_records(records).withColumns(values).drop("line_no")
 
 
 def published_registrations(files: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ _FOLDER_NAMING = {
     "filing_archives": ("url", "https://"),
     "registry_files": ("url", "https://"),
     "export_files": ("file_path", ""),
+    "delivery_files": ("file_path", ""),
 }
 
 
@@ -26,15 +27,12 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
-def has_table(spark: SparkSession, data_dir: str, table: str) -> bool:
-    """Whether the data folder holds a table."""
-    return storage.exists(spark, f"{data_dir}/{table}.parquet")
-
-
-def read_files(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """A file set: the files in the folder ``<table>/`` if there is one, else the table's rows."""
-    folder = f"{data_dir}/{table}"
-    if storage.exists(spark, folder):
+def read_files(
+    spark: SparkSession, data_dir: str, table: str, files_dir: str | None = None
+) -> DataFrame:
+    """A file set: the files in ``files_dir`` or the folder ``<table>/``, or the table's rows."""
+    folder = files_dir or f"{data_dir}/{table}"
+    if files_dir or storage.exists(spark, folder):
         return list_files(spark, folder, *_FOLDER_NAMING[table])
     return read_table(spark, data_dir, table)
 
