@@ -5,6 +5,7 @@ import inspect
 import logging
 import sys
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -51,6 +52,7 @@ _OPTION_HELP = {
     "data_dir": "folder of the input tables",
     "out_dir": "folder to write to; by default a new one under spark.checkpoint.dir",
     "files_dir": "folder of files to read instead of those of the data folder",
+    "tokenizer_dir": "folder of the tokenizer files; by default the one in TOKENIZER_DIR",
     "snapshot": "serve the stored reporting table instead of the current tables",
     "load_bytes": "archive bytes per restartable load",
     "every": "keep running at this interval, such as '5 minutes'",
@@ -70,11 +72,11 @@ _OPTION_HELP = {
 }
 
 
-def named_queries() -> dict[str, Callable[..., DataFrame]]:
+def named_queries(plans: Sequence[ModuleType] = _PLANS) -> dict[str, Callable[..., DataFrame]]:
     """The public functions of the ``plans`` modules, by name."""
     return {
         name: function
-        for module in _PLANS
+        for module in plans
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
@@ -104,10 +106,10 @@ def _add_options(command: argparse.ArgumentParser, query: Callable[..., DataFram
     command.add_argument("--format", choices=_WRITERS, default="parquet", help="format of --save")
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(plans: Sequence[ModuleType]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="trimestra", description=__doc__)
     commands = parser.add_subparsers(title="queries", metavar="QUERY", required=True)
-    for name, query in named_queries().items():
+    for name, query in named_queries(plans).items():
         purpose = inspect.getdoc(query)
         command = commands.add_parser(name, help=purpose.splitlines()[0], description=purpose)
         command.set_defaults(query=query)
@@ -115,11 +117,11 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, plans: Sequence[ModuleType] = _PLANS) -> None:
     """Run one query, print the start of its result, and save all of it if asked to."""
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
-    parser = _parser()
+    parser = _parser(plans)
     options = vars(parser.parse_args(arguments))
     query, shown, folder, file_format = map(options.pop, ["query", "show", "save", "format"])
     spark = build_session(f"trimestra {query.__name__}")
