@@ -1,15 +1,17 @@
 import math
 import zlib
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.support import ODD_TEXTS, documents, prose, words_of
 from tests.support import rows_of, values
-from trimestra.llm import elias_fano, queries, varints
+from trimestra.llm import elias_fano, language_model, queries, varints
 from trimestra.llm.language_model import fit_language_model
 from trimestra.llm.lm_scoring import score_texts
 from trimestra.llm.ngram_trie import Trie, TrieBuilder
@@ -110,12 +112,25 @@ def test_scores_are_those_of_the_plain_model_however_it_is_sharded(spark):
         model = fit_language_model(docs, PRIOR, **sharding)
         result = score_texts(documents(spark, rows, score="x", rare=1, block=2), model)
         scored.append(rows_of(result.orderBy("doc_id")))
-    assert len(model.shards.hot_pairs) and model.vocabulary.tail is not None
+    assert len(model.shards.hot.table.value[0]) and model.vocabulary.tail is not None
     assert scored[0] == scored[1] and len(scored[0]) == len(rows)
     for row in scored[0]:
         plain.assert_scores(dict(rows)[row["doc_id"]], row)
 
 
+def test_a_pair_in_a_third_of_all_trigrams_does_not_fill_one_shard(spark):
+    texts = [" ".join(f"w{n}x{k} of the" for k in range(100)) for n in range(100)]
+    model = fit_language_model(documents(spark, texts), shard_tokens=2000)
+    sizes = [trie.stat().st_size for trie in Path(model.shards.folder.split(":")[1]).iterdir()]
+    assert len(sizes) > 10 and sum(sizes) == model.stored_bytes and max(sizes) < 1.5 * min(sizes)
+
+
+def test_a_trigram_that_every_block_sends_is_merged_as_it_arrives():
+    sent = pa.record_batch({"records": varints.pack(np.array([1, 2, 3, 5]), [0, 4])})
+    records = language_model._gathered([sent] * 1000, room=10)
+    assert records.shape[1] <= 11 and records[3].sum() == 5000
+
+
 def test_no_rows_to_learn_from_or_to_score(spark):
     model = fit_language_model(documents(spark, []))
     assert values(score_texts(documents(spark, ["a b"]), model)) == [(0, 3, 0, 0.0, 0.0)]

@@ -13,6 +13,7 @@ from uuid import uuid4
 import numpy as np
 import pyarrow as pa
 from pyarrow import fs
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,14 +22,16 @@ from trimestra.llm import blocks, varints
 from trimestra.llm.ngram_trie import Trie, TrieBuilder
 from trimestra.llm.smoothing import Smoothing
 from trimestra.llm.tables import releasing_shuffles
-from trimestra.llm.word_ids import END, Vocabulary, fit_vocabulary, token_ids
+from trimestra.llm.word_ids import (
+    END,
+    Vocabulary,
+    broadcast_sorted,
+    fit_vocabulary,
+    look_up,
+    token_ids,
+)
 from trimestra.sources.decoding import FileSystems
 
-# Pairs are spread if both words have ids below the first bound and they hold more than one in the
-# second bound of all tokens. Any other pair is rarer than that, and no more than that are spread.
-_FREQUENT_IDS = 2048
-_HOT_ONE_IN = 4096
-
 
 def trigrams_of(words: blocks.Words, ids: np.ndarray) -> np.ndarray:
     """Three rows: the texts' tokens, ends included, the ones before and the ones before those."""
@@ -40,10 +43,25 @@ def trigrams_of(words: blocks.Words, ids: np.ndarray) -> np.ndarray:
     return trigrams
 
 
-def _frequent_pairs(trigrams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where trigrams end in two frequent words, and a number for each such pair."""
-    at = np.flatnonzero(np.maximum(trigrams[0], trigrams[1]) < _FREQUENT_IDS)
-    return at, trigrams[0, at] * _FREQUENT_IDS + trigrams[1, at]
+def _frequent_pairs(trigrams: np.ndarray, frequent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where trigrams end in two ids below ``frequent``, and a number for each such pair."""
+    at = np.flatnonzero(np.maximum(trigrams[0], trigrams[1]) < frequent)
+    return at, trigrams[0, at] * frequent + trigrams[1, at]
+
+
+@dataclass(frozen=True)
+class HotPairs:
+    """The pairs of words that are too frequent for one shard, ascending, and their counts."""
+
+    frequent: int
+    table: Broadcast
+
+    def counts(self, trigrams: np.ndarray) -> np.ndarray:
+        """The count of each trigram's last two words if they are a hot pair, and else 0."""
+        counts = np.zeros(trigrams.shape[1], np.int64)
+        at, pairs = _frequent_pairs(trigrams, self.frequent)
+        counts[at] = look_up(pairs, *self.table.value, 0)
+        return counts
 
 
 @dataclass(frozen=True)
@@ -51,15 +69,12 @@ class Shards:
     """Which shard holds a trigram, and where the shards' tries are stored."""
 
     count: int
-    hot_pairs: np.ndarray
-    hot_counts: np.ndarray
+    hot: HotPairs
     folder: str
 
     def of(self, trigrams: np.ndarray) -> np.ndarray:
         """The shard of each trigram."""
-        keys = trigrams[0] << 32 ^ trigrams[1]
-        at, pairs = _frequent_pairs(trigrams)
-        hot = at[np.isin(pairs, self.hot_pairs, kind="table")]
+        keys, hot = trigrams[0] << 32 ^ trigrams[1], np.flatnonzero(self.hot.counts(trigrams))
         keys[hot] += blocks.scramble(trigrams[2, hot]).view(np.int64)
         return (blocks.scramble(keys) >> 33).view(np.int64) * self.count >> 31
 
@@ -90,24 +105,33 @@ class LanguageModel:
     stored_bytes: int
 
 
-def _hot_pairs(texts: DataFrame, vocabulary: Vocabulary, least: int) -> np.ndarray:
-    """Two rows: the pairs of frequent words that occur more than ``least`` times, and how often."""
-    head, unknown = vocabulary.head, vocabulary.unigrams.unknown
+def _find_hot_pairs(texts: DataFrame, vocabulary: Vocabulary, most: int) -> HotPairs:
+    """The pairs that occur more than ``most`` times. Only those of two such words are counted."""
+    head, unigrams = vocabulary.head, vocabulary.unigrams
+    frequent = int(unigrams.first_ids[1:][unigrams.counts[1:] <= most][0])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(_FREQUENT_IDS**2, np.int64)
         for block in blocks.row_blocks(batches, limit=blocks.LARGE_BLOCK_BYTES):
-            np.add.at(counts, _frequent_pairs(trigrams_of(*token_ids(block, head, unknown)))[1], 1)
-        pairs = np.flatnonzero(counts)
-        pairs = pairs[may_be_hot[pairs // _FREQUENT_IDS] & may_be_hot[pairs % _FREQUENT_IDS]]
-        yield pa.record_batch({"pair": pairs, "count": counts[pairs]})
+            trigrams = trigrams_of(*token_ids(block, head, unigrams.unknown))
+            pairs, counts = np.unique(_frequent_pairs(trigrams, frequent)[1], return_counts=True)
+            yield pa.record_batch({"pair": pairs, "count": counts})
+
+    partial = texts.mapInArrow(count, "pair bigint, count bigint")
+    hot = partial.groupBy("pair").agg(F.sum("count").alias("count")).where(F.col("count") > most)
+    can_be_any = unigrams.counts.max() > most
+    return HotPairs(frequent, broadcast_sorted(hot if can_be_any else hot.limit(0)))
+
 
-    may_be_hot, hot = vocabulary.unigrams.of(np.arange(_FREQUENT_IDS)) > least, []
-    if may_be_hot.any():
-        partial = texts.mapInArrow(count, "pair bigint, count bigint")
-        totals = partial.groupBy("pair").agg(F.sum("count").alias("count"))
-        hot = totals.where(F.col("count") > least).collect()
-    return np.array(hot, np.int64).reshape(-1, 2).T
+def _merged(records: np.ndarray, shard: np.ndarray | int = 0) -> tuple[np.ndarray, np.ndarray]:
+    """Add up the counts, in the fourth row, of equal trigrams. They come with shards, in order."""
+    mixed = blocks.scramble(records[0] << 42 ^ records[1] << 21 ^ records[2])
+    keys = shard << 32 | (mixed >> 32).view(np.int64)
+    order = np.argsort(keys)
+    records = records.take(order, axis=1)
+    firsts = blocks.run_starts(*records[:3])
+    merged = records.take(firsts, axis=1)
+    merged[3] = np.add.reduceat(records[3], firsts)
+    return merged, keys[order[firsts]] >> 32
 
 
 def _counted_trigrams(texts: DataFrame, vocabulary: Vocabulary, shards: Shards) -> DataFrame:
@@ -117,43 +141,41 @@ def _counted_trigrams(texts: DataFrame, vocabulary: Vocabulary, shards: Shards)
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks.row_blocks(batches):
             trigrams = trigrams_of(*token_ids(block, head, unknown))
-            shard = shards.of(trigrams)
-            mixed = blocks.scramble(trigrams[0] << 42 ^ trigrams[1] << 21 ^ trigrams[2])
-            order = np.argsort(shard << 32 | (mixed >> 32).view(np.int64))
-            trigrams = trigrams.take(order, axis=1)
-            firsts = blocks.run_starts(*trigrams)
-            counts, shard = np.diff(firsts, append=len(order)), shard[order[firsts]]
-            records = np.column_stack([*trigrams.take(firsts, axis=1), counts])
+            once = np.vstack([trigrams, np.ones_like(trigrams[0])])
+            records, shard = _merged(once, shards.of(trigrams))
             starts = blocks.run_starts(shard)
-            packed = varints.pack(records.ravel(), 4 * np.append(starts, len(shard)))
+            packed = varints.pack(records.T.ravel(), 4 * np.append(starts, len(shard)))
             yield pa.record_batch({"shard": shard[starts], "records": packed})
 
     return texts.mapInArrow(count, "shard bigint, records binary")
 
 
-def _build_trie(records: np.ndarray, shards: Shards, smoothing: Smoothing) -> bytes:
-    """The trie of a shard's counted trigrams. It also holds every hot pair's whole count."""
-    hot = len(shards.hot_pairs)
-    no_word, no_count = np.full(hot, smoothing.unigrams.unknown + 1), np.zeros(hot, np.int64)
-    hot_records = np.stack([*np.divmod(shards.hot_pairs, _FREQUENT_IDS), no_word, no_count])
-    *trigrams, counts = np.concatenate([hot_records, records.T], axis=1)
+def _gathered(batches: Iterator[pa.RecordBatch], room: int) -> np.ndarray:
+    """A shard's records, merged after every ``room`` of them: all blocks may send the same."""
+    held, count = [], 0
+    for part in blocks.row_blocks(batches, "records", blocks.BLOCK_BYTES // 8):
+        held.append(varints.unpack(part["records"])[0].reshape(-1, 4).T)
+        count += held[-1].shape[1]
+        if count > room:
+            held, count = [_merged(np.hstack(held))[0]], 0
+    return np.hstack(held)
+
+
+def _build_trie(records: np.ndarray, hot: HotPairs, smoothing: Smoothing) -> bytes:
+    trigrams, counts = records[:3], records[3]
     builder = TrieBuilder(trigrams)
-    _, pairs, triples = builder.nodes
-    pair_counts, triple_counts = np.bincount(pairs, counts), np.bincount(triples, counts)
-    pair_counts[pairs[:hot]] = shards.hot_counts
-    costs = smoothing.seen_costs(trigrams, pair_counts[pairs], triple_counts[triples])
-    return builder.to_bytes(costs)
+    pair_counts, triple_counts = (np.bincount(nodes, counts)[nodes] for nodes in builder.nodes[1:])
+    pair_counts = np.maximum(pair_counts, hot.counts(trigrams))
+    return builder.to_bytes(smoothing.costs(trigrams, pair_counts, triple_counts))
 
 
-def _store_tries(counted: DataFrame, shards: Shards, smoothing: Smoothing) -> int:
+def _store_tries(counted: DataFrame, shards: Shards, smoothing: Smoothing, room: int) -> int:
     """Write the trie of every shard, also of an empty one, and return their size in bytes."""
 
-    def store(rows: pa.Table) -> pa.Table:
-        parts = blocks.row_blocks(rows.to_batches(), "records", blocks.BLOCK_BYTES // 8)
-        records = np.concatenate([varints.unpack(part["records"])[0] for part in parts])
-        trie = _build_trie(records.reshape(-1, 4), shards, smoothing)
-        shards.write(rows["shard"][0].as_py(), trie)
-        return pa.table({"size": [len(trie)]})
+    def store(key: tuple[pa.Scalar], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        trie = _build_trie(_gathered(batches, room), shards.hot, smoothing)
+        shards.write(key[0].as_py(), trie)
+        yield pa.record_batch({"size": [len(trie)]})
 
     every_shard = counted.sparkSession.range(shards.count, numPartitions=1).select("id", F.lit(b""))
     sizes = counted.union(every_shard).groupBy("shard").applyInArrow(store, "size bigint")
@@ -172,14 +194,17 @@ def fit_language_model(
     text, even a null or empty one. Without rows, the model gives every text the probability 1.
     ``prior`` is explained in ``smoothing``. The other two settings affect the cost only: they bound
     what a task builds at once, and how many words get their id from a broadcast and not a join.
+    For N tokens, a shard gets at least sqrt(N), which leaves at most 4 sqrt(N) hot pairs.
     """
     spark = docs.sparkSession
     with releasing_shuffles(spark):
         vocabulary = fit_vocabulary(docs, broadcast_words)
         texts, tokens = vocabulary.with_rare_ids(docs), vocabulary.unigrams.tokens
-        hot = _hot_pairs(texts, vocabulary, max(shard_tokens // 4, tokens // _HOT_ONE_IN))
+        shard_tokens = max(shard_tokens, math.isqrt(tokens))
+        hot = _find_hot_pairs(texts, vocabulary, shard_tokens // 4)
         count = max(math.ceil(tokens / shard_tokens), spark.sparkContext.defaultParallelism)
-        shards = Shards(count, *hot, storage.qualified(spark, storage.scratch_folder(spark)))
+        shards = Shards(count, hot, storage.qualified(spark, storage.scratch_folder(spark)))
         smoothing = Smoothing(vocabulary.unigrams, prior)
-        size = _store_tries(_counted_trigrams(texts, vocabulary, shards), shards, smoothing)
+        counted = _counted_trigrams(texts, vocabulary, shards)
+        size = _store_tries(counted, shards, smoothing, room=2 * shard_tokens)
     return LanguageModel(vocabulary, smoothing, shards, size)

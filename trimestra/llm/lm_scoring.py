@@ -15,7 +15,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from trimestra.llm import blocks, varints
-from trimestra.llm.language_model import LanguageModel, trigrams_of
+from trimestra.llm.language_model import HotPairs, LanguageModel, trigrams_of
+from trimestra.llm.ngram_trie import Trie
+from trimestra.llm.smoothing import Smoothing
 from trimestra.llm.word_ids import END, UnigramCounts, token_ids
 
 _OF_TEXT = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double"
@@ -74,6 +76,14 @@ def _requests(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return texts.mapInArrow(ask, f"{_RETURN_ADDRESS}, shard bigint, trigrams binary")
 
 
+def _costs(trigrams: np.ndarray, trie: Trie, hot: HotPairs, smoothing: Smoothing) -> np.ndarray:
+    """The cost of each longest match. A pair that the trie lacks is unseen, unless it is hot."""
+    depths, costs = trie.longest_matches(trigrams)
+    lacking = trigrams[:, depths < 2]
+    _, costs[depths < 2], _ = smoothing.costs(lacking, hot.counts(lacking), 0)
+    return costs
+
+
 def _answers(requests: DataFrame, model: LanguageModel) -> DataFrame:
     shards, smoothing = model.shards, model.smoothing
 
@@ -85,8 +95,7 @@ def _answers(requests: DataFrame, model: LanguageModel) -> DataFrame:
                 rows = block[start:stop]
                 ids, offsets = varints.unpack(rows["trigrams"])
                 trigrams = ids.reshape(-1, 3).T
-                depths, costs = trie_of(shard[start]).longest_matches(trigrams)
-                costs[depths < 2] = smoothing.unseen_costs(trigrams[:, depths < 2])
+                costs = _costs(trigrams, trie_of(shard[start]), shards.hot, smoothing)
                 address = rows.select(["block", "owners", "texts"])
                 yield address.append_column("costs", blocks.binary_array(costs, offsets // 3))
 

@@ -42,33 +42,24 @@ class Smoothing:
         step = float(above + below) / 254
         return step, int(above / step) + 1
 
-    def _costs(self, values: np.ndarray) -> np.ndarray:
+    def _quantised(self, values: np.ndarray) -> np.ndarray:
         step, of_one = self._grid()
         return np.rint(of_one - np.log10(values) / step).astype(np.uint8)
 
-    def _bigram(self, previous: np.ndarray, word: np.ndarray, pair: np.ndarray | int) -> np.ndarray:
-        strength = self.prior + previous
-        return (pair + strength * self.unigrams.probabilities(word)) / (previous + strength)
-
     def _pair_strength(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
         return self.prior + first * (second / max(self.unigrams.tokens, 1))
 
-    def seen_costs(
-        self, trigrams: np.ndarray, pair_counts: np.ndarray, triple_counts: np.ndarray
+    def costs(
+        self, trigrams: np.ndarray, pair_counts: np.ndarray, triple_counts: np.ndarray | int
     ) -> list[np.ndarray]:
         """The cost of each trigram's last word if one, two or all three of its words match."""
         word, previous, earlier = map(self.unigrams.of, trigrams)
-        bigram = self._bigram(previous, word, pair_counts)
+        unigram, strength = self.unigrams.probabilities(word), self.prior + previous
+        bigram = (pair_counts + strength * unigram) / (previous + strength)
         trigram = bigram + triple_counts / self._pair_strength(earlier, previous)
         strength = self._pair_strength(previous, word)
         ahead = np.where(trigrams[0] == END, 1, strength / (pair_counts + strength))
-        unigram = self.unigrams.probabilities(word)
-        return [self._costs(value) for value in (unigram, bigram * ahead, trigram * ahead)]
-
-    def unseen_costs(self, trigrams: np.ndarray) -> np.ndarray:
-        """The cost of each trigram's last word if it never followed the word before it."""
-        word, previous = map(self.unigrams.of, trigrams[:2])
-        return self._costs(self._bigram(previous, word, 0))
+        return [self._quantised(value) for value in (unigram, bigram * ahead, trigram * ahead)]
 
     def scores(self, summed_costs: np.ndarray, tokens: np.ndarray) -> np.ndarray:
         """The log10 probabilities of texts, with the factor of the context that they start in."""

@@ -58,14 +58,23 @@ def _hashed_words(texts: pa.Array) -> tuple[blocks.Words, np.ndarray]:
     return words, blocks.hash_strings(words.distinct).view(np.int64)
 
 
-def _look_up(hashes: np.ndarray, words: np.ndarray, ids: np.ndarray, default) -> np.ndarray:
-    """The id of each hash among the ascending ``words``, or else ``default``."""
-    if not len(words):
-        return np.broadcast_to(default, hashes.shape)
-    order = np.argsort(hashes)
+def broadcast_sorted(pairs: DataFrame) -> Broadcast:
+    """A table of integer keys and values, bounded by the caller, as arrays for ``look_up``."""
+    keys, values = (column.to_numpy() for column in pairs.toArrow().columns)
+    order = np.argsort(keys)
+    return pairs.sparkSession.sparkContext.broadcast((keys[order], values[order]))
+
+
+def look_up(
+    wanted: np.ndarray, keys: np.ndarray, values: np.ndarray, default: np.ndarray | int
+) -> np.ndarray:
+    """The value of each wanted key among the ascending ``keys``, or else ``default``."""
+    if not len(keys):
+        return np.broadcast_to(default, wanted.shape)
+    order = np.argsort(wanted)
     at = np.empty_like(order)
-    at[order] = np.minimum(words.searchsorted(hashes[order]), len(words) - 1)
-    return np.where(words[at] == hashes, ids[at].astype(np.int64), default)
+    at[order] = np.minimum(keys.searchsorted(wanted[order]), len(keys) - 1)
+    return np.where(keys[at] == wanted, values[at].astype(np.int64), default)
 
 
 def token_ids(
@@ -74,8 +83,8 @@ def token_ids(
     """The words of a block from ``Vocabulary.with_rare_ids``, and the id of each distinct one."""
     words, hashes = _hashed_words(block["text"])
     rare = block["rare"].flatten().sort(by="word")
-    ids = _look_up(hashes, rare.field("word").to_numpy(), rare.field("id").to_numpy(), unknown)
-    return words, _look_up(hashes, *head.value, ids)
+    ids = look_up(hashes, rare.field("word").to_numpy(), rare.field("id").to_numpy(), unknown)
+    return words, look_up(hashes, *head.value, ids)
 
 
 @dataclass(frozen=True)
@@ -95,7 +104,7 @@ class Vocabulary:
 
         def beyond_head(block: pa.Array):
             words, hashes = _hashed_words(block)
-            is_rare = (_look_up(hashes, *head.value, -1) < 0)[words.codes]
+            is_rare = (look_up(hashes, *head.value, -1) < 0)[words.codes]
             offsets = blocks.offsets_of(np.bincount(words.owners[is_rare], minlength=len(block)))
             return [pa.ListArray.from_arrays(offsets, hashes[words.codes[is_rare]])]
 
@@ -126,8 +135,5 @@ def fit_vocabulary(docs: DataFrame, broadcast_words: int) -> Vocabulary:
 
     ids = ranked.selectExpr("word", "row_no AS id")
     is_frequent = F.col("id") <= broadcast_words
-    head = ids.where(is_frequent).withColumn("id", F.col("id").cast("int")).toArrow()
-    words, head_ids = (head[column].to_numpy() for column in head.column_names)
-    order = np.argsort(words)
-    shared = docs.sparkSession.sparkContext.broadcast((words[order], head_ids[order]))
-    return Vocabulary(unigrams, shared, ids.where(~is_frequent) if size > broadcast_words else None)
+    head = broadcast_sorted(ids.where(is_frequent).withColumn("id", F.col("id").cast("int")))
+    return Vocabulary(unigrams, head, ids.where(~is_frequent) if size > broadcast_words else None)
