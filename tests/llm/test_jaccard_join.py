@@ -1,12 +1,13 @@
 import random
+from itertools import combinations
 from unittest import mock
 
 import pytest
 
-from tests.llm.support import ODD_TEXTS, documents, prose, similar_groups
+from tests.llm.support import ODD_TEXTS, documents, prose, shingle_set, similar_groups
 from tests.support import AS_IF_LARGE, settings, values
 from trimestra.llm import candidates, jaccard_join, queries, tables
-from trimestra.llm.jaccard_join import drop_near_copies, find_similar_groups
+from trimestra.llm.jaccard_join import drop_near_copies, find_similar_groups, join_similar
 
 
 def groups_of(result):
@@ -45,6 +46,20 @@ def test_groups_are_those_of_all_pairs(spark, width, percent, piece_sets):
     assert found == similar_groups(dict(enumerate(texts)), width, percent)
 
 
+def test_the_join_lists_every_link_between_different_sets(spark):
+    texts = [None, None, *families(random.Random(7))]
+    sets = [frozenset(shingle_set(text, 5)) for text in texts]
+    first = [sets.index(own) if own else key for key, own in enumerate(sets)]
+    with mock.patch.object(candidates, "PIECE_SETS", 9):
+        links, members = join_similar(documents(spark, texts), cell_bits=10)
+    assert sorted(values(members)) == list(enumerate(first))
+    assert sorted(values(links)) == [
+        (a, b, shared, shared / len(sets[a] | sets[b]))
+        for a, b in combinations(sorted(set(first)), 2)
+        if (shared := len(sets[a] & sets[b])) and 5 * shared >= 4 * len(sets[a] | sets[b])
+    ]
+
+
 def test_the_threshold_itself_links(spark):
     texts = ["a b c d e f g h i j", "a b c d e f g h i", "k l m n o p q r s", "k l m n o p q r"]
     found = groups_of(find_similar_groups(documents(spark, texts), 1, 90, cell_bits=6))

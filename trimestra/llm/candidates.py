@@ -126,6 +126,14 @@ def likeliest_pairs(members: DataFrame, sets: DataFrame, percent: int) -> DataFr
     return _pairs(members.withColumns(tiling), sets, percent, nearest_only=True)
 
 
+def possible_pairs(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """All pairs that the filters cannot rule out; every piece of a bucket meets every other."""
+    pieces = _pieces(F.col("members"))
+    partners = F.sequence(F.lit(0), pieces - 1)
+    tiling = {"component": F.col("set_id"), "piece": _piece_among(pieces), "partners": partners}
+    return _pairs(members.withColumns(tiling), sets, percent, nearest_only=False)
+
+
 def remaining_pairs(
     members: DataFrame, sets: DataFrame, percent: int, roots: DataFrame
 ) -> DataFrame:

@@ -4,11 +4,12 @@ As in Rong et al., "Fast and Scalable Distributed Set Similarity Joins for Big D
 (2017), the global order of shingles is cut into fragments, and so is every set. A pair's overlap is
 counted in each fragment separately, and the counts are summed per pair.
 
-Overlaps are counted for the pairs that lossless filters leave. Equal sets are merged first, and
-pairs that other links already connect are skipped, so a large group never becomes all its pairs.
+Overlaps are counted for the pairs that lossless filters leave. Equal sets are merged first. To find
+the groups, pairs that other links already connect are skipped too, so that a large group never
+becomes all its pairs.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -21,15 +22,19 @@ from trimestra.llm.candidates import (
     bucket_members,
     likeliest_pairs,
     parity_bitmaps,
+    possible_pairs,
     prefix_lengths,
     remaining_pairs,
 )
 from trimestra.llm.shingles import ShingleOrder, fit_order
 from trimestra.llm.tables import broadcast_if_small, keep_chosen, releasing_shuffles, text_hash
+from trimestra.operators.columns import empty_table
 from trimestra.operators.components import smallest_connected_ids
 from trimestra.operators.skew import salt_by_value, with_group_values
 from trimestra.storage import materialize, materialized
 
+_PAIR = ["node", "parent"]
+
 
 def _summarize_sets(texts: DataFrame, order: ShingleOrder, percent: int) -> DataFrame:
     """Store each row's ``set_id``, ``size``, ``fingerprint``, ``prefix`` and ``bitmap``."""
@@ -60,9 +65,10 @@ def _summarize_sets(texts: DataFrame, order: ShingleOrder, percent: int) -> Data
 
 
 def _equal_sets(sets: DataFrame) -> DataFrame:
-    """Store a link from each non-empty set, as ``node``, to the first equal one as ``parent``."""
-    nodes = sets.where("size > 0").selectExpr("set_id AS node", "fingerprint")
-    first = {"parent": F.when(F.count("*") > 1, F.min("node"))}
+    """Store a link from each non-empty set, as ``node``, to the equal one of the smallest id."""
+    nodes = sets.where("size > 0").selectExpr("set_id AS node", "doc_id", "fingerprint")
+    smallest = F.min_by("node", F.struct(F.isnull("doc_id"), "doc_id", "node"))
+    first = {"parent": F.when(F.count("*") > 1, smallest)}
     linked = with_group_values(nodes, ["fingerprint"], salt_by_value("node"), first)
     return materialize(linked.where("node != parent").select("node", "parent"))
 
@@ -108,29 +114,55 @@ def summed_overlaps(pairs: DataFrame, segments: DataFrame) -> DataFrame:
 def _links(
     pairs: DataFrame, texts: DataFrame, sets: DataFrame, order: ShingleOrder, percent: int
 ) -> DataFrame:
-    """Store those of the stored ``pairs`` that are similar. Only their texts are shingled again."""
+    """Store the overlaps of those ``pairs`` that are similar. Only their texts are cut again."""
     if pairs.isEmpty():
-        return pairs
+        return empty_table(pairs.sparkSession, "node long, parent long, sizes long, shared long")
     ends = pairs.select(F.explode(F.array("node", "parent")).alias("set_id")).distinct()
     wanted = materialize(sets.select("set_id", "doc_id", "text_hash").join(ends, "set_id"))
     with materialized(texts.sparkSession, _segments(texts, wanted, order)) as segments:
         is_similar = F.expr(f"100 * shared >= {percent} * (sizes - shared)")
         similar = summed_overlaps(pairs, segments).where(is_similar)
-        return materialize(similar.select("node", "parent"))
+        return materialize(similar)
 
 
-def _roots(texts: DataFrame, sets: DataFrame, order: ShingleOrder, percent: int) -> DataFrame:
-    """Each set, as ``node``, with the first of its group as ``parent``; that one has no row."""
+def _index(
+    docs: DataFrame, width: int, percent: int, fragments: int, cell_bits: int
+) -> tuple[DataFrame, DataFrame, DataFrame, Callable[[DataFrame], DataFrame]]:
+    """The sets, the links between equal ones, the others' bucket members, and a test of pairs."""
+    if width < 1 or fragments < 1 or not 0 < percent <= 100 or not 6 <= cell_bits <= 28:
+        raise ValueError("width and fragments start at 1, percent is 1 to 100, cell_bits 6 to 28")
+    texts = docs.select(F.col("doc_id").cast("bigint"), text_hash().alias("text_hash"), "text")
+    order = fit_order(texts, width, fragments, cell_bits)
+    sets = _summarize_sets(texts, order, percent)
     copies = _equal_sets(sets)
     later = broadcast_if_small(copies.selectExpr("node AS set_id"))
     members = bucket_members(sets.join(later, "set_id", "left_anti"), percent)
+    return sets, copies, members, lambda pairs: _links(pairs, texts, sets, order, percent)
+
+
+def join_similar(
+    docs: DataFrame, width: int = 5, percent: int = 80, fragments: int = 8, cell_bits: int = 22
+) -> tuple[DataFrame, DataFrame]:
+    """Every link between different sets, and which documents have the same set.
 
-    tried = materialize(likeliest_pairs(members, sets, percent))
-    roots = smallest_connected_ids(copies.union(_links(tried, texts, sets, order, percent)))
-    remaining = remaining_pairs(members, sets, percent, roots)
-    untried = materialize(remaining.join(tried, ["node", "parent"], "left_anti"))
-    missed = _links(untried, texts, sets, order, percent)
-    return roots if missed.isEmpty() else smallest_connected_ids(roots.union(missed))
+    The links are ``left_id, right_id, shared, jaccard``. Their ids are those of representatives:
+    the second table gives each row's ``doc_id`` the smallest with an equal, non-empty set as its
+    ``representative_id``. Links, odd rows and settings are as in ``find_similar_groups``, which is
+    the one to use where a group of near copies has too many links to list.
+    """
+    with releasing_shuffles(docs.sparkSession):
+        sets, copies, members, links_among = _index(docs, width, percent, fragments, cell_bits)
+        links = links_among(materialize(possible_pairs(members, sets, percent)))
+    ids = sets.select("set_id", "doc_id")
+    nodes, parents = ids.toDF("node", "doc_id"), ids.toDF("parent", "other_id")
+    ends = F.sort_array(F.array("doc_id", "other_id"))
+    pairs = links.join(nodes, "node").join(parents, "parent")
+    represented = nodes.join(copies.join(parents, "parent"), "node", "left")
+    jaccard = F.expr("shared / (sizes - shared) AS jaccard")
+    return (
+        pairs.select(ends[0].alias("left_id"), ends[1].alias("right_id"), "shared", jaccard),
+        represented.selectExpr("doc_id", "coalesce(other_id, doc_id) AS representative_id"),
+    )
 
 
 def find_similar_groups(
@@ -147,14 +179,15 @@ def find_similar_groups(
     does. Other columns are ignored, and no rows give no rows. ``fragments`` and ``cell_bits``
     affect the cost only; more cells tell rare from common shingles better in a larger corpus.
     """
-    if width < 1 or fragments < 1 or not 0 < percent <= 100 or not 6 <= cell_bits <= 28:
-        raise ValueError("width and fragments start at 1, percent is 1 to 100, cell_bits 6 to 28")
-    texts = docs.select(F.col("doc_id").cast("bigint"), text_hash().alias("text_hash"), "text")
     with releasing_shuffles(docs.sparkSession):
-        order = fit_order(texts, width, fragments, cell_bits)
-        sets = _summarize_sets(texts, order, percent)
-        roots = _roots(texts, sets, order, percent).toDF("set_id", "root")
-    rows = sets.join(broadcast_if_small(roots), "set_id", "left").select(
+        sets, copies, members, links_among = _index(docs, width, percent, fragments, cell_bits)
+        tried = materialize(likeliest_pairs(members, sets, percent))
+        roots = smallest_connected_ids(copies.union(links_among(tried).select(_PAIR)))
+        untried = remaining_pairs(members, sets, percent, roots).join(tried, _PAIR, "left_anti")
+        missed = links_among(materialize(untried)).select(_PAIR)
+        if not missed.isEmpty():
+            roots = smallest_connected_ids(roots.union(missed))
+    rows = sets.join(broadcast_if_small(roots.toDF("set_id", "root")), "set_id", "left").select(
         "doc_id", "text_hash", "size", "set_id", F.coalesce("root", "set_id").alias("root")
     )
     is_group = F.count("*") > 1
