@@ -1,8 +1,8 @@
 """The main text of web pages, found by scoring the element tree.
 
-Paragraphs earn points for their length and commas and pass them up to their ancestors. A container
-loses the share of its points that its links have of its text. The best container is kept, with
-those siblings that continue it. Pages are handled where they lie, without a shuffle.
+Paragraphs earn points for their length and commas and pass them up to their ancestors. Both lose
+the share of their points that links have of their text. The best container is kept, with those
+siblings that continue it. Pages are handled where they lie, without a shuffle.
 """
 
 import re
@@ -33,6 +33,7 @@ _FURNITURE_NAMES = frozenset(
 )
 _ARTICLE_NAMES = frozenset("article body content entry main post story text".split())
 
+_ARTICLE_TAGS = frozenset(["article", "main"])
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Elements that are part of running text and so cannot be its container.
 _PROSE_TAGS = _HEADINGS | set("blockquote dd dl dt figcaption figure li ol p pre ul".split())
@@ -44,7 +45,10 @@ _COMMAS = ",،、，"
 # The share of a paragraph's points that reaches its container and each ancestor above it.
 _SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 _ARTICLE_BONUS = 1.5
+# What a sibling needs of the best score; one with only loose text beside real paragraphs, as an
+# advert has, needs that many points besides.
 _SIBLING_SHARE = 0.2
+_LOOSE_TEXT_POINTS = 10
 _MENU_LINK_DENSITY = 0.5
 
 
@@ -56,7 +60,8 @@ class _Paragraph(NamedTuple):
     @property
     def points(self) -> float:
         size = len(self.text)
-        return min(size / 25, 1) + size / 100 + sum(map(self.text.count, _COMMAS))
+        earned = min(size / 25, 1) + size / 100 + sum(map(self.text.count, _COMMAS))
+        return earned * (1 - self.link_chars / size)
 
 
 def _names(element: Element) -> set[str]:
@@ -90,7 +95,7 @@ def _is_unread(element: Element) -> bool:
 def _boilerplate(elements: list[Element], blocks: list[Block]) -> set[Element]:
     """The elements that their markup shows to be no part of the article."""
     unread = _with_descendants(elements, filter(_is_unread, elements))
-    in_article = _with_descendants(elements, (e for e in elements if e.tag == "article"))
+    in_article = _with_descendants(elements, (e for e in elements if e.tag in _ARTICLE_TAGS))
     read = ((e, len(text.strip())) for block in blocks for e, text in block if e not in unread)
     chars = _subtree_sums(elements, read)
     landmarks = _subtree_sums(elements, ((e, 1) for e in elements if e.tag in ("h1", "main")))
@@ -149,10 +154,11 @@ def article_blocks(html: str) -> list[str]:
         return []
     chars = _subtree_sums(elements, ((p.element, len(p.text)) for p in paragraphs))
     links = _subtree_sums(elements, ((p.element, p.link_chars) for p in paragraphs))
+    marked = _subtree_sums(elements, ((p.element, 1) for p in paragraphs if p.element.tag == "p"))
     points = _container_points(paragraphs)
 
     def score(element: Element) -> float:
-        is_named = element.tag in ("article", "main") or _names(element) & _ARTICLE_NAMES
+        is_named = element.tag in _ARTICLE_TAGS or _names(element) & _ARTICLE_NAMES
         bonus = _ARTICLE_BONUS if is_named else 1
         return points[element] * bonus * (1 - links[element] / chars[element])
 
@@ -165,11 +171,12 @@ def article_blocks(html: str) -> list[str]:
     threshold, container = _SIBLING_SHARE * score(best), _whole_container(best, chars)
 
     def continues(sibling: Element) -> bool:
-        if container.tag in ("article", "main"):
+        if container.tag in _ARTICLE_TAGS:
             return sibling.tag == container.tag and score(sibling) >= threshold
         style = sibling.attributes.get("class")
         is_alike = style and style == container.attributes.get("class")
-        return sibling.tag in _PROSE_TAGS or is_alike or score(sibling) >= threshold
+        extra = _LOOSE_TEXT_POINTS if marked[container] and not marked[sibling] else 0
+        return sibling.tag in _PROSE_TAGS or is_alike or score(sibling) >= threshold + extra
 
     siblings = (e for e in elements if e.parent is container.parent and chars[e] and not is_menu(e))
     kept = {container, *filter(continues, siblings)}
