@@ -1,5 +1,6 @@
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm.support import ODD_TEXTS, documents, similar_groups, write_documents
@@ -34,7 +35,10 @@ def test_odd_rows_and_clashing_columns(spark, sample_dir, sample_docs, sample_qu
     rows = [(1, a, "en"), (1, a, "en"), (2, f"{a} end", None), (None, b, "fr"), (None, b, "fr")]
     rows += enumerate(ODD_TEXTS, 10)
     clashing = dict.fromkeys("row quality_score lang_score kept component_id n_tokens".split(), "x")
-    *_, unique, packed = stage_results(spark, documents(spark, rows, **clashing), sample_dir)
+    # One text is deliberately corrupted with a byte that is not UTF-8.
+    corrupted = F.expr("if(doc_id = 2, concat(text, string(X'FF')), text)")
+    docs = documents(spark, rows, **clashing).withColumn("text", corrupted)
+    *_, unique, packed = stage_results(spark, docs, sample_dir)
     kept = [key for (key,) in values(unique, "doc_id")]
     assert [kept.count(key) for key in (1, None, 2, 10, 11, 12, 17)] == [1, 1, 0, 0, 0, 0, 0]
     assert {key for (key,) in values(packed, "doc_id")} == set(kept)

@@ -74,6 +74,15 @@ def python_strings(texts: pa.Array) -> list[str]:
     return [value.decode(errors="replace") for value in values]
 
 
+def valid_strings(texts: pa.Array) -> pa.Array:
+    """The strings with U+FFFD for bytes that are not UTF-8, which Unicode functions refuse."""
+    try:
+        texts.validate(full=True)
+    except pa.ArrowInvalid:
+        return pa.array(python_strings(texts))
+    return texts
+
+
 def row_blocks(
     batches: Iterable[pa.RecordBatch], column: str = "text", limit: int = BLOCK_BYTES
 ) -> Iterator[pa.RecordBatch]:

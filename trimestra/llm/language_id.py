@@ -40,7 +40,7 @@ class LanguageProfiles:
 
 def _letter_words(texts: pa.Array) -> blocks.Words:
     """The words as the models read them: a space and their letters in lower case, or empty."""
-    words = blocks.split_words(texts)
+    words = blocks.split_words(blocks.valid_strings(texts))
     lowered = pc.utf8_lower(words.distinct)
     is_mixed = pc.invert(pc.utf8_is_alpha(lowered))
     letters = pc.replace_substring_regex(lowered.filter(is_mixed), r"[^\pL\pM]\PL*", " ")

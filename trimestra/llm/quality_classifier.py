@@ -54,7 +54,7 @@ def _gap_sizes(words: blocks.Words) -> np.ndarray:
 
 def term_weights(texts: pa.Array) -> np.ndarray:
     """A row for each text with the square roots of its term counts."""
-    words = blocks.split_words(texts)
+    words = blocks.split_words(blocks.valid_strings(texts))
     spelled = blocks.hash_strings(pc.utf8_lower(words.distinct)) % _WORD_TERMS
     shaped = _WORD_TERMS + _shape_hashes(words.distinct) % _SHAPE_TERMS
     terms = [of_word.astype(np.int64)[words.codes] for of_word in (spelled, shaped)]
