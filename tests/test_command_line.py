@@ -98,7 +98,7 @@ def test_analytical_answers(spark, loaded):
 def test_served_answers(spark, loaded):
     growth = values(serving.top_growth_keep_zero(spark, loaded), "registro_ans", GROWTH)
     assert growth == [(101, 100), (477, 50), (102, 0), (104, 0), (103, -80)]
-    states = values(serving.top_states_row_weighted(spark, loaded))
+    states = values(serving.top_states_row_weighted(spark, loaded, snapshot=True))
     assert states == [("RJ", 6300, 2100), ("SP", 1950, 390), ("MG", 400, 400), ("XX", 0, 0)]
     assert values(serving.above_mean_score(spark, loaded)) == [(103, "GAMA", 2, 2100, 4100)]
     second_page = serving.list_page(spark, loaded, "ALFA", page=2, page_size=2)
