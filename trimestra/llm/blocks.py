@@ -7,13 +7,15 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-BLOCK_BYTES = 2 << 20
-# For work that is done once per distinct word of a block, and so gains from a larger one.
-LARGE_BLOCK_BYTES = 6 << 20
+BLOCK_BYTES = 4 << 20
+
+# Spark ends a batch after the row that exceeds this, so a batch is usually one block.
+_BATCH_BYTES = 3 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def spans(sizes: np.ndarray, limit: int) -> Iterator[slice]:
@@ -92,24 +94,43 @@ def row_blocks(
             yield batch[span]
 
 
+def _prefer_small_batches(spark: SparkSession) -> None:
+    """Lower the size of Arrow batches, unless the session has chosen one.
+
+    At Spark's default of 64 MB, the buffers outside the heap take a few hundred megabytes a task.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
+def map_batches(
+    rows: DataFrame,
+    function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+    schema: str,
+) -> DataFrame:
+    """``mapInArrow`` with batches of about one block."""
+    _prefer_small_batches(rows.sparkSession)
+    return rows.mapInArrow(function, schema)
+
+
 def with_computed(
     rows: DataFrame,
     column: str,
     new_columns: str,
     apply: Callable[[pa.Array], Sequence[pa.Array | np.ndarray]],
-    limit: int = BLOCK_BYTES,
 ) -> DataFrame:
     """Add the columns declared in ``new_columns``, replacing any of the same name.
 
     ``apply`` turns a block of ``column`` into one array for each of them. No other column leaves
     the JVM, and nothing is shuffled.
     """
+    _prefer_small_batches(rows.sparkSession)
     schema = StructType.fromDDL(new_columns)
     names = schema.names
 
     def compute(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for values in batches:
-            for span in spans(lengths_of(values), limit):
+            for span in spans(lengths_of(values), BLOCK_BYTES):
                 yield pa.StructArray.from_arrays(list(apply(values[span])), names)
 
     # Declared nondeterministic so that a filter on its result does not evaluate it a second time.

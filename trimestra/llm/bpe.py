@@ -19,6 +19,7 @@ from trimestra.llm.pretokenizer import character_kinds, cut_words
 _ID = np.dtype("<u4")
 # In place of an id: the border between two words, or a symbol that was merged into its neighbour.
 _NOTHING = -1
+_OFFERS_AT_ONCE = 1 << 17
 
 
 class _MergeQueue:
@@ -36,11 +37,11 @@ class _MergeQueue:
 
     def offer(self, places: np.ndarray, lefts: np.ndarray, rights: np.ndarray) -> None:
         """Queue those of the places whose pair of symbols has a merge."""
-        pairs = lefts << 32 | rights
+        pairs = lefts.astype(np.int64) << 32 | rights
         found = self._pairs.searchsorted(pairs)
         has_merge = self._pairs[found] == pairs
         entries = np.sort(self._ranks[found[has_merge]] << 32 | places[has_merge])
-        ranks, places = entries >> 32, entries & 0xFFFFFFFF
+        ranks, places = entries >> 32, entries.astype(np.int32)
         for start, stop in pairwise([*blocks.run_starts(ranks).tolist(), len(ranks)]):
             rank = int(ranks[start])
             if rank not in self._places:
@@ -50,7 +51,7 @@ class _MergeQueue:
     def pop(self) -> tuple[int, np.ndarray]:
         """The lowest rank and all its places."""
         rank = heappop(self._heap)
-        return rank, np.concatenate(self._places.pop(rank))
+        return rank, np.concatenate(self._places.pop(rank), dtype=np.intp)
 
 
 def _leftmost_disjoint(places: np.ndarray, after: np.ndarray) -> np.ndarray:
@@ -67,10 +68,11 @@ def merge_symbols(symbols: np.ndarray, merges: np.ndarray) -> None:
     words share one queue, so that a merge is applied everywhere in one step. An entry is not
     removed when a neighbouring merge spoils it, but skipped as stale when its rank comes up.
     """
-    places = np.arange(len(symbols))
+    places = np.arange(len(symbols), dtype=np.int32)
     before, after = np.roll(places, 1), np.roll(places, -1)
     queue = _MergeQueue(merges)
-    queue.offer(places, symbols, symbols[after])
+    for at in np.array_split(places, len(places) // _OFFERS_AT_ONCE + 1):
+        queue.offer(at, symbols[at], symbols[after[at]])
     while queue:
         rank, at = queue.pop()
         left, right, merged = merges[rank]
@@ -154,7 +156,7 @@ def encode_texts(docs: DataFrame, tokenizer: str | Path, packed: bool = False) -
     Repeated rows stay, and columns named like the new ones are replaced.
     """
     model, added = _read_tokenizer(tokenizer)
-    byte_ids = np.array([model["vocab"][character] for character in _byte_characters()])
+    byte_ids = np.array([model["vocab"][character] for character in _byte_characters()], np.int32)
     tables = docs.sparkSession.sparkContext.broadcast((character_kinds(), _merge_table(model)))
 
     def encode(texts: pa.Array):
@@ -170,7 +172,7 @@ def encode_texts(docs: DataFrame, tokenizer: str | Path, packed: bool = False) -
         return ids, counts
 
     columns = f"token_ids {'binary' if packed else 'array<int>'}, n_tokens bigint"
-    return blocks.with_computed(docs, "text", columns, encode, blocks.LARGE_BLOCK_BYTES)
+    return blocks.with_computed(docs, "text", columns, encode)
 
 
 def decode_tokens(rows: DataFrame, tokenizer: str | Path) -> DataFrame:

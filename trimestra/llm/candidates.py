@@ -103,7 +103,7 @@ def _pairs(tiled: DataFrame, sets: DataFrame, percent: int, nearest_only: bool)
         .groupBy("shingle", F.least("piece", "partner"), F.greatest("piece", "partner"))
         .agg(F.sort_array(F.collect_list(member)).alias("tile"))
         .select("tile")
-        .mapInArrow(compare, "node bigint, parent bigint")
+        .transform(blocks.map_batches, compare, "node bigint, parent bigint")
         .distinct()
     )
 

@@ -60,7 +60,7 @@ def _summarize_sets(texts: DataFrame, order: ShingleOrder, percent: int) -> Data
         "doc_id bigint, text_hash bigint, size bigint, fingerprint binary, prefix array<bigint>,"
         " bitmap binary"
     )
-    summaries = texts.mapInArrow(summarize, schema)
+    summaries = blocks.map_batches(texts, summarize, schema)
     return materialize(summaries.withColumn("set_id", F.monotonically_increasing_id()))
 
 
@@ -92,7 +92,7 @@ def _segments(texts: DataFrame, wanted: DataFrame, order: ShingleOrder) -> DataF
     keys = broadcast_if_small(wanted.selectExpr("set_id", "doc_id AS id", "text_hash AS hash"))
     found = texts.join(keys, F.expr("doc_id <=> id AND text_hash = hash")).select("set_id", "text")
     schema = "set_id bigint, fragment bigint, size bigint, shingles array<bigint>"
-    return found.dropDuplicates(["set_id"]).mapInArrow(cut, schema)
+    return blocks.map_batches(found.dropDuplicates(["set_id"]), cut, schema)
 
 
 def summed_overlaps(pairs: DataFrame, segments: DataFrame) -> DataFrame:

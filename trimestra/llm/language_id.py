@@ -59,7 +59,7 @@ def _by_language(batch: pa.RecordBatch) -> Iterator[tuple[str, pa.RecordBatch]]:
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for name, docs in _by_language(batch):
-            for block in blocks.row_blocks([docs], limit=blocks.LARGE_BLOCK_BYTES):
+            for block in blocks.row_blocks([docs]):
                 words = _letter_words(block["text"])
                 names, counts = pa.repeat(name, len(words.distinct)), np.bincount(words.codes)
                 yield pa.record_batch({"lang": names, "word": words.distinct, "count": counts})
@@ -82,7 +82,7 @@ def _reestimate(words: DataFrame, profiles: LanguageProfiles) -> np.ndarray:
             pieces = np.flatnonzero(used)
             yield pa.record_batch({"cell": row * shape[1] + pieces, "used": used[pieces]})
 
-    partial = words.mapInArrow(expect, "cell bigint, used double")
+    partial = blocks.map_batches(words, expect, "cell bigint, used double")
     summed = partial.groupBy("cell").agg(F.sum("used").alias("used")).toArrow()
     model.destroy()
     used = np.zeros(shape)
@@ -106,7 +106,7 @@ def fit_profiles(docs: DataFrame, vocabulary: Sequence[bytes], steps: int = 3) -
     equal = np.full((len(names), pieces), -np.log(pieces), np.float32)
     profiles = LanguageProfiles(names, log_priors, equal, trie)
 
-    partial = labelled.mapInArrow(_count_words, "lang string, word string, count bigint")
+    partial = blocks.map_batches(labelled, _count_words, "lang string, word string, count bigint")
     counts = partial.groupBy("lang", "word").agg(F.sum("count").alias("count"))
     with materialized(docs.sparkSession, counts.sortWithinPartitions("lang")) as words:
         for _ in range(steps):
@@ -150,4 +150,4 @@ def identify_languages(docs: DataFrame, profiles: LanguageProfiles) -> DataFrame
         return pc.if_else(has_letter, best, UNDETERMINED), posterior * has_letter
 
     columns = "lang_pred string, lang_score double"
-    return blocks.with_computed(docs, "text", columns, identify, blocks.LARGE_BLOCK_BYTES)
+    return blocks.with_computed(docs, "text", columns, identify)

@@ -111,12 +111,12 @@ def _find_hot_pairs(texts: DataFrame, vocabulary: Vocabulary, most: int) -> HotP
     frequent = int(unigrams.first_ids[1:][unigrams.counts[1:] <= most][0])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks.row_blocks(batches, limit=blocks.LARGE_BLOCK_BYTES):
+        for block in blocks.row_blocks(batches):
             trigrams = trigrams_of(*token_ids(block, head, unigrams.unknown))
             pairs, counts = np.unique(_frequent_pairs(trigrams, frequent)[1], return_counts=True)
             yield pa.record_batch({"pair": pairs, "count": counts})
 
-    partial = texts.mapInArrow(count, "pair bigint, count bigint")
+    partial = blocks.map_batches(texts, count, "pair bigint, count bigint")
     hot = partial.groupBy("pair").agg(F.sum("count").alias("count")).where(F.col("count") > most)
     can_be_any = unigrams.counts.max() > most
     return HotPairs(frequent, broadcast_sorted(hot if can_be_any else hot.limit(0)))
@@ -147,13 +147,13 @@ def _counted_trigrams(texts: DataFrame, vocabulary: Vocabulary, shards: Shards)
             packed = varints.pack(records.T.ravel(), 4 * np.append(starts, len(shard)))
             yield pa.record_batch({"shard": shard[starts], "records": packed})
 
-    return texts.mapInArrow(count, "shard bigint, records binary")
+    return blocks.map_batches(texts, count, "shard bigint, records binary")
 
 
 def _gathered(batches: Iterator[pa.RecordBatch], room: int) -> np.ndarray:
     """A shard's records, merged after every ``room`` of them: all blocks may send the same."""
     held, count = [], 0
-    for part in blocks.row_blocks(batches, "records", blocks.BLOCK_BYTES // 8):
+    for part in blocks.row_blocks(batches, "records", blocks.BLOCK_BYTES // 16):
         held.append(varints.unpack(part["records"])[0].reshape(-1, 4).T)
         count += held[-1].shape[1]
         if count > room:

@@ -73,7 +73,7 @@ def _requests(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     # Sorting makes a task that is run again form the same blocks, whatever order its rows come in.
     texts = model.vocabulary.with_rare_ids(docs).sortWithinPartitions("doc_id", "text")
-    return texts.mapInArrow(ask, f"{_RETURN_ADDRESS}, shard bigint, trigrams binary")
+    return blocks.map_batches(texts, ask, f"{_RETURN_ADDRESS}, shard bigint, trigrams binary")
 
 
 def _costs(trigrams: np.ndarray, trie: Trie, hot: HotPairs, smoothing: Smoothing) -> np.ndarray:
@@ -100,7 +100,7 @@ def _answers(requests: DataFrame, model: LanguageModel) -> DataFrame:
                 yield address.append_column("costs", blocks.binary_array(costs, offsets // 3))
 
     by_shard = requests.hint("rebalance", "shard").sortWithinPartitions("shard")
-    return by_shard.mapInArrow(answer, f"{_RETURN_ADDRESS}, costs binary")
+    return blocks.map_batches(by_shard, answer, f"{_RETURN_ADDRESS}, costs binary")
 
 
 def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:

@@ -21,6 +21,7 @@ _TERMS = _WORD_TERMS + _SHAPE_TERMS + _GAP_TERMS
 _SHAPES = ((r"\p{Lu}+", "A"), (r"[\p{Ll}\p{Lo}\pM]+", "a"), (r"\pN+", "0"))
 
 _DOCUMENTS_AT_ONCE = 256
+_EXAMPLES = "doc_id bigint, label double, weights binary"
 
 
 @dataclass(frozen=True)
@@ -96,7 +97,7 @@ def fit_neighbours(
         texts.groupBy("doc_id", "label")
         .agg(F.min("text").alias("text"))
         .withColumn("doc_id", F.col("doc_id").cast("bigint"))
-        .mapInArrow(_weigh_examples, "doc_id bigint, label double, weights binary")
+        .transform(blocks.map_batches, _weigh_examples, _EXAMPLES)
         .toArrow()
         .sort_by("doc_id")
     )

@@ -85,7 +85,7 @@ def _cell_counts(docs: DataFrame, width: int, cell_bits: int) -> np.ndarray:
         yield packed(key[0].as_py(), total)
 
     schema = "slice bigint, counts binary"
-    partial = docs.select("text").mapInArrow(count, schema)
+    partial = blocks.map_batches(docs.select("text"), count, schema)
     totals = np.zeros((_SLICES, cells // _SLICES), np.int64)
     for slice_no, counts in partial.groupBy("slice").applyInArrow(add_up, schema).collect():
         totals[slice_no] = varints.unpack(pa.array([bytes(counts)]))[0]

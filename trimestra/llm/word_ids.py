@@ -120,14 +120,14 @@ class Vocabulary:
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for block in blocks.row_blocks(batches, limit=blocks.LARGE_BLOCK_BYTES):
+    for block in blocks.row_blocks(batches):
         words, hashes = _hashed_words(block["text"])
         yield pa.record_batch({"word": hashes, "count": np.bincount(words.codes)})
 
 
 def fit_vocabulary(docs: DataFrame, broadcast_words: int) -> Vocabulary:
     """Count and number the words of all texts. At most ``broadcast_words`` are collected."""
-    partial = docs.select("text").mapInArrow(_count_words, "word bigint, count bigint")
+    partial = blocks.map_batches(docs.select("text"), _count_words, "word bigint, count bigint")
     counted = partial.groupBy("word").agg(F.sum("count").alias("count"))
     ranked, size = number_rows(counted, [F.desc("count"), "word"])
     steps = sorted(row[::-1] for row in ranked.groupBy("count").agg(F.min("row_no")).collect())
