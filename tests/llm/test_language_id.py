@@ -58,15 +58,16 @@ def test_odd_rows(spark):
     assert Counter(row[0] for row in rows) == Counter(texts) and "Exchange" not in plan_text(result)
     for text, name, score in rows:
         if any(map(str.isalpha, text or "")):
-            assert name == expected.get(text, name) and name in profiles.names and 0 < score <= 1
+            assert name == expected.get(text, name) and name in profiles.names and 0 <= score <= 1
+            assert score > 0.99 or text not in expected
         else:
             assert (name, score) == ("und", 0)
 
 
-def test_a_tie_goes_to_the_first_language(spark):
-    docs = documents(spark, [(1, "same", "b"), (2, "same", "a")])
+def test_a_tie_goes_to_the_first_language_and_an_unknown_one_scores_nothing(spark):
+    docs = documents(spark, [(1, "same " * 9, "b"), (2, "same " * 9, "a"), (3, "Другой язык")])
     result = identify_languages(docs, fit_profiles(docs, VOCABULARY, steps=1))
-    assert values(result, "lang_pred", "lang_score") == [("a", 0.5)] * 2
+    assert values(result, "lang_pred", "lang_score") == [("a", 0.5)] * 2 + [("a", pytest.approx(0))]
 
 
 def test_no_rows(spark):

@@ -2,7 +2,8 @@
 
 All languages share the pieces of one public vocabulary, and each has its own probabilities for
 them. A text is not tokenized: the forward algorithm adds up every way of spelling it, so each
-language reads it in the pieces that suit it best.
+language reads it in the pieces that suit it best. A model with equal probabilities stands for all
+other languages.
 """
 
 from collections.abc import Iterator, Sequence
@@ -38,6 +39,10 @@ class LanguageProfiles:
     trie: PieceTrie
 
 
+def _equal_probabilities(languages: int, pieces: int) -> np.ndarray:
+    return np.full((languages, pieces), -np.log(pieces), np.float32)
+
+
 def _letter_words(texts: pa.Array) -> blocks.Words:
     """The words as the models read them: a space and their letters in lower case, or empty."""
     words = blocks.split_words(blocks.valid_strings(texts))
@@ -103,8 +108,7 @@ def fit_profiles(docs: DataFrame, vocabulary: Sequence[bytes], steps: int = 3) -
         raise ValueError(f"lang has more than {MAX_LANGUAGES} different values")
     names, log_priors = [name for name, _ in sizes], np.log([count for _, count in sizes])
     trie, pieces = build_piece_trie(vocabulary)
-    equal = np.full((len(names), pieces), -np.log(pieces), np.float32)
-    profiles = LanguageProfiles(names, log_priors, equal, trie)
+    profiles = LanguageProfiles(names, log_priors, _equal_probabilities(len(names), pieces), trie)
 
     partial = blocks.map_batches(labelled, _count_words, "lang string, word string, count bigint")
     counts = partial.groupBy("lang", "word").agg(F.sum("count").alias("count"))
@@ -131,22 +135,27 @@ def _text_likelihoods(
 def identify_languages(docs: DataFrame, profiles: LanguageProfiles) -> DataFrame:
     """Add the likeliest language of each whole ``text`` as ``lang_pred``, and its ``lang_score``.
 
-    The score is that language's posterior probability; a tie goes to the first name. A text that is
-    null or has no letter gets ``und`` and 0, as do all texts if no language was learned. Repeated
-    rows stay, and columns named like the new ones are replaced. Nothing is shuffled.
+    The score is that language's posterior probability, which is near 0 for a text in a language
+    never learned. A tie goes to the first name. A text that is null or has no letter gets ``und``
+    and 0, as do all texts if no language was learned. Repeated rows stay, no rows give no rows, and
+    columns named like the new ones are replaced. Nothing is shuffled.
     """
     if not profiles.names:
         return docs.withColumns({"lang_pred": F.lit(UNDETERMINED), "lang_score": F.lit(0.0)})
-    names, log_priors = pa.array(profiles.names), profiles.log_priors
-    model = docs.sparkSession.sparkContext.broadcast((profiles.trie, profiles.log_probabilities))
+    # The last model is that of all other languages, with the prior of a single document.
+    names, log_priors = pa.array(profiles.names), np.append(profiles.log_priors, 0)
+    learned = profiles.log_probabilities
+    log_probabilities = np.vstack([learned, _equal_probabilities(1, learned.shape[1])])
+    model = docs.sparkSession.sparkContext.broadcast((profiles.trie, log_probabilities))
 
     def identify(texts: pa.Array):
         words = _letter_words(texts)
         joint = _text_likelihoods(words, *model.value) + log_priors[:, None]
-        posterior = 1 / np.exp(joint - joint.max(axis=0)).sum(axis=0)
+        odds = np.exp(joint - joint.max(axis=0))
+        posterior = odds[:-1].max(axis=0) / odds.sum(axis=0)
         letters = blocks.lengths_of(words.distinct)[words.codes]
         has_letter = np.bincount(words.owners, letters, len(texts)) > 0
-        best = names.take(joint.argmax(axis=0))
+        best = names.take(joint[:-1].argmax(axis=0))
         return pc.if_else(has_letter, best, UNDETERMINED), posterior * has_letter
 
     columns = "lang_pred string, lang_score double"
