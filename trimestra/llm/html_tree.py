@@ -15,6 +15,7 @@ _VOID_TAGS = frozenset("area base br col embed hr img input link meta source tra
 
 # A reference far beyond Unicode, which may have more digits than Python is willing to read.
 _HUGE_REFERENCE = re.compile(r"&#[0-9]{32,};?")
+_MARKUP = re.compile("<[A-Za-z!/?]")
 
 # For a start tag: the open elements that it ends without an end tag, besides a paragraph.
 _ENDS = {
@@ -93,9 +94,11 @@ class _TreeBuilder(HTMLParser):
 def parse_page(html: str) -> tuple[list[Element], list[Block]]:
     """The elements, parents first, and the blocks with their character references decoded.
 
-    Any string parses: missing end tags are implied and stray ones ignored.
+    Any string parses: missing end tags are implied, and stray or unfinished tags ignored.
     """
     builder = _TreeBuilder()
     builder.feed(_HUGE_REFERENCE.sub("\ufffd", html.removeprefix("\ufeff")))
-    builder.close()
+    # What is left unread and starts like markup is a tag or comment that was cut off.
+    if not _MARKUP.match(builder.rawdata):
+        builder.close()
     return builder.elements, [block for block in builder.blocks if block]

@@ -37,8 +37,11 @@ _ARTICLE_TAGS = frozenset(["article", "main"])
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Elements that are part of running text and so cannot be its container.
 _PROSE_TAGS = _HEADINGS | set("blockquote dd dl dt figcaption figure li ol p pre ul".split())
+_NEVER_FURNITURE = _HEADINGS | {"html", "body", "main", "th", "thead"}
 
 _NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# Labels that name a topic or a neighbour, such as "tag-social" or "has-sidebar".
+_INDIRECT_LABEL = re.compile(r"(?<!\S)(?:category|tag|has|with|no)-\S+")
 _HIDDEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _COMMAS = ",،、，"
 
@@ -66,7 +69,7 @@ class _Paragraph(NamedTuple):
 
 def _names(element: Element) -> set[str]:
     labels = " ".join(filter(None, map(element.attributes.get, ("class", "id", "role"))))
-    return set(map(str.lower, _NAME.findall(labels)))
+    return set(map(str.lower, _NAME.findall(_INDIRECT_LABEL.sub("", labels))))
 
 
 def _subtree_sums(elements: list[Element], amounts: Iterable[tuple[Element, int]]) -> Counter:
@@ -96,17 +99,18 @@ def _boilerplate(elements: list[Element], blocks: list[Block]) -> set[Element]:
     """The elements that their markup shows to be no part of the article."""
     unread = _with_descendants(elements, filter(_is_unread, elements))
     in_article = _with_descendants(elements, (e for e in elements if e.tag in _ARTICLE_TAGS))
+    in_code = _with_descendants(elements, (e for e in elements if e.tag in ("code", "pre")))
     read = ((e, len(text.strip())) for block in blocks for e, text in block if e not in unread)
     chars = _subtree_sums(elements, read)
     landmarks = _subtree_sums(elements, ((e, 1) for e in elements if e.tag in ("h1", "main")))
 
     def is_furniture(element: Element) -> bool:
         marks = _names(element) & _FURNITURE_NAMES | {element.tag} & _FURNITURE_TAGS
-        if not marks or element.tag in ("html", "body", "main"):
+        if not marks or element.tag in _NEVER_FURNITURE or element in in_code:
             return False
         if marks == {"header"}:
             return element not in in_article
-        # A layout such as "with-sidebar", or a form around the whole page, wraps the article.
+        # A layout such as "sidebar-right", or a form around the whole page, wraps the article.
         return not (landmarks[element] and 2 * chars[element] > chars[elements[0]])
 
     return unread | _with_descendants(elements, filter(is_furniture, elements))
@@ -195,7 +199,8 @@ def extract_main_text(pages: DataFrame, separator: str = "\n") -> DataFrame:
     space, and blocks are joined by ``separator``. Of equally good containers the first wins.
 
     A page that is null, empty or has no article gives the empty text; broken markup and any depth
-    of nesting are accepted. Repeated rows stay, and columns named like the new ones are replaced.
+    of nesting are accepted. Repeated rows stay, no rows give no rows, and columns named like the
+    new ones are replaced.
     """
 
     def extract(block: pa.Array):
