@@ -9,8 +9,6 @@ list, growing only with the logarithm of the universe.
 import json
 import math
 from dataclasses import dataclass
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,8 +22,12 @@ MAX_FILTER_BYTES = 32 << 20
 _ERROR_RATE = 1 / 32
 
 
-def _bit_places(key: Column, level: int, probes: int, words: int) -> list[Column]:
-    return [F.pmod(F.xxhash64(F.lit(level), F.lit(p), key), 64 * words) for p in range(probes)]
+def _bit_place(key: Column, level: int, probe: Column, words: int) -> Column:
+    return F.pmod(F.xxhash64(F.lit(level), probe, key), 64 * words)
+
+
+def _probes(count: int) -> Column:
+    return F.sequence(F.lit(1), F.lit(count))
 
 
 @dataclass(frozen=True)
@@ -39,9 +41,12 @@ class BloomFilter:
     def may_contain(self, key: Column) -> Column:
         """True for every key that was put in, and for a few others."""
         words = F.from_json(F.lit(json.dumps(self.words)), "array<bigint>")
-        places = _bit_places(key, self.level, self.probes, len(self.words))
-        bits = (F.getbit(words[F.shiftright(p, 6)], (p % 64).cast("int")) == 1 for p in places)
-        return reduce(and_, bits)
+
+        def is_set(probe: Column) -> Column:
+            place = _bit_place(key, self.level, probe, len(self.words))
+            return F.getbit(words[F.shiftright(place, 6)], (place % 64).cast("int")) == 1
+
+        return F.forall(_probes(self.probes), is_set)
 
 
 def _build_filter(keys: DataFrame, count: int, error_rate: float, level: int) -> BloomFilter:
@@ -49,8 +54,9 @@ def _build_filter(keys: DataFrame, count: int, error_rate: float, level: int) ->
     size = math.ceil(count * probes / math.log(2) / 64)
     if 8 * size > MAX_FILTER_BYTES:
         raise ValueError(f"a filter of {count} keys exceeds {MAX_FILTER_BYTES} bytes")
-    places = keys.select(F.explode(F.array(_bit_places(F.col("key"), level, probes, size))))
-    set_words = places.groupBy(F.expr("col div 64")).agg(F.expr("bit_or(1L << int(col % 64))"))
+    place = _bit_place(F.col("key"), level, F.col("probe"), size)
+    places = keys.withColumn("probe", F.explode(_probes(probes))).select(place.alias("bit"))
+    set_words = places.groupBy(F.expr("bit div 64")).agg(F.expr("bit_or(1L << int(bit % 64))"))
     words = [0] * size
     for index, word in set_words.collect():
         words[index] = word

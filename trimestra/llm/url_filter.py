@@ -61,8 +61,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
 
     Hosts are compared with A-Z in lower case. A null url, or one without ``://``, has an empty host
     and path. A rule without host or verdict is ignored, and one without path fits every path.
-    Repeated rows stay, and columns named like the new ones are replaced. The pages must not change
-    between this call and reading its result, as the lookup is exact for their keys only.
+    Repeated rows stay, no rows give no rows, and columns named like the new ones are replaced. The
+    pages must not change before the result is read, as the lookup is exact for their keys only.
     """
     host, path = (F.regexp_extract(F.coalesce("url", F.lit("")), _ADDRESS, n) for n in (1, 2))
     pages = pages.withColumns({"host": _ascii_lower(host), "path": path})
