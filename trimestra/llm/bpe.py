@@ -153,7 +153,7 @@ def encode_texts(docs: DataFrame, tokenizer: str | Path, packed: bool = False) -
     The ids are an array of integers or, if ``packed``, bytes that hold them as little-endian
     unsigned 32-bit integers. No special token is added, but one that is spelled out in a text gets
     its id. A null or empty text has no tokens, and bytes that are not UTF-8 count as U+FFFD.
-    Repeated rows stay, and columns named like the new ones are replaced.
+    Repeated rows stay, no rows give no rows, and columns named like the new ones are replaced.
     """
     model, added = _read_tokenizer(tokenizer)
     byte_ids = np.array([model["vocab"][character] for character in _byte_characters()], np.int32)

@@ -120,8 +120,8 @@ def score_quality(
 
     Each of the ``neighbours`` votes with the weight ``exp(cosine / temperature)``, and so do all
     that tie with the last of them. A text that is null or has no words scores 0; without examples,
-    all others score 0.5. Repeated rows stay, and an existing ``quality_score`` is replaced.
-    Nothing is shuffled.
+    all others score 0.5. Texts count whole, repeated rows stay, no rows give no rows, and an
+    existing ``quality_score`` is replaced. Nothing is shuffled.
     """
     model = docs.sparkSession.sparkContext.broadcast(astuple(examples))
 
