@@ -75,14 +75,24 @@ def test_a_large_group_is_not_expanded_into_its_pairs(spark):
     assert sum(call.args[0].count() for call in verify.call_args_list) < 20 * 1500
 
 
+def test_texts_of_one_template_that_are_too_different_are_not_compared(spark):
+    template = " ".join(f"t{n}" for n in range(100))
+    filled = [f"{template} {' '.join(f'f{n}x{k}' for k in range(10))}" for n in range(600)]
+    pair = mock.Mock(wraps=candidates.likeliest_pairs)
+    with mock.patch.object(jaccard_join, "likeliest_pairs", pair):
+        result = find_similar_groups(documents(spark, filled), 3, 90, cell_bits=20)
+    assert set(values(result, "component_size")) == {(1,)} and pair.call_args.args[0].isEmpty()
+
+
 def test_one_row_of_a_group_stays_even_if_ids_repeat_or_are_null(spark):
     a, b, c = map(prose, range(3))
     rows = [(1, a), (1, a), (2, a + " end"), (2, b), (None, b), (None, c), (None, c), (7, None)]
+    rows += [(8, "Same words"), (8, "same words")]
     docs = documents(spark, rows, row=1, stays="x", text_hash=2)
     kept = drop_near_copies(docs)
     assert kept.columns == docs.columns
-    expected = [(1, a), (2, b), (7, None), (None, c)]
-    assert sorted(values(kept, "doc_id", "text"), key=str) == expected
+    *numbered, tied, unnumbered = sorted(values(kept, "doc_id", "text"), key=str)
+    assert [*numbered, unnumbered] == [(1, a), (2, b), (7, None), (None, c)] and tied in rows[-2:]
 
 
 def test_no_rows(spark):

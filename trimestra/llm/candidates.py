@@ -42,21 +42,27 @@ def parity_bitmaps(shingles: np.ndarray, owners: np.ndarray, count: int) -> pa.A
 def bucket_members(sets: DataFrame, percent: int) -> DataFrame:
     """The stored ``shingle, members, set_id, position`` of all buckets that may hold a pair.
 
-    The smaller set of a pair has their first common shingle within an even shorter prefix. Of
-    buckets with the same members, only that of the first shingle is needed.
+    A set shares no more than the shingles from its ``position`` on. It stays in a bucket only if
+    that is enough for the smallest member that could be the smaller set of a pair. Of buckets with
+    the same ``members``, counted before that test, only that of the first shingle is needed.
     """
+
+    def may_link_with(other_size: str) -> Column:
+        return F.expr(f"(size - position) * {100 + percent} >= (size + {other_size}) * {percent}")
+
     postings = sets.selectExpr("set_id", "size", "posexplode(prefix) AS (position, shingle)")
-    is_early = F.expr(f"(size - position) * {100 + percent} >= size * {2 * percent}")
+    smallest = F.min(F.when(may_link_with("size"), F.col("size"))).alias("smallest")
     membership = [F.bit_xor(F.xxhash64(F.lit(n), "set_id")).alias(f"hash{n}") for n in (1, 2)]
     buckets = materialize(
         postings.groupBy("shingle")
-        .agg(F.count("*").alias("members"), F.bool_or(is_early).alias("has_early"), *membership)
-        .where("members > 1 AND has_early")
+        .agg(F.count("*").alias("members"), smallest, *membership)
+        .where("members > 1 AND smallest IS NOT NULL")
         .groupBy("members", "hash1", "hash2")
-        .agg(F.min("shingle").alias("shingle"))
-        .select("shingle", "members")
+        .agg(F.min("shingle").alias("shingle"), F.min("smallest").alias("smallest"))
+        .drop("hash1", "hash2")
     )
-    return materialize(postings.drop("size").join(broadcast_if_small(buckets), "shingle"))
+    members = postings.join(broadcast_if_small(buckets), "shingle").where(may_link_with("smallest"))
+    return materialize(members.drop("size", "smallest"))
 
 
 def _compare_tiles(tiles: pa.Array, percent: int, nearest_only: bool) -> Iterator[pa.RecordBatch]:
@@ -149,11 +155,11 @@ def remaining_pairs(
         members.groupBy("shingle", "component")
         .count()
         .groupBy("shingle")
-        .agg(F.max(F.struct("count", "component")).alias("top"), F.count("*").alias("components"))
-        .where("components > 1")
-        .selectExpr("shingle", "top.component AS largest", "top.count AS insiders")
+        .agg(F.max(F.struct("count", "component")).alias("top"), F.sum("count").alias("total"))
+        .where("top.count < total")
+        .selectExpr("shingle", "total", "top.component AS largest", "top.count AS insiders")
     )
-    outer, inner = _pieces(F.col("members") - F.col("insiders")), _pieces(F.col("insiders"))
+    outer, inner = _pieces(F.col("total") - F.col("insiders")), _pieces(F.col("insiders"))
     is_insider = F.col("component") == F.col("largest")
     tiling = {
         "piece": F.when(is_insider, outer + _piece_among(inner)).otherwise(_piece_among(outer)),

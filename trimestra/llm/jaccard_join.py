@@ -121,8 +121,7 @@ def _links(
     wanted = materialize(sets.select("set_id", "doc_id", "text_hash").join(ends, "set_id"))
     with materialized(texts.sparkSession, _segments(texts, wanted, order)) as segments:
         is_similar = F.expr(f"100 * shared >= {percent} * (sizes - shared)")
-        similar = summed_overlaps(pairs, segments).where(is_similar)
-        return materialize(similar)
+        return materialize(summed_overlaps(pairs, segments).where(is_similar))
 
 
 def _index(
@@ -168,11 +167,12 @@ def join_similar(
 def find_similar_groups(
     docs: DataFrame, width: int = 5, percent: int = 80, fragments: int = 8, cell_bits: int = 22
 ) -> DataFrame:
-    """For every row: ``doc_id, n_shingles, component_id, component_size, text_hash``.
+    """For every row: ``doc_id, n_shingles, component_id, component_size, is_first, text_hash``.
 
     A text's set holds its distinct runs of ``width`` words, with A-Z in lower case, or all its
     words as one shingle if they are fewer. Two rows link if their sets' intersection is at least
     ``percent`` of their union, and ``component_id`` is the smallest ``doc_id`` that links reach.
+    ``is_first`` marks the row with that id; if several texts have it, that with the smallest hash.
 
     A text that is null or has no words links with nothing. Repeated rows and rows that share an id
     are separate documents. A null id links like any other, but names a component only if no other
@@ -190,18 +190,19 @@ def find_similar_groups(
     rows = sets.join(broadcast_if_small(roots.toDF("set_id", "root")), "set_id", "left").select(
         "doc_id", "text_hash", "size", "set_id", F.coalesce("root", "set_id").alias("root")
     )
-    is_group = F.count("*") > 1
-    of_group = {"first": F.when(is_group, F.min("doc_id")), "rows": F.when(is_group, F.count("*"))}
-    return with_group_values(rows, ["root"], salt_by_value("set_id"), of_group).selectExpr(
+    rank, is_group = F.struct(F.isnull("doc_id"), "doc_id", "text_hash"), F.count("*") > 1
+    of_group = {"first": F.when(is_group, F.min(rank)), "rows": F.when(is_group, F.count("*"))}
+    first = F.coalesce("first", rank)
+    return with_group_values(rows, ["root"], salt_by_value("set_id"), of_group).select(
         "doc_id",
-        "size AS n_shingles",
-        "coalesce(first, doc_id) AS component_id",
-        "coalesce(rows, 1) AS component_size",
+        F.col("size").alias("n_shingles"),
+        first["doc_id"].alias("component_id"),
+        F.coalesce("rows", F.lit(1)).alias("component_size"),
+        (first == rank).alias("is_first"),
         "text_hash",
     )
 
 
 def drop_near_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Of each group of ``find_similar_groups``, one row with the smallest id, with all columns."""
-    groups = find_similar_groups(docs, width, percent)
-    return keep_chosen(docs, groups, F.expr("doc_id <=> component_id"))
+    return keep_chosen(docs, find_similar_groups(docs, width, percent), F.col("is_first"))
