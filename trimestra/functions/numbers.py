@@ -11,24 +11,15 @@ from trimestra.schemas import MONEY
 # accept digits of other scripts and exponents that take minutes to expand.
 _COMMA_AND_CENTS = r"^-?[0-9]{1,16},[0-9][0-9]\z"
 _PLAIN_NUMBER = r"^ *+[+-]?+[0-9]++\.?+[0-9]*+ *+\z"
-_MANTISSA = r"^ *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)"
-_ORDINARY_NUMBER = rf"{_MANTISSA}(?:[eE][+-]?+0*[0-9])?+ *+\z"
-_ANY_EXPONENT = rf"{_MANTISSA}[eE]([+-]?+[0-9]++) *+\z"
-# No type here holds a number beyond this power of ten, or tells one below its inverse from 0.
-_MAX_MAGNITUDE = 24
+_NUMBER = r"^ *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+ *+\z"
+# No type here holds a number this large, or tells its inverse from 0.
+_HUGE = 1e24
 
 
 def _castable(text: Column) -> Column:
     """A number's text, or '0' if it is zero or vanishingly small; null for junk and huge ones."""
-    exponent = F.regexp_extract(text, _ANY_EXPONENT, 1).try_cast("double")
-    point, first_digit = (F.regexp_instr(text, F.lit(mark)) for mark in ("[.eE]", "[1-9]"))
-    magnitude = exponent + point - first_digit
-    return (
-        F.when(text.rlike(_ORDINARY_NUMBER), text)
-        .when(~text.rlike(_ANY_EXPONENT), None)
-        .when(text.rlike("^[^1-9]*[eE]") | (magnitude < -_MAX_MAGNITUDE), "0")
-        .when(magnitude <= _MAX_MAGNITUDE, text)
-    )
+    size = F.abs(text.try_cast("double"))
+    return F.when(text.rlike(_NUMBER), F.when(size < 1 / _HUGE, "0").when(size < _HUGE, text))
 
 
 def parse_amount(text: Column) -> Column:
