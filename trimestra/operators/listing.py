@@ -10,7 +10,7 @@ from trimestra.operators.companies import placeholder_details
 from trimestra.operators.ordering import SHALLOW_PAGE_ROWS, check_page, page_of, with_pages
 from trimestra.operators.served import SERVED_DETAILS, ServedMart
 from trimestra.schemas import LISTING_ORDER
-from trimestra.storage import materialize
+from trimestra.storage import hold, materialize
 
 DEFAULT_PAGE_SIZE = 50
 
@@ -93,7 +93,7 @@ def _search(served: ServedMart, q: str | None, page: int, size: int) -> tuple[Da
     if q:
         served = served.among(_matching_companies(served, q))
     figures = ["total_despesas", "amount_count"]
-    matches = materialize(served.profiles().select("registro_ans", *SERVED_DETAILS, *figures))
+    matches = hold(served.profiles().select("registro_ans", *SERVED_DETAILS, *figures))
     total = matches.agg(zero_if_null(F.sum("amount_count"))).scalar()
     return page_of_records(served.expenses, matches, page, size), total
 

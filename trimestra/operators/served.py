@@ -24,7 +24,7 @@ from trimestra.operators.moments import amount_moments, deviation_in_cents, mean
 from trimestra.operators.ordering import largest_first, top_k
 from trimestra.operators.skew import salted_join
 from trimestra.schemas import LISTING_ORDER, MONEY, STATISTIC_COLUMNS
-from trimestra.storage import materialize
+from trimestra.storage import hold
 
 SERVED_DETAILS = ["razao_social", "cnpj", "uf"]
 
@@ -64,9 +64,9 @@ class ServedMart:
     def among(self, companies: DataFrame) -> "ServedMart":
         """The part that concerns some companies.
 
-        Their ids are stored first, so that a few are broadcast and no other rows get shuffled.
+        Their ids are found first, so that a few are broadcast and no other rows get shuffled.
         """
-        ids = materialize(companies.select("registro_ans").distinct())
+        ids = hold(companies.select("registro_ans").distinct())
         tables = self.expenses, self.companies
         return ServedMart(*(rows.join(ids, "registro_ans", "left_semi") for rows in tables))
 
