@@ -14,10 +14,19 @@ from trimestra.sinks.tables import replace_table
 
 # After this many batches their changes are folded into a snapshot, and their folders used again.
 BATCHES_PER_SNAPSHOT = 64
-# Up to this many values of a key are handed to the scan, which then skips most of a snapshot.
+# Up to this many values of a key are handed to the scan, which then skips most of a sorted file.
 _PUSHED_VALUES = 256
 
 
+def matching_rows(stored: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The stored rows that agree with a row of ``wanted`` in all its columns; nulls match."""
+    first = F.col(wanted.columns[0])
+    values = [value for (value,) in wanted.select(first).distinct().take(_PUSHED_VALUES + 1)]
+    if len(values) <= _PUSHED_VALUES:
+        stored = stored.where(first.isin(values) | first.isNull())
+    return lookup_join(stored, wanted.distinct(), wanted.columns, "left_semi")
+
+
 @dataclass(frozen=True)
 class ChangeLog:
     """Rows with the number of the batch that wrote them; for each key, the newest one counts.
@@ -44,18 +53,15 @@ class ChangeLog:
         """The rows that match ``wanted``, some key columns, as they were ``before`` a batch."""
         if before == 0:
             return empty_table(self.spark, self.schema)
-        first, versions = F.col(wanted.columns[0]), self._versions().where(f"batch_no < {before}")
-        values = [value for (value,) in wanted.select(first).distinct().take(_PUSHED_VALUES + 1)]
-        if len(values) <= _PUSHED_VALUES:
-            versions = versions.where(first.isin(values) | first.isNull())
-        matching = lookup_join(versions, wanted.distinct(), wanted.columns, "left_semi")
-        return self._newest(matching).drop("batch_no")
+        versions = self._versions().where(F.col("batch_no") < before)
+        return self._newest(matching_rows(versions, wanted)).drop("batch_no")
 
     def write(self, changes: DataFrame, batch_no: int) -> None:
         """Store a batch's rows, one per key. Batches come in order; the last may be repeated."""
         generation, slot = divmod(batch_no, BATCHES_PER_SNAPSHOT)
         columns = (F.col(field.name).cast(field.dataType) for field in self.schema)
         numbered = changes.select(*columns, F.lit(batch_no).cast("bigint").alias("batch_no"))
+        numbered = numbered.sortWithinPartitions(*self.keys)
         snapshot, folder = f"snapshot-{generation % 2}", self._folder_of(f"batch-{slot}")
         if storage.exists(self.spark, folder):
             # The changes may derive from a lookup, which reads the files that they replace.

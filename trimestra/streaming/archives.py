@@ -11,7 +11,7 @@ from trimestra.functions.urls import folder_of
 from trimestra.operators.ledger import with_balances, with_filed_period
 from trimestra.schemas import EXPENSE_KEY, MONEY_SUM
 from trimestra.session import run_together
-from trimestra.sinks.change_log import ChangeLog
+from trimestra.sinks.change_log import ChangeLog, matching_rows
 from trimestra.sinks.tables import replace_table
 from trimestra.sources.archives import FAILURE_COLUMNS, failures_of, scan_archives
 from trimestra.storage import materialized
@@ -68,9 +68,10 @@ def _revised_totals(
     batches = [batch_no, *(n for (n,) in withdrawn.select("arrived_in").distinct().collect())]
     signs = replacements.selectExpr("url", "1 AS sign").union(withdrawn.selectExpr("url", "-1"))
     reader = replacements.sparkSession.read.schema(f"url string, {_TOTALS}")
+    stored = reader.parquet(*(f"{contributions}/batch={number}" for number in batches))
     measures = ["valor_despesas", "line_count"]
     changes = (
-        reader.parquet(*(f"{contributions}/batch={number}" for number in batches))
+        matching_rows(stored, signs.select("url"))
         .join(signs, "url")
         .select(*EXPENSE_KEY, *((F.col("sign") * F.col(name)).alias(name) for name in measures))
     )
@@ -96,7 +97,7 @@ def maintain_archive_totals(
         counted = loaded.where("line_count > 0").select("url", *totals.schema.names)
         run_together(
             spark,
-            partial(replace_table, counted, f"{contributions}/{batch}"),
+            partial(replace_table, counted.sortWithinPartitions("url"), f"{contributions}/{batch}"),
             partial(replace_table, failures_of(sums), f"{out_dir}/{ARCHIVE_FAILURES}/{batch}"),
         )
         with materialized(spark, _replacements(loaded, in_force, batch_no)) as replacements:
