@@ -49,10 +49,12 @@ def any_match(spark: SparkSession, pattern: str) -> bool:
 def name_parts(spark: SparkSession, folder: str, name: str) -> None:
     """Give each part file of a finished write a numbered subfolder, and ``name`` in it."""
     file_system, pattern = _locate(spark, f"{folder}/part-*")
-    for number, part in enumerate(file_system.globStatus(pattern)):
+    parts = [status.getPath() for status in file_system.globStatus(pattern)]
+    parts.sort(key=lambda part: (int(part.getName().split("-")[1]), len(part.getName())))
+    for number, part in enumerate(parts):
         _, target = _locate(spark, f"{folder}/{number:07}/{name}")
         file_system.mkdirs(target.getParent())
-        if not file_system.rename(part.getPath(), target):
+        if not file_system.rename(part, target):
             raise OSError(f"could not create {target}")
 
 
