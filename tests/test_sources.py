@@ -132,7 +132,7 @@ def test_one_huge_member_is_parsed_by_many_tasks(spark, data, in_folder):
 def test_no_damage_to_an_archive_stops_the_scan(tmp_path, compression):
     def outcome(**file):
         batch = pa.RecordBatch.from_pylist([{"source": "u", **file}])
-        blocks = decoding.parse_blocks(decoding.cut_archives([batch], headers_only=False))
+        blocks = decoding.parse_blocks(decoding.cut_archives([batch], headers_only=False), COLUMNS)
         return [block.drop_columns("detail") for block in blocks]
 
     archive = zip_of({"a.csv": HEADER + "1;2;3", "é.csv": HEADER}, compression)
