@@ -32,6 +32,8 @@ from trimestra.llm.word_ids import (
 )
 from trimestra.sources.decoding import FileSystems
 
+_BUILD_WAVES = 16
+
 
 def trigrams_of(words: blocks.Words, ids: np.ndarray) -> np.ndarray:
     """Three rows: the texts' tokens, ends included, the ones before and the ones before those."""
@@ -178,7 +180,10 @@ def _store_tries(counted: DataFrame, shards: Shards, smoothing: Smoothing, room:
         yield pa.record_batch({"size": [len(trie)]})
 
     every_shard = counted.sparkSession.range(shards.count, numPartitions=1).select("id", F.lit(b""))
-    sizes = counted.union(every_shard).groupBy("shard").applyInArrow(store, "size bigint")
+    # Dealing the shards out in turn gives tasks equal numbers of them, which hashing would not.
+    tasks = min(shards.count, _BUILD_WAVES * counted.sparkSession.sparkContext.defaultParallelism)
+    rows = counted.union(every_shard).withColumn("shard", F.col("shard").cast("int"))
+    sizes = rows.repartitionById(tasks, "shard").groupBy("shard").applyInArrow(store, "size bigint")
     return sizes.agg(F.sum("size")).collect()[0][0]
 
 
