@@ -44,32 +44,43 @@ def _unigram_scores(
     return pa.record_batch(scores).to_struct_array()
 
 
+def _block_requests(
+    block_id: int, texts: pa.Array, trigrams: np.ndarray, shard: np.ndarray
+) -> pa.RecordBatch:
+    """A row for each shard that a block needs, with its trigrams in reading order."""
+    routed = np.sort(shard << 32 | np.arange(len(shard)))
+    shard, order = routed >> 32, routed & 0xFFFFFFFF
+    starts = blocks.run_starts(shard)
+    offsets = np.append(starts, len(order))
+
+    # Within a row, an owner is given as the step from the one before, which is mostly 0.
+    owners = np.repeat(np.arange(len(texts)), texts.field("n_tokens"))[order]
+    steps = np.diff(owners, prepend=0)
+    steps[starts] = owners[starts]
+
+    carrier = int(blocks.scramble(np.array([block_id]))[0]) % len(starts)
+    text_offsets = len(texts) * (np.arange(len(offsets)) > carrier)
+    return pa.record_batch(
+        {
+            "block": np.full(len(starts), block_id),
+            "owners": varints.pack(steps, offsets),
+            "texts": pa.ListArray.from_arrays(text_offsets, texts),
+            "shard": shard[starts],
+            "trigrams": varints.pack(trigrams.T[order].ravel(), 3 * offsets),
+        }
+    )
+
+
 def _requests(docs: DataFrame, model: LanguageModel) -> DataFrame:
     head, unigrams, shards = model.vocabulary.head, model.vocabulary.unigrams, model.shards
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        partition = TaskContext.get().partitionId()
-        for number, block in enumerate(blocks.row_blocks(batches)):
+        first_id = TaskContext.get().partitionId() << 32
+        for block_id, block in enumerate(blocks.row_blocks(batches), first_id):
             words, ids = token_ids(block, head, unigrams.unknown)
-            trigrams = trigrams_of(words, ids)
-            routed = np.sort(shards.of(trigrams) << 32 | np.arange(trigrams.shape[1]))
-            shard, order = routed >> 32, routed & 0xFFFFFFFF
-            starts = blocks.run_starts(shard)
-            offsets = np.append(starts, len(order))
-            owners = np.repeat(np.arange(len(block)), words.counts + 1)[order]
-            steps = np.diff(owners, prepend=0)
-            steps[starts] = owners[starts]
-            block_id = partition << 32 | number
-            carried = len(block) * (np.arange(len(offsets)) > (partition + number) % len(starts))
             texts = _unigram_scores(block["doc_id"], words, ids, unigrams)
-            request = {
-                "block": np.full(len(starts), block_id),
-                "owners": varints.pack(steps, offsets),
-                "texts": pa.ListArray.from_arrays(carried, texts),
-                "shard": shard[starts],
-                "trigrams": varints.pack(trigrams.T[order].ravel(), 3 * offsets),
-            }
-            yield pa.record_batch(request)
+            trigrams = trigrams_of(words, ids)
+            yield _block_requests(block_id, texts, trigrams, shards.of(trigrams))
 
     # Sorting makes a task that is run again form the same blocks, whatever order its rows come in.
     texts = model.vocabulary.with_rare_ids(docs).sortWithinPartitions("doc_id", "text")
