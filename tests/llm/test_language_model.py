@@ -15,6 +15,7 @@ from trimestra.llm import elias_fano, language_model, queries, varints
 from trimestra.llm.language_model import fit_language_model
 from trimestra.llm.lm_scoring import score_texts
 from trimestra.llm.ngram_trie import Trie, TrieBuilder
+from trimestra.llm.word_ids import encode_words, fit_vocabulary
 
 END, PRIOR = "", 50.0
 # The most that quantisation may change a token's log10 probability in a corpus of test size.
@@ -102,6 +103,22 @@ def test_the_probabilities_after_any_context_add_up_to_one():
         assert total == pytest.approx(1)
 
 
+@pytest.mark.parametrize("broadcast_words", [0, 20])
+def test_words_beyond_the_broadcast_get_their_own_ids_and_counts(spark, broadcast_words):
+    learned = [*ODD_TEXTS, *map(prose, range(5))]
+    texts = [*learned, "never seen w1 never"]
+    counts = Counter(word for text in learned for word in [*words_of(text), END])
+    vocabulary = fit_vocabulary(documents(spark, learned), broadcast_words)
+    rows, known = rows_of(encode_words(documents(spark, texts), vocabulary)), set()
+    assert sorted(row["doc_id"] for row in rows) == list(range(len(texts)))
+    for row in rows:
+        words = [*words_of(texts[row["doc_id"]]), END]
+        ids, _ = varints.unpack(pa.array([bytes(row["ids"])]))
+        assert vocabulary.unigrams.of(ids).tolist() == [counts[word] for word in words]
+        known |= {(word, number) for word, number in zip(words, ids) if word in counts}
+    assert sorted(number for _, number in known) == list(range(len(counts)))
+
+
 def test_scores_are_those_of_the_plain_model_however_it_is_sharded(spark):
     learned = [*ODD_TEXTS, *map(prose, range(20)), *(f"w{n} of the w{n % 7}" for n in range(3000))]
     short = ["w5 of the w5", "new of the w1", "of the", "the of", "w5 w6", "w9000 w9001", "new"]
@@ -112,7 +129,7 @@ def test_scores_are_those_of_the_plain_model_however_it_is_sharded(spark):
         model = fit_language_model(docs, PRIOR, **sharding)
         result = score_texts(documents(spark, rows, score="x", rare=1, block=2), model)
         scored.append(rows_of(result.orderBy("doc_id")))
-    assert len(model.shards.hot.table.value[0]) and model.vocabulary.tail is not None
+    assert len(model.shards.hot.table.value[0]) and len(model.vocabulary.head.value[0]) == 50
     assert scored[0] == scored[1] and len(scored[0]) == len(rows)
     for row in scored[0]:
         plain.assert_scores(dict(rows)[row["doc_id"]], row)
@@ -121,7 +138,8 @@ def test_scores_are_those_of_the_plain_model_however_it_is_sharded(spark):
 def test_a_pair_in_a_third_of_all_trigrams_does_not_fill_one_shard(spark):
     texts = [" ".join(f"w{n}x{k} of the" for k in range(100)) for n in range(100)]
     model = fit_language_model(documents(spark, texts), shard_tokens=2000)
-    sizes = [trie.stat().st_size for trie in Path(model.shards.folder.split(":")[1]).iterdir()]
+    folder = Path(model.shards.files.folder.split(":")[1])
+    sizes = [trie.stat().st_size for trie in folder.iterdir()]
     assert len(sizes) > 10 and sum(sizes) == model.stored_bytes and max(sizes) < 1.5 * min(sizes)
 
 

@@ -8,41 +8,50 @@ too frequent for one shard are counted beforehand, and their trigrams are spread
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
-from pyarrow import fs
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trimestra import storage
 from trimestra.llm import blocks, varints
-from trimestra.llm.ngram_trie import Trie, TrieBuilder
+from trimestra.llm.ngram_trie import TrieBuilder
+from trimestra.llm.shard_files import ShardFiles
 from trimestra.llm.smoothing import Smoothing
 from trimestra.llm.tables import releasing_shuffles
 from trimestra.llm.word_ids import (
+    BROADCAST_WORDS,
     END,
+    UnigramCounts,
     Vocabulary,
     broadcast_sorted,
+    encode_words,
     fit_vocabulary,
     look_up,
-    token_ids,
 )
-from trimestra.sources.decoding import FileSystems
+from trimestra.storage import release
 
-_BUILD_WAVES = 16
+PRIOR = 50.0
+SHARD_TOKENS = 1 << 19
 
+# Packed ids take about a third of the bytes of their texts.
+_ID_BYTES_AT_ONCE = blocks.BLOCK_BYTES // 3
 
-def trigrams_of(words: blocks.Words, ids: np.ndarray) -> np.ndarray:
-    """Three rows: the texts' tokens, ends included, the ones before and the ones before those."""
-    lengths = words.counts + 1
-    trigrams = np.full((3, lengths.sum()), END, np.int64)
-    trigrams[0, np.arange(len(words.codes)) + words.owners] = ids[words.codes]
-    trigrams[1, 1:], trigrams[2, 2:] = trigrams[0, :-1], trigrams[0, :-2]
-    trigrams[2, blocks.offsets_of(lengths)[:-1]] = END
-    return trigrams
+
+def trigram_blocks(
+    batches: Iterator[pa.RecordBatch],
+) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
+    """Encoded texts, block by block: their ``doc_id``, their offsets and their trigrams.
+
+    Trigrams are three rows: the tokens, ends included, the ones before and the ones before those.
+    """
+    for block in blocks.row_blocks(batches, "ids", _ID_BYTES_AT_ONCE):
+        tokens, offsets = varints.unpack(block["ids"])
+        trigrams = np.full((3, len(tokens)), END, np.int64)
+        trigrams[0], trigrams[1, 1:], trigrams[2, 2:] = tokens, tokens[:-1], tokens[:-2]
+        trigrams[2, offsets[:-1]] = END
+        yield block["doc_id"], offsets, trigrams
 
 
 def _frequent_pairs(trigrams: np.ndarray, frequent: int) -> tuple[np.ndarray, np.ndarray]:
@@ -70,31 +79,14 @@ class HotPairs:
 class Shards:
     """Which shard holds a trigram, and where the shards' tries are stored."""
 
-    count: int
     hot: HotPairs
-    folder: str
+    files: ShardFiles
 
     def of(self, trigrams: np.ndarray) -> np.ndarray:
         """The shard of each trigram."""
         keys, hot = trigrams[0] << 32 ^ trigrams[1], np.flatnonzero(self.hot.counts(trigrams))
         keys[hot] += blocks.scramble(trigrams[2, hot]).view(np.int64)
-        return (blocks.scramble(keys) >> 33).view(np.int64) * self.count >> 31
-
-    def write(self, shard: int, trie: bytes) -> None:
-        """Store a trie. It gets its name only once it is whole, so a task may be run again."""
-        file_system, path = FileSystems().locate(f"{self.folder}/{shard}.trie")
-        unfinished = f"{path}.{uuid4().hex}"
-        file_system.create_dir(path.rpartition("/")[0])
-        with file_system.open_output_stream(unfinished) as file:
-            file.write(trie)
-        file_system.move(unfinished, path)
-
-    def open(self, shard: int) -> Trie:
-        """Map a trie into memory; one that is not on a mounted file system is fetched instead."""
-        file_system, path = FileSystems().locate(f"{self.folder}/{shard}.trie")
-        is_mounted = isinstance(file_system, fs.LocalFileSystem)
-        with pa.memory_map(path) if is_mounted else file_system.open_input_file(path) as file:
-            return Trie(file.read_buffer())
+        return (blocks.scramble(keys) >> 33).view(np.int64) * self.files.count >> 31
 
 
 @dataclass(frozen=True)
@@ -107,18 +99,16 @@ class LanguageModel:
     stored_bytes: int
 
 
-def _find_hot_pairs(texts: DataFrame, vocabulary: Vocabulary, most: int) -> HotPairs:
+def _find_hot_pairs(encoded: DataFrame, unigrams: UnigramCounts, most: int) -> HotPairs:
     """The pairs that occur more than ``most`` times. Only those of two such words are counted."""
-    head, unigrams = vocabulary.head, vocabulary.unigrams
     frequent = int(unigrams.first_ids[1:][unigrams.counts[1:] <= most][0])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks.row_blocks(batches):
-            trigrams = trigrams_of(*token_ids(block, head, unigrams.unknown))
+        for *_, trigrams in trigram_blocks(batches):
             pairs, counts = np.unique(_frequent_pairs(trigrams, frequent)[1], return_counts=True)
             yield pa.record_batch({"pair": pairs, "count": counts})
 
-    partial = blocks.map_batches(texts, count, "pair bigint, count bigint")
+    partial = blocks.map_batches(encoded, count, "pair bigint, count bigint")
     hot = partial.groupBy("pair").agg(F.sum("count").alias("count")).where(F.col("count") > most)
     can_be_any = unigrams.counts.max() > most
     return HotPairs(frequent, broadcast_sorted(hot if can_be_any else hot.limit(0)))
@@ -136,20 +126,18 @@ def _merged(records: np.ndarray, shard: np.ndarray | int = 0) -> tuple[np.ndarra
     return merged, keys[order[firsts]] >> 32
 
 
-def _counted_trigrams(texts: DataFrame, vocabulary: Vocabulary, shards: Shards) -> DataFrame:
+def _counted_trigrams(encoded: DataFrame, shards: Shards) -> DataFrame:
     """A row per block of texts and shard, with that shard's distinct trigrams and their counts."""
-    head, unknown = vocabulary.head, vocabulary.unigrams.unknown
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks.row_blocks(batches):
-            trigrams = trigrams_of(*token_ids(block, head, unknown))
+        for *_, trigrams in trigram_blocks(batches):
             once = np.vstack([trigrams, np.ones_like(trigrams[0])])
             records, shard = _merged(once, shards.of(trigrams))
             starts = blocks.run_starts(shard)
             packed = varints.pack(records.T.ravel(), 4 * np.append(starts, len(shard)))
             yield pa.record_batch({"shard": shard[starts], "records": packed})
 
-    return blocks.map_batches(texts, count, "shard bigint, records binary")
+    return blocks.map_batches(encoded, count, "shard bigint, records binary")
 
 
 def _gathered(batches: Iterator[pa.RecordBatch], room: int) -> np.ndarray:
@@ -171,45 +159,42 @@ def _build_trie(records: np.ndarray, hot: HotPairs, smoothing: Smoothing) -> byt
     return builder.to_bytes(smoothing.costs(trigrams, pair_counts, triple_counts))
 
 
-def _store_tries(counted: DataFrame, shards: Shards, smoothing: Smoothing, room: int) -> int:
-    """Write the trie of every shard, also of an empty one, and return their size in bytes."""
-
-    def store(key: tuple[pa.Scalar], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trie = _build_trie(_gathered(batches, room), shards.hot, smoothing)
-        shards.write(key[0].as_py(), trie)
-        yield pa.record_batch({"size": [len(trie)]})
-
-    every_shard = counted.sparkSession.range(shards.count, numPartitions=1).select("id", F.lit(b""))
-    # Dealing the shards out in turn gives tasks equal numbers of them, which hashing would not.
-    tasks = min(shards.count, _BUILD_WAVES * counted.sparkSession.sparkContext.defaultParallelism)
-    rows = counted.union(every_shard).withColumn("shard", F.col("shard").cast("int"))
-    sizes = rows.repartitionById(tasks, "shard").groupBy("shard").applyInArrow(store, "size bigint")
-    return sizes.agg(F.sum("size")).collect()[0][0]
+def fit_on_encoded(
+    encoded: DataFrame,
+    vocabulary: Vocabulary,
+    prior: float = PRIOR,
+    shard_tokens: int = SHARD_TOKENS,
+) -> LanguageModel:
+    """``fit_language_model`` for the encoded form of just the texts that ``vocabulary`` counted."""
+    spark, tokens = encoded.sparkSession, vocabulary.unigrams.tokens
+    shard_tokens = max(shard_tokens, math.isqrt(tokens))
+    smoothing = Smoothing(vocabulary.unigrams, prior)
+    with releasing_shuffles(spark):
+        hot = _find_hot_pairs(encoded, vocabulary.unigrams, shard_tokens // 4)
+        shards = Shards(hot, ShardFiles.in_scratch(spark, math.ceil(tokens / shard_tokens)))
+        size = shards.files.build(
+            _counted_trigrams(encoded, shards),
+            lambda batches: _build_trie(_gathered(batches, 2 * shard_tokens), hot, smoothing),
+        )
+    return LanguageModel(vocabulary, smoothing, shards, size)
 
 
 def fit_language_model(
     docs: DataFrame,
-    prior: float = 50.0,
-    shard_tokens: int = 1 << 19,
-    broadcast_words: int = 1 << 22,
+    prior: float = PRIOR,
+    shard_tokens: int = SHARD_TOKENS,
+    broadcast_words: int = BROADCAST_WORDS,
 ) -> LanguageModel:
     """Learn from every trigram in the ``text`` of all rows; repeated rows all count.
 
     Tokens are the words between ASCII white space, with A-Z in lower case, and an end after each
     text, even a null or empty one. Without rows, the model gives every text the probability 1.
     ``prior`` is explained in ``smoothing``. The other two settings affect the cost only: they bound
-    what a task builds at once, and how many words get their id from a broadcast and not a join.
+    what a task builds at once, and how many words get their id from a broadcast and not a shard.
     For N tokens, a shard gets at least sqrt(N), which leaves at most 4 sqrt(N) hot pairs.
     """
-    spark = docs.sparkSession
-    with releasing_shuffles(spark):
-        vocabulary = fit_vocabulary(docs, broadcast_words)
-        texts, tokens = vocabulary.with_rare_ids(docs), vocabulary.unigrams.tokens
-        shard_tokens = max(shard_tokens, math.isqrt(tokens))
-        hot = _find_hot_pairs(texts, vocabulary, shard_tokens // 4)
-        count = max(math.ceil(tokens / shard_tokens), spark.sparkContext.defaultParallelism)
-        shards = Shards(count, hot, storage.qualified(spark, storage.scratch_folder(spark)))
-        smoothing = Smoothing(vocabulary.unigrams, prior)
-        counted = _counted_trigrams(texts, vocabulary, shards)
-        size = _store_tries(counted, shards, smoothing, room=2 * shard_tokens)
-    return LanguageModel(vocabulary, smoothing, shards, size)
+    vocabulary = fit_vocabulary(docs, broadcast_words)
+    encoded = encode_words(docs, vocabulary)
+    model = fit_on_encoded(encoded, vocabulary, prior, shard_tokens)
+    release(encoded)
+    return model

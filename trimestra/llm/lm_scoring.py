@@ -1,13 +1,10 @@
 """Scoring texts with a sharded language model.
 
 A block of texts sends each shard one row with the trigrams that it needs looked up there. The
-answers, a byte per token, return to the block, which adds them up per text. Texts stay where they
-are, and any task can open any shard, so the requests to a busy one are split like any skewed rows.
+answers, a byte per token, return to the block, which adds them up per text.
 """
 
 from collections.abc import Iterator
-from functools import lru_cache
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -15,31 +12,30 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from trimestra.llm import blocks, varints
-from trimestra.llm.language_model import HotPairs, LanguageModel, trigrams_of
+from trimestra.llm.language_model import HotPairs, LanguageModel, trigram_blocks
 from trimestra.llm.ngram_trie import Trie
 from trimestra.llm.smoothing import Smoothing
-from trimestra.llm.word_ids import END, UnigramCounts, token_ids
+from trimestra.llm.word_ids import UnigramCounts, encode_words
 
 _OF_TEXT = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double"
 # ``owners`` says which text each token belongs to. One row of a block carries its ``texts``.
 _RETURN_ADDRESS = f"block bigint, owners binary, texts array<struct<{_OF_TEXT}>>"
 
-_REQUEST_BYTES_AT_ONCE = 256 << 10
-
 
 def _unigram_scores(
-    doc_ids: pa.Array, words: blocks.Words, ids: np.ndarray, unigrams: UnigramCounts
+    doc_ids: pa.Array, offsets: np.ndarray, tokens: np.ndarray, unigrams: UnigramCounts
 ) -> pa.Array:
-    counts = unigrams.of(np.append(ids, END))
+    distinct = pa.array(tokens).dictionary_encode()
+    counts, codes = unigrams.of(distinct.dictionary.to_numpy()), distinct.indices.to_numpy()
 
-    def with_end(of_words: np.ndarray) -> np.ndarray:
-        return np.bincount(words.owners, of_words[words.codes], len(doc_ids)) + of_words[-1]
+    def per_text(of_distinct: np.ndarray) -> np.ndarray:
+        return np.add.reduceat(of_distinct[codes], offsets[:-1])
 
     scores = {
         "doc_id": doc_ids,
-        "n_tokens": words.counts + 1,
-        "n_known": with_end(counts > 0).astype(np.int64),
-        "base_score": with_end(np.log10(unigrams.probabilities(counts))),
+        "n_tokens": np.diff(offsets),
+        "n_known": per_text(np.sign(counts)),
+        "base_score": per_text(np.log10(unigrams.probabilities(counts))),
     }
     return pa.record_batch(scores).to_struct_array()
 
@@ -66,25 +62,21 @@ def _block_requests(
             "owners": varints.pack(steps, offsets),
             "texts": pa.ListArray.from_arrays(text_offsets, texts),
             "shard": shard[starts],
-            "trigrams": varints.pack(trigrams.T[order].ravel(), 3 * offsets),
+            "message": varints.pack(trigrams.T[order].ravel(), 3 * offsets),
         }
     )
 
 
-def _requests(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    head, unigrams, shards = model.vocabulary.head, model.vocabulary.unigrams, model.shards
+def _requests(encoded: DataFrame, model: LanguageModel) -> DataFrame:
+    unigrams, shards = model.vocabulary.unigrams, model.shards
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first_id = TaskContext.get().partitionId() << 32
-        for block_id, block in enumerate(blocks.row_blocks(batches), first_id):
-            words, ids = token_ids(block, head, unigrams.unknown)
-            texts = _unigram_scores(block["doc_id"], words, ids, unigrams)
-            trigrams = trigrams_of(words, ids)
+        for block_id, (doc_ids, offsets, trigrams) in enumerate(trigram_blocks(batches), first_id):
+            texts = _unigram_scores(doc_ids, offsets, trigrams[0], unigrams)
             yield _block_requests(block_id, texts, trigrams, shards.of(trigrams))
 
-    # Sorting makes a task that is run again form the same blocks, whatever order its rows come in.
-    texts = model.vocabulary.with_rare_ids(docs).sortWithinPartitions("doc_id", "text")
-    return blocks.map_batches(texts, ask, f"{_RETURN_ADDRESS}, shard bigint, trigrams binary")
+    return blocks.map_batches(encoded, ask, f"{_RETURN_ADDRESS}, shard bigint, message binary")
 
 
 def _costs(trigrams: np.ndarray, trie: Trie, hot: HotPairs, smoothing: Smoothing) -> np.ndarray:
@@ -95,43 +87,36 @@ def _costs(trigrams: np.ndarray, trie: Trie, hot: HotPairs, smoothing: Smoothing
     return costs
 
 
-def _answers(requests: DataFrame, model: LanguageModel) -> DataFrame:
-    shards, smoothing = model.shards, model.smoothing
-
-    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trie_of = lru_cache(maxsize=1)(shards.open)
-        for block in blocks.row_blocks(batches, "trigrams", _REQUEST_BYTES_AT_ONCE):
-            shard = block["shard"].to_numpy()
-            for start, stop in pairwise([*blocks.run_starts(shard), len(block)]):
-                rows = block[start:stop]
-                ids, offsets = varints.unpack(rows["trigrams"])
-                trigrams = ids.reshape(-1, 3).T
-                costs = _costs(trigrams, trie_of(shard[start]), shards.hot, smoothing)
-                address = rows.select(["block", "owners", "texts"])
-                yield address.append_column("costs", blocks.binary_array(costs, offsets // 3))
-
-    by_shard = requests.hint("rebalance", "shard").sortWithinPartitions("shard")
-    return blocks.map_batches(by_shard, answer, f"{_RETURN_ADDRESS}, costs binary")
+def score_encoded(encoded: DataFrame, model: LanguageModel) -> DataFrame:
+    """``score_texts`` for the table that ``encode_words`` stored with the model's vocabulary.
 
-
-def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """For every row: ``doc_id, n_tokens, n_known, base_score, score``.
-
-    ``score`` is the model's log10 probability of the whole ``text``, and ``base_score`` that of an
-    add-one unigram model. ``n_known`` counts the tokens that the model has seen. A null or empty
-    text is just its end token. Null ids and repeated rows each get their own row, other columns are
-    ignored, and no rows give no rows.
+    Its rows are read in their stored order, so a task that is run again forms the same blocks.
     """
-    smoothing = model.smoothing
+    hot, smoothing = model.shards.hot, model.smoothing
+
+    def reply(requests: pa.Array, trie: Trie) -> pa.Array:
+        ids, offsets = varints.unpack(requests)
+        return blocks.binary_array(_costs(ids.reshape(-1, 3).T, trie, hot, smoothing), offsets // 3)
 
     def add_up(answers: pa.Table) -> pa.Table:
         texts = pa.Table.from_struct_array(answers["texts"].combine_chunks().flatten())
         steps, offsets = varints.unpack(answers["owners"].combine_chunks())
         walked = blocks.offsets_of(steps)
         owners = walked[1:] - np.repeat(walked[offsets[:-1]], np.diff(offsets))
-        costs = np.bincount(owners, blocks.joined_bytes(answers["costs"].combine_chunks()))
+        costs = np.bincount(owners, blocks.joined_bytes(answers["message"].combine_chunks()))
         scores = smoothing.scores(costs, texts["n_tokens"].to_numpy())
         return texts.append_column("score", pa.array(scores))
 
-    answers = _answers(_requests(docs, model), model)
+    answers = model.shards.files.answer(_requests(encoded, model), Trie, reply)
     return answers.groupBy("block").applyInArrow(add_up, f"{_OF_TEXT}, score double")
+
+
+def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """For every row: ``doc_id, n_tokens, n_known, base_score, score``.
+
+    ``score`` is the model's log10 probability of the whole ``text``, and ``base_score`` that of an
+    add-one unigram model. ``n_known`` counts the tokens that the model has seen. A null or empty
+    text is just its end token. Null ids and repeated rows each get their own row, other columns are
+    ignored, and no rows give no rows.
+    """
+    return score_encoded(encode_words(docs, model.vocabulary), model)

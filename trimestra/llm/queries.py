@@ -8,14 +8,15 @@ from trimestra.llm.corpus import in_fold, read_corpus
 from trimestra.llm.exact_dedup import find_exact_copies
 from trimestra.llm.jaccard_join import find_similar_groups
 from trimestra.llm.language_id import fit_profiles, identify_languages
-from trimestra.llm.language_model import fit_language_model
+from trimestra.llm.language_model import fit_on_encoded
 from trimestra.llm.length_buckets import pack_into_batches
-from trimestra.llm.lm_scoring import score_texts
+from trimestra.llm.lm_scoring import score_encoded
 from trimestra.llm.main_text import extract_main_text
 from trimestra.llm.quality_classifier import fit_neighbours, score_quality
 from trimestra.llm.quality_rules import apply_quality_rules
 from trimestra.llm.url_filter import ALLOW, BLOCK, judge_urls, rule_table
 from trimestra.llm.vocabularies import read_ranked_pieces, tokenizer_file
+from trimestra.llm.word_ids import encode_words, fit_vocabulary
 
 BPE_TOKENIZER = "byte_bpe_50k.json"
 MULTILINGUAL_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
@@ -48,13 +49,15 @@ def bpe_round_trip(
 def lm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's log10 probability under a trigram model of six sevenths of them."""
     docs, held_out = read_corpus(spark, data_dir), in_fold(2, 7)
-    model = fit_language_model(docs.where(~held_out))
-    return score_texts(docs, model).select(
+    vocabulary = fit_vocabulary(docs.where(~held_out))
+    encoded = encode_words(docs, vocabulary)
+    model = fit_on_encoded(encoded.where(~held_out), vocabulary)
+    return score_encoded(encoded, model).select(
         "doc_id",
         held_out.alias("held_out"),
         "n_tokens",
         "n_known",
-        F.lit(model.vocabulary.unigrams.tokens).cast("bigint").alias("train_tokens"),
+        F.lit(vocabulary.unigrams.tokens).cast("bigint").alias("train_tokens"),
         "base_score",
         "score",
     )

@@ -3,27 +3,35 @@
 Frequent words get small ids, which are short in a shuffle and a trie. It also makes a word's count
 a step function of its id, with at most sqrt(2 N) steps for N tokens, so every task can know it.
 Words are told apart by a 64-bit hash.
+
+Only the head of that order is broadcast. The tail is a sharded dictionary: a block of texts leaves
+numbered gaps for its rarer words, sends each shard one row of them, and fills in the replies.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trimestra.llm import blocks
-from trimestra.llm.tables import text_hash
+from trimestra.llm import blocks, varints
+from trimestra.llm.shard_files import ShardFiles
+from trimestra.llm.tables import releasing_shuffles
 from trimestra.operators.ordering import number_rows
-from trimestra.operators.skew import lookup_join
+from trimestra.storage import materialize, materialized
 
 # The id of the token that ends a text, which also stands for what comes before its first word.
 END = 0
+BROADCAST_WORDS = 1 << 18
 
-_PAIR = "struct<word bigint, id bigint>"
+_SHARD_WORDS = 1 << 20
+# A row without a shard is a text with gaps; any other asks its shard for the ids of some words.
+_DRAFT = "block bigint, shard bigint, doc_id bigint, message binary"
 
 
 @dataclass(frozen=True)
@@ -65,58 +73,23 @@ def broadcast_sorted(pairs: DataFrame) -> Broadcast:
     return pairs.sparkSession.sparkContext.broadcast((keys[order], values[order]))
 
 
-def look_up(
-    wanted: np.ndarray, keys: np.ndarray, values: np.ndarray, default: np.ndarray | int
-) -> np.ndarray:
+def look_up(wanted: np.ndarray, keys: np.ndarray, values: np.ndarray, default: int) -> np.ndarray:
     """The value of each wanted key among the ascending ``keys``, or else ``default``."""
     if not len(keys):
-        return np.broadcast_to(default, wanted.shape)
+        return np.full(len(wanted), default)
     order = np.argsort(wanted)
     at = np.empty_like(order)
     at[order] = np.minimum(keys.searchsorted(wanted[order]), len(keys) - 1)
     return np.where(keys[at] == wanted, values[at].astype(np.int64), default)
 
 
-def token_ids(
-    block: pa.RecordBatch, head: Broadcast, unknown: int
-) -> tuple[blocks.Words, np.ndarray]:
-    """The words of a block from ``Vocabulary.with_rare_ids``, and the id of each distinct one."""
-    words, hashes = _hashed_words(block["text"])
-    rare = block["rare"].flatten().sort(by="word")
-    ids = look_up(hashes, rare.field("word").to_numpy(), rare.field("id").to_numpy(), unknown)
-    return words, look_up(hashes, *head.value, ids)
-
-
 @dataclass(frozen=True)
 class Vocabulary:
-    """The ids of all words: the most frequent as a broadcast ``head``, any others as a table."""
+    """The ids of all words: the most frequent as a broadcast ``head``, the others in shards."""
 
     unigrams: UnigramCounts
     head: Broadcast
-    tail: DataFrame | None
-
-    def with_rare_ids(self, docs: DataFrame) -> DataFrame:
-        """``doc_id``, ``text`` and, as ``rare``, the ids of the text's words in the tail."""
-        texts = docs.select(F.col("doc_id").cast("bigint"), "text")
-        if self.tail is None:
-            return texts.withColumn("rare", F.lit(None).cast(f"array<{_PAIR}>"))
-        head = self.head
-
-        def beyond_head(block: pa.Array):
-            words, hashes = _hashed_words(block)
-            is_rare = (look_up(hashes, *head.value, -1) < 0)[words.codes]
-            offsets = blocks.offsets_of(np.bincount(words.owners[is_rare], minlength=len(block)))
-            return [pa.ListArray.from_arrays(offsets, hashes[words.codes[is_rare]])]
-
-        texts, key = texts.withColumn("text_hash", text_hash()), ["doc_id", "text_hash"]
-        rare = (
-            blocks.with_computed(texts, "text", "words array<bigint>", beyond_head)
-            .select(*key, F.explode(F.array_distinct("words")).alias("word"))
-            .join(self.tail, "word")
-            .groupBy(key)
-            .agg(F.collect_set(F.struct("word", "id")).alias("rare"))
-        )
-        return lookup_join(texts, rare, key, "left").drop("text_hash")
+    tail: ShardFiles
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -125,15 +98,90 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"word": hashes, "count": np.bincount(words.codes)})
 
 
-def fit_vocabulary(docs: DataFrame, broadcast_words: int) -> Vocabulary:
+def _dictionary_bytes(batches: Iterator[pa.RecordBatch]) -> bytes:
+    """A shard of the tail: its words in ascending order, and then their ids."""
+    entries = pa.Table.from_batches(batches).drop_null().sort_by("word")
+    return np.concatenate([entries["word"].to_numpy(), entries["id"].to_numpy()]).tobytes()
+
+
+def _dictionary(stored: pa.Buffer) -> np.ndarray:
+    return np.frombuffer(stored, np.int64).reshape(2, -1)
+
+
+def fit_vocabulary(docs: DataFrame, broadcast_words: int = BROADCAST_WORDS) -> Vocabulary:
     """Count and number the words of all texts. At most ``broadcast_words`` are collected."""
+    spark = docs.sparkSession
     partial = blocks.map_batches(docs.select("text"), _count_words, "word bigint, count bigint")
     counted = partial.groupBy("word").agg(F.sum("count").alias("count"))
-    ranked, size = number_rows(counted, [F.desc("count"), "word"])
-    steps = sorted(row[::-1] for row in ranked.groupBy("count").agg(F.min("row_no")).collect())
-    unigrams = UnigramCounts(*map(np.array, zip((END, docs.count()), *steps, (size + 1, 0))))
-
-    ids = ranked.selectExpr("word", "row_no AS id")
-    is_frequent = F.col("id") <= broadcast_words
-    head = broadcast_sorted(ids.where(is_frequent).withColumn("id", F.col("id").cast("int")))
-    return Vocabulary(unigrams, head, ids.where(~is_frequent) if size > broadcast_words else None)
+    with releasing_shuffles(spark):
+        ranked, size = number_rows(counted, [F.desc("count"), "word"])
+        steps = sorted(row[::-1] for row in ranked.groupBy("count").agg(F.min("row_no")).collect())
+        unigrams = UnigramCounts(*map(np.array, zip((END, docs.count()), *steps, (size + 1, 0))))
+
+        ids, in_head = ranked.selectExpr("word", "row_no AS id"), F.col("id") <= broadcast_words
+        tail = ShardFiles.in_scratch(spark, math.ceil((size - broadcast_words) / _SHARD_WORDS))
+        rare = ids.where(~in_head).withColumn("shard", F.pmod("word", tail.count))
+        tail.build(rare, _dictionary_bytes)
+        return Vocabulary(unigrams, broadcast_sorted(ids.where(in_head)), tail)
+
+
+def _first_gap(vocabulary: Vocabulary) -> int:
+    """The number of a block's first gap, which follows the ids of the head."""
+    return len(vocabulary.head.value[0]) + 1
+
+
+def _draft(block_id: int, block: pa.RecordBatch, vocabulary: Vocabulary) -> pa.RecordBatch:
+    """A block's texts with gaps, and its requests. The gaps are numbered shard by shard."""
+    words, hashes = _hashed_words(block["text"])
+    ids, shards = look_up(hashes, *vocabulary.head.value, END), hashes % vocabulary.tail.count
+    rare = np.flatnonzero(ids == END)
+    rare = rare[np.argsort(shards[rare])]
+    ids[rare] = _first_gap(vocabulary) + np.arange(len(rare))
+
+    tokens = np.full(len(words.codes) + len(block), END)
+    tokens[np.arange(len(words.codes)) + words.owners] = ids[words.codes]
+    texts = varints.pack(tokens, blocks.offsets_of(words.counts + 1))
+    starts = blocks.run_starts(shards[rare])
+    requests = blocks.binary_array(hashes[rare], hashes.itemsize * np.append(starts, len(rare)))
+    columns = {
+        "block": [pa.repeat(block_id, len(texts) + len(requests))],
+        "shard": [pa.nulls(len(texts), pa.int64()), pa.array(shards[rare[starts]])],
+        "doc_id": [block["doc_id"], pa.nulls(len(requests), pa.int64())],
+        "message": [texts, requests],
+    }
+    return pa.record_batch({name: pa.concat_arrays(parts) for name, parts in columns.items()})
+
+
+def encode_words(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Store each row's ``doc_id`` and, as ``ids``, the packed ids of its words and of its end.
+
+    A null text is just its end. Only numbers are shuffled, never the texts.
+    """
+
+    def draft(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first_id = TaskContext.get().partitionId() << 32
+        for block_id, block in enumerate(blocks.row_blocks(batches), first_id):
+            yield _draft(block_id, block, vocabulary)
+
+    def reply(requests: pa.Array, dictionary: np.ndarray) -> pa.Array:
+        hashes = blocks.joined_bytes(requests).view(np.int64)
+        ids = look_up(hashes, *dictionary, vocabulary.unigrams.unknown)
+        return varints.pack(ids, blocks.offsets_of(blocks.lengths_of(requests)) // hashes.itemsize)
+
+    def fill_gaps(block: pa.Table) -> pa.Table:
+        rows = block.sort_by("shard")
+        replies = len(rows) - rows["shard"].null_count
+        numbers, offsets = varints.unpack(rows["message"].combine_chunks())
+        found, tokens = np.split(numbers, [offsets[replies]])
+        gaps = np.flatnonzero(tokens >= _first_gap(vocabulary))
+        tokens[gaps] = found[tokens[gaps] - _first_gap(vocabulary)]
+        ids = varints.pack(tokens, offsets[replies:] - offsets[replies])
+        return pa.table({"doc_id": rows["doc_id"][replies:], "ids": ids})
+
+    spark, texts = docs.sparkSession, docs.select(F.col("doc_id").cast("bigint"), "text")
+    # The drafts are stored, so texts and requests agree even if a task that made them ran twice.
+    drafted = blocks.map_batches(texts, draft, _DRAFT)
+    with releasing_shuffles(spark), materialized(spark, drafted) as drafts:
+        replies = vocabulary.tail.answer(drafts.where("shard IS NOT NULL"), _dictionary, reply)
+        by_block = drafts.where("shard IS NULL").union(replies).groupBy("block")
+        return materialize(by_block.applyInArrow(fill_gaps, "doc_id bigint, ids binary"))
