@@ -1,9 +1,10 @@
 """Folders on the cluster's shared file system, and lineage cuts that survive executor loss."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from functools import cache
+from contextvars import ContextVar, copy_context
+from functools import cache, partial
 from uuid import uuid4
 from weakref import WeakKeyDictionary
 
@@ -15,6 +16,8 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 # Where each result of ``materialize`` is stored.
 _scratch_tables: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+# The tables that were made in the innermost open ``scratch_scope``.
+_scoped_folders: ContextVar[list[str]] = ContextVar("scoped_folders")
 
 
 def _locate(spark: SparkSession, path: str):
@@ -103,6 +106,11 @@ def scratch_folder(spark: SparkSession) -> str:
     return f"{_scratch_root(spark, shared_folder(spark))}/{uuid4().hex}"
 
 
+def _remove_scratch(spark: SparkSession, folder: str) -> None:
+    file_system, location = _locate(spark, folder)
+    file_system.delete(location, True)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a scratch table and read them from there.
 
@@ -110,6 +118,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     broadcasts them only if they are small.
     """
     folder = scratch_folder(rows.sparkSession)
+    _scoped_folders.get([]).append(folder)
     rows.write.parquet(folder)
     stored = rows.sparkSession.read.schema(rows.schema).parquet(folder)
     _scratch_tables[stored] = folder
@@ -118,8 +127,23 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def release(stored: DataFrame) -> None:
     """Remove the scratch table behind a result of ``materialize`` that is not needed any more."""
-    file_system, location = _locate(stored.sparkSession, _scratch_tables.pop(stored))
-    file_system.delete(location, True)
+    _remove_scratch(stored.sparkSession, _scratch_tables.pop(stored))
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove the tables that this thread materializes in the block when the block ends.
+
+    Yields a form of ``materialize`` whose result outlives the block.
+    """
+    outside, folders = copy_context(), []
+    token = _scoped_folders.set(folders)
+    try:
+        yield partial(outside.run, materialize)
+    finally:
+        _scoped_folders.reset(token)
+        for folder in folders:
+            _remove_scratch(spark, folder)
 
 
 def hold(summary: DataFrame, max_rows: int = 10_000) -> DataFrame:
@@ -138,5 +162,4 @@ def materialized(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
         rows.write.parquet(folder)
         yield spark.read.schema(rows.schema).parquet(folder)
     finally:
-        file_system, location = _locate(spark, folder)
-        file_system.delete(location, True)
+        _remove_scratch(spark, folder)
