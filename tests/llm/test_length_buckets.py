@@ -5,11 +5,12 @@ import pytest
 from hypothesis import given
 from hypothesis import settings as examples
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tests.support import AS_IF_LARGE, rows_of, settings
+from tests.support import AS_IF_LARGE, rows_of, settings, values
 from trimestra.llm import queries
-from trimestra.llm.length_buckets import optimal_boundaries, pack_into_batches
+from trimestra.llm.length_buckets import optimal_boundaries, pack_into_batches, padded_batches
 from trimestra.llm.vocabularies import tokenizer_file
 
 histograms = st.dictionaries(st.integers(1, 40), st.integers(1, 9), min_size=1, max_size=8)
@@ -57,6 +58,29 @@ def test_odd_rows_and_one_length_on_most_rows(spark):
     assert sorted(rows, key=str) == sorted(again, key=str)
 
 
+def test_padded_batches_hold_every_token_in_its_place(spark):
+    lists = [(n, list(range(n, n + n * n % 130))) for n in range(60)]
+    lists += [(None, [1, 2]), (None, [1, 2]), (7, [5, 6]), (7, [8, 9]), (70, None), (71, [3] * 999)]
+    schema = "doc_id long, token_ids array<int>, n_tokens string, slots string"
+    docs = spark.createDataFrame([(*row, "x", "y") for row in lists], schema)
+    found, places = Counter(), Counter()
+    for batch in rows_of(padded_batches(docs, -1, 50, 128, 4)):
+        columns = (batch[name] for name in ("doc_ids", "token_starts", "lengths", "token_ids"))
+        for slot, (key, start, length, ids) in enumerate(zip(*columns)):
+            assert ids[length:] == [-1] * (batch["padded_length"] - length)
+            found[key, start, tuple(ids[:length])] += 1
+            places[key, start, length, batch["batch_id"], slot] += 1
+    assert found == Counter(
+        (key, start, tuple((ids or [])[start : start + 50]))
+        for key, ids in lists
+        for start in range(0, len(ids or [0]), 50)
+    )
+    planned = pack_into_batches(docs.withColumn("n_tokens", F.size("token_ids")), 50, 128, 4)
+    names = ["doc_id", "token_start", "n_tokens", "batch_id", "slot"]
+    assert places == Counter(values(planned, *names))
+    assert padded_batches(docs.limit(0), -1).collect() == []
+
+
 def test_no_rows_and_impossible_settings(spark):
     docs = spark.range(0).selectExpr("id AS doc_id", "id AS n_tokens")
     assert pack_into_batches(docs).collect() == []

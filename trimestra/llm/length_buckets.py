@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from trimestra.llm.blocks import offsets_of
 from trimestra.operators.ordering import number_rows
-from trimestra.storage import materialize
+from trimestra.storage import materialize, release
 
 
 def optimal_boundaries(lengths: Sequence[int], counts: Sequence[int], buckets: int) -> list[int]:
@@ -35,38 +35,25 @@ def optimal_boundaries(lengths: Sequence[int], counts: Sequence[int], buckets: i
 def _sequences(docs: DataFrame, max_length: int) -> DataFrame:
     """Cut each document into consecutive pieces of at most ``max_length`` tokens."""
     last_piece = f"greatest(total - 1, 0) div {max_length}"
+    others = docs.drop("doc_id", "n_tokens").columns
     return (
-        docs.selectExpr("doc_id", "greatest(bigint(n_tokens), 0) AS total")
+        docs.selectExpr("doc_id", "greatest(bigint(n_tokens), 0) AS total", *others)
         .selectExpr("*", f"explode(sequence(0L, {last_piece})) AS piece")
         .selectExpr(
             "doc_id",
             "piece",
             f"piece * {max_length} AS token_start",
             f"least(total - piece * {max_length}, {max_length}) AS n_tokens",
+            *others,
         )
     )
 
 
-def pack_into_batches(
-    docs: DataFrame, max_length: int = 4096, token_budget: int = 65_536, buckets: int = 16
-) -> DataFrame:
-    """Assign all ``n_tokens`` of every document to batches, with as little padding as can be.
-
-    The result has a row per sequence: ``doc_id, piece, token_start, n_tokens, bucket,
-    padded_length, batch_id, slot``. A document longer than ``max_length`` becomes several
-    sequences, so nothing is cut off. Each is padded to its bucket's length, and a batch holds as
-    many as fit into ``token_budget``; only the last batch of a bucket may hold fewer. Within a
-    bucket, sequences follow a hash of their ids, which mixes the corpus repeatably.
-
-    A document whose length is null or 0 is one empty sequence in the first bucket. Repeated rows
-    and null ids each get their own slots, other columns are ignored, and no rows give no rows.
-
-    Only the histogram, of at most ``max_length`` rows, is collected. Slots come from a range sort,
-    so a bucket or length that holds most documents is still spread over all tasks.
-    """
+def _placed(sequences: DataFrame, max_length: int, token_budget: int, buckets: int) -> DataFrame:
+    """Add each sequence's ``bucket, padded_length, batch_id, slot``."""
     if not 1 <= max_length <= token_budget or buckets < 1:
         raise ValueError("a batch must hold the longest sequence, and there must be a bucket")
-    sequences = materialize(_sequences(docs, max_length))
+    sequences = materialize(sequences)
     length = F.greatest("n_tokens", F.lit(1))
     histogram = sorted(sequences.groupBy(length).count().collect()) or [(1, 0)]
     lengths, counts = np.array(histogram, np.int64).T
@@ -75,8 +62,9 @@ def pack_into_batches(
     capacities = token_budget // boundaries
 
     bucket = F.size(F.filter(F.lit(boundaries), lambda boundary: boundary < F.col("n_tokens")))
-    order = ["bucket", F.xxhash64("doc_id", "piece"), "doc_id", "piece", "n_tokens"]
+    order = ["bucket", F.xxhash64("doc_id", "piece"), *sequences.columns]
     numbered, _ = number_rows(sequences.withColumn("bucket", bucket), order)
+    release(sequences)
     per_bucket = boundaries, capacities, offsets_of(sizes), offsets_of(-(-sizes // capacities))
     padded, capacity, rows_before, first_batch = (F.lit(v)[F.col("bucket")] for v in per_bucket)
     place = F.col("row_no") - 1 - rows_before
@@ -87,3 +75,60 @@ def pack_into_batches(
         (first_batch + F.call_function("div", place, capacity)).alias("batch_id"),
         (place % capacity).alias("slot"),
     )
+
+
+def pack_into_batches(
+    docs: DataFrame, max_length: int = 4096, token_budget: int = 65_536, buckets: int = 16
+) -> DataFrame:
+    """Assign all ``n_tokens`` of every document to batches, with as little padding as can be.
+
+    The result has a row per sequence: ``doc_id, piece, token_start, n_tokens, bucket,
+    padded_length, batch_id, slot``. A document longer than ``max_length`` becomes several
+    sequences, so nothing is cut off. Each is padded to its bucket's length, and a batch holds as
+    many as fit into ``token_budget``; only the last batch of a bucket may hold fewer. Within a
+    bucket, sequences follow a hash of their ids, which mixes the corpus repeatably.
+
+    A document whose length is null or 0 is one empty sequence in the first bucket. Repeated rows
+    and null ids each get their own slots, other columns are ignored, and no rows give no rows.
+
+    Only the histogram, of at most ``max_length`` rows, is collected. Slots come from a range sort,
+    so a bucket or length that holds most documents is still spread over all tasks.
+    """
+    sequences = _sequences(docs.select("doc_id", "n_tokens"), max_length)
+    return _placed(sequences, max_length, token_budget, buckets)
+
+
+def padded_batches(
+    docs: DataFrame,
+    pad_id: int,
+    max_length: int = 4096,
+    token_budget: int = 65_536,
+    buckets: int = 16,
+) -> DataFrame:
+    """The batches of ``pack_into_batches``, filled from the documents' ``token_ids`` arrays.
+
+    The result has a row per batch: ``batch_id, bucket, padded_length`` and, in slot order, the
+    arrays ``doc_ids, token_starts, lengths, token_ids``. The last is a matrix of at most
+    ``token_budget`` ids, each of its rows filled up with ``pad_id``. A null list counts as empty;
+    other odd rows are treated as in ``pack_into_batches``, which is far cheaper where the places
+    are enough, as it moves no tokens.
+    """
+    ids = F.coalesce("token_ids", F.array())
+    lists = docs.select("doc_id", F.size(ids).alias("n_tokens"), ids.alias("token_ids"))
+    own_ids = F.expr("slice(token_ids, int(token_start) + 1, int(n_tokens))")
+    sequences = _sequences(lists, max_length).withColumn("token_ids", own_ids)
+    padding = F.array_repeat(F.lit(pad_id), F.expr("int(padded_length - n_tokens)"))
+    row = F.struct("slot", "doc_id", "token_start", "n_tokens", "token_ids")
+    return (
+        _placed(sequences, max_length, token_budget, buckets)
+        .withColumn("token_ids", F.concat("token_ids", padding))
+        .groupBy("batch_id", "bucket", "padded_length")
+        .agg(F.sort_array(F.collect_list(row)).alias("slots"))
+        .selectExpr(
+            "* EXCEPT (slots)",
+            "slots.doc_id AS doc_ids",
+            "slots.token_start AS token_starts",
+            "slots.n_tokens AS lengths",
+            "slots.token_ids AS token_ids",
+        )
+    )
