@@ -18,7 +18,7 @@ from trimestra.llm.length_buckets import pack_into_batches
 from trimestra.llm.quality_classifier import fit_neighbours, score_quality
 from trimestra.llm.queries import BPE_TOKENIZER, MIN_QUALITY, MULTILINGUAL_VOCABULARY
 from trimestra.llm.vocabularies import read_ranked_pieces, tokenizer_file
-from trimestra.storage import materialize
+from trimestra.storage import release, scratch_scope
 
 MIN_LANGUAGE_SCORE = 0.5
 
@@ -72,8 +72,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to a folder's documents, storing each result in the shared folder."""
-    docs = read_corpus(spark, sf_dir)
+    """Apply the stages to a folder's documents, storing each result in the shared folder.
+
+    Once a result is stored, the one before it and the stage's own tables are removed, so the
+    shared folder never holds more than two versions of the corpus.
+    """
+    docs = source = read_corpus(spark, sf_dir)
     for _name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        with scratch_scope(spark) as keep:
+            previous, docs = docs, keep(stage(spark, docs, sf_dir))
+        if previous is not source:
+            release(previous)
     return docs
