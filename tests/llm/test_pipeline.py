@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from tests.llm.support import ODD_TEXTS, documents, similar_groups, write_documents
 from tests.support import values
+from trimestra import storage
 from trimestra.llm.corpus import read_corpus
 from trimestra.storage import materialize
 
@@ -44,7 +45,10 @@ def test_odd_rows_and_clashing_columns(spark, sample_dir, sample_docs, sample_qu
     assert {key for (key,) in values(packed, "doc_id")} == set(kept)
 
 
-def test_no_documents_give_no_batches(spark, tmp_path):
+def test_no_documents_give_no_batches_and_only_the_result_stays(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(storage, "shared_folder", lambda spark: str(tmp_path / "shared"))
     no_labels = pa.schema({"doc_id": pa.int64(), "quality": pa.int32()}).empty_table()
     pq.write_table(no_labels, tmp_path / "labels.parquet")
     assert corpus_pipeline.run(spark, write_documents(tmp_path, [])).collect() == []
+    assert len(list(tmp_path.rglob("_SUCCESS"))) == 1
+    assert (tmp_path / "documents.parquet").exists()
