@@ -8,6 +8,8 @@ siblings that continue it. Pages are handled where they lie, without a shuffle.
 import re
 from collections import Counter
 from collections.abc import Iterable
+from functools import lru_cache
+from itertools import pairwise
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -23,15 +25,20 @@ _UNREAD_TAGS = frozenset(
     "video".split()
 )
 _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
-# Words in a class, id or role that mark page furniture, and words that mark the article.
+# Words in a class, id, role or label that mark page furniture.
 _FURNITURE_NAMES = frozenset(
-    "ad ads adsense advert advertisement advertising adverts alert banner breadcrumb breadcrumbs "
-    "comment commentlist comments complementary consent contentinfo cookie cookies copyright "
-    "dialog disqus footer gdpr header masthead menu modal nav navbar navigation newsletter notice "
-    "pager pagination popup promo related replies reply share sharing sidebar social sponsor "
-    "sponsored subscribe toolbar topbar widget".split()
+    "ad ads adsbygoogle adsense advert advertisement advertising adverts alert banner breadcrumb "
+    "breadcrumbs comment commentlist comments complementary consent contentinfo cookie cookies "
+    "copyright dialog disqus footer gdpr header masthead menu modal nav navbar navigation "
+    "newsletter notice pager pagination popup promo related replies reply share sharing sidebar "
+    "social sponsor sponsored subscribe toolbar topbar widget".split()
 )
-_ARTICLE_NAMES = frozenset("article body content entry main post story text".split())
+# Words that do so only outside an article element; inside, they may name one of its sections.
+_OUTER_NAMES = frozenset("aside discussion feedback foot ftr hdr respond responses side".split())
+# Words that mark one story, the article or its surroundings, and its title.
+_STORY_NAMES = frozenset("article entry post story".split())
+_ARTICLE_NAMES = _STORY_NAMES | {"body", "content", "main", "text"}
+_TITLE_NAMES = frozenset(["headline", "title"])
 
 _ARTICLE_TAGS = frozenset(["article", "main"])
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -43,6 +50,12 @@ _NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 # Labels that name a topic or a neighbour, such as "tag-social" or "has-sidebar".
 _INDIRECT_LABEL = re.compile(r"(?<!\S)(?:category|tag|has|with|no)-\S+")
 _HIDDEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# Headings that open a box of reader comments or of other articles.
+_FURNITURE_HEADING = re.compile(
+    r"(\d+ |reader )?(comments?|replies)( \(\d+\))?|leave a (comment|reply)"
+    r"|related (articles|posts|stories)",
+    re.IGNORECASE,
+)
 _COMMAS = ",،、，"
 
 # The share of a paragraph's points that reaches its container and each ancestor above it.
@@ -67,9 +80,18 @@ class _Paragraph(NamedTuple):
         return earned * (1 - self.link_chars / size)
 
 
-def _names(element: Element) -> set[str]:
-    labels = " ".join(filter(None, map(element.attributes.get, ("class", "id", "role"))))
-    return set(map(str.lower, _NAME.findall(_INDIRECT_LABEL.sub("", labels))))
+@lru_cache(maxsize=1024)
+def _words_in(labels: str) -> frozenset[str]:
+    return frozenset(map(str.lower, _NAME.findall(_INDIRECT_LABEL.sub("", labels))))
+
+
+def _names(element: Element) -> frozenset[str]:
+    keys = ("class", "id", "role") if element.in_link else ("class", "id", "role", "aria-label")
+    return _words_in(" ".join(filter(None, map(element.attributes.get, keys))))
+
+
+def _is_named_article(element: Element) -> bool:
+    return element.tag in _ARTICLE_TAGS or bool(_names(element) & _ARTICLE_NAMES)
 
 
 def _subtree_sums(elements: list[Element], amounts: Iterable[tuple[Element, int]]) -> Counter:
@@ -95,25 +117,65 @@ def _is_unread(element: Element) -> bool:
     return element.tag in _UNREAD_TAGS or "hidden" in element.attributes or _HIDDEN.search(style)
 
 
-def _boilerplate(elements: list[Element], blocks: list[Block]) -> set[Element]:
-    """The elements that their markup shows to be no part of the article."""
-    unread = _with_descendants(elements, filter(_is_unread, elements))
+def _comment_boxes(
+    elements: list[Element], blocks: list[Block], in_story: set[Element]
+) -> Iterable[Element]:
+    """Boxes that open with a heading such as "3 Comments", and articles after another's prose."""
+    first_children = {child for parent, child in pairwise(elements) if child.parent is parent}
+    for block in blocks:
+        heading = block[0][0].block
+        if heading.tag in _HEADINGS and heading.tag != "h1" and heading in first_children:
+            title = " ".join("".join(text for _, text in block).split())
+            if heading.parent.tag in ("div", "section") and _FURNITURE_HEADING.fullmatch(title):
+                yield heading.parent
+    after_prose = False
+    for element in elements:
+        after_prose = element.parent in in_story and (after_prose or element.tag == "p")
+        if element.tag == "article" and after_prose:
+            yield element
+
+
+def _marked_as_furniture(elements: list[Element], blocks: list[Block]) -> set[Element]:
+    """The elements whose tag, name or place is that of page furniture."""
+    in_story = _with_descendants(elements, (e for e in elements if e.tag == "article"))
     in_article = _with_descendants(elements, (e for e in elements if e.tag in _ARTICLE_TAGS))
     in_code = _with_descendants(elements, (e for e in elements if e.tag in ("code", "pre")))
-    read = ((e, len(text.strip())) for block in blocks for e, text in block if e not in unread)
-    chars = _subtree_sums(elements, read)
-    landmarks = _subtree_sums(elements, ((e, 1) for e in elements if e.tag in ("h1", "main")))
 
-    def is_furniture(element: Element) -> bool:
-        marks = _names(element) & _FURNITURE_NAMES | {element.tag} & _FURNITURE_TAGS
+    def is_marked(element: Element) -> bool:
+        names = _names(element)
+        marks = names & _FURNITURE_NAMES | {element.tag} & _FURNITURE_TAGS
+        if element not in in_story:
+            marks |= names & _OUTER_NAMES
         if not marks or element.tag in _NEVER_FURNITURE or element in in_code:
             return False
-        if marks == {"header"}:
-            return element not in in_article
-        # A layout such as "sidebar-right", or a form around the whole page, wraps the article.
-        return not (landmarks[element] and 2 * chars[element] > chars[elements[0]])
+        if marks != {"header"}:
+            return True
+        if element.parent.tag != "body":
+            names |= _names(element.parent)
+        return element not in in_article and not names & _STORY_NAMES
+
+    return {*filter(is_marked, elements), *_comment_boxes(elements, blocks, in_story)}
+
 
-    return unread | _with_descendants(elements, filter(is_furniture, elements))
+def _boilerplate(elements: list[Element], blocks: list[Block]) -> set[Element]:
+    """The elements that their markup shows to be no part of the article.
+
+    A layout such as "sidebar-right", or a form around the whole page, may wrap the article. It
+    stays if it holds a top heading or ``main``, most of the prose, and every article element.
+    """
+    marked = _marked_as_furniture(elements, blocks)
+    landmarks = _subtree_sums(elements, ((e, 1) for e in elements if e.tag in ("h1", "main")))
+    doubtful = marked & landmarks.keys()
+    dropped = _with_descendants(elements, [*filter(_is_unread, elements), *marked - doubtful])
+    if not doubtful:
+        return dropped
+    parts = ((e, text) for block in blocks for e, text in block if e not in dropped)
+    prose = ((e, len(t.strip())) for e, t in parts if not e.in_link and e.block.tag != "h1")
+    chars, page = _subtree_sums(elements, prose), elements[0]
+    stories = (e for e in elements if e.tag == "article" and e not in dropped)
+    articles = _subtree_sums(elements, ((e, 1) for e in stories))
+    wrappers = {e for e in doubtful if 2 * chars[e] > chars[page] and articles[e] == articles[page]}
+    return dropped | _with_descendants(elements, doubtful - wrappers)
 
 
 def _paragraphs(blocks: list[Block], dropped: set[Element]) -> Iterable[_Paragraph]:
@@ -159,11 +221,11 @@ def article_blocks(html: str) -> list[str]:
     chars = _subtree_sums(elements, ((p.element, len(p.text)) for p in paragraphs))
     links = _subtree_sums(elements, ((p.element, p.link_chars) for p in paragraphs))
     marked = _subtree_sums(elements, ((p.element, 1) for p in paragraphs if p.element.tag == "p"))
+    titled = _subtree_sums(elements, ((p.element, 1) for p in paragraphs if p.element.tag == "h1"))
     points = _container_points(paragraphs)
 
     def score(element: Element) -> float:
-        is_named = element.tag in _ARTICLE_TAGS or _names(element) & _ARTICLE_NAMES
-        bonus = _ARTICLE_BONUS if is_named else 1
+        bonus = _ARTICLE_BONUS if _is_named_article(element) else 1
         return points[element] * bonus * (1 - links[element] / chars[element])
 
     def is_menu(element: Element) -> bool:
@@ -173,12 +235,17 @@ def article_blocks(html: str) -> list[str]:
     if not score(best):
         return []
     threshold, container = _SIBLING_SHARE * score(best), _whole_container(best, chars)
+    is_part = container.parent is not None and _is_named_article(container.parent)
 
     def continues(sibling: Element) -> bool:
+        has_the_title = titled[sibling] and not titled[container]
+        if has_the_title and (is_part or _names(sibling) & (_TITLE_NAMES | _STORY_NAMES)):
+            return True
         if container.tag in _ARTICLE_TAGS:
             return sibling.tag == container.tag and score(sibling) >= threshold
         style = sibling.attributes.get("class")
-        is_alike = style and style == container.attributes.get("class")
+        is_section = is_part and marked[sibling] and sibling.tag == container.tag
+        is_alike = (style or is_section) and style == container.attributes.get("class")
         extra = _LOOSE_TEXT_POINTS if marked[container] and not marked[sibling] else 0
         return sibling.tag in _PROSE_TAGS or is_alike or score(sibling) >= threshold + extra
 
