@@ -2,7 +2,8 @@
 
 Paragraphs earn points for their length and commas and pass them up to their ancestors. Both lose
 the share of their points that links have of their text. The best container is kept, with those
-siblings that continue it. Pages are handled where they lie, without a shuffle.
+siblings that continue it. If the page says where its main content is, only containers there
+compete. Pages are handled where they lie, without a shuffle.
 """
 
 import re
@@ -19,19 +20,22 @@ from pyspark.sql import functions as F
 from trimestra.llm.blocks import python_strings, with_computed
 from trimestra.llm.html_tree import Block, Element, parse_page
 
-# Elements whose content is not prose, and elements that are page furniture.
+# Elements whose content is not prose, and elements and roles that are page furniture.
 _UNREAD_TAGS = frozenset(
     "audio button canvas iframe noscript object script select style svg template textarea title "
     "video".split()
 )
-_FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
+_FURNITURE_TAGS = frozenset("aside dialog fieldset footer form header menu nav search".split())
+_FURNITURE_ROLES = frozenset("alertdialog form menubar search".split())
 # Words in a class, id, role or label that mark page furniture.
 _FURNITURE_NAMES = frozenset(
     "ad ads adsbygoogle adsense advert advertisement advertising adverts alert banner breadcrumb "
     "breadcrumbs comment commentlist comments complementary consent contentinfo cookie cookies "
     "copyright dialog disqus footer gdpr header masthead menu modal nav navbar navigation "
     "newsletter notice pager pagination popup promo related replies reply share sharing sidebar "
-    "social sponsor sponsored subscribe toolbar topbar widget".split()
+    "social sponsor sponsored subscribe toolbar topbar widget "
+    # Comments and adverts in German, French and Spanish.
+    "kommentare werbung commentaires publicite comentarios publicidad".split()
 )
 # Words that do so only outside an article element; inside, they may name one of its sections.
 _OUTER_NAMES = frozenset("aside discussion feedback foot ftr hdr respond responses side".split())
@@ -48,14 +52,18 @@ _NEVER_FURNITURE = _HEADINGS | {"html", "body", "main", "th", "thead"}
 
 _NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 # Labels that name a topic or a neighbour, such as "tag-social" or "has-sidebar".
-_INDIRECT_LABEL = re.compile(r"(?<!\S)(?:category|tag|has|with|no)-\S+")
+_INDIRECT_LABEL = re.compile(r"(?<!\S)(?:category|tag|has|with|no)(?:-\S+|footer|sidebar)")
+# Words that are clear enough to be found in a name without separators, such as "sitefooter".
+_NAME_PART = re.compile("breadcrumb|cookie|footer|navbar|newsletter|sidebar")
 _HIDDEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-# Headings that open a box of reader comments or of other articles.
-_FURNITURE_HEADING = re.compile(
-    r"(\d+ |reader )?(comments?|replies)( \(\d+\))?|leave a (comment|reply)"
-    r"|related (articles|posts|stories)",
+# Headings that open reader comments or a box of other articles, and the captions of adverts.
+_COMMENTS_HEADING = re.compile(
+    r"((\d+ |reader )?(comments?|replies|kommentare|commentaires|comentarios)( \(\d+\))?"
+    r"|leave a (comment|reply)) ?:?",
     re.IGNORECASE,
 )
+_TEASERS_HEADING = re.compile(r"(more|related) (articles|posts|stories):?", re.IGNORECASE)
+_ADVERT_CAPTION = re.compile("advertisement|sponsored|anzeige|publicité|publicidad", re.IGNORECASE)
 _COMMAS = ",،、，"
 
 # The share of a paragraph's points that reaches its container and each ancestor above it.
@@ -66,6 +74,8 @@ _ARTICLE_BONUS = 1.5
 _SIBLING_SHARE = 0.2
 _LOOSE_TEXT_POINTS = 10
 _MENU_LINK_DENSITY = 0.5
+# Prose of up to this length may be only a byline or a motto.
+_BYLINE_CHARS = 140
 
 
 class _Paragraph(NamedTuple):
@@ -82,11 +92,12 @@ class _Paragraph(NamedTuple):
 
 @lru_cache(maxsize=1024)
 def _words_in(labels: str) -> frozenset[str]:
-    return frozenset(map(str.lower, _NAME.findall(_INDIRECT_LABEL.sub("", labels))))
+    labels = _INDIRECT_LABEL.sub("", labels)
+    return frozenset([*map(str.lower, _NAME.findall(labels)), *_NAME_PART.findall(labels)])
 
 
 def _names(element: Element) -> frozenset[str]:
-    keys = ("class", "id", "role") if element.in_link else ("class", "id", "role", "aria-label")
+    keys = ("class", "id", "role", "itemprop") + (() if element.in_link else ("aria-label",))
     return _words_in(" ".join(filter(None, map(element.attributes.get, keys))))
 
 
@@ -117,6 +128,31 @@ def _is_unread(element: Element) -> bool:
     return element.tag in _UNREAD_TAGS or "hidden" in element.attributes or _HIDDEN.search(style)
 
 
+def _text_of(parts: Block) -> str:
+    return " ".join("".join(text for _, text in parts).split())
+
+
+def _closing_comments(elements: list[Element], blocks: list[Block]) -> Iterable[Element]:
+    """Comments without a box: a last section, headed as comments, after its container's prose."""
+    prose, headings = Counter(), {}
+    for block in blocks:
+        element = block[0][0].block
+        container = element.parent
+        if element.tag == "p":
+            prose[container] += sum(len(text.strip()) for _, text in block)
+        elif element.tag in _HEADINGS and prose[container] > _BYLINE_CHARS:
+            is_link = any(part.in_link for part, _ in block)
+            if not is_link and _COMMENTS_HEADING.fullmatch(_text_of(block)):
+                headings.setdefault(container, element)
+            elif container in headings and element.tag <= headings[container].tag:
+                del headings[container]
+    begun = set()
+    for element in elements:
+        if element.parent in begun or headings.get(element.parent) is element:
+            begun.add(element.parent)
+            yield element
+
+
 def _comment_boxes(
     elements: list[Element], blocks: list[Block], in_story: set[Element]
 ) -> Iterable[Element]:
@@ -125,8 +161,9 @@ def _comment_boxes(
     for block in blocks:
         heading = block[0][0].block
         if heading.tag in _HEADINGS and heading.tag != "h1" and heading in first_children:
-            title = " ".join("".join(text for _, text in block).split())
-            if heading.parent.tag in ("div", "section") and _FURNITURE_HEADING.fullmatch(title):
+            title = _text_of(block)
+            opens_box = _COMMENTS_HEADING.fullmatch(title) or _TEASERS_HEADING.fullmatch(title)
+            if opens_box and heading.parent.tag in ("div", "section"):
                 yield heading.parent
     after_prose = False
     for element in elements:
@@ -144,6 +181,9 @@ def _marked_as_furniture(elements: list[Element], blocks: list[Block]) -> set[El
     def is_marked(element: Element) -> bool:
         names = _names(element)
         marks = names & _FURNITURE_NAMES | {element.tag} & _FURNITURE_TAGS
+        marks |= {element.attributes.get("role")} & _FURNITURE_ROLES
+        if element.attributes.get("aria-hidden") == "true" and element.block is element:
+            marks |= {"aria-hidden"}
         if element not in in_story:
             marks |= names & _OUTER_NAMES
         if not marks or element.tag in _NEVER_FURNITURE or element in in_code:
@@ -154,7 +194,8 @@ def _marked_as_furniture(elements: list[Element], blocks: list[Block]) -> set[El
             names |= _names(element.parent)
         return element not in in_article and not names & _STORY_NAMES
 
-    return {*filter(is_marked, elements), *_comment_boxes(elements, blocks, in_story)}
+    comments = [*_comment_boxes(elements, blocks, in_story), *_closing_comments(elements, blocks)]
+    return {*filter(is_marked, elements), *comments}
 
 
 def _boilerplate(elements: list[Element], blocks: list[Block]) -> set[Element]:
@@ -181,11 +222,29 @@ def _boilerplate(elements: list[Element], blocks: list[Block]) -> set[Element]:
 def _paragraphs(blocks: list[Block], dropped: set[Element]) -> Iterable[_Paragraph]:
     for block in blocks:
         parts = [(element, text) for element, text in block if element not in dropped]
-        if text := " ".join("".join(text for _, text in parts).split()):
+        text = _text_of(parts)
+        if text and not (parts[0][0].block.tag == "div" and _ADVERT_CAPTION.fullmatch(text)):
             links = sum(len(" ".join(part.split())) for element, part in parts if element.in_link)
             yield _Paragraph(parts[0][0].block, text, links)
 
 
+def _main_region(
+    elements: list[Element], paragraphs: list[_Paragraph], titled: Counter
+) -> set[Element]:
+    """The elements of the articles that have a top heading, else those of ``main``, else all.
+
+    A region counts only if it has more prose than a byline besides its headings.
+    """
+    stories = [e for e in elements if e.tag == "article" and titled[e]]
+    mains = [e for e in elements if e.block is e and "main" in (e.tag, e.attributes.get("role"))]
+    for roots in filter(None, [stories, mains]):
+        region = _with_descendants(elements, roots)
+        prose = (p for p in paragraphs if p.element in region and p.element.tag not in _HEADINGS)
+        if sum(len(p.text) - p.link_chars for p in prose) > _BYLINE_CHARS:
+            return region
+    return set(elements)
+
+
 def _container_points(paragraphs: list[_Paragraph]) -> Counter:
     totals = Counter()
     for paragraph in paragraphs:
@@ -223,6 +282,7 @@ def article_blocks(html: str) -> list[str]:
     marked = _subtree_sums(elements, ((p.element, 1) for p in paragraphs if p.element.tag == "p"))
     titled = _subtree_sums(elements, ((p.element, 1) for p in paragraphs if p.element.tag == "h1"))
     points = _container_points(paragraphs)
+    region = _main_region(elements, paragraphs, titled)
 
     def score(element: Element) -> float:
         bonus = _ARTICLE_BONUS if _is_named_article(element) else 1
@@ -231,7 +291,7 @@ def article_blocks(html: str) -> list[str]:
     def is_menu(element: Element) -> bool:
         return links[element] > _MENU_LINK_DENSITY * chars[element]
 
-    best = max(points, key=score)
+    best = max(points, key=lambda element: (element in region, score(element)))
     if not score(best):
         return []
     threshold, container = _SIBLING_SHARE * score(best), _whole_container(best, chars)
