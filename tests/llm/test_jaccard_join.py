@@ -14,6 +14,17 @@ def groups_of(result):
     return {key: tuple(rest) for key, *rest in values(result, *result.columns[:3])}
 
 
+def counting_input(name, counts):
+    """Patch a step of the join to note the rows of its first argument while they are stored."""
+    step = getattr(jaccard_join, name)
+
+    def counted(rows, *rest):
+        counts.append(rows.count())
+        return step(rows, *rest)
+
+    return mock.patch.object(jaccard_join, name, counted)
+
+
 def edited(text, edits, chance):
     words = text.split()
     for _ in range(edits):
@@ -69,19 +80,18 @@ def test_the_threshold_itself_links(spark):
 def test_a_large_group_is_not_expanded_into_its_pairs(spark):
     chance, original = random.Random(0), prose(0, 300)
     docs = documents(spark, [edited(original, 2, chance) for _ in range(1500)])
-    with mock.patch.object(jaccard_join, "_links", wraps=jaccard_join._links) as verify:
+    with counting_input("_links", verified := []):
         result = find_similar_groups(docs, 3, 90, cell_bits=16)
     assert set(values(result, "component_id", "component_size")) == {(0, 1500)}
-    assert sum(call.args[0].count() for call in verify.call_args_list) < 20 * 1500
+    assert 0 < sum(verified) < 20 * 1500
 
 
 def test_texts_of_one_template_that_are_too_different_are_not_compared(spark):
     template = " ".join(f"t{n}" for n in range(100))
     filled = [f"{template} {' '.join(f'f{n}x{k}' for k in range(10))}" for n in range(600)]
-    pair = mock.Mock(wraps=candidates.likeliest_pairs)
-    with mock.patch.object(jaccard_join, "likeliest_pairs", pair):
+    with counting_input("likeliest_pairs", members := []):
         result = find_similar_groups(documents(spark, filled), 3, 90, cell_bits=20)
-    assert set(values(result, "component_size")) == {(1,)} and pair.call_args.args[0].isEmpty()
+    assert set(values(result, "component_size")) == {(1,)} and members == [0]
 
 
 def test_one_row_of_a_group_stays_even_if_ids_repeat_or_are_null(spark):

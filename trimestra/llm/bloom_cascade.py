@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trimestra.storage import materialize
+from trimestra.storage import materialize, scratch_scope
 
 # The filters travel with the query plan. This much holds some ten million listed keys.
 MAX_FILTER_BYTES = 32 << 20
@@ -83,11 +83,12 @@ def build_cascade(listed: DataFrame, universe: DataFrame) -> BloomCascade:
     Keys may repeat. The universe is counted and filtered where it lies, and only its keys that pass
     the first level are shuffled, each once per task.
     """
-    held, others = materialize(listed.select("key").distinct()), universe.select("key")
     levels: list[BloomFilter] = []
-    while count := held.count():
-        error_rate = min(_ERROR_RATE, count / (others.count() + 1))
-        levels.append(_build_filter(held, count, error_rate, len(levels)))
-        passing = others.where(levels[-1].may_contain(F.col("key"))).distinct()
-        held, others = materialize(passing.join(held, "key", "left_anti")), held
+    with scratch_scope(listed.sparkSession):
+        held, others = materialize(listed.select("key").distinct()), universe.select("key")
+        while count := held.count():
+            error_rate = min(_ERROR_RATE, count / (others.count() + 1))
+            levels.append(_build_filter(held, count, error_rate, len(levels)))
+            passing = others.where(levels[-1].may_contain(F.col("key"))).distinct()
+            held, others = materialize(passing.join(held, "key", "left_anti")), held
     return BloomCascade(levels)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from trimestra.llm import blocks
 from trimestra.llm.tables import broadcast_if_small
-from trimestra.storage import materialize
+from trimestra.storage import materialize, release
 
 BITMAP_BITS = 2048
 # A bucket is cut into pieces of about this many sets, and a tile holds one or two pieces.
@@ -62,7 +62,9 @@ def bucket_members(sets: DataFrame, percent: int) -> DataFrame:
         .drop("hash1", "hash2")
     )
     members = postings.join(broadcast_if_small(buckets), "shingle").where(may_link_with("smallest"))
-    return materialize(members.drop("size", "smallest"))
+    members = materialize(members.drop("size", "smallest"))
+    release(buckets)
+    return members
 
 
 def _compare_tiles(tiles: pa.Array, percent: int, nearest_only: bool) -> Iterator[pa.RecordBatch]:

@@ -31,7 +31,7 @@ from trimestra.llm.tables import broadcast_if_small, keep_chosen, releasing_shuf
 from trimestra.operators.columns import empty_table
 from trimestra.operators.components import smallest_connected_ids
 from trimestra.operators.skew import salt_by_value, with_group_values
-from trimestra.storage import materialize, materialized
+from trimestra.storage import materialize, materialized, release, scratch_scope
 
 _PAIR = ["node", "parent"]
 
@@ -118,10 +118,11 @@ def _links(
     if pairs.isEmpty():
         return empty_table(pairs.sparkSession, "node long, parent long, sizes long, shared long")
     ends = pairs.select(F.explode(F.array("node", "parent")).alias("set_id")).distinct()
-    wanted = materialize(sets.select("set_id", "doc_id", "text_hash").join(ends, "set_id"))
-    with materialized(texts.sparkSession, _segments(texts, wanted, order)) as segments:
-        is_similar = F.expr(f"100 * shared >= {percent} * (sizes - shared)")
-        return materialize(summed_overlaps(pairs, segments).where(is_similar))
+    is_similar = F.expr(f"100 * shared >= {percent} * (sizes - shared)")
+    with scratch_scope(pairs.sparkSession) as keep:
+        wanted = materialize(sets.select("set_id", "doc_id", "text_hash").join(ends, "set_id"))
+        segments = materialize(_segments(texts, wanted, order))
+        return keep(summed_overlaps(pairs, segments).where(is_similar))
 
 
 def _index(
@@ -151,7 +152,9 @@ def join_similar(
     """
     with releasing_shuffles(docs.sparkSession):
         sets, copies, members, links_among = _index(docs, width, percent, fragments, cell_bits)
-        links = links_among(materialize(possible_pairs(members, sets, percent)))
+        with materialized(docs.sparkSession, possible_pairs(members, sets, percent)) as possible:
+            links = links_among(possible)
+    release(members)
     ids = sets.select("set_id", "doc_id")
     nodes, parents = ids.toDF("node", "doc_id"), ids.toDF("parent", "other_id")
     ends = F.sort_array(F.array("doc_id", "other_id"))
@@ -181,12 +184,14 @@ def find_similar_groups(
     """
     with releasing_shuffles(docs.sparkSession):
         sets, copies, members, links_among = _index(docs, width, percent, fragments, cell_bits)
-        tried = materialize(likeliest_pairs(members, sets, percent))
-        roots = smallest_connected_ids(copies.union(links_among(tried).select(_PAIR)))
-        untried = remaining_pairs(members, sets, percent, roots).join(tried, _PAIR, "left_anti")
-        missed = links_among(materialize(untried)).select(_PAIR)
-        if not missed.isEmpty():
-            roots = smallest_connected_ids(roots.union(missed))
+        with scratch_scope(docs.sparkSession) as keep:
+            tried = materialize(likeliest_pairs(members, sets, percent))
+            roots = smallest_connected_ids(copies.union(links_among(tried).select(_PAIR)))
+            untried = remaining_pairs(members, sets, percent, roots).join(tried, _PAIR, "left_anti")
+            missed = links_among(materialize(untried)).select(_PAIR)
+            roots = keep(roots if missed.isEmpty() else smallest_connected_ids(roots.union(missed)))
+    release(members)
+    release(copies)
     rows = sets.join(broadcast_if_small(roots.toDF("set_id", "root")), "set_id", "left").select(
         "doc_id", "text_hash", "size", "set_id", F.coalesce("root", "set_id").alias("root")
     )

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trimestra.llm.tables import broadcast_if_small
-from trimestra.storage import materialize
+from trimestra.storage import materialize, scratch_scope
 
 # Bands per unit of log distance, and the fall in log determinant that is worth another step.
 _BANDS = 32
@@ -128,13 +128,14 @@ def fit_estimates(
     """
     if not 0.5 <= support < 1 or ridge <= 0:
         raise ValueError("the support must be from 0.5 to below 1, and the ridge positive")
-    estimates = materialize(_starts(points, size, ridge).where(F.col("members") >= min_members))
     is_settled = F.col("log_det") > F.col("previous") - _TOLERANCE
-    settled = []
-    while not settled or not estimates.isEmpty():
-        stepped = materialize(_concentrate(points, estimates, size, support, ridge))
-        settled.append(stepped.where(is_settled).drop("previous"))
-        estimates = stepped.where(~is_settled).drop("previous")
     rank = F.row_number().over(Window.partitionBy("group").orderBy(F.round("log_det", 9), "start"))
-    ranked = reduce(DataFrame.unionByName, settled).withColumn("rank", rank)
-    return materialize(ranked.where("rank = 1").drop("rank", "start"))
+    with scratch_scope(points.sparkSession) as keep:
+        estimates = materialize(_starts(points, size, ridge).where(F.col("members") >= min_members))
+        settled = []
+        while not settled or not estimates.isEmpty():
+            stepped = materialize(_concentrate(points, estimates, size, support, ridge))
+            settled.append(stepped.where(is_settled).drop("previous"))
+            estimates = stepped.where(~is_settled).drop("previous")
+        ranked = reduce(DataFrame.unionByName, settled).withColumn("rank", rank)
+        return keep(ranked.where("rank = 1").drop("rank", "start"))

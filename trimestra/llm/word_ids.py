@@ -23,7 +23,7 @@ from trimestra.llm import blocks, varints
 from trimestra.llm.shard_files import ShardFiles
 from trimestra.llm.tables import releasing_shuffles
 from trimestra.operators.ordering import number_rows
-from trimestra.storage import materialize, materialized
+from trimestra.storage import materialize, materialized, scratch_scope
 
 # The id of the token that ends a text, which also stands for what comes before its first word.
 END = 0
@@ -113,7 +113,7 @@ def fit_vocabulary(docs: DataFrame, broadcast_words: int = BROADCAST_WORDS) -> V
     spark = docs.sparkSession
     partial = blocks.map_batches(docs.select("text"), _count_words, "word bigint, count bigint")
     counted = partial.groupBy("word").agg(F.sum("count").alias("count"))
-    with releasing_shuffles(spark):
+    with releasing_shuffles(spark), scratch_scope(spark):
         ranked, size = number_rows(counted, [F.desc("count"), "word"])
         steps = sorted(row[::-1] for row in ranked.groupBy("count").agg(F.min("row_no")).collect())
         unigrams = UnigramCounts(*map(np.array, zip((END, docs.count()), *steps, (size + 1, 0))))
